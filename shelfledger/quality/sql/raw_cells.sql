@@ -1,0 +1,26 @@
+-- Every value of the six extracts as text.
+WITH cells AS (
+    SELECT 'raw_sales' AS table_name, *
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_sales) UNPIVOT INCLUDE NULLS (text FOR column_name IN (*))
+    UNION ALL
+    SELECT 'raw_purchases', *
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_purchases) UNPIVOT INCLUDE NULLS (text FOR column_name IN (*))
+    UNION ALL
+    SELECT 'raw_prices', *
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_prices) UNPIVOT INCLUDE NULLS (text FOR column_name IN (*))
+    UNION ALL
+    SELECT 'raw_begin_inventory', *
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_begin_inventory) UNPIVOT INCLUDE NULLS (text FOR column_name IN (*))
+    UNION ALL
+    SELECT 'raw_end_inventory', *
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_end_inventory) UNPIVOT INCLUDE NULLS (text FOR column_name IN (*))
+    UNION ALL
+    SELECT 'raw_invoices', *
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_invoices) UNPIVOT INCLUDE NULLS (text FOR column_name IN (*))
+)
+SELECT table_name, column_name, text,
+    column_name NOT IN (
+        'store', 'brand', 'classification', 'sales_quantity', 'sales_dollars', 'sales_price', 'vendor_number',
+        'po_number', 'loaded_at'
+    ) AS is_text
+FROM cells

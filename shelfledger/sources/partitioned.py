@@ -1,0 +1,114 @@
+"""Parquet tables that change a few partitions at a time."""
+
+import math
+from collections.abc import Callable, Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from shelfledger.functions.money import or_zero
+from shelfledger.sources import files
+from shelfledger.sources.scratch import materialize, scratch_scope
+
+DEFAULT_BUCKETS = 4
+
+_SHORTEST_MONTH = 28
+_PART = "part"
+_BATCH = "merged_batch"
+
+
+def by_month(day: Column | str) -> Column:
+    """Partition by a date's month, as 202403; undated rows go to partition 0."""
+    return or_zero(F.year(day) * 100 + F.month(day))
+
+
+def months_around(months: Collection[int], days_before: int, days_after: int) -> set[int]:
+    """The monthly partitions that can hold a date within so many days of a date in the given ones."""
+    shifts = range(-math.ceil(days_before / _SHORTEST_MONTH), math.ceil(days_after / _SHORTEST_MONTH) + 1)
+    counted = {month // 100 * 12 + month % 100 - 1 + shift for month in months for shift in shifts}
+    return {count // 12 * 100 + count % 12 + 1 for count in counted}
+
+
+def by_bucket(keys: Collection[str], buckets: int) -> Column:
+    """Partition by a hash of the keys. The number of buckets is fixed for the life of a table."""
+    return F.pmod(F.hash(*keys), F.lit(buckets))
+
+
+class PartitionedTable:
+    """A table for one writer, changed by Spark's dynamic partition overwrite.
+
+    The new files of a partition are complete before they replace the old ones, and partitions that
+    a change does not touch are neither read nor written.
+
+    Args:
+        schema: the columns, as DDL.
+        partition: a non-null integer that follows from a row's key, such as :func:`by_month`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column):
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(schema)
+        self.partition = partition
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """All rows, or those of the given partitions. A table that was never written is empty."""
+        return self.spark.read.schema(self.schema).parquet(*self._folders(partitions))
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that rows belong to."""
+        return set(rows.agg(F.collect_set(self.partition)).first()[0])
+
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
+    ) -> set[int]:
+        """Merge rows into the table and return the partitions that they belong to.
+
+        ``combine`` gets the stored and the new rows together and returns one row per key. If it adds
+        them up, a repeated batch would count twice, so pass a ``batch_id`` that rises from batch to
+        batch. It is stored with the rows, and a partition that already has it is left alone.
+        """
+        with scratch_scope(self.spark):
+            changes = materialize(self._conformed(changes))
+            touched = self.partitions_of(changes)
+            pending = touched - self._holding_batch(touched, batch_id)
+            if pending:
+                merged = combine(self.read(pending).unionByName(changes.where(self.partition.isin(pending))))
+                stamp = {} if batch_id is None else {_BATCH: F.lit(batch_id).cast("bigint")}
+                self._overwrite(self._conformed(merged).withColumns(stamp))
+        return touched
+
+    def replace(self, partitions: Collection[int], rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the given partitions, some of which may end up empty."""
+        if not partitions:
+            return
+        with scratch_scope(self.spark):
+            rows = materialize(self._conformed(rows))
+            filled = self.partitions_of(rows)
+            if strays := filled - set(partitions):
+                raise ValueError(f"Rows for {self.path} lie outside the partitions to replace: {sorted(strays)}")
+            self._overwrite(rows)
+            # Dynamic overwrite leaves a partition as it is when there are no rows for it.
+            for folder in self._folders(set(partitions) - filled):
+                rows.limit(0).write.mode("overwrite").parquet(folder)
+
+    def _folders(self, partitions: Collection[int] | None) -> list[str]:
+        names = {name for name in files.list_names(self.spark, self.path) if name.startswith(f"{_PART}=")}
+        if partitions is not None:
+            names &= {f"{_PART}={partition}" for partition in partitions}
+        return [files.join(self.path, name) for name in sorted(names)]
+
+    def _holding_batch(self, partitions: Collection[int], batch_id: int | None) -> set[int]:
+        if batch_id is None or not (folders := self._folders(partitions)):
+            return set()
+        stamped = self.spark.read.schema(StructType([*self.schema, StructField(_BATCH, LongType())])).parquet(*folders)
+        return self.partitions_of(stamped.where(F.col(_BATCH) >= batch_id))
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names).to(self.schema)
+
+    def _overwrite(self, rows: DataFrame) -> None:
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        placed = rows.withColumn(_PART, self.partition).hint("rebalance", _PART)
+        placed.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", _PART)
