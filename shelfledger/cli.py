@@ -1,0 +1,119 @@
+"""The command line: ``python -m shelfledger <command>``."""
+
+import argparse
+import importlib
+import importlib.util
+import inspect
+import pkgutil
+from collections.abc import Callable, Sequence
+from types import ModuleType
+
+from pyspark.sql import DataFrame, SparkSession
+
+import shelfledger
+from shelfledger.gold.tables import GOLD_TABLES
+from shelfledger.plans.load import Load
+from shelfledger.plans.reports import table_summary
+from shelfledger.session import build_session
+from shelfledger.sources.csv_extracts import CsvExtracts
+from shelfledger.sources.extracts import EXTRACTS
+from shelfledger.sources.stores import CatalogStore, FolderStore, LiveCatalogStore
+
+Report = Callable[[SparkSession, str], DataFrame]
+
+
+def entry_points_of(module: ModuleType) -> dict[str, Report]:
+    """The public functions that a module defines and that return a DataFrame."""
+    own = {name: item for name, item in vars(module).items() if inspect.isfunction(item) and not name.startswith("_")}
+    return {
+        name: function
+        for name, function in own.items()
+        if function.__module__ == module.__name__ and function.__annotations__.get("return") is DataFrame
+    }
+
+
+def reports() -> dict[str, Report]:
+    """Everything that runs over a folder of raw tables: the functions of each package's ``queries`` module."""
+    packages = (item.name for item in pkgutil.iter_modules(shelfledger.__path__, "shelfledger.") if item.ispkg)
+    modules = filter(importlib.util.find_spec, (f"{package}.queries" for package in packages))
+    return {name: report for module in modules for name, report in entry_points_of(importlib.import_module(module)).items()}
+
+
+def _file_name(assignment: str) -> tuple[str, str]:
+    extract, _, name = assignment.partition("=")
+    if extract not in EXTRACTS or not name:
+        raise argparse.ArgumentTypeError(f"expected EXTRACT=FILE with one of: {', '.join(EXTRACTS)}")
+    return extract, name
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="shelfledger", description=shelfledger.__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    gold = argparse.ArgumentParser(add_help=False)
+    gold.add_argument("--database", required=True, help="catalog database of the gold tables")
+    gold.add_argument("--gold", metavar="DIR", help="location of that database if it has to be created")
+    gold.add_argument("--format", default="parquet", help="table format (default: parquet)")
+
+    load = commands.add_parser("load", parents=[gold], help="load six CSV extracts through to ten gold tables")
+    load.add_argument("--raw", metavar="DIR", help="folder of the extracts; without it, start from bronze as it is")
+    load.add_argument("--bronze", metavar="DIR", required=True)
+    load.add_argument("--silver", metavar="DIR", required=True)
+    load.add_argument("--file", metavar="EXTRACT=FILE", type=_file_name, action="append", default=[])
+    load.add_argument("--infer-schema", action="store_true", help="take bronze types from the data")
+    load.add_argument("--single-line", action="store_true", help="no value holds a line break, so split large files")
+    safety = load.add_mutually_exclusive_group()
+    safety.add_argument("--progress", metavar="DIR", help="record progress here, and resume from it")
+    safety.add_argument("--live", action="store_true", help="replace the gold tables without disturbing readers")
+    load.set_defaults(run=_load)
+
+    summary = commands.add_parser("summary", parents=[gold], help="show the size of every gold table")
+    summary.set_defaults(run=_summary)
+
+    report = commands.add_parser("report", help="run one report over a folder of raw Parquet tables")
+    report.add_argument("name", choices=reports(), metavar="NAME", help="a name shown by the list command")
+    report.add_argument("data_dir", metavar="DIR")
+    report.add_argument("--output", metavar="DIR", help="write the result to this new Parquet folder")
+    report.set_defaults(run=_report)
+
+    commands.add_parser("list", help="list the reports")
+    return parser
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    catalog = LiveCatalogStore if options.live else CatalogStore
+    extracts = None
+    if options.raw:
+        extracts = CsvExtracts(spark, options.raw, dict(options.file), options.infer_schema, not options.single_line)
+    return Load(
+        bronze=FolderStore(spark, options.bronze, options.format),
+        silver=FolderStore(spark, options.silver, options.format),
+        gold=catalog(spark, options.database, options.gold, options.format),
+        extracts=extracts,
+        progress_dir=options.progress,
+    ).run()
+
+
+def _summary(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    gold = CatalogStore(spark, options.database, options.gold, options.format)
+    if options.gold:
+        for name in GOLD_TABLES:
+            gold.attach(name)
+    return table_summary(gold)
+
+
+def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    result = reports()[options.name](spark, options.data_dir)
+    if not options.output:
+        return result
+    result.write.parquet(options.output)
+    return spark.read.parquet(options.output)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = _parser().parse_args(arguments)
+    if options.command == "list":
+        for name, report in reports().items():
+            print(f"{name:<33}{inspect.getdoc(report).splitlines()[0]}")
+    else:
+        options.run(SparkSession.getActiveSession() or build_session(), options).show(30, truncate=60)

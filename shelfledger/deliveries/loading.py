@@ -20,10 +20,9 @@ def typed_rows(checked_files: DataFrame, extract: Extract, *file_columns: str) -
     """One typed row per good line. Columns are found by name, and values that do not parse are null."""
     places = F.array(*(F.array_position("column_names", name).cast("int") - 1 for name in extract.required))
     good = data_lines(checked_files.withColumn("places", places)).where("is_good")
-    texts = [
-        field_value(F.get("fields", F.col("places")[index])).alias(name) for index, name in enumerate(extract.required)
-    ]
-    return convert_columns(good.select("file_id", *file_columns, "line_no", *texts), extract.kinds)
+    picked = good.withColumn("texts", F.transform("places", lambda place: field_value(F.get("fields", place))))
+    texts = [F.get("texts", index).alias(name) for index, name in enumerate(extract.required)]
+    return convert_columns(picked.select("file_id", *file_columns, "line_no", *texts), extract.kinds)
 
 
 def load_deliveries(files: DataFrame, extract: Extract, store: TableStore) -> DataFrame:

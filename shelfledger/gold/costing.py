@@ -9,8 +9,8 @@ from shelfledger.functions.money import CENT, exact, nearest_whole, steps_in_quo
 from shelfledger.operators.joins import Lookup, lookup_join
 from shelfledger.operators.medians import median_by
 from shelfledger.silver.rules import PRODUCT
+from shelfledger.silver.tables import SilverTables
 from shelfledger.sources.extracts import SALES
-from shelfledger.sources.stores import TableSource
 
 # A product that was never purchased is assumed to cost this share of its shelf price.
 FALLBACK_COST_RATIO = Decimal("0.60")
@@ -64,9 +64,9 @@ def cost_sales(sales: DataFrame, costs: DataFrame | Lookup, fallback_ratio: Deci
     )
 
 
-def costed_sales(silver: TableSource) -> DataFrame:
+def costed_sales(silver: SilverTables) -> DataFrame:
     """:func:`cost_sales` over the sales and purchases of a silver layer."""
-    return cost_sales(silver.read("sales"), median_costs(silver.read("purchases")))
+    return cost_sales(silver.sales, median_costs(silver.costed_receipts))
 
 
 def enriched_rows(costed: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from shelfledger.sources.stores import CatalogStore, store_table
 
 def cost_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median unit cost of every purchased product, on which all profit figures rest."""
-    return median_costs(Silver.over(spark, data_dir).purchases)
+    return median_costs(Silver.over(spark, data_dir).costed_receipts)
 
 
 def sales_enriched_rows(spark: SparkSession, data_dir: str) -> DataFrame:

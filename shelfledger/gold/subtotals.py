@@ -21,7 +21,9 @@ MEASURES = {
     "price_sum": "decimal(38,10)",
     "price_count": "bigint",
 }
-MEASURES_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in MEASURES.items())
+
+# The measures behind the headline figures.
+HEADLINE_MEASURES = ("units", "revenue", "profit", "margin_sum", "margin_count")
 
 _FIGURES: dict[str, Callable[[], Column]] = {
     "transaction_count": lambda: F.col("lines"),
@@ -49,10 +51,15 @@ def subtotal(costed: DataFrame, *grain: Column | str) -> DataFrame:
 
 def roll_up(subtotals: DataFrame, grain: Sequence[str], **others: Column) -> DataFrame:
     """Add subtotals up to a coarser grain, along with any other aggregates over them."""
-    sums = [F.sum(measure).alias(measure) for measure in MEASURES]
+    sums = [F.sum(measure).alias(measure) for measure in MEASURES if measure in subtotals.columns]
     return subtotals.groupBy(*grain).agg(*sums, *(other.alias(name) for name, other in others.items()))
 
 
+def measures_schema(*measures: str) -> str:
+    """The DDL for storing some of the measures."""
+    return ", ".join(f"{measure} {MEASURES[measure]}" for measure in measures)
+
+
 def figure(name: str, alias: str | None = None) -> Column:
     """A rounded report figure over the measures, such as ``avg_margin_pct``."""
     return _FIGURES[name]().alias(alias or name)

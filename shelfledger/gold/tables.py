@@ -12,9 +12,8 @@ from shelfledger.gold.sales_tables import ITEM
 from shelfledger.gold.subtotals import subtotal
 from shelfledger.parallel import once
 from shelfledger.silver.rules import PRODUCT
-from shelfledger.silver.tables import Silver
+from shelfledger.silver.tables import Silver, SilverTables
 from shelfledger.sources.scratch import materialize
-from shelfledger.sources.stores import TableSource
 
 
 class SalesTable(NamedTuple):
@@ -53,10 +52,10 @@ class Gold:
 
     Args:
         share_subtotals: set this when several tables will be read. Sales are then added up once per
-            item and store, and seven of the tables work from these stored subtotals, not from the sales.
+            item and store, and seven of the tables are made from those subtotals.
     """
 
-    def __init__(self, silver: TableSource, share_subtotals: bool = False):
+    def __init__(self, silver: SilverTables, share_subtotals: bool = False):
         self.spark = silver.spark
         self.silver = silver
         self.share_subtotals = share_subtotals
@@ -75,9 +74,10 @@ class Gold:
         return subtotal(self._costed(), *grain)
 
     def read(self, name: str) -> DataFrame:
+        silver = self.silver
         if name == "inventory_delta":
-            return supply_tables.inventory_delta(*map(self.silver.read, ("beg_inventory", "end_inventory", "purchases")))
+            return supply_tables.inventory_delta(silver.beg_inventory, silver.end_inventory, silver.receipts)
         if name == "vendor_performance":
-            return supply_tables.vendor_performance(self.silver.read("purchases"))
+            return supply_tables.vendor_performance(silver.purchases)
         table = SALES_TABLES[name]
         return table.build(self.subtotals(*table.grain))

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.periods import month_start
 from shelfledger.gold.sales_tables import sales_time_series
-from shelfledger.gold.subtotals import MEASURES_SCHEMA, roll_up, subtotal
+from shelfledger.gold.subtotals import HEADLINE_MEASURES, measures_schema, roll_up, subtotal
 from shelfledger.gold.tables import SALES_TABLES
 from shelfledger.sources import files
 from shelfledger.sources.partitioned import PartitionedTable, by_month
 from shelfledger.sources.scratch import materialize, scratch_scope
 
 _GRAIN = SALES_TABLES["sales_time_series"].grain
-_SUBTOTALS_SCHEMA = f"month_start date, brand bigint, store bigint, {MEASURES_SCHEMA}"
+_SUBTOTALS_SCHEMA = f"month_start date, brand bigint, store bigint, {measures_schema('lines', *HEADLINE_MEASURES)}"
 _TREND_SCHEMA = (
     "sale_year int, sale_month int, sale_month_name string, monthly_revenue double, monthly_profit double, "
     "avg_margin_pct double, total_units_sold bigint, active_brands bigint, active_stores bigint, "
@@ -41,8 +41,8 @@ class StoredMonthlyTrend:
         Returns the batch's number of rows in each month that it touches, by months such as 202403.
         """
         with scratch_scope(self.spark):
-            added = materialize(subtotal(costed.withColumn("month_start", month_start("sales_date")), *_GRAIN))
-            dated = added.where("month_start IS NOT NULL")
+            added = subtotal(costed.withColumn("month_start", month_start("sales_date")), *_GRAIN)
+            dated = materialize(added.select(*self.subtotals.schema.names)).where("month_start IS NOT NULL")
             months = self.subtotals.merge(dated, lambda rows: roll_up(rows, _GRAIN), batch_id)
             self.trend.replace(months, sales_time_series(self.subtotals.read(months)))
             return dict(dated.groupBy(self.subtotals.partition).agg(F.sum("lines")).collect())

@@ -23,7 +23,7 @@ def time_series_late_refresh(
 ) -> DataFrame:
     """Store the monthly trend as it stood on ``built_on``, refresh it with all later loads and show what changed."""
     silver = Silver.over(spark, data_dir)
-    costs = prepare_lookup(median_costs(silver.purchases))
+    costs = prepare_lookup(median_costs(silver.costed_receipts))
     known_then = F.col("loaded_at") < F.lit(built_on).cast("timestamp_ntz")
     trend = StoredMonthlyTrend(spark, table_dir or scratch_folder(spark, "monthly_trend"))
     trend.add(cost_sales(silver.sales.where(known_then), costs), batch_id=0)

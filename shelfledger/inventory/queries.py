@@ -6,6 +6,7 @@ from shelfledger.functions.periods import BUSINESS_YEAR, Period
 from shelfledger.gold.costing import median_costs
 from shelfledger.inventory.availability import reorder_levels, stockouts
 from shelfledger.inventory.health import idle_stock, shrinkage, turnover
+from shelfledger.inventory.transfers import plan_transfers
 from shelfledger.inventory.valuation import monthly_fifo_cost, moving_average_costs
 from shelfledger.silver.tables import Silver
 
@@ -13,14 +14,14 @@ from shelfledger.silver.tables import Silver
 def inventory_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many times each product's stock turned over."""
     silver = Silver.over(spark, data_dir)
-    return turnover(silver.sales, median_costs(silver.purchases), silver.beg_inventory, silver.end_inventory)
+    return turnover(silver.sales, median_costs(silver.costed_receipts), silver.beg_inventory, silver.end_inventory)
 
 
 def inventory_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units missing from the closing count, and what they cost."""
     silver = Silver.over(spark, data_dir)
-    costs = median_costs(silver.purchases)
-    return shrinkage(silver.beg_inventory, silver.purchase_lines, silver.sales, silver.end_inventory, costs)
+    costs = median_costs(silver.costed_receipts)
+    return shrinkage(silver.beg_inventory, silver.receipts, silver.sales, silver.end_inventory, costs)
 
 
 def dead_stock(spark: SparkSession, data_dir: str, period: Period = BUSINESS_YEAR) -> DataFrame:
@@ -29,10 +30,16 @@ def dead_stock(spark: SparkSession, data_dir: str, period: Period = BUSINESS_YEA
     return idle_stock(silver.end_inventory, silver.sales, as_of=period.last_day)
 
 
+def stock_transfers(spark: SparkSession, data_dir: str, period: Period = BUSINESS_YEAR) -> DataFrame:
+    """Which dead stock to send to which stores that sell the product and are short of it."""
+    silver = Silver.over(spark, data_dir)
+    return plan_transfers(silver.end_inventory, silver.sales, as_of=period.last_day)
+
+
 def stockout_spells(spark: SparkSession, data_dir: str, period: Period = BUSINESS_YEAR) -> DataFrame:
     """The runs of days on which a product's chain-wide book stock was used up."""
     silver = Silver.over(spark, data_dir)
-    return stockouts(silver.beg_inventory, silver.purchase_lines, silver.sales, period)
+    return stockouts(silver.beg_inventory, silver.receipts, silver.sales, period)
 
 
 def reorder_points(spark: SparkSession, data_dir: str, period: Period = BUSINESS_YEAR) -> DataFrame:
@@ -44,10 +51,10 @@ def reorder_points(spark: SparkSession, data_dir: str, period: Period = BUSINESS
 def fifo_cost_of_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's monthly cost of sales, first in, first out."""
     silver = Silver.over(spark, data_dir)
-    return monthly_fifo_cost(silver.beg_inventory, silver.purchases, silver.sales)
+    return monthly_fifo_cost(silver.beg_inventory, silver.costed_receipts, silver.sales)
 
 
 def moving_average_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's moving average unit cost after every delivery day."""
     silver = Silver.over(spark, data_dir)
-    return moving_average_costs(silver.beg_inventory, silver.purchases, silver.sales)
+    return moving_average_costs(silver.beg_inventory, silver.costed_receipts, silver.sales)

@@ -28,7 +28,7 @@ def demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = FIRST_NOV
 def unit_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned unit cost for every product sold, to replace the flat guess where none was purchased."""
     silver = Silver.over(spark, data_dir)
-    return predict_unit_costs(silver.sales, median_costs(silver.purchases))
+    return predict_unit_costs(silver.sales, median_costs(silver.costed_receipts))
 
 
 def lead_time_forecast(spark: SparkSession, data_dir: str, cutoff: date = LAST_QUARTER.first_day) -> DataFrame:

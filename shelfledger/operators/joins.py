@@ -6,10 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfledger.functions.money import or_zero
 from shelfledger.functions.names import quoted
 from shelfledger.operators.columns import stack
 from shelfledger.sources.scratch import materialize
 
+BROADCAST_SETTING = "spark.shelfledger.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
+
+_BYTES_PER_FIELD = 24
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -41,21 +47,36 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def _broadcast_limits(spark: SparkSession) -> tuple[int, int]:
+    """The estimated size up to which Spark broadcasts unasked, and the measured size up to which it is asked to."""
+    automatic = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    measured = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return automatic, measured if automatic >= 0 else -1
+
+
+def _measured_bytes(frame: DataFrame) -> int:
+    """The size of the rows in memory: their text, plus a fixed allowance for each field."""
+    texts = [or_zero(F.octet_length(quoted(name))) for name, data_type in frame.dtypes if data_type == "string"]
+    row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(frame.columns)))
+    return frame.agg(or_zero(F.sum(row_bytes))).first()[0]
 
 
 def prepare_lookup(frame: DataFrame) -> Lookup:
-    """Check a table's size against ``spark.sql.autoBroadcastJoinThreshold``.
+    """Find out whether a table can be broadcast.
 
     Spark overestimates the result of joins and aggregates by orders of magnitude, and would learn
-    better only after shuffling the large side. Such a table is stored and measured first.
+    better only after shuffling the large side. Unless it takes a table for small anyway, the table is
+    stored, measured and held against ``spark.shelfledger.broadcastBytes``. Turning off Spark's own
+    broadcasts turns these off too.
     """
-    limit = _broadcast_limit(frame.sparkSession)
-    if estimated_bytes(frame) <= limit:
+    automatic_limit, measured_limit = _broadcast_limits(frame.sparkSession)
+    if estimated_bytes(frame) > automatic_limit:
+        frame = materialize(frame)
+    if estimated_bytes(frame) <= automatic_limit:
         return Lookup(frame, fits_broadcast=True)
-    stored = materialize(frame)
-    return Lookup(stored, fits_broadcast=estimated_bytes(stored) <= limit)
+    if measured_limit >= estimated_bytes(frame) and measured_limit >= _measured_bytes(frame):
+        return Lookup(F.broadcast(frame), fits_broadcast=True)
+    return Lookup(frame, fits_broadcast=False)
 
 
 def lookup_join(
@@ -67,15 +88,15 @@ def lookup_join(
 ) -> DataFrame:
     """Left or inner join to a table with one row per key. Null keys match nothing.
 
-    A lookup within the session's broadcast limit is broadcast, so the rows are not shuffled at all.
-    Beyond the limit both sides are shuffled, with the rows of each hot key spread over many tasks.
+    A lookup that :func:`prepare_lookup` finds small is broadcast, so the rows are not shuffled at all.
+    Otherwise both sides are shuffled, with the rows of each hot key spread over many tasks.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup join is 'left' or 'inner', not {how!r}")
     if not isinstance(lookup, Lookup):
         lookup = prepare_lookup(lookup)
     if lookup.fits_broadcast:
-        joined = rows.join(F.broadcast(lookup.frame), list(keys), how)
+        joined = rows.join(lookup.frame, list(keys), how)
     else:
         joined = _salted_join(rows, lookup.frame, list(keys), how, salting)
     added = [name for name in lookup.frame.columns if name not in keys]

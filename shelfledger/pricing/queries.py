@@ -26,10 +26,10 @@ def price_list_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchases_cost_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase line at the list price of the day it was received."""
     silver = Silver.over(spark, data_dir)
-    return cost_as_received(silver.purchase_lines, _changes(silver))
+    return cost_as_received(silver.receipts, _changes(silver))
 
 
 def profit_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each brand's profit changes once all price updates are applied."""
     silver = Silver.over(spark, data_dir)
-    return restate_profit(silver.sales, silver.purchase_lines, silver.purchase_prices, current_prices(_changes(silver)))
+    return restate_profit(silver.sales, silver.receipts, silver.purchase_prices, current_prices(_changes(silver)))

@@ -20,7 +20,7 @@ def invoice_receipt_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
 def freight_landed_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit cost of every purchase line with its share of the freight."""
     silver = Silver.over(spark, data_dir)
-    return landed_costs(silver.purchases, silver.invoice_purchases)
+    return landed_costs(silver.costed_receipts, silver.invoice_purchases)
 
 
 def open_payables_by_month(spark: SparkSession, data_dir: str, period: Period = BUSINESS_YEAR) -> DataFrame:
@@ -31,15 +31,15 @@ def open_payables_by_month(spark: SparkSession, data_dir: str, period: Period =
 def purchase_price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each vendor's monthly charges stray from the list prices used for costing."""
     silver = Silver.over(spark, data_dir)
-    return price_variance(silver.purchase_lines, silver.purchase_prices)
+    return price_variance(silver.receipts, silver.purchase_prices)
 
 
 def vendor_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and profit by the main vendor of the products sold."""
     silver = Silver.over(spark, data_dir)
-    return profit_by_vendor(Gold(silver).subtotals(*PRODUCT), silver.purchase_lines)
+    return profit_by_vendor(Gold(silver).subtotals(*PRODUCT), silver.receipts)
 
 
 def vendor_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendors reunited across renaming, renumbering and untidy spelling, with their whole spend."""
-    return reunite_vendors(Silver.over(spark, data_dir).purchases)
+    return reunite_vendors(Silver.over(spark, data_dir).costed_receipts)

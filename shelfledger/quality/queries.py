@@ -8,6 +8,7 @@ from shelfledger.gold.tables import Gold
 from shelfledger.operators.columns import stack
 from shelfledger.quality.bad_values import validate_types
 from shelfledger.quality.consistency import conflicting_purchases, coverage_gaps
+from shelfledger.quality.distortions import suspected_resends, volume_errors
 from shelfledger.quality.exposure import guessed_cost_exposure
 from shelfledger.quality.profiling import column_profile
 from shelfledger.quality.reconciliation import reconcile_all
@@ -49,3 +50,13 @@ def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def cost_fallback_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much revenue and profit rests on the flat cost guess and not on purchase records."""
     return guessed_cost_exposure(costed_sales(Silver.over(spark, data_dir)))
+
+
+def sales_resend_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each store's monthly sales may be till lines that were sent twice."""
+    return suspected_resends(Silver.over(spark, data_dir).sales)
+
+
+def volume_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the dashboard's litres stray from what the bottle sizes say."""
+    return volume_errors(Silver.over(spark, data_dir).sales)

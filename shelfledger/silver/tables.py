@@ -78,6 +78,16 @@ class Silver:
         """The purchase lines with their cost."""
         return cost_purchases(self.purchase_lines, self.purchase_prices)
 
+    @cached_property
+    def receipts(self) -> DataFrame:
+        """The purchase lines without their billing and order dates, which halves the work of cleaning them."""
+        return rules.PURCHASES.clean_through(self.bronze.read("purchases"), "purchase_price")
+
+    @cached_property
+    def costed_receipts(self) -> DataFrame:
+        """The receipts with their cost."""
+        return cost_purchases(self.receipts, self.purchase_prices)
+
     @cached_property
     def invoice_purchases(self) -> DataFrame:
         """One row per vendor invoice."""
@@ -92,3 +102,22 @@ class Silver:
     def end_inventory(self) -> DataFrame:
         """The valued closing stock count."""
         return with_stock_value(self._clean(rules.END_INVENTORY))
+
+
+class StoredSilver:
+    """Stored silver tables, under the same attribute names as :class:`Silver` has."""
+
+    _PARTS_OF_PURCHASES = ("purchase_lines", "receipts", "costed_receipts")
+
+    def __init__(self, store: TableSource):
+        self.spark = store.spark
+        self.read = store.read
+
+    def __getattr__(self, name: str) -> DataFrame:
+        table = "purchases" if name in self._PARTS_OF_PURCHASES else name
+        if table not in rules.RULES:
+            raise AttributeError(name)
+        return self.read(table)
+
+
+SilverTables = Silver | StoredSilver

@@ -10,7 +10,7 @@ from shelfledger.sources.stores import FolderStore, store_table
 
 def cost_lookup_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's median unit cost, within one place in ten thousand."""
-    return estimates.approximate_median_costs(Silver.over(spark, data_dir).purchases)
+    return estimates.approximate_median_costs(Silver.over(spark, data_dir).costed_receipts)
 
 
 def assortment_counts_approx(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:

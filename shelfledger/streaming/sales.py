@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shelfledger.functions.money import exact_sum, reported
 from shelfledger.gold.costing import cost_sales
 from shelfledger.gold.sales_tables import BOTTLING, with_advice
-from shelfledger.gold.subtotals import MEASURES_SCHEMA, figure, headline_figures, roll_up, subtotal
+from shelfledger.gold.subtotals import HEADLINE_MEASURES, figure, headline_figures, measures_schema, roll_up, subtotal
 from shelfledger.operators.joins import Lookup
 from shelfledger.silver.rules import SALES
 from shelfledger.sources.partitioned import DEFAULT_BUCKETS, PartitionedTable, by_bucket, by_month
@@ -44,7 +44,7 @@ class StoreDailyProfit(MergingJob):
     def __init__(self, spark: SparkSession, folder: str, costs: Lookup):
         super().__init__(spark, folder)
         self.costs = costs
-        schema = f"store bigint, sales_date date, {MEASURES_SCHEMA}"
+        schema = f"store bigint, sales_date date, {measures_schema('lines', 'units', 'revenue', 'profit')}"
         self.days = PartitionedTable(spark, self._path("store_days"), schema, by_month("sales_date"))
 
     def events(self, raw_sales: DataFrame) -> DataFrame:
@@ -75,7 +75,8 @@ class LossMakerWatch(MergingJob):
         self.costs = costs
         key, bucket = "brand bigint, description string, size string", by_bucket(BOTTLING, buckets)
         figures = "total_units_sold bigint, total_revenue double, total_profit_dollars double, avg_margin_pct double"
-        self.totals = PartitionedTable(spark, self._path("totals"), f"{key}, {MEASURES_SCHEMA}", bucket)
+        measures = measures_schema(*HEADLINE_MEASURES)
+        self.totals = PartitionedTable(spark, self._path("totals"), f"{key}, {measures}", bucket)
         self.losses = PartitionedTable(
             spark, self._path("loss_makers"), f"{key}, {figures}, recommendation string", bucket
         )

@@ -45,12 +45,16 @@ class StockPosition(MergingJob):
         self._move(of_known_products(opening).selectExpr(*PRODUCT, "on_hand AS opening_units"), _OPENING_BATCH)
 
     def events(self, raw_purchases: DataFrame, raw_sales: DataFrame) -> DataFrame:
-        sales = SALES.clean(raw_sales).select(*PRODUCT, "sales_quantity", "sales_date", F.lit(True).alias("is_sale"))
-        return of_known_products(stack([PURCHASES.usable(raw_purchases).withColumn("is_sale", F.lit(False)), sales]))
+        line = F.struct(*self.lines.schema.names).alias("line")
+        deliveries = of_known_products(PURCHASES.usable(raw_purchases)).select(line)
+        sales = of_known_products(SALES.clean(raw_sales)).select(*PRODUCT, "sales_quantity", "sales_date")
+        return stack([deliveries, sales])
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
-        new_lines = materialize(events.where("NOT is_sale").select(*self.lines.schema.names))
-        sold = events.where("is_sale").selectExpr(*PRODUCT, "sales_quantity AS sold_units", "sales_date AS last_movement")
+        totals = F.sum("sales_quantity").alias("sold_units"), F.max("sales_date").alias("last_movement")
+        condensed = materialize(events.groupBy("line", *PRODUCT).agg(*totals))
+        new_lines = condensed.where("line IS NOT NULL").select("line.*")
+        sold = condensed.where("line IS NULL").drop("line")
         # Positions go first: until they are complete, a second try needs the lines as they were.
         self._move(stack([self._received(new_lines), sold]), batch_id)
         self.lines.merge(new_lines, PURCHASES.deduplicate)
