@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfledger.assortment.classes import abc_classes
 from shelfledger.assortment.families import brand_families
 from shelfledger.assortment.recommendations import suggest_products
-from shelfledger.gold.tables import Gold
+from shelfledger.gold.costing import costed_sales
+from shelfledger.gold.subtotals import roll_up, single_sales
 from shelfledger.models.segments import segment_stores
 from shelfledger.silver.rules import PRODUCT, PURCHASE_PRICES, PURCHASES
 from shelfledger.silver.tables import Silver
@@ -28,6 +29,7 @@ def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
 def assortment_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten profitable products for each store to add, from what stores with a similar size mix sell."""
     silver = Silver.over(spark, data_dir)
-    subtotals = materialize(Gold(silver).subtotals("store", *PRODUCT).select("store", *PRODUCT, "units", "profit"))
+    sales = single_sales(costed_sales(silver)).select("store", *PRODUCT, "units", "profit_cents")
+    subtotals = materialize(roll_up(sales, ["store", *PRODUCT]))
     peers = materialize(segment_stores(silver.sales))
     return suggest_products(subtotals, silver.end_inventory, peers)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import rounded_mean
+from shelfledger.functions.money import from_hundredths, nearest_quotient
 from shelfledger.operators.columns import stack
 from shelfledger.operators.joins import lookup_join
 from shelfledger.operators.ranking import top_rows_within, with_running_totals
@@ -47,12 +47,13 @@ def suggest_products(
 def _rank_products(sold: DataFrame, peers: DataFrame, min_peers_selling: int) -> DataFrame:
     """The profitable products of each peer group, with their ``place`` in it from 1."""
     products = sold.groupBy("segment", *PRODUCT).agg(
-        F.count_if(F.col("units") > 0).alias("peers_selling"), F.sum("profit").alias("profit")
+        F.count_if(F.col("units") > 0).alias("peers_selling"), F.sum("profit_cents").alias("profit")
     )
     proven = products.where((F.col("profit") > 0) & (F.col("peers_selling") >= min_peers_selling))
     ranked = with_running_totals(proven, [F.desc("profit"), *PRODUCT], within=["segment"], place=F.lit(1))
     sized = lookup_join(ranked, peers.groupBy("segment").agg(F.count("*").alias("peer_stores")), ["segment"])
-    return materialize(sized.withColumn("expected_profit", rounded_mean("profit", "peer_stores")).drop("profit"))
+    expected_profit = from_hundredths(nearest_quotient("profit", "peer_stores"))
+    return materialize(sized.withColumn("expected_profit", expected_profit).drop("profit"))
 
 
 def _first_free_places(peers: DataFrame, taken: DataFrame, count: int) -> DataFrame:

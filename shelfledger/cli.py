@@ -1,42 +1,29 @@
 """The command line: ``python -m shelfledger <command>``."""
 
 import argparse
-import importlib
-import importlib.util
 import inspect
-import pkgutil
-from collections.abc import Callable, Sequence
-from types import ModuleType
+from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 import shelfledger
+from shelfledger.dashboard.display import displayed
 from shelfledger.gold.tables import GOLD_TABLES
 from shelfledger.plans.load import Load
 from shelfledger.plans.reports import table_summary
+from shelfledger.registry import REPORTS
 from shelfledger.session import build_session
 from shelfledger.sources.csv_extracts import CsvExtracts
 from shelfledger.sources.extracts import EXTRACTS
 from shelfledger.sources.stores import CatalogStore, FolderStore, LiveCatalogStore
 
-Report = Callable[[SparkSession, str], DataFrame]
 
-
-def entry_points_of(module: ModuleType) -> dict[str, Report]:
-    """The public functions that a module defines and that return a DataFrame."""
-    own = {name: item for name, item in vars(module).items() if inspect.isfunction(item) and not name.startswith("_")}
-    return {
-        name: function
-        for name, function in own.items()
-        if function.__module__ == module.__name__ and function.__annotations__.get("return") is DataFrame
-    }
-
-
-def reports() -> dict[str, Report]:
-    """Everything that runs over a folder of raw tables: the functions of each package's ``queries`` module."""
-    packages = (item.name for item in pkgutil.iter_modules(shelfledger.__path__, "shelfledger.") if item.ispkg)
-    modules = filter(importlib.util.find_spec, (f"{package}.queries" for package in packages))
-    return {name: report for module in modules for name, report in entry_points_of(importlib.import_module(module)).items()}
+def _slicer_value(assignment: str) -> tuple[str, str]:
+    column, equals, value = assignment.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("expected COLUMN=VALUE")
+    return column, value
 
 
 def _file_name(assignment: str) -> tuple[str, str]:
@@ -70,8 +57,13 @@ def _parser() -> argparse.ArgumentParser:
     summary = commands.add_parser("summary", parents=[gold], help="show the size of every gold table")
     summary.set_defaults(run=_summary)
 
+    show = commands.add_parser("show", parents=[gold], help="show the top of a gold table as the dashboard does")
+    show.add_argument("table", choices=GOLD_TABLES, metavar="TABLE")
+    show.add_argument("--slice", metavar="COLUMN=VALUE", type=_slicer_value, action="append", default=[])
+    show.set_defaults(run=_show)
+
     report = commands.add_parser("report", help="run one report over a folder of raw Parquet tables")
-    report.add_argument("name", choices=reports(), metavar="NAME", help="a name shown by the list command")
+    report.add_argument("name", choices=REPORTS, metavar="NAME", help="a name shown by the list command")
     report.add_argument("data_dir", metavar="DIR")
     report.add_argument("--output", metavar="DIR", help="write the result to this new Parquet folder")
     report.set_defaults(run=_report)
@@ -94,16 +86,27 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     ).run()
 
 
-def _summary(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _published(spark: SparkSession, options: argparse.Namespace) -> CatalogStore:
     gold = CatalogStore(spark, options.database, options.gold, options.format)
     if options.gold:
         for name in GOLD_TABLES:
             gold.attach(name)
-    return table_summary(gold)
+    return gold
+
+
+def _summary(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return table_summary(_published(spark, options))
+
+
+def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    slicers = defaultdict(list)
+    for column, value in options.slice:
+        slicers[column].append(value)
+    return displayed(_published(spark, options), options.table, **slicers)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    result = reports()[options.name](spark, options.data_dir)
+    result = REPORTS[options.name](spark, options.data_dir)
     if not options.output:
         return result
     result.write.parquet(options.output)
@@ -113,7 +116,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, report in reports().items():
+        for name, report in REPORTS.items():
             print(f"{name:<33}{inspect.getdoc(report).splitlines()[0]}")
     else:
         options.run(SparkSession.getActiveSession() or build_session(), options).show(30, truncate=60)

@@ -3,25 +3,25 @@
 from pyspark.sql import DataFrame
 
 from shelfledger.gold.sales_tables import ITEM, best_first
+from shelfledger.gold.subtotals import HEADLINE_FIGURES
 from shelfledger.operators.ranking import top_rows, top_rows_within
 
 BOARD_SIZE = 10
 
 _MEASURES = {"profit": "total_profit_dollars", "margin": "avg_margin_pct"}
-_FIGURES = ("total_units_sold", "total_revenue", "total_profit_dollars", "avg_margin_pct")
 
 
 def best_products(products: DataFrame, by: str, count: int = BOARD_SIZE) -> DataFrame:
     """The best rows of the product table by ``"profit"`` or ``"margin"``."""
     rank = f"rank_by_{by}"
-    return top_rows(products, best_first(_MEASURES[by], ITEM), count, rank).select(rank, *ITEM, *_FIGURES)
+    return top_rows(products, best_first(_MEASURES[by], ITEM), count, rank).select(rank, *ITEM, *HEADLINE_FIGURES)
 
 
 def best_brands(brands: DataFrame, by: str, count: int = BOARD_SIZE) -> DataFrame:
     """The best rows of the brand table by ``"profit"`` or ``"margin"``."""
     rank = f"rank_by_{by}"
     leaders = top_rows(brands, best_first(_MEASURES[by], ["brand"]), count, rank)
-    return leaders.select(rank, "brand", "sku_count", *_FIGURES)
+    return leaders.select(rank, "brand", "sku_count", *HEADLINE_FIGURES)
 
 
 def largest_vendors(vendors: DataFrame, count: int = BOARD_SIZE) -> DataFrame:

@@ -5,17 +5,16 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.dashboard import leaders, measures
-from shelfledger.gold.sales_tables import ITEM, brand_totals, product_totals
+from shelfledger.gold.sales_tables import brand_totals, product_totals
 from shelfledger.gold.tables import Gold
-from shelfledger.silver.rules import PRODUCT
 
 
 def _products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return product_totals(Gold.over(spark, data_dir).subtotals(*ITEM))
+    return product_totals(Gold.over(spark, data_dir).subtotals_behind("product_profitability"))
 
 
 def _brands(spark: SparkSession, data_dir: str) -> DataFrame:
-    return brand_totals(Gold.over(spark, data_dir).subtotals(*PRODUCT, "classification"))
+    return brand_totals(Gold.over(spark, data_dir).subtotals_behind("brand_profitability"))
 
 
 def _sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What a delivered file holds. Every file is judged on its own, without a shuffle."""
+"""What a delivered file holds. Every file is judged on its own, so one bad file never affects another."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,24 +7,25 @@ from shelfledger.functions import parsing
 from shelfledger.functions.csv_text import field_value, first_line, split_fields, split_lines, unquote
 from shelfledger.functions.money import or_zero
 from shelfledger.functions.names import snake_case_text
-from shelfledger.operators.columns import stack
+from shelfledger.operators.columns import filter_here, stack
+from shelfledger.operators.sizes import spread_if_small
 from shelfledger.sources.extracts import EXTRACTS
 
 OK = "ok"
 
-# The types that can be inferred, narrowest first. Each numeric type also holds those before it.
+# The types that can be inferred besides text. Each numeric type also holds those before it.
 _INFERRED_TYPES = {
+    "date": parsing.parse_iso_date,
     "int": parsing.parse_count,
     "bigint": parsing.parse_id,
     "double": parsing.parse_amount,
-    "date": parsing.parse_iso_date,
 }
 
 
 def with_header(files: DataFrame) -> DataFrame:
     """Add the arrays ``raw_names`` and ``column_names``, which are null without a usable header."""
-    raw_names = F.transform(split_fields(first_line(F.col("csv_text"))), unquote)
-    named = files.withColumn("raw_names", raw_names)
+    headed = files.withColumn("header", first_line(F.col("csv_text")))
+    named = headed.withColumn("raw_names", F.transform(split_fields(F.col("header")), unquote)).drop("header")
     return named.withColumn("column_names", F.transform("raw_names", snake_case_text))
 
 
@@ -64,7 +65,8 @@ def _fits_header(fields: Column) -> Column:
 def validation_report(files: DataFrame) -> DataFrame:
     """One row per file: its status, the columns it lacks and its numbers of good and bad lines."""
     body = F.filter(split_lines(F.col("csv_text")), lambda line, index: (index > 0) & (line != ""))
-    readable = with_status(files).withColumn("body", F.when(F.col("missing").isNotNull(), body))
+    checked = with_status(spread_if_small(files, "file_id"))
+    readable = checked.withColumn("body", F.when(F.col("missing").isNotNull(), body))
     good_lines = F.array_size(F.filter("body", lambda line: _fits_header(split_fields(line))))
     return readable.withColumn("good_lines", good_lines.cast("bigint")).select(
         "file_id",
@@ -76,13 +78,17 @@ def validation_report(files: DataFrame) -> DataFrame:
     )
 
 
-def data_lines(checked_files: DataFrame) -> DataFrame:
-    """One row per non-empty line after the header of each file that :func:`with_status` accepted.
+def accepted_files(files: DataFrame) -> DataFrame:
+    """The files that can be loaded, with their headers."""
+    return filter_here(with_status(spread_if_small(files, "file_id")), F.col("status") == OK)
+
+
+def data_lines(accepted: DataFrame) -> DataFrame:
+    """One row per non-empty line after the header of each of the :func:`accepted_files`.
 
     ``line_no`` counts all lines from 1. A line ``is_good`` if it is well formed and has as many
     ``fields`` as the header.
     """
-    accepted = checked_files.where(F.col("status") == OK)
     lines = accepted.select("*", F.posexplode(split_lines(F.col("csv_text"))).alias("index", "line"))
     numbered = lines.where("index > 0 AND line != ''").withColumn("line_no", F.col("index") + 1)
     split = numbered.drop("csv_text", "index").withColumn("fields", split_fields(F.col("line")))
@@ -91,32 +97,38 @@ def data_lines(checked_files: DataFrame) -> DataFrame:
 
 def inferred_schemas(files: DataFrame) -> DataFrame:
     """The narrowest type that fits all values of each column, over all good lines of a feed."""
-    checked = with_status(files)
+    accepted = accepted_files(files)
     keys = ["feed", "column_name"]
-    declared = checked.where(F.col("status") == OK).select("feed", F.explode("column_names").alias("column_name"))
-    cells = data_lines(checked).where("is_good").select("feed", F.inline(F.arrays_zip("column_names", "fields")))
-    values = cells.select("feed", F.col("column_names").alias("column_name"), field_value(F.col("fields")).alias("text"))
+    declared = accepted.select("feed", F.explode("column_names").alias("column_name"), F.lit(1).alias("files"))
+    good_lines = filter_here(data_lines(accepted), "is_good")
+    cells = good_lines.select("feed", "column_names", F.posexplode("fields").alias("index", "field"))
+    values = cells.withColumns({"column_name": F.get("column_names", "index"), "text": field_value(F.col("field"))})
+    tallies = values.groupBy(*keys, _narrowest_type(F.col("text")).alias("value_type")).count()
+
+    has_value = F.col("value_type").isNotNull()
+    columns = stack([declared, tallies]).groupBy(*keys)
+    return columns.agg(
+        _common_type(F.collect_set("value_type")).alias("inferred_type"),
+        F.count("files").alias("file_count"),
+        or_zero(F.sum(F.when(has_value, F.col("count")))).alias("value_count"),
+        or_zero(F.sum(F.when(~has_value, F.col("count")))).alias("null_count"),
+    )
 
-    text = F.col("text")
-    value_type = F.when(text.isNull(), None).when(text != F.trim(text), "string")
+
+def _narrowest_type(text: Column) -> Column:
+    """The name of the first type that fits one value; null for a null."""
+    # Numbers and dates start with a sign, a point or a digit, and all of those sort from "+" up to "9".
+    plain_text = (text < "+") | (text >= ":") | text.endswith(" ")
+    value_type = F.when(text.isNull(), None).when(plain_text, "string")
     for name, parse in _INFERRED_TYPES.items():
         value_type = value_type.when(parse(text).isNotNull(), name)
-    tallies = values.groupBy(*keys, value_type.otherwise("string").alias("value_type")).count()
+    return value_type.otherwise("string")
+
 
-    seen = F.col("types")
-    fitting = F.when(F.array_size(seen) == 1, F.get(seen, 0))
-    fitting = fitting.when(F.arrays_overlap(seen, F.lit(["date", "string"])), "string")
+def _common_type(types: Column) -> Column:
+    """The name of the narrowest type that holds all in an array of distinct types."""
+    common = F.when(F.array_size(types) == 1, F.get(types, 0))
+    common = common.when(F.arrays_overlap(types, F.lit(["date", "string"])), "string")
     for name in ("double", "bigint"):
-        fitting = fitting.when(F.array_contains(seen, name), name)
-    columns = (
-        stack([declared.withColumn("files", F.lit(1)), tallies])
-        .groupBy(*keys)
-        .agg(
-            F.collect_set("value_type").alias("types"),
-            F.count("files").alias("file_count"),
-            or_zero(F.sum(F.when(F.col("value_type").isNotNull(), F.col("count")))).alias("value_count"),
-            or_zero(F.sum(F.when(F.col("value_type").isNull(), F.col("count")))).alias("null_count"),
-        )
-    )
-    inferred_type = fitting.otherwise("string").alias("inferred_type")
-    return columns.select(*keys, inferred_type, "file_count", "value_count", "null_count")
+        common = common.when(F.array_contains(types, name), name)
+    return common.otherwise("string")

@@ -3,41 +3,50 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.deliveries.inspection import OK, data_lines, with_status
+from shelfledger.deliveries.inspection import OK, accepted_files, data_lines, with_status
 from shelfledger.functions.csv_text import field_value
-from shelfledger.operators.columns import convert_columns
+from shelfledger.operators.columns import convert_columns, filter_here
 from shelfledger.parallel import for_each
 from shelfledger.sources.extracts import Extract
 from shelfledger.sources.stores import TableStore
 
 
-def checked_deliveries(files: DataFrame, extract: Extract) -> DataFrame:
-    """The files of one extract's feed, each with its status."""
-    return with_status(files.where(F.col("feed") == extract.name))
+def files_of(files: DataFrame, extract: Extract) -> DataFrame:
+    """The delivered files of one extract's feed."""
+    return files.where(F.col("feed") == extract.name)
 
 
-def typed_rows(checked_files: DataFrame, extract: Extract, *file_columns: str) -> DataFrame:
+def typed_rows(files: DataFrame, extract: Extract, *file_columns: str) -> DataFrame:
     """One typed row per good line. Columns are found by name, and values that do not parse are null."""
     places = F.array(*(F.array_position("column_names", name).cast("int") - 1 for name in extract.required))
-    good = data_lines(checked_files.withColumn("places", places)).where("is_good")
+    good = filter_here(data_lines(accepted_files(files).withColumn("places", places)), "is_good")
     picked = good.withColumn("texts", F.transform("places", lambda place: field_value(F.get("fields", place))))
     texts = [F.get("texts", index).alias(name) for index, name in enumerate(extract.required)]
     return convert_columns(picked.select("file_id", *file_columns, "line_no", *texts), extract.kinds)
 
 
+def rejected_files(files: DataFrame) -> DataFrame:
+    """The files that cannot be loaded, with their status and the columns that they lack."""
+    rejected = filter_here(with_status(files), F.col("status") != OK)
+    return rejected.select("file_id", "file_name", "loaded_at", "status", "missing")
+
+
+def bad_lines(files: DataFrame) -> DataFrame:
+    """The broken lines of the files that can be loaded, with their number and text."""
+    broken = filter_here(data_lines(accepted_files(files)), "NOT is_good")
+    return broken.select("file_id", "file_name", "line_no", "line")
+
+
 def load_deliveries(files: DataFrame, extract: Extract, store: TableStore) -> DataFrame:
     """Store a feed's typed rows under the extract's name and return them as read back.
 
-    Files that cannot be used go to ``<name>_rejected_files`` with their status, and broken lines of
-    the other files to ``<name>_bad_lines`` with their text.
+    What cannot be loaded goes to the tables ``<name>_rejected_files`` and ``<name>_bad_lines``.
     """
-    checked = checked_deliveries(files, extract)
-    rejected = checked.where(F.col("status") != OK).select("file_id", "file_name", "loaded_at", "status", "missing")
-    bad_lines = data_lines(checked).where("NOT is_good").select("file_id", "file_name", "line_no", "line")
+    delivered = files_of(files, extract)
     tables = {
-        extract.name: typed_rows(checked, extract),
-        f"{extract.name}_rejected_files": rejected,
-        f"{extract.name}_bad_lines": bad_lines,
+        extract.name: typed_rows(delivered, extract),
+        f"{extract.name}_rejected_files": rejected_files(delivered),
+        f"{extract.name}_bad_lines": bad_lines(delivered),
     }
     for_each(store.spark, lambda name: store.write(name, tables[name]), tables)
     return store.read(extract.name)

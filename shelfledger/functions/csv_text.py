@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 # possessive so that long fields cause neither backtracking nor deep recursion.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _WELL_FORMED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_FIRST_LINE = r"\A\uFEFF?+((?:[^\r\n]++|\r(?!\n))++)"
 
 
 def split_lines(text: Column) -> Column:
@@ -20,7 +21,8 @@ def split_lines(text: Column) -> Column:
 
 def first_line(text: Column) -> Column:
     """The first line of a file without a byte-order mark; null if it is empty."""
-    return F.get(F.regexp_extract_all(text, F.lit(r"\A﻿?+((?:[^\r\n]++|\r(?!\n))++)")), 0)
+    through_second_line = F.substring_index(text, "\n", 2)
+    return F.get(F.regexp_extract_all(through_second_line, F.lit(_FIRST_LINE)), 0)
 
 
 def split_fields(line: Column) -> Column:

@@ -4,8 +4,11 @@ An amount counts as its shortest decimal spelling, so 17.99 is exactly that, and
 from zero. Totals therefore do not depend on row order or partitioning, and a product that breaks
 even never shows a loss of 1e-12.
 
-Arithmetic covers ten decimals and single amounts below ten trillion dollars. A larger double
-cannot hold cents and counts as unknown.
+Turning a double into a decimal goes through its text and is slow. Work that is done for every row
+therefore stays in whole cents, and asks for decimals only where a row needs them.
+
+Decimals cover ten places and single amounts below ten trillion dollars, where a double is about to
+lose its cents. Whole cents cover what fits 64 bits. An amount beyond these counts as unknown.
 """
 
 from decimal import Decimal
@@ -18,7 +21,6 @@ CENT = Decimal("0.01")
 # An amount times a number of units fills Spark's 38 digits exactly, so no decimal is lost.
 _AMOUNT_TYPE = "decimal(23,10)"
 _UNITS_TYPE = "decimal(14,0)"
-_AMOUNT_LIMIT = 1e13
 _LAST_DECIMAL = Decimal("0.0000000001")
 
 
@@ -52,46 +54,84 @@ def reported(decimal: Column | str) -> Column:
 
 
 def from_hundredths(hundredths: Column | str) -> Column:
-    """Whole cents, or hundredths of a percent, as a decimal."""
-    return _column(hundredths) * F.lit(CENT)
+    """Whole cents as dollars, or hundredths of a percent as percent, for a report."""
+    return _column(hundredths) / 100
 
 
-def exact_sum(amount: Column | str) -> Column:
-    """Aggregate: the exact total of a column of doubles, as a decimal; null without values.
+def nearest_whole(estimate: Column, exact_answer: Column) -> Column:
+    """Round a double estimate to a bigint, asking the slow exact expression only in doubt.
 
-    Whole cents and the rare fractions of a cent are added up as two integers, which is about four
-    times as fast as turning every row into a decimal.
+    The estimate has to be within 0.001 of the true value, or null. Unless it lies that close to a
+    half, it rounds to the same integer as the true value does.
     """
+    nearest = F.rint(estimate)
+    certain = (F.abs(estimate - nearest) < 0.499) & (F.abs(estimate) < 1e11)
+    return F.when(certain, nearest.cast("bigint")).otherwise(exact_answer)
+
+
+def rounded_cents(decimal: Column) -> Column:
+    """A decimal number of dollars as the nearest whole number of cents."""
+    return (F.round(decimal, 2) * 100).try_cast("bigint")
+
+
+def rounded_amount(amount: Column, places: int) -> Column:
+    """A double rounded to so many decimals. Most have no more than that, and stay as they are."""
+    scale = 10**places
+    return F.when(F.rint(amount * scale) / scale == amount, amount).otherwise(F.round(amount, places))
+
+
+def share_of(amount: Column | str, ratio: Decimal) -> Column:
+    """An amount times a ratio, as the double nearest to the exact product."""
     amount = _column(amount)
     cents = F.rint(amount * 100)
-    whole_cents = F.when(F.abs(amount) < _AMOUNT_LIMIT, cents.cast("bigint"))
-    fraction = (exact(amount) - from_hundredths(whole_cents)) * int(1 / _LAST_DECIMAL)
-    fractions = F.sum(F.when(cents / 100 != amount, fraction.cast("bigint")))
-    return from_hundredths(F.sum(whole_cents)) + or_zero(fractions) * F.lit(_LAST_DECIMAL)
+    numerator, denominator = (ratio * CENT).as_integer_ratio()
+    in_decimals = (exact(amount) * F.lit(ratio)).cast("double")
+    return F.when(cents / 100 == amount, cents * numerator / denominator).otherwise(in_decimals)
 
 
-def steps_in_quotient(dividend: Column | str, divisor: Column | str, step: Decimal) -> Column:
-    """``dividend / divisor`` as the nearest whole number of steps; null if the divisor is 0.
+def line_total(unit_amount: Column | str, units: Column | str) -> Column:
+    """A double per unit times a number of units, rounded to two decimals."""
+    estimate = _column(unit_amount) * _column(units) * 100
+    return from_hundredths(nearest_whole(estimate, rounded_cents(extended(unit_amount, units))))
 
-    Decimal division would round twice, first to its own scale. Counting half steps rounds once.
+
+def split_amount(amount: Column | str) -> tuple[Column, Column]:
+    """A double as two whole numbers that add up exactly: its cents, and the rest in its last decimal.
+
+    The rest is null for the usual amount, which has no fraction of a cent.
     """
-    divisor = _column(divisor)
-    half_steps = F.call_function("div", _column(dividend), F.when(divisor != 0, divisor) * F.lit(step / 2))
-    return half_steps - F.call_function("div", half_steps, F.lit(2))
+    amount = _column(amount)
+    nearest = F.rint(amount * 100)
+    cents = nearest.try_cast("bigint")
+    rest = (exact(amount) - cents * F.lit(CENT)) * int(1 / _LAST_DECIMAL)
+    return cents, F.when(nearest / 100 != amount, rest.cast("double"))
 
 
-def rounded_mean(total: Column | str, count: Column | str, places: int = 2) -> Column:
-    """An exact total divided by a count and rounded for a report; null if the count is 0."""
-    step = Decimal(1).scaleb(-places)
-    return (steps_in_quotient(total, count, step) * F.lit(step)).cast("double")
+def joined_amount(cents: Column | str, rest: Column | str) -> Column:
+    """The decimal that the parts from :func:`split_amount`, or their sums, stand for."""
+    return _column(cents) * F.lit(CENT) + or_zero(_column(rest).cast("decimal(26,0)")) * F.lit(_LAST_DECIMAL)
 
 
-def nearest_whole(estimate: Column, exact_answer: Column) -> Column:
-    """Round a double estimate to a bigint, asking the slow exact expression only in doubt.
+def exact_sum(amount: Column | str) -> Column:
+    """Aggregate: the exact total of a column of doubles, as a decimal; null without values."""
+    return joined_amount(*map(F.sum, split_amount(amount)))
 
-    The estimate has to be within 0.001 of the true value, or null. Unless it lies that close to a
-    half, it rounds to the same integer as the true value does.
+
+def nearest_quotient(dividend: str, divisor: str) -> Column:
+    """The quotient of two columns of whole numbers as the nearest bigint; null if the divisor is 0."""
+    halves = f"(2 * {dividend} DIV nullif({divisor}, 0))"
+    return F.expr(f"{halves} - {halves} DIV 2")
+
+
+def steps_in_quotient(dividend: Column | str, divisor: Column | str, step: Decimal) -> Column:
+    """The quotient of two exact numbers as the nearest whole number of steps. The divisor must not be 0.
+
+    Decimal division would round twice, first to its own scale. Counting half steps rounds once.
     """
-    nearest = F.rint(estimate)
-    certain = (F.abs(estimate - nearest) < 0.499) & (F.abs(estimate) < 1e11)
-    return F.when(certain, nearest.cast("bigint")).otherwise(exact_answer)
+    half_steps = F.call_function("div", _column(dividend), _column(divisor) * F.lit(step / 2))
+    return F.round(half_steps / 2).cast("bigint")
+
+
+def rounded_mean(total: Column | str, count: Column | str, places: int = 2) -> Column:
+    """An exact total divided by a count and rounded for a report; null if the count is 0."""
+    return F.when(_column(count) != 0, steps_in_quotient(total, count, Decimal(1).scaleb(-places)) / 10**places)

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 _WHOLE_NUMBER = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL_NUMBER = r"\A *[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
-_YEAR_FIRST = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_MONTH_FIRST = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
 _MONTH_FIRST_UNPADDED = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 
 
@@ -39,26 +37,34 @@ def parse_amount(text: Column) -> Column:
 
 
 def parse_iso_date(text: Column) -> Column:
-    """A real day written exactly ``yyyy-MM-dd``."""
-    return F.when(text.rlike(_YEAR_FIRST), text.try_cast("date"))
+    """A real day written exactly ``yyyy-MM-dd``.
+
+    This runs on every sale, where a pattern would cost three times as much as the cast. The cast
+    checks the digits itself, but allows a shorter form, a year 0 and a time after the day.
+    """
+    shaped = _has_separators(text, "-", 5, 8) & (text >= "0001") & F.substring(text, 10, 1).between("0", "9")
+    return F.when(shaped, text.try_cast("date"))
 
 
 def parse_us_date(text: Column) -> Column:
-    """A real day written exactly ``MM/dd/yyyy``."""
-    return F.when(text.rlike(_MONTH_FIRST), _year_first(text).try_cast("date"))
+    """A real day written exactly ``MM/dd/yyyy``. It is checked and cast like :func:`parse_iso_date`."""
+    month, day, year = F.substring(text, 1, 2), F.substring(text, 4, 2), F.substring(text, 7, 4)
+    shaped = _has_separators(text, "/", 3, 6) & (year >= "0001") & F.substring(text, 5, 1).between("0", "9")
+    return F.when(shaped, F.concat_ws("-", year, month, day).try_cast("date"))
 
 
 def parse_till_date(text: Column) -> Column:
     """A real day as the tills write it: ``yyyy-MM-dd`` or ``M/d/yyyy``."""
-    year_first = F.when(text.rlike(_YEAR_FIRST), text).when(text.rlike(_MONTH_FIRST_UNPADDED), _year_first(text))
-    return year_first.try_cast("date")
+    month, year = F.substring_index(text, "/", 1), F.substring_index(text, "/", -1)
+    day = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
+    month_first = F.when(text.rlike(_MONTH_FIRST_UNPADDED), F.concat_ws("-", year, month, day).try_cast("date"))
+    return F.coalesce(parse_iso_date(text), month_first)
 
 
-def _year_first(month_first: Column) -> Column:
-    """Reorder ``M/d/yyyy`` for the date cast, which is twice as fast as parsing by pattern."""
-    month = F.substring_index(month_first, "/", 1)
-    day = F.substring_index(F.substring_index(month_first, "/", 2), "/", -1)
-    return F.concat_ws("-", F.substring_index(month_first, "/", -1), month, day)
+def _has_separators(text: Column, separator: str, first: int, second: int) -> Column:
+    """Whether the text has the ten bytes of a date, with the separator in both places."""
+    in_place = (F.substring(text, first, 1) == separator) & (F.substring(text, second, 1) == separator)
+    return (F.octet_length(text) == 10) & in_place
 
 
 @dataclass(frozen=True)

@@ -1,27 +1,25 @@
 """Litres per unit, read from the free-text bottle size."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text to look for anywhere in the upper-cased size, and the litres it stands for. The first hit wins.
 LITRES_BY_SIZE_TEXT = {
-    "1.75L": "1.75",
-    "1750": "1.75",
-    "1L": "1",
-    "1000": "1",
-    "750": "0.75",
-    "500": "0.5",
-    "375": "0.375",
-    "200": "0.2",
-    "100": "0.1",
+    "1.75L": 1.75,
+    "1750": 1.75,
+    "1L": 1.0,
+    "1000": 1.0,
+    "750": 0.75,
+    "500": 0.5,
+    "375": 0.375,
+    "200": 0.2,
+    "100": 0.1,
 }
-STANDARD_BOTTLE_LITRES = "0.75"
+STANDARD_BOTTLE_LITRES = 0.75
 
 
 def litres_per_unit(size: Column | str) -> Column:
-    """Litres as a decimal. Unknown sizes count as a standard bottle, and pack counts are ignored."""
+    """Unknown sizes count as a standard bottle, and pack counts are ignored."""
     label = F.upper(size)
-    hits = [F.when(label.contains(text), Decimal(litres)) for text, litres in LITRES_BY_SIZE_TEXT.items()]
-    return F.coalesce(*hits, F.lit(Decimal(STANDARD_BOTTLE_LITRES)))
+    hits = [F.when(label.contains(text), litres) for text, litres in LITRES_BY_SIZE_TEXT.items()]
+    return F.coalesce(*hits, F.lit(STANDARD_BOTTLE_LITRES))

@@ -5,8 +5,15 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import CENT, exact, nearest_whole, steps_in_quotient
-from shelfledger.operators.joins import Lookup, lookup_join
+from shelfledger.functions.money import (
+    exact,
+    from_hundredths,
+    nearest_whole,
+    rounded_cents,
+    share_of,
+    steps_in_quotient,
+)
+from shelfledger.operators.joins import Lookup, Salting, lookup_join
 from shelfledger.operators.medians import median_by
 from shelfledger.silver.rules import PRODUCT
 from shelfledger.silver.tables import SilverTables
@@ -18,34 +25,54 @@ FALLBACK_COST_RATIO = Decimal("0.60")
 # Up to this line total, doubles get the profit right to a thousandth of a cent.
 _DOUBLE_SAFE_DOLLARS = 1e9
 
+# A margin point is a hundredth of a percent.
+_MARGIN_POINT = Decimal("0.0001")
+
+# These tell the sales of one product apart without making a report read text or dates that it has no use for.
+_SALE_TRAITS = ("store", "sales_quantity", "sales_dollars")
+
 
 def median_costs(purchases: DataFrame) -> DataFrame:
-    """The exact median of each product's positive unit costs. Every line counts once, whatever its quantity."""
+    """The exact median of each product's positive unit costs. Every line counts once, whatever its quantity.
+
+    Costs have four decimals, so a product's range of prices, and not its number of lines, bounds what is sorted.
+    """
     return median_by(purchases.where("cost_per_unit > 0"), PRODUCT, "cost_per_unit", "median_cost_per_unit")
 
 
+def unit_cost(known_cost: str, fallback_ratio: Decimal = FALLBACK_COST_RATIO) -> Column:
+    """The cost of a unit sold: the product's known cost, or else a share of the shelf price."""
+    return F.coalesce(known_cost, share_of("sales_price", fallback_ratio))
+
+
 class SaleProfit:
-    """Column expressions for the profit of a sale, given the column that holds its product's cost.
+    """Column expressions for the profit of a sale, given the column that holds its unit cost.
 
     Profit and margin are worked out in doubles, and again in decimals only for the few rows that
     land next to a rounding tie. The result is that of exact arithmetic at a fraction of its price.
+    Keep these expressions short: they share a generated method with the scan and the join, and the
+    JVM does not compile a method above 8,000 bytes, which makes the stage five times slower.
     """
 
-    def __init__(self, known_cost: str, fallback_ratio: Decimal = FALLBACK_COST_RATIO):
+    def __init__(self, cost: str):
         dollars, quantity = F.col("sales_dollars"), F.col("sales_quantity")
-        self.unit_cost = F.coalesce(exact(known_cost), exact("sales_price") * F.lit(fallback_ratio))
-        self._exact_profit = exact(dollars) - self.unit_cost * quantity
-        rough_cost = F.coalesce(known_cost, F.col("sales_price") * float(fallback_ratio))
-        self._rough_profit = F.when(F.abs(dollars) < _DOUBLE_SAFE_DOLLARS, dollars - rough_cost * quantity)
+        self._exact_profit = exact(dollars) - exact(cost) * quantity
+        self._rough_profit = F.when(F.abs(dollars) < _DOUBLE_SAFE_DOLLARS, dollars - F.col(cost) * quantity)
 
     def cents(self) -> Column:
         """The profit, rounded to whole cents."""
-        return nearest_whole(self._rough_profit * 100, F.round(self._exact_profit * 100).try_cast("bigint"))
+        return nearest_whole(self._rough_profit * 100, rounded_cents(self._exact_profit))
 
     def margin_points(self) -> Column:
         """The unrounded profit as a share of the line total, rounded to hundredths of a percent."""
-        rough = F.try_divide(self._rough_profit * 10_000, "sales_dollars")
-        return nearest_whole(rough, steps_in_quotient(self._exact_profit, exact("sales_dollars"), CENT / 100))
+        dollars = F.col("sales_dollars")
+        exact_points = steps_in_quotient(self._exact_profit, exact(dollars), _MARGIN_POINT)
+        return F.when(dollars != 0, nearest_whole(F.try_divide(self._rough_profit * 10_000, dollars), exact_points))
+
+
+def with_product_costs(sales: DataFrame, costs: DataFrame | Lookup) -> DataFrame:
+    """Give every sale the columns of its product's row in ``costs``, or nulls."""
+    return lookup_join(sales, costs, PRODUCT, salting=Salting(spread_by=_SALE_TRAITS))
 
 
 def cost_sales(sales: DataFrame, costs: DataFrame | Lookup, fallback_ratio: Decimal = FALLBACK_COST_RATIO) -> DataFrame:
@@ -54,14 +81,9 @@ def cost_sales(sales: DataFrame, costs: DataFrame | Lookup, fallback_ratio: Deci
     ``median_cost_per_unit`` is null where ``cost_per_unit`` is a guess. ``profit_cents`` and
     ``margin_points`` are integers, so they add up exactly and fast.
     """
-    profit = SaleProfit("median_cost_per_unit", fallback_ratio)
-    return lookup_join(sales, costs, PRODUCT).withColumns(
-        {
-            "cost_per_unit": F.coalesce("median_cost_per_unit", profit.unit_cost.cast("double")),
-            "profit_cents": profit.cents(),
-            "margin_points": profit.margin_points(),
-        }
-    )
+    cost, profit = unit_cost("median_cost_per_unit", fallback_ratio), SaleProfit("cost_per_unit")
+    costed = with_product_costs(sales, costs).withColumn("cost_per_unit", cost)
+    return costed.withColumns({"profit_cents": profit.cents(), "margin_points": profit.margin_points()})
 
 
 def costed_sales(silver: SilverTables) -> DataFrame:
@@ -74,6 +96,6 @@ def enriched_rows(costed: DataFrame) -> DataFrame:
     return costed.select(
         *SALES.required,
         "cost_per_unit",
-        (F.col("profit_cents") / 100).alias("profit_dollars"),
-        (F.col("margin_points") / 100).alias("margin_pct"),
+        from_hundredths("profit_cents").alias("profit_dollars"),
+        from_hundredths("margin_points").alias("margin_pct"),
     )

@@ -9,14 +9,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import rounded
+from shelfledger.functions.money import line_total
 from shelfledger.functions.volume import litres_per_unit
 from shelfledger.gold.subtotals import figure, headline_figures, roll_up
+from shelfledger.operators.columns import filter_here, stack
 from shelfledger.operators.ranking import Order, with_row_number
 from shelfledger.silver.rules import PRODUCT
 
 BOTTLING = (*PRODUCT, "size")
 ITEM = (*BOTTLING, "classification")
+ITEM_IN_STORE = (*ITEM, "store")
+STORE_MONTH = ("month_start", "store")
+BRAND_MONTH = ("month_start", "brand")
 
 # Advice on a loss maker, by its mean margin in percent: below -10, below 0, anything else.
 SEVERE_MARGIN_PCT = -10
@@ -27,13 +31,12 @@ ADVICE_MONITOR = "MONITOR — Minor loss, watch trend"
 
 def sales_enriched(subtotals: DataFrame) -> DataFrame:
     """Units, revenue, profit and litres per item and store, the base of all dashboard totals."""
-    return roll_up(subtotals, [*ITEM, "store"]).select(
-        *ITEM,
-        "store",
+    return roll_up(subtotals, ITEM_IN_STORE).select(
+        *ITEM_IN_STORE,
         figure("total_units_sold", "sales_quantity"),
         figure("total_revenue", "sales_dollars"),
         figure("total_profit_dollars", "profit_dollars"),
-        rounded(F.col("units") * litres_per_unit("size")).alias("volume"),
+        line_total(litres_per_unit("size"), "units").alias("volume"),
     )
 
 
@@ -87,7 +90,7 @@ def loss_makers(subtotals: DataFrame) -> DataFrame:
     bottlings = roll_up(
         subtotals, BOTTLING, classification=F.min("classification"), stores_stocking=F.count_distinct("store")
     )
-    losses = bottlings.where("profit < 0").select(
+    losses = bottlings.where("profit_cents < 0").select(
         F.lit("PRODUCT").alias("level"), *ITEM, "stores_stocking", *headline_figures()
     )
     return with_advice(losses)
@@ -95,9 +98,9 @@ def loss_makers(subtotals: DataFrame) -> DataFrame:
 
 def _range_per(subtotals: DataFrame, key: str) -> DataFrame:
     """The measures per value of ``key``, with the numbers of brands and of descriptions sold."""
-    return roll_up(
-        subtotals, [key], unique_brands=F.count_distinct("brand"), unique_skus=F.count_distinct("description")
-    )
+    # Counting two kinds of distinct value triples the rows, so they are first added up per product.
+    sold = roll_up(subtotals, [key, *PRODUCT])
+    return roll_up(sold, [key], unique_brands=F.count_distinct("brand"), unique_skus=F.count_distinct("description"))
 
 
 def sales_by_store(subtotals: DataFrame) -> DataFrame:
@@ -120,15 +123,20 @@ def classification_performance(subtotals: DataFrame) -> DataFrame:
     return figures.withColumnRenamed("avg_margin_pct", "overall_margin_pct")
 
 
+def month_outline(store_months: DataFrame, brand_months: DataFrame) -> DataFrame:
+    """The least that :func:`sales_time_series` needs: the measures by store, and the brands that sold.
+
+    Subtotals by month, store and brand at once would be nearly as many as the sales themselves.
+    """
+    return stack([store_months, brand_months.select(*BRAND_MONTH)])
+
+
 def sales_time_series(subtotals: DataFrame) -> DataFrame:
     """Revenue, profit, margin and activity for every month with dated sales."""
     months = roll_up(
-        subtotals.where("month_start IS NOT NULL"),
-        ["month_start"],
-        active_brands=F.count_distinct("brand"),
-        active_stores=F.count_distinct("store"),
+        subtotals, ["month_start"], active_brands=F.count_distinct("brand"), active_stores=F.count_distinct("store")
     )
-    return months.select(
+    return filter_here(months, "month_start IS NOT NULL").select(
         F.year("month_start").alias("sale_year"),
         F.month("month_start").alias("sale_month"),
         F.date_format("month_start", "MMMM").alias("sale_month_name"),

@@ -1,7 +1,7 @@
 """Subtotals of costed sales that can be added up again to any coarser grain.
 
-Means are kept as a sum and a count, so nothing is rounded until a report asks for it. Spark prunes
-the measures that a report leaves unused all the way down to the scan.
+All measures are whole numbers, and means are kept as a sum and a count, so nothing is rounded until
+a report asks for it. Spark prunes the measures that a report leaves unused all the way to the scan.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,50 +9,77 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import exact_sum, from_hundredths, rounded, rounded_mean
+from shelfledger.functions.money import (
+    from_hundredths,
+    joined_amount,
+    nearest_quotient,
+    rounded,
+    rounded_mean,
+    split_amount,
+)
+from shelfledger.functions.periods import month_start
+from shelfledger.sources.scratch import materialize
 
 MEASURES = {
     "lines": "bigint",
     "units": "bigint",
-    "revenue": "decimal(38,10)",
-    "profit": "decimal(38,2)",
-    "margin_sum": "decimal(38,2)",
+    "revenue_cents": "bigint",
+    "revenue_rest": "double",
+    "profit_cents": "bigint",
+    "margin_points": "bigint",
     "margin_count": "bigint",
-    "price_sum": "decimal(38,10)",
+    "price_cents": "bigint",
+    "price_rest": "double",
     "price_count": "bigint",
 }
 
-# The measures behind the headline figures.
-HEADLINE_MEASURES = ("units", "revenue", "profit", "margin_sum", "margin_count")
+# The measures behind units, revenue and profit, and behind all four headline figures.
+TOTAL_MEASURES = ("units", "revenue_cents", "revenue_rest", "profit_cents")
+HEADLINE_MEASURES = (*TOTAL_MEASURES, "margin_points", "margin_count")
+
+HEADLINE_FIGURES = ("total_units_sold", "total_revenue", "total_profit_dollars", "avg_margin_pct")
+
+
+def single_sales(costed: DataFrame) -> DataFrame:
+    """Costed sales as the finest subtotals there are, each with its ``month_start``."""
+    revenue_cents, revenue_rest = split_amount("sales_dollars")
+    price_cents, price_rest = split_amount("sales_price")
+    return costed.withColumns(
+        {
+            "month_start": month_start("sales_date"),
+            "lines": F.lit(1),
+            "units": F.col("sales_quantity"),
+            "revenue_cents": revenue_cents,
+            "revenue_rest": revenue_rest,
+            "margin_count": F.expr("int(margin_points IS NOT NULL)"),
+            "price_cents": price_cents,
+            "price_rest": price_rest,
+            "price_count": F.expr("int(sales_price IS NOT NULL)"),
+        }
+    )
 
-_FIGURES: dict[str, Callable[[], Column]] = {
-    "transaction_count": lambda: F.col("lines"),
-    "total_units_sold": lambda: F.col("units"),
-    "total_revenue": lambda: rounded("revenue"),
-    "total_profit_dollars": lambda: rounded("profit"),
-    "avg_margin_pct": lambda: rounded_mean("margin_sum", "margin_count"),
-    "avg_selling_price": lambda: rounded_mean("price_sum", "price_count"),
-}
 
-
-def subtotal(costed: DataFrame, *grain: Column | str) -> DataFrame:
-    """The measures of costed sales per ``grain``. Sums skip nulls and are null without values."""
-    return costed.groupBy(*grain).agg(
-        F.count("*").alias("lines"),
-        F.sum("sales_quantity").alias("units"),
-        exact_sum("sales_dollars").alias("revenue"),
-        from_hundredths(F.sum("profit_cents")).alias("profit"),
-        from_hundredths(F.sum("margin_points")).alias("margin_sum"),
-        F.count("margin_points").alias("margin_count"),
-        exact_sum("sales_price").alias("price_sum"),
-        F.count("sales_price").alias("price_count"),
-    )
+def _sums(subtotals: DataFrame) -> list[Column]:
+    return [F.expr(f"sum({measure}) AS {measure}") for measure in MEASURES if measure in subtotals.columns]
 
 
 def roll_up(subtotals: DataFrame, grain: Sequence[str], **others: Column) -> DataFrame:
-    """Add subtotals up to a coarser grain, along with any other aggregates over them."""
-    sums = [F.sum(measure).alias(measure) for measure in MEASURES if measure in subtotals.columns]
-    return subtotals.groupBy(*grain).agg(*sums, *(other.alias(name) for name, other in others.items()))
+    """Add subtotals up to a coarser grain, along with any other aggregates. A sum of nothing is null."""
+    return subtotals.groupBy(*grain).agg(*_sums(subtotals), *(other.alias(name) for name, other in others.items()))
+
+
+def roll_up_together(subtotals: DataFrame, *grains: Sequence[str]) -> list[DataFrame]:
+    """:func:`roll_up` to each of several grains, computed in one pass over the input and stored."""
+    keys = list(dict.fromkeys(key for grain in grains for key in grain))
+    sets = subtotals.groupingSets(grains, *keys).agg(F.grouping_id().alias("_left_out"), *_sums(subtotals))
+    stored = materialize(sets)
+
+    def rows_at(grain: Sequence[str]) -> DataFrame:
+        left_out = [key for key in keys if key not in grain]
+        bits = sum(1 << place for place, key in enumerate(reversed(keys)) if key in left_out)
+        return stored.where(F.col("_left_out") == bits).drop("_left_out", *left_out)
+
+    return [rows_at(grain) for grain in grains]
 
 
 def measures_schema(*measures: str) -> str:
@@ -60,6 +87,25 @@ def measures_schema(*measures: str) -> str:
     return ", ".join(f"{measure} {MEASURES[measure]}" for measure in measures)
 
 
+def exact_revenue() -> Column:
+    """The unrounded revenue of a subtotal, as a decimal."""
+    return joined_amount("revenue_cents", "revenue_rest")
+
+
+def _rounded_revenue() -> Column:
+    return F.when(F.isnull("revenue_rest"), from_hundredths("revenue_cents")).otherwise(rounded(exact_revenue()))
+
+
+_FIGURES: dict[str, Callable[[], Column]] = {
+    "transaction_count": lambda: F.col("lines"),
+    "total_units_sold": lambda: F.col("units"),
+    "total_revenue": _rounded_revenue,
+    "total_profit_dollars": lambda: from_hundredths("profit_cents"),
+    "avg_margin_pct": lambda: from_hundredths(nearest_quotient("margin_points", "margin_count")),
+    "avg_selling_price": lambda: rounded_mean(joined_amount("price_cents", "price_rest"), "price_count"),
+}
+
+
 def figure(name: str, alias: str | None = None) -> Column:
     """A rounded report figure over the measures, such as ``avg_margin_pct``."""
     return _FIGURES[name]().alias(alias or name)
@@ -67,4 +113,4 @@ def figure(name: str, alias: str | None = None) -> Column:
 
 def headline_figures() -> list[Column]:
     """Units, revenue, profit and mean margin, which most reports show side by side."""
-    return [figure(name) for name in ("total_units_sold", "total_revenue", "total_profit_dollars", "avg_margin_pct")]
+    return [figure(name) for name in HEADLINE_FIGURES]

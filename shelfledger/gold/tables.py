@@ -1,39 +1,25 @@
 """The ten gold tables by name, and what each is made from."""
 
-from collections.abc import Callable
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfledger.functions.periods import month_start
 from shelfledger.gold import sales_tables, supply_tables
 from shelfledger.gold.costing import costed_sales
-from shelfledger.gold.sales_tables import ITEM
-from shelfledger.gold.subtotals import subtotal
+from shelfledger.gold.sales_tables import BRAND_MONTH, ITEM_IN_STORE, STORE_MONTH, month_outline
+from shelfledger.gold.subtotals import roll_up_together, single_sales
 from shelfledger.parallel import once
-from shelfledger.silver.rules import PRODUCT
 from shelfledger.silver.tables import Silver, SilverTables
-from shelfledger.sources.scratch import materialize
-
-
-class SalesTable(NamedTuple):
-    """A gold table's function and the coarsest grain of subtotals that it can work from."""
-
-    build: Callable[[DataFrame], DataFrame]
-    grain: tuple[str, ...]
-
-
-ITEM_IN_STORE = (*ITEM, "store")
 
 SALES_TABLES = {
-    "sales_enriched": SalesTable(sales_tables.sales_enriched, ITEM_IN_STORE),
-    "product_profitability": SalesTable(sales_tables.product_profitability, ITEM),
-    "brand_profitability": SalesTable(sales_tables.brand_profitability, (*PRODUCT, "classification")),
-    "loss_makers": SalesTable(sales_tables.loss_makers, ITEM_IN_STORE),
-    "sales_by_store": SalesTable(sales_tables.sales_by_store, (*PRODUCT, "store")),
-    "sales_time_series": SalesTable(sales_tables.sales_time_series, ("month_start", "brand", "store")),
-    "size_analysis": SalesTable(sales_tables.size_analysis, (*PRODUCT, "size")),
-    "classification_performance": SalesTable(sales_tables.classification_performance, (*PRODUCT, "classification")),
+    "sales_enriched": sales_tables.sales_enriched,
+    "product_profitability": sales_tables.product_profitability,
+    "brand_profitability": sales_tables.brand_profitability,
+    "loss_makers": sales_tables.loss_makers,
+    "sales_by_store": sales_tables.sales_by_store,
+    "sales_time_series": sales_tables.sales_time_series,
+    "size_analysis": sales_tables.size_analysis,
+    "classification_performance": sales_tables.classification_performance,
 }
 
 GOLD_TABLES = (*SALES_TABLES, "inventory_delta", "vendor_performance")
@@ -47,37 +33,46 @@ CONTROL_COLUMNS = dict.fromkeys(SALES_TABLES, "total_profit_dollars") | {
 }
 
 
+class _Subtotals(NamedTuple):
+    for_items: DataFrame
+    for_months: DataFrame
+
+
 class Gold:
     """The gold tables as DataFrames over a silver layer.
 
     Args:
-        share_subtotals: set this when several tables will be read. Sales are then added up once per
-            item and store, and seven of the tables are made from those subtotals.
+        share_subtotals: set this when several tables will be read. Sales are then read, costed and
+            added up once, and all eight tables about sales are made from the stored subtotals.
     """
 
     def __init__(self, silver: SilverTables, share_subtotals: bool = False):
         self.spark = silver.spark
         self.silver = silver
         self.share_subtotals = share_subtotals
-        self._costed = once(lambda: costed_sales(silver).withColumn("month_start", month_start("sales_date")))
-        self._shared = once(lambda: materialize(subtotal(self._costed(), *ITEM_IN_STORE)))
+        self._subtotals = once(self._add_up_sales)
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, share_subtotals: bool = False) -> Self:
         """Gold over a folder of raw Parquet tables."""
         return cls(Silver.over(spark, data_dir), share_subtotals)
 
-    def subtotals(self, *grain: str) -> DataFrame:
-        """Sales subtotals at the given grain or a finer one."""
-        if self.share_subtotals and set(grain) <= set(ITEM_IN_STORE):
-            return self._shared()
-        return subtotal(self._costed(), *grain)
-
     def read(self, name: str) -> DataFrame:
         silver = self.silver
         if name == "inventory_delta":
             return supply_tables.inventory_delta(silver.beg_inventory, silver.end_inventory, silver.receipts)
         if name == "vendor_performance":
             return supply_tables.vendor_performance(silver.purchases)
-        table = SALES_TABLES[name]
-        return table.build(self.subtotals(*table.grain))
+        return SALES_TABLES[name](self.subtotals_behind(name))
+
+    def subtotals_behind(self, name: str) -> DataFrame:
+        """The subtotals that a table about sales is made from. They cover every sale."""
+        subtotals = self._subtotals()
+        return subtotals.for_months if name == "sales_time_series" else subtotals.for_items
+
+    def _add_up_sales(self) -> _Subtotals:
+        sales = single_sales(costed_sales(self.silver))
+        if not self.share_subtotals:
+            return _Subtotals(sales, sales)
+        items, store_months, brand_months = roll_up_together(sales, ITEM_IN_STORE, STORE_MONTH, BRAND_MONTH)
+        return _Subtotals(items, month_outline(store_months, brand_months))

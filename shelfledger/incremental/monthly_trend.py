@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.functions.periods import month_start
-from shelfledger.gold.sales_tables import sales_time_series
-from shelfledger.gold.subtotals import HEADLINE_MEASURES, measures_schema, roll_up, subtotal
-from shelfledger.gold.tables import SALES_TABLES
+from shelfledger.gold.sales_tables import BRAND_MONTH, STORE_MONTH, month_outline, sales_time_series
+from shelfledger.gold.subtotals import HEADLINE_MEASURES, measures_schema, roll_up, roll_up_together, single_sales
 from shelfledger.sources import files
 from shelfledger.sources.partitioned import PartitionedTable, by_month
-from shelfledger.sources.scratch import materialize, scratch_scope
+from shelfledger.sources.scratch import scratch_scope
 
-_GRAIN = SALES_TABLES["sales_time_series"].grain
+_GRAIN = ("month_start", "brand", "store")
 _SUBTOTALS_SCHEMA = f"month_start date, brand bigint, store bigint, {measures_schema('lines', *HEADLINE_MEASURES)}"
 _TREND_SCHEMA = (
     "sale_year int, sale_month int, sale_month_name string, monthly_revenue double, monthly_profit double, "
@@ -23,8 +21,8 @@ _TREND_SCHEMA = (
 class StoredMonthlyTrend:
     """The gold monthly trend, refreshed only in the months that new or late sales touch.
 
-    Distinct counts and means cannot be added to, so subtotals per month, brand and store are stored
-    next to the trend. A month is worked out again from those, and old sales are never read twice.
+    Distinct counts and means cannot be added to, so each month's store subtotals and brands are
+    stored next to the trend. A month is worked out again from those, and no sale is read twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -41,11 +39,11 @@ class StoredMonthlyTrend:
         Returns the batch's number of rows in each month that it touches, by months such as 202403.
         """
         with scratch_scope(self.spark):
-            added = subtotal(costed.withColumn("month_start", month_start("sales_date")), *_GRAIN)
-            dated = materialize(added.select(*self.subtotals.schema.names)).where("month_start IS NOT NULL")
-            months = self.subtotals.merge(dated, lambda rows: roll_up(rows, _GRAIN), batch_id)
+            sales = single_sales(costed).select(*self.subtotals.schema.names)
+            added = month_outline(*roll_up_together(sales, STORE_MONTH, BRAND_MONTH)).where("month_start IS NOT NULL")
+            months = self.subtotals.merge(added, lambda rows: roll_up(rows, _GRAIN), batch_id)
             self.trend.replace(months, sales_time_series(self.subtotals.read(months)))
-            return dict(dated.groupBy(self.subtotals.partition).agg(F.sum("lines")).collect())
+            return dict(added.groupBy(self.subtotals.partition).agg(F.sum("lines")).collect())
 
     def read(self) -> DataFrame:
         return self.trend.read()

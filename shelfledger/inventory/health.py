@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import exact, exact_sum, extended, or_zero, reported, rounded
+from shelfledger.functions.money import exact, exact_sum, extended, line_total, or_zero, reported, rounded
 from shelfledger.gold.costing import FALLBACK_COST_RATIO
 from shelfledger.operators.columns import stack
 from shelfledger.operators.joins import lookup_join
@@ -59,7 +59,7 @@ def shrinkage(opening: DataFrame, lines: DataFrame, sales: DataFrame, closing: D
     parts = stack(table.select(*PRODUCT, F.col(column).alias(name)) for name, (table, column) in quantities.items())
     units = of_known_products(parts).groupBy(*PRODUCT).agg(*(or_zero(F.sum(name)).alias(name) for name in quantities))
     missing = units.withColumn("missing_units", F.expr("beg_units + purchased_units - sold_units - end_units"))
-    value = rounded(extended("median_cost_per_unit", "missing_units"))
+    value = line_total("median_cost_per_unit", "missing_units")
     return missing.join(costs, list(PRODUCT), "left").select(*missing.columns, value.alias("missing_value"))
 
 

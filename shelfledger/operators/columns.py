@@ -4,7 +4,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.names import snake_case
@@ -40,6 +40,16 @@ def convert_columns(frame: DataFrame, kinds: Mapping[str, ValueKind]) -> DataFra
     return frame.withColumns({name: kind.convert(F.col(name), stored_types[name]) for name, kind in kinds.items()})
 
 
+def filter_here(frame: DataFrame, condition: Column | str) -> DataFrame:
+    """Filter at this point of the plan, for conditions on parsed columns that keep most rows.
+
+    Spark would move the condition below the parsing and so parse every row twice, although no file
+    can be skipped by it. It does not move a filter past the generator that yields its value.
+    """
+    passes = F.expr(condition) if isinstance(condition, str) else condition
+    return frame.withColumn("_passes", F.explode(F.array(passes))).where("_passes").drop("_passes")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with nulls where a frame lacks a column.
 

@@ -17,7 +17,8 @@ def keep_least(frame: DataFrame, keys: Sequence[str], order: Sequence[str] = (),
     """
     columns = [name for name in frame.columns if name not in totals]
     compared = [*order, *(name for name in columns if name not in keys and name not in order)]
-    winners = frame.groupBy(*keys).agg(
+    # Spark sorts the rows for this aggregate. With a hash in front it rarely has to look at the keys themselves.
+    winners = frame.groupBy(F.hash(*keys).alias("_hash"), *keys).agg(
         F.min(F.struct(*map(quoted, compared))).alias("_least"), *(total.alias(name) for name, total in totals.items())
     )
     return winners.select(*(name if name in keys else f"_least.{quoted(name)}" for name in columns), *totals)

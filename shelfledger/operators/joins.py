@@ -6,16 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import or_zero
 from shelfledger.functions.names import quoted
 from shelfledger.operators.columns import stack
+from shelfledger.operators.sizes import estimated_bytes, measured_bytes
 from shelfledger.sources.scratch import materialize
 
 BROADCAST_SETTING = "spark.shelfledger.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 
-_BYTES_PER_FIELD = 24
-
 
 @dataclass(frozen=True)
 class Lookup:
@@ -30,23 +28,20 @@ class Salting:
     """How hot keys are found and split. These settings decide where rows are joined, never which.
 
     Attributes:
+        spread_by: the columns whose values choose a row's slice; all columns if none is named.
         sample_fraction: the share of rows whose keys are counted.
         rows_per_slice: a key is cut into slices of about this many rows.
         max_slices: the most slices for one key.
         max_keys: the most keys to split, which bounds the list that is broadcast.
     """
 
+    spread_by: Sequence[str] = ()
     sample_fraction: float = 0.01
     rows_per_slice: int = 20_000
     max_slices: int = 8_192
     max_keys: int = 4_096
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """Spark's own estimate of a DataFrame's size, which for a stored table is the size of its files."""
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _broadcast_limits(spark: SparkSession) -> tuple[int, int]:
     """The estimated size up to which Spark broadcasts unasked, and the measured size up to which it is asked to."""
     automatic = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -54,13 +49,6 @@ def _broadcast_limits(spark: SparkSession) -> tuple[int, int]:
     return automatic, measured if automatic >= 0 else -1
 
 
-def _measured_bytes(frame: DataFrame) -> int:
-    """The size of the rows in memory: their text, plus a fixed allowance for each field."""
-    texts = [or_zero(F.octet_length(quoted(name))) for name, data_type in frame.dtypes if data_type == "string"]
-    row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(frame.columns)))
-    return frame.agg(or_zero(F.sum(row_bytes))).first()[0]
-
-
 def prepare_lookup(frame: DataFrame) -> Lookup:
     """Find out whether a table can be broadcast.
 
@@ -70,13 +58,12 @@ def prepare_lookup(frame: DataFrame) -> Lookup:
     broadcasts turns these off too.
     """
     automatic_limit, measured_limit = _broadcast_limits(frame.sparkSession)
-    if estimated_bytes(frame) > automatic_limit:
-        frame = materialize(frame)
     if estimated_bytes(frame) <= automatic_limit:
         return Lookup(frame, fits_broadcast=True)
-    if measured_limit >= estimated_bytes(frame) and measured_limit >= _measured_bytes(frame):
-        return Lookup(F.broadcast(frame), fits_broadcast=True)
-    return Lookup(frame, fits_broadcast=False)
+    stored = materialize(frame)
+    on_disk = estimated_bytes(stored)
+    fits = on_disk <= automatic_limit or (on_disk <= measured_limit and measured_bytes(stored) <= measured_limit)
+    return Lookup(stored, fits_broadcast=fits)
 
 
 def lookup_join(
@@ -96,7 +83,7 @@ def lookup_join(
     if not isinstance(lookup, Lookup):
         lookup = prepare_lookup(lookup)
     if lookup.fits_broadcast:
-        joined = rows.join(lookup.frame, list(keys), how)
+        joined = rows.join(F.broadcast(lookup.frame), list(keys), how)
     else:
         joined = _salted_join(rows, lookup.frame, list(keys), how, salting)
     added = [name for name in lookup.frame.columns if name not in keys]
@@ -117,7 +104,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str,
         return marked.drop("_key_hash")
 
     slice_count = F.coalesce("_slices", F.lit(1))
-    content = F.hash(*map(quoted, rows.columns))
+    content = F.hash(*map(quoted, salting.spread_by or rows.columns))
     sliced = with_slice_count(rows).withColumn("_slice", F.pmod(content, slice_count))
     copied = with_slice_count(lookup).withColumn("_slice", F.explode(F.sequence(F.lit(0), slice_count - 1)))
     return sliced.drop("_slices").join(copied.drop("_slices"), [*keys, "_slice"], how)

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import from_hundredths, or_zero, reported
-from shelfledger.gold.costing import SaleProfit, median_costs
-from shelfledger.operators.joins import lookup_join
+from shelfledger.functions.money import from_hundredths, or_zero
+from shelfledger.gold.costing import SaleProfit, median_costs, unit_cost, with_product_costs
 from shelfledger.silver.rules import PRODUCT
 from shelfledger.silver.tables import cost_purchases
 from shelfledger.sources.scratch import materialize
@@ -22,14 +21,13 @@ def restate_profit(sales: DataFrame, lines: DataFrame, old_prices: DataFrame, ne
         for name, prices in (("old_cost", old_prices), ("new_cost", new_prices))
     )
     costs = old_costs.join(new_costs, list(PRODUCT), "full")
-    profits = lookup_join(sales, costs, PRODUCT).select(
-        "brand", SaleProfit("old_cost").cents().alias("old"), SaleProfit("new_cost").cents().alias("new")
-    )
+    costed = with_product_costs(sales, costs).withColumns({name: unit_cost(name) for name in ("old_cost", "new_cost")})
+    profits = costed.withColumns({"old": SaleProfit("old_cost").cents(), "new": SaleProfit("new_cost").cents()})
     before, after = or_zero(F.sum("old")), or_zero(F.sum("new"))
     return profits.groupBy("brand").agg(
-        reported(from_hundredths(before)).alias("profit_before"),
-        reported(from_hundredths(after)).alias("profit_after"),
-        reported(from_hundredths(after - before)).alias("profit_change"),
+        from_hundredths(before).alias("profit_before"),
+        from_hundredths(after).alias("profit_after"),
+        from_hundredths(after - before).alias("profit_change"),
         F.count_if(~F.col("old").eqNullSafe(F.col("new"))).alias("rows_changed"),
         ((after < 0) & (before >= 0)).alias("turns_to_loss"),
     )

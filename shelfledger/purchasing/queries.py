@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.functions.periods import BUSINESS_YEAR, Period
-from shelfledger.gold.tables import Gold
+from shelfledger.gold.costing import costed_sales
+from shelfledger.gold.subtotals import single_sales
 from shelfledger.purchasing.orders import landed_costs, reconcile_orders
 from shelfledger.purchasing.payables import aged_payables
 from shelfledger.purchasing.vendors import price_variance, profit_by_vendor, reunite_vendors
-from shelfledger.silver.rules import PRODUCT
 from shelfledger.silver.tables import Silver
 
 
@@ -37,7 +37,7 @@ def purchase_price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and profit by the main vendor of the products sold."""
     silver = Silver.over(spark, data_dir)
-    return profit_by_vendor(Gold(silver).subtotals(*PRODUCT), silver.receipts)
+    return profit_by_vendor(single_sales(costed_sales(silver)), silver.receipts)
 
 
 def vendor_identities(spark: SparkSession, data_dir: str) -> DataFrame:

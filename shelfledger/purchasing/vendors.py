@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import extended, or_zero, reported, rounded
+from shelfledger.functions.money import extended, from_hundredths, or_zero, reported, rounded
 from shelfledger.functions.periods import month_start
-from shelfledger.gold.subtotals import roll_up
+from shelfledger.gold.subtotals import exact_revenue, roll_up
 from shelfledger.gold.supply_tables import UNKNOWN_VENDOR
 from shelfledger.operators.components import linked_groups
 from shelfledger.operators.joins import lookup_join
@@ -43,8 +43,8 @@ def profit_by_vendor(subtotals: DataFrame, lines: DataFrame) -> DataFrame:
         F.sum("lines").alias("transaction_count"),
         F.count_if(F.expr("brand IS NOT NULL AND description IS NOT NULL")).alias("products_sold"),
         or_zero(F.sum("units")).alias("total_units_sold"),
-        reported(F.sum("revenue")).alias("total_revenue"),
-        reported(F.sum("profit")).alias("total_profit_dollars"),
+        reported(F.sum(exact_revenue())).alias("total_revenue"),
+        from_hundredths(or_zero(F.sum("profit_cents"))).alias("total_profit_dollars"),
     )
 
 

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import extended, or_zero, reported, rounded
+from shelfledger.functions.money import exact, extended, or_zero, reported, rounded
 from shelfledger.functions.periods import month_start
 from shelfledger.functions.volume import litres_per_unit
 from shelfledger.sources.extracts import SALES
@@ -50,7 +50,7 @@ def volume_errors(sales: DataFrame) -> DataFrame:
     The rule takes a miniature of 50 mL for a standard bottle and ignores pack counts.
     """
     sizes = sales.groupBy("size").agg(or_zero(F.sum("sales_quantity")).alias("units_sold"))
-    by_rule, labelled = litres_per_unit("size"), _labelled_litres("size")
+    by_rule, labelled = exact(litres_per_unit("size")), _labelled_litres("size")
     return sizes.select(
         "size",
         "units_sold",

@@ -3,15 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import or_zero, reported
-from shelfledger.functions.periods import month_start
-from shelfledger.gold.subtotals import subtotal
+from shelfledger.functions.money import from_hundredths, or_zero, reported
+from shelfledger.gold.subtotals import exact_revenue, roll_up, single_sales
 
 
 def guessed_cost_exposure(costed: DataFrame) -> DataFrame:
     """Rows, revenue and profit per month and classification, in all and for products without a known cost."""
-    guessed = F.col("median_cost_per_unit").isNull().alias("guessed")
-    parts = subtotal(costed, month_start("sales_date").alias("month_start"), "classification", guessed)
+    sales = single_sales(costed).withColumn("guessed", F.isnull("median_cost_per_unit"))
+    parts = roll_up(sales, ["month_start", "classification", "guessed"]).withColumn("revenue", exact_revenue())
 
     def guessed_sum(measure: str) -> Column:
         return F.sum(F.when(F.col("guessed"), F.col(measure)))
@@ -19,8 +18,8 @@ def guessed_cost_exposure(costed: DataFrame) -> DataFrame:
     return parts.groupBy("month_start", "classification").agg(
         F.sum("lines").alias("row_count"),
         reported(F.sum("revenue")).alias("revenue"),
-        reported(F.sum("profit")).alias("profit"),
+        from_hundredths(or_zero(F.sum("profit_cents"))).alias("profit"),
         or_zero(guessed_sum("lines")).alias("guessed_rows"),
         reported(guessed_sum("revenue")).alias("guessed_revenue"),
-        reported(guessed_sum("profit")).alias("guessed_profit"),
+        from_hundredths(or_zero(guessed_sum("profit_cents"))).alias("guessed_profit"),
     )

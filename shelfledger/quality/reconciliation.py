@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import exact, or_zero, reported
-from shelfledger.gold.sales_tables import BOTTLING, ITEM
-from shelfledger.gold.tables import CONTROL_COLUMNS, ITEM_IN_STORE, SALES_TABLES, Gold
+from shelfledger.functions.money import from_hundredths, or_zero, split_amount
+from shelfledger.gold.sales_tables import BOTTLING, ITEM, ITEM_IN_STORE
+from shelfledger.gold.tables import CONTROL_COLUMNS, SALES_TABLES, Gold
 from shelfledger.operators.columns import stack
 from shelfledger.parallel import for_each
 from shelfledger.sources.stores import TableSource
@@ -32,19 +32,20 @@ def reconcile(name: str, table: DataFrame, subtotals: DataFrame) -> DataFrame:
     keys = _ROW_KEYS[name]
     if name == "sales_time_series":
         table = table.withColumn("month_start", F.make_date("sale_year", "sale_month", F.lit(1)))
-    shown = table.select(*keys, exact(CONTROL_COLUMNS[name]).alias("shown"), F.lit(1).alias("rows_shown"))
-    sides = stack([shown, subtotals.select(*keys, "lines", "profit")])
-    per_key = sides.groupBy(*keys).agg(*(F.sum(part).alias(part) for part in ("shown", "rows_shown", "lines", "profit")))
-
-    left_out = F.col("rows_shown").isNull()
-    gold_profit, source_profit = or_zero(F.sum("shown")), or_zero(F.sum("profit"))
-    excluded_profit = or_zero(F.sum(F.when(left_out, F.col("profit"))))
+    shown_cents, _ = split_amount(CONTROL_COLUMNS[name])
+    shown = table.select(*keys, shown_cents.alias("shown_cents"), F.lit(1).alias("shown_rows"))
+    sides = stack([shown, subtotals.select(*keys, "lines", "profit_cents")])
+    per_key = sides.groupBy(*keys).agg(*(F.sum(part).alias(part) for part in sides.columns if part not in keys))
+
+    left_out = F.col("shown_rows").isNull()
+    gold_profit, source_profit = or_zero(F.sum("shown_cents")), or_zero(F.sum("profit_cents"))
+    excluded_profit = or_zero(F.sum(F.when(left_out, F.col("profit_cents"))))
     return per_key.agg(
         F.lit(name).alias("table_name"),
-        reported(gold_profit).alias("gold_profit"),
-        reported(source_profit).alias("source_profit"),
+        from_hundredths(gold_profit).alias("gold_profit"),
+        from_hundredths(source_profit).alias("source_profit"),
         or_zero(F.sum(F.when(left_out, F.col("lines")))).alias("excluded_rows"),
-        reported(excluded_profit).alias("excluded_profit"),
+        from_hundredths(excluded_profit).alias("excluded_profit"),
         (gold_profit + excluded_profit == source_profit).alias("balanced"),
     )
 
@@ -53,6 +54,6 @@ def reconcile_all(published: TableSource, source: Gold) -> DataFrame:
     """Reconcile the eight sales tables in ``published`` with the sales behind ``source``."""
 
     def check(name: str) -> DataFrame:
-        return reconcile(name, published.read(name), source.subtotals(*SALES_TABLES[name].grain))
+        return reconcile(name, published.read(name), source.subtotals_behind(name))
 
     return stack(for_each(source.spark, check, SALES_TABLES))

@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import exact, extended, rounded
+from shelfledger.functions.money import line_total, rounded_amount
 from shelfledger.operators.joins import lookup_join
 from shelfledger.silver import rules
 from shelfledger.silver.rules import PRODUCT, CleaningRule
@@ -16,8 +16,8 @@ from shelfledger.sources.stores import TableSource
 
 def with_stock_value(counts: DataFrame) -> DataFrame:
     """Value each stock count at units times price."""
-    value = rounded(extended("price", "on_hand"))
-    return counts.withColumns({"total_cost": value, "inventory_value": value})
+    valued = counts.withColumn("total_cost", line_total("price", "on_hand"))
+    return valued.withColumn("inventory_value", F.col("total_cost"))
 
 
 def with_list_price(lines: DataFrame, price_list: DataFrame) -> DataFrame:
@@ -27,10 +27,8 @@ def with_list_price(lines: DataFrame, price_list: DataFrame) -> DataFrame:
 
 def with_line_cost(lines: DataFrame) -> DataFrame:
     """Cost purchase lines at their ``list_price``, or at the price charged where they have none."""
-    unit_cost = F.round(exact(F.coalesce("list_price", "purchase_price")), 4)
-    return lines.withColumns(
-        {"cost_per_unit": unit_cost.cast("double"), "total_cost": rounded(unit_cost * F.col("quantity"))}
-    )
+    costed = lines.withColumn("cost_per_unit", rounded_amount(F.coalesce("list_price", "purchase_price"), places=4))
+    return costed.withColumn("total_cost", line_total("cost_per_unit", "quantity"))
 
 
 def cost_purchases(lines: DataFrame, price_list: DataFrame) -> DataFrame:
@@ -105,19 +103,14 @@ class Silver:
 
 
 class StoredSilver:
-    """Stored silver tables, under the same attribute names as :class:`Silver` has."""
-
-    _PARTS_OF_PURCHASES = ("purchase_lines", "receipts", "costed_receipts")
+    """The four stored silver tables that gold is made from, under the names that :class:`Silver` has for them."""
 
     def __init__(self, store: TableSource):
         self.spark = store.spark
-        self.read = store.read
-
-    def __getattr__(self, name: str) -> DataFrame:
-        table = "purchases" if name in self._PARTS_OF_PURCHASES else name
-        if table not in rules.RULES:
-            raise AttributeError(name)
-        return self.read(table)
+        self.sales = store.read("sales")
+        self.purchases = self.receipts = self.costed_receipts = store.read("purchases")
+        self.beg_inventory = store.read("beg_inventory")
+        self.end_inventory = store.read("end_inventory")
 
 
 SilverTables = Silver | StoredSilver

@@ -76,22 +76,21 @@ class PartitionedTable:
             if pending:
                 merged = combine(self.read(pending).unionByName(changes.where(self.partition.isin(pending))))
                 stamp = {} if batch_id is None else {_BATCH: F.lit(batch_id).cast("bigint")}
-                self._overwrite(self._conformed(merged).withColumns(stamp))
+                self._overwrite(self._conformed(merged).withColumns(stamp), self.partition)
         return touched
 
     def replace(self, partitions: Collection[int], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the given partitions, some of which may end up empty."""
         if not partitions:
             return
-        with scratch_scope(self.spark):
-            rows = materialize(self._conformed(rows))
-            filled = self.partitions_of(rows)
-            if strays := filled - set(partitions):
-                raise ValueError(f"Rows for {self.path} lie outside the partitions to replace: {sorted(strays)}")
-            self._overwrite(rows)
-            # Dynamic overwrite leaves a partition as it is when there are no rows for it.
-            for folder in self._folders(set(partitions) - filled):
-                rows.limit(0).write.mode("overwrite").parquet(folder)
+        stray = F.raise_error(F.lit(f"Rows for {self.path} lie outside the partitions to replace"))
+        checked = F.when(self.partition.isin(list(partitions)), self.partition).otherwise(stray)
+        old_files = {folder: files.any_entry(self.spark, folder) for folder in self._folders(partitions)}
+        self._overwrite(self._conformed(rows), checked)
+        # Dynamic overwrite leaves a partition as it is when there are no rows for it.
+        for folder, old_file in old_files.items():
+            if old_file and files.exists(self.spark, old_file):
+                self.read(partitions=()).write.mode("overwrite").parquet(folder)
 
     def _folders(self, partitions: Collection[int] | None) -> list[str]:
         names = {name for name in files.list_names(self.spark, self.path) if name.startswith(f"{_PART}=")}
@@ -108,7 +107,7 @@ class PartitionedTable:
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema)
 
-    def _overwrite(self, rows: DataFrame) -> None:
+    def _overwrite(self, rows: DataFrame, partition: Column) -> None:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        placed = rows.withColumn(_PART, self.partition).hint("rebalance", _PART)
+        placed = rows.withColumn(_PART, partition).hint("rebalance", _PART)
         placed.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", _PART)

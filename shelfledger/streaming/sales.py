@@ -1,5 +1,7 @@
 """Jobs over the stream of till lines."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,7 +9,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from shelfledger.functions.money import exact_sum, reported
 from shelfledger.gold.costing import cost_sales
 from shelfledger.gold.sales_tables import BOTTLING, with_advice
-from shelfledger.gold.subtotals import HEADLINE_MEASURES, figure, headline_figures, measures_schema, roll_up, subtotal
+from shelfledger.gold.subtotals import (
+    HEADLINE_MEASURES,
+    TOTAL_MEASURES,
+    exact_revenue,
+    figure,
+    headline_figures,
+    measures_schema,
+    roll_up,
+    single_sales,
+)
+from shelfledger.operators.columns import filter_here
 from shelfledger.operators.joins import Lookup
 from shelfledger.silver.rules import SALES
 from shelfledger.sources.partitioned import DEFAULT_BUCKETS, PartitionedTable, by_bucket, by_month
@@ -44,22 +56,23 @@ class StoreDailyProfit(MergingJob):
     def __init__(self, spark: SparkSession, folder: str, costs: Lookup):
         super().__init__(spark, folder)
         self.costs = costs
-        schema = f"store bigint, sales_date date, {measures_schema('lines', 'units', 'revenue', 'profit')}"
+        schema = f"store bigint, sales_date date, {measures_schema('lines', *TOTAL_MEASURES)}"
         self.days = PartitionedTable(spark, self._path("store_days"), schema, by_month("sales_date"))
 
     def events(self, raw_sales: DataFrame) -> DataFrame:
         return SALES.clean(raw_sales).drop("loaded_at")
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
-        dated = cost_sales(events.where("sales_date IS NOT NULL"), self.costs)
-        self.days.merge(subtotal(dated, *STORE_DAY), lambda rows: roll_up(rows, STORE_DAY), batch_id)
+        add_up = partial(roll_up, grain=STORE_DAY)
+        days = add_up(single_sales(cost_sales(events, self.costs)))
+        self.days.merge(filter_here(days, "sales_date IS NOT NULL"), add_up, batch_id)
 
     def read(self) -> DataFrame:
         return self.days.read().select(
             *STORE_DAY,
             figure("transaction_count"),
             figure("total_units_sold"),
-            F.col("revenue").cast("double").alias("total_revenue"),
+            exact_revenue().cast("double").alias("total_revenue"),
             figure("total_profit_dollars"),
         )
 
@@ -85,9 +98,9 @@ class LossMakerWatch(MergingJob):
         return SALES.clean(raw_sales).drop("sales_date", "loaded_at")
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
-        added = subtotal(cost_sales(events, self.costs), *BOTTLING)
-        buckets = self.totals.merge(added, lambda rows: roll_up(rows, BOTTLING), batch_id)
-        losing = self.totals.read(buckets).where("profit < 0")
+        add_up = partial(roll_up, grain=BOTTLING)
+        buckets = self.totals.merge(add_up(single_sales(cost_sales(events, self.costs))), add_up, batch_id)
+        losing = self.totals.read(buckets).where("profit_cents < 0")
         self.losses.replace(buckets, with_advice(losing.select(*BOTTLING, *headline_figures())))
 
     def read(self) -> DataFrame:

@@ -3,44 +3,47 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import or_zero, reported
+from shelfledger.functions.money import from_hundredths, or_zero, reported
+from shelfledger.gold.subtotals import exact_revenue, roll_up, single_sales
 from shelfledger.silver.rules import PRODUCT
 
 
-def profit_bridge(subtotals: DataFrame) -> DataFrame:
+def profit_bridge(costed: DataFrame) -> DataFrame:
     """Each month's change in profit, split into four effects that add up to it.
 
     Products with positive net units in both months give the effects of volume, at last month's profit
     per unit, and of price and cost, on this month's units. All other products, such as new and
     discontinued ones, give the effect of range. A month appears if it and the one before had sales.
-
-    Args:
-        subtotals: sales subtotals with one row per product and ``month_start``.
     """
-    figures = F.struct(*(or_zero(name).alias(name) for name in ("units", "revenue", "profit")))
-    # Every row speaks for its own month and, as the base, for the next, so a product that stops is seen too.
-    both_roles = F.stack(
-        F.lit(2), "month_start", figures, F.lit(None), F.add_months("month_start", 1), F.lit(None), figures
-    )
-    roles = subtotals.select(*PRODUCT, both_roles.alias("month_start", "now", "base")).where("month_start IS NOT NULL")
-    sides = {f"{side}_{name}": f"{side}.{name}" for side in ("now", "base") for name in ("units", "revenue", "profit")}
-    pairs = roles.groupBy(*PRODUCT, "month_start").agg(*(F.sum(field).alias(name) for name, field in sides.items()))
-
     continuing = F.expr("coalesce(now_units > 0 AND base_units > 0, false)")
-    change = or_zero("now_profit") - or_zero("base_profit")
 
     def per_unit(side: str, name: str) -> Column:
-        return F.col(f"{side}_{name}").cast("double") / F.when(continuing, F.col(f"{side}_units"))
+        return F.col(f"{side}_{name}") / F.when(continuing, F.col(f"{side}_units"))
 
     price = (per_unit("now", "revenue") - per_unit("base", "revenue")) * F.col("now_units")
     unit_profit = (per_unit("now", "profit") - per_unit("base", "profit")) * F.col("now_units")
-    volume = (F.col("now_units") - F.col("base_units")) * per_unit("base", "profit")
-    months = pairs.groupBy("month_start").agg(
-        F.sum("base_profit").cast("double").alias("previous_profit"),
-        reported(F.sum(volume)).alias("volume_effect"),
-        reported(F.sum(price)).alias("price_effect"),
-        reported(F.sum(unit_profit - price)).alias("cost_effect"),
-        reported(F.sum(F.when(~continuing, change))).alias("range_effect"),
-        F.sum("now_profit").cast("double").alias("profit"),
+    effects = {
+        "volume_effect": (F.col("now_units") - F.col("base_units")) * per_unit("base", "profit"),
+        "price_effect": price,
+        "cost_effect": unit_profit - price,
+        "range_effect": F.when(~continuing, or_zero("now_profit") - or_zero("base_profit")),
+    }
+    months = _beside_month_before(costed).groupBy("month_start")
+    bridged = months.agg(
+        from_hundredths(F.sum("base_profit")).alias("previous_profit"),
+        *(from_hundredths(or_zero(F.sum(cents))).alias(name) for name, cents in effects.items()),
+        from_hundredths(F.sum("now_profit")).alias("profit"),
     )
-    return months.dropna(subset=["previous_profit", "profit"])
+    return bridged.dropna(subset=["month_start", "previous_profit", "profit"])
+
+
+def _beside_month_before(costed: DataFrame) -> DataFrame:
+    """Per product and month, the units and cents of that month as ``now_`` and of the one before as ``base_``."""
+    figures = {"units": or_zero("units"), "revenue": reported(exact_revenue() * 100), "profit": or_zero("profit_cents")}
+    packed = F.struct(*(value.alias(name) for name, value in figures.items()))
+    months = roll_up(single_sales(costed), [*PRODUCT, "month_start"]).withColumn("figures", packed)
+    # Every row speaks for its own month and, as the base, for the next, so a product that stops is seen too.
+    both_roles = "stack(2, month_start, figures, NULL, add_months(month_start, 1), NULL, figures)"
+    roles = months.selectExpr(*PRODUCT, f"{both_roles} AS (month_start, now, base)")
+    sums = [F.sum(f"{side}.{name}").alias(f"{side}_{name}") for side in ("now", "base") for name in figures]
+    return roles.groupBy(*PRODUCT, "month_start").agg(*sums)

@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.gold.costing import costed_sales
-from shelfledger.gold.tables import Gold
-from shelfledger.silver.rules import PRODUCT
 from shelfledger.silver.tables import Silver
 from shelfledger.trends.brands import monthly_growth
 from shelfledger.trends.bridge import profit_bridge
@@ -28,4 +26,4 @@ def brand_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's change in profit, split into the effects of volume, price, cost and range."""
-    return profit_bridge(Gold.over(spark, data_dir).subtotals(*PRODUCT, "month_start"))
+    return profit_bridge(costed_sales(Silver.over(spark, data_dir)))

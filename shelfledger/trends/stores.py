@@ -1,13 +1,16 @@
 """Daily series per store."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import exact_sum, or_zero, reported
-from shelfledger.gold.subtotals import subtotal
+from shelfledger.functions.money import exact_sum, from_hundredths, joined_amount, or_zero, reported
+from shelfledger.gold.subtotals import exact_revenue, roll_up, single_sales
+from shelfledger.operators.columns import filter_here
 from shelfledger.operators.medians import with_median
 
-STORE_DAY = ["store", "sales_date"]
+STORE_DAY = ("store", "sales_date")
+
+_KNOWN_STORE_DAY = "store IS NOT NULL AND sales_date IS NOT NULL"
 
 # A day is unusual beyond this many median absolute deviations from its weekday's median.
 ANOMALY_DEVIATIONS = 5
@@ -16,28 +19,32 @@ ANOMALY_DEVIATIONS = 5
 def rolling_sales(costed: DataFrame) -> DataFrame:
     """Every day from a store's first sale to its last, with trailing and year-to-date totals."""
     in_time = Window.partitionBy("store").orderBy("sales_date")
-    traded = subtotal(costed, *STORE_DAY).dropna(subset=STORE_DAY)
+    traded = filter_here(roll_up(single_sales(costed), STORE_DAY), _KNOWN_STORE_DAY)
     last_quiet_day = F.coalesce(F.date_sub(F.lead("sales_date").over(in_time), 1), "sales_date")
     spread = traded.withColumn("until", last_quiet_day).withColumn("day", F.explode(F.sequence("sales_date", "until")))
     own_day = F.col("day") == F.col("sales_date")
     days = spread.select(
         "store",
         F.col("day").alias("sales_date"),
-        *(F.when(own_day, F.col(name)).alias(name) for name in ("revenue", "profit")),
+        *(F.when(own_day, F.col(name)).alias(name) for name in ("revenue_cents", "revenue_rest", "profit_cents")),
     )
 
-    def trailing(name: str, length: int) -> Column:
-        return reported(F.sum(name).over(in_time.rowsBetween(1 - length, 0))).alias(f"{name}_{length}d")
+    def revenue_over(window: WindowSpec) -> Column:
+        return reported(joined_amount(F.sum("revenue_cents").over(window), F.sum("revenue_rest").over(window)))
+
+    def profit_over(window: WindowSpec) -> Column:
+        return from_hundredths(or_zero(F.sum("profit_cents").over(window)))
 
-    this_year = Window.partitionBy("store", F.year("sales_date")).orderBy("sales_date")
+    week, four_weeks = in_time.rowsBetween(-6, 0), in_time.rowsBetween(-27, 0)
+    year_to_date = Window.partitionBy("store", F.year("sales_date")).orderBy("sales_date")
     return days.select(
         *STORE_DAY,
-        reported("revenue").alias("revenue"),
-        reported("profit").alias("profit"),
-        trailing("revenue", 7),
-        trailing("revenue", 28),
-        trailing("profit", 28),
-        reported(F.sum("profit").over(this_year)).alias("profit_ytd"),
+        reported(exact_revenue()).alias("revenue"),
+        from_hundredths(or_zero("profit_cents")).alias("profit"),
+        revenue_over(week).alias("revenue_7d"),
+        revenue_over(four_weeks).alias("revenue_28d"),
+        profit_over(four_weeks).alias("profit_28d"),
+        profit_over(year_to_date).alias("profit_ytd"),
     )
 
 
@@ -47,7 +54,7 @@ def unusual_days(sales: DataFrame, deviations: int = ANOMALY_DEVIATIONS) -> Data
     Medians, unlike means, are not pulled along by the very days that they are meant to find.
     """
     days = sales.groupBy(*STORE_DAY).agg(or_zero(exact_sum("sales_dollars")).alias("revenue"))
-    days = days.dropna(subset=STORE_DAY).withColumn("weekday", F.dayofweek("sales_date"))
+    days = filter_here(days, _KNOWN_STORE_DAY).withColumn("weekday", F.dayofweek("sales_date"))
     gap = F.col("revenue") - F.col("usual_revenue")
     centred = with_median(days, ["store", "weekday"], "revenue", "usual_revenue").withColumn("deviation", F.abs(gap))
     scaled = with_median(centred, ["store", "weekday"], "deviation", "usual_deviation")

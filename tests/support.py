@@ -99,6 +99,28 @@ def write_raw_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def camel_case(name: str) -> str:
+    """A column name as the sending systems spell it in their headers."""
+    irregular = {"po_number": "PONumber", "po_date": "PODate", "on_hand": "onHand"}
+    return irregular.get(name, name.title().replace("_", ""))
+
+
+def write_csv_extracts(folder: Path, data_dir: str) -> str:
+    """The six raw tables of a folder as CSV files, written without Spark."""
+    folder.mkdir()
+    for name, extract in EXTRACTS.items():
+        table = pq.read_table(f"{data_dir}/{extract.raw_name}.parquet")
+        with open(folder / f"{name}.csv", "w", encoding="utf-8", newline="") as file:
+            writer = csv.writer(file, lineterminator="\n")
+            writer.writerow(map(camel_case, table.column_names))
+            writer.writerows(map(_csv_value, row.values()) for row in table.to_pylist())
+    return str(folder)
+
+
+def _csv_value(value):
+    return {"nan": "NaN", "inf": "Infinity"}.get(str(value), value) if isinstance(value, float) else value
+
+
 def _in_order(found: Iterable[Sequence]) -> list[tuple]:
     def place(row: tuple) -> list:
         return [(value is not None, round(value, 6) if isinstance(value, float) else value) for value in row]
@@ -167,11 +189,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
                 spark.conf.set(key, value)
 
 
-# Makes a few rows take the paths of a large table: no automatic broadcasts, and several partitions.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+def plan_of(table: DataFrame) -> str:
+    """The physical plan in full, as it was executed if the rows have been collected."""
+    return table.sparkSession._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "formatted")
 
 
-def final_plan(table: DataFrame) -> str:
-    """The physical plan as it was executed."""
-    table.collect()
-    return table._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+def data_files(folder: Path) -> set[Path]:
+    """All Parquet files below a folder. A rewrite gives them new names."""
+    return set(folder.rglob("part-*.parquet"))
