@@ -1,4 +1,4 @@
-"""Range reports over a folder of raw tables."""
+"""Range reports over a folder of stored silver tables or of raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +8,7 @@ from shelfledger.assortment.recommendations import suggest_products
 from shelfledger.gold.costing import costed_sales
 from shelfledger.gold.subtotals import roll_up, single_sales
 from shelfledger.models.segments import segment_stores
-from shelfledger.silver.rules import PRODUCT, PURCHASE_PRICES, PURCHASES
+from shelfledger.silver.rules import PRODUCT
 from shelfledger.silver.tables import Silver
 from shelfledger.sources.scratch import materialize
 
@@ -21,9 +21,7 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand numbers that are one product line, with the line's revenue."""
     silver = Silver.over(spark, data_dir)
-    # The product is part of both keys, so removing duplicates first would name the same products.
-    mentions = (rule.usable(silver.bronze.read(rule.extract.name)) for rule in (PURCHASES, PURCHASE_PRICES))
-    return brand_families(silver.sales, *mentions)
+    return brand_families(silver.sales, silver.with_repeats("purchases"), silver.with_repeats("purchase_prices"))
 
 
 def assortment_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

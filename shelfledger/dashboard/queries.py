@@ -1,4 +1,4 @@
-"""Dashboard answers straight from a folder of raw tables."""
+"""Dashboard answers straight from a folder of stored silver tables or of raw tables."""
 
 from collections.abc import Collection
 

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,10 +15,20 @@ class Period:
     first_day: date
     last_day: date
 
+    def __post_init__(self) -> None:
+        if self.last_day < self.first_day:
+            raise ValueError(f"A period cannot end on {self.last_day}, before it starts on {self.first_day}")
+
     @classmethod
-    def year(cls, year: int) -> "Period":
+    def year(cls, year: int) -> Self:
         return cls(date(year, 1, 1), date(year, 12, 31))
 
+    @classmethod
+    def parse(cls, text: str) -> Self:
+        """A year such as ``2025``, or two days such as ``2025-01-01..2025-03-31``."""
+        first, dots, last = text.partition("..")
+        return cls(date.fromisoformat(first), date.fromisoformat(last)) if dots else cls.year(int(text))
+
     @property
     def days(self) -> int:
         return (self.last_day - self.first_day).days + 1

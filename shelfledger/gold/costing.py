@@ -16,7 +16,7 @@ from shelfledger.functions.money import (
 from shelfledger.operators.joins import Lookup, Salting, lookup_join
 from shelfledger.operators.medians import median_by
 from shelfledger.silver.rules import PRODUCT
-from shelfledger.silver.tables import SilverTables
+from shelfledger.silver.tables import Silver
 from shelfledger.sources.extracts import SALES
 
 # A product that was never purchased is assumed to cost this share of its shelf price.
@@ -86,7 +86,7 @@ def cost_sales(sales: DataFrame, costs: DataFrame | Lookup, fallback_ratio: Deci
     return costed.withColumns({"profit_cents": profit.cents(), "margin_points": profit.margin_points()})
 
 
-def costed_sales(silver: SilverTables) -> DataFrame:
+def costed_sales(silver: Silver) -> DataFrame:
     """:func:`cost_sales` over the sales and purchases of a silver layer."""
     return cost_sales(silver.sales, median_costs(silver.costed_receipts))
 

@@ -1,4 +1,4 @@
-"""Gold tables straight from a folder of raw tables.
+"""Gold tables straight from a folder of stored silver tables or of raw tables.
 
 Each ``gold_`` function overwrites one catalog table and returns it as read back. Without
 ``database`` the table goes to a new database in scratch space.

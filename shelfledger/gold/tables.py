@@ -9,7 +9,7 @@ from shelfledger.gold.costing import costed_sales
 from shelfledger.gold.sales_tables import BRAND_MONTH, ITEM_IN_STORE, STORE_MONTH, month_outline
 from shelfledger.gold.subtotals import roll_up_together, single_sales
 from shelfledger.parallel import once
-from shelfledger.silver.tables import Silver, SilverTables
+from shelfledger.silver.tables import Silver
 
 SALES_TABLES = {
     "sales_enriched": sales_tables.sales_enriched,
@@ -46,7 +46,7 @@ class Gold:
             added up once, and all eight tables about sales are made from the stored subtotals.
     """
 
-    def __init__(self, silver: SilverTables, share_subtotals: bool = False):
+    def __init__(self, silver: Silver, share_subtotals: bool = False):
         self.spark = silver.spark
         self.silver = silver
         self.share_subtotals = share_subtotals
@@ -54,7 +54,7 @@ class Gold:
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, share_subtotals: bool = False) -> Self:
-        """Gold over a folder of raw Parquet tables."""
+        """Gold over a folder of stored silver tables or of raw tables."""
         return cls(Silver.over(spark, data_dir), share_subtotals)
 
     def read(self, name: str) -> DataFrame:

@@ -1,4 +1,4 @@
 """Stock: how fast it turns, where it goes missing, when it runs out and what it cost.
 
-Rows that do not name a product in full play no part in these jobs.
+Rows that do not name a product in full play no part in the jobs that report by product.
 """

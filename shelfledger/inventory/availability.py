@@ -27,7 +27,8 @@ def _daily_changes(opening: DataFrame, lines: DataFrame, sales: DataFrame, perio
         ]
     )
     counts = period.contains("day")
-    days = of_known_products(movements).groupBy(*PRODUCT, F.when(counts, F.col("day")).otherwise(first_day).alias("day"))
+    day = F.when(counts, F.col("day")).otherwise(first_day)
+    days = of_known_products(movements).groupBy(*PRODUCT, day.alias("day"))
     return days.agg(or_zero(F.sum(F.when(counts, F.col("units")))).alias("units"))
 
 
@@ -61,7 +62,8 @@ def reorder_levels(
     sales: DataFrame, lines: DataFrame, closing: DataFrame, period: Period, safety_factor: float = SAFETY_FACTOR
 ) -> DataFrame:
     """Expected demand over the lead time plus safety stock, for products both sold and delivered."""
-    daily = of_known_products(sales).groupBy(*PRODUCT, "sales_date").agg(or_zero(F.sum("sales_quantity")).alias("units"))
+    days = of_known_products(sales).groupBy(*PRODUCT, "sales_date")
+    daily = days.agg(or_zero(F.sum("sales_quantity")).alias("units"))
     # Days without sales add nothing to either sum, and whole numbers keep the variance exact.
     units = F.when(period.contains("sales_date"), F.col("units").cast("decimal(18,0)"))
     total, squares = F.sum(units), F.sum(units * units)

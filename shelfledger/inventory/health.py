@@ -48,7 +48,9 @@ def turnover(sales: DataFrame, costs: DataFrame, opening: DataFrame, closing: Da
     )
 
 
-def shrinkage(opening: DataFrame, lines: DataFrame, sales: DataFrame, closing: DataFrame, costs: DataFrame) -> DataFrame:
+def shrinkage(
+    opening: DataFrame, lines: DataFrame, sales: DataFrame, closing: DataFrame, costs: DataFrame
+) -> DataFrame:
     """The units that the books have and the closing count lacks, and their cost. A surplus is negative."""
     quantities = {
         "beg_units": (opening, "on_hand"),

@@ -1,10 +1,11 @@
-"""Stock reports over a folder of raw tables."""
+"""Stock reports over a folder of stored silver tables or of raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.functions.periods import BUSINESS_YEAR, Period
-from shelfledger.gold.costing import median_costs
+from shelfledger.gold.costing import costed_sales, median_costs
 from shelfledger.inventory.availability import reorder_levels, stockouts
+from shelfledger.inventory.capital import return_on_stock, stock_ages
 from shelfledger.inventory.health import idle_stock, shrinkage, turnover
 from shelfledger.inventory.transfers import plan_transfers
 from shelfledger.inventory.valuation import monthly_fifo_cost, moving_average_costs
@@ -58,3 +59,15 @@ def moving_average_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's moving average unit cost after every delivery day."""
     silver = Silver.over(spark, data_dir)
     return moving_average_costs(silver.beg_inventory, silver.costed_receipts, silver.sales)
+
+
+def closing_stock_ageing(spark: SparkSession, data_dir: str, period: Period = BUSINESS_YEAR) -> DataFrame:
+    """How long each product's closing stock has been held, as a basis for writing it down."""
+    silver = Silver.over(spark, data_dir)
+    return stock_ages(silver.end_inventory, silver.receipts, as_of=period.last_day)
+
+
+def store_inventory_return(spark: SparkSession, data_dir: str, period: Period = BUSINESS_YEAR) -> DataFrame:
+    """The profit that each store makes per dollar of stock, and how many days its closing stock will last."""
+    silver = Silver.over(spark, data_dir)
+    return return_on_stock(costed_sales(silver), silver.beg_inventory, silver.end_inventory, period)

@@ -30,13 +30,13 @@ def plan_transfers(
     shelves = stack([closing.where("on_hand > 0").select(*shelf, "on_hand"), sold]).dropna(subset=shelf).groupBy(*shelf)
     stock, demand = or_zero(F.sum("on_hand")), F.sum("sales_quantity")
     shortfall = F.ceil(demand * cover_days / idle_days) - stock
-    parties = shelves.agg(demand.isNull().alias("gives"), F.coalesce(shortfall, stock).alias("units")).where("units > 0")
+    parties = shelves.agg(demand.isNull().alias("gives"), F.coalesce(shortfall, stock).alias("units"))
 
     product = Window.partitionBy(*PRODUCT)
     largest_first = product.orderBy(F.desc("units"), "store").rowsBetween(Window.unboundedPreceding, 0)
     roles = {"from_store": F.col("gives"), "to_store": ~F.col("gives")}
     ends = (F.when(role, F.sum(F.when(role, F.col("units"))).over(largest_first)) for role in roles.values())
-    placed = parties.withColumn("end", F.coalesce(*ends))
+    placed = parties.where("units > 0").withColumn("end", F.coalesce(*ends))
 
     backwards = product.orderBy(F.desc("end"), "gives")
     from_far_end = backwards.rowsBetween(Window.unboundedPreceding, 0)

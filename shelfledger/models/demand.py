@@ -28,7 +28,8 @@ def forecast_demand(sales: DataFrame, cutoff: date, horizon: int = 4) -> DataFra
         _units_in(-1).alias("last_week_units"),
         F.array(*map(_units_in, range(horizon))).alias("actuals"),
     )
-    ahead = products.where("forecast_units IS NOT NULL").select("*", F.posexplode("actuals").alias("week", "actual_units"))
+    sold_before = products.where("forecast_units IS NOT NULL")
+    ahead = sold_before.select("*", F.posexplode("actuals").alias("week", "actual_units"))
     week_start = F.date_add(F.lit(cutoff), 7 * F.col("week")).alias("week_start")
     return ahead.select(*PRODUCT, week_start, "actual_units", "last_week_units", "forecast_units")
 

@@ -38,7 +38,8 @@ def forecast_lead_times(lines: DataFrame, cutoff: date) -> DataFrame:
     effects: dict[str, DataFrame] = {}
     for factor in _FITTING_ORDER:
         effects.pop(factor, None)
-        residuals = _predict(training, usual_days, effects).selectExpr(factor, "actual_days - predicted_days AS residual")
+        fitted = _predict(training, usual_days, effects)
+        residuals = fitted.selectExpr(factor, "actual_days - predicted_days AS residual")
         effects[factor] = materialize(median_by(residuals, [factor], "residual", "effect"))
 
     return _predict(orders.where(F.col("po_date") >= cutoff), usual_days, effects).select(

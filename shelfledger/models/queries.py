@@ -1,4 +1,4 @@
-"""Forecasts and fitted models over a folder of raw tables."""
+"""Forecasts and fitted models over a folder of stored silver tables or of raw tables."""
 
 from datetime import date
 

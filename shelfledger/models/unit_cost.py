@@ -62,7 +62,8 @@ def _fit_without_own_fold(products: DataFrame, keys: list[str], name: str) -> Da
     per_fold = products.groupBy(*keys, "fold").agg(*(total.alias(label) for label, total in sums.items()))
 
     by_fold = Window.partitionBy(*keys).orderBy("fold")
-    before, after = by_fold.rowsBetween(Window.unboundedPreceding, -1), by_fold.rowsBetween(1, Window.unboundedFollowing)
+    before = by_fold.rowsBetween(Window.unboundedPreceding, -1)
+    after = by_fold.rowsBetween(1, Window.unboundedFollowing)
     others = per_fold.withColumns(
         {label: or_zero(F.sum(label).over(before)) + or_zero(F.sum(label).over(after)) for label in sums}
     )

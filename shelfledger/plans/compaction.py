@@ -1,9 +1,8 @@
 """Rewriting a table that many small loads have fragmented."""
 
-import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.money import exact_sum, or_zero, reported
@@ -24,17 +23,34 @@ def _file_sizes(store: LiveCatalogStore, name: str) -> DataFrame:
     return listing.select("length")
 
 
+def _packing_session(spark: SparkSession, target_bytes: int) -> SparkSession:
+    """A session like the caller's in which a task gets the target size of data, however many files that takes."""
+    packing = {
+        "spark.sql.files.maxPartitionBytes": target_bytes,
+        "spark.sql.files.minPartitionNum": 1,
+        "spark.sql.files.openCostInBytes": 0,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": target_bytes,
+    }
+    session = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in (inherited | packing).items():
+        session.conf.set(key, value)
+    return session
+
+
 def compact(store: LiveCatalogStore, name: str, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
     """Rewrite a table into fewer files of about the target size, unless no two of its files fit into one.
 
-    The rows go into a new release, so readers keep the old files until the new ones are complete.
+    The scan itself packs the small files, so rows are shuffled only if the store partitions the table.
+    They go into a new release, and readers keep the old files until the new ones are complete.
     """
     sizes = _file_sizes(store, name)
-    files_before, total_bytes = sizes.agg(F.count("*"), F.sum("length")).first()
+    files_before = sizes.count()
     if files_before < 2 or sum(file.length for file in sizes.orderBy("length").take(2)) >= target_bytes:
         return Compaction(files_before, files_before)
-    wanted = min(math.ceil(total_bytes / target_bytes), files_before - 1)
-    store.write(name, store.read(name).repartition(wanted))
+    packed = _packing_session(store.spark, target_bytes).table(store.qualified(name))
+    partition_by = store.partition_by.get(name)
+    store.write(name, packed.hint("rebalance", *partition_by) if partition_by else packed.coalesce(files_before - 1))
     return Compaction(files_before, _file_sizes(store, name).count())
 
 

@@ -46,7 +46,8 @@ def current_prices(changes: DataFrame) -> DataFrame:
 
 def _daily_prices(changes: DataFrame) -> DataFrame:
     """The last word of each day. This leaves a product at most one row per calendar day."""
-    return changes.groupBy(*PRODUCT, "effective_date").agg(F.max(F.struct("update_id", "price"))["price"].alias("price"))
+    days = changes.groupBy(*PRODUCT, "effective_date")
+    return days.agg(F.max(F.struct("update_id", "price"))["price"].alias("price"))
 
 
 def price_spans(changes: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ def suggest_entries(sales: DataFrame, price_list: DataFrame, crowded_above: int
     entries = materialize(keep_least(listed, ["brand", "entry"], ["listed_description"]))
 
     pairs = near_pairs(unlisted.select("brand", "probe").distinct(), entries, "brand", crowded_above)
-    nearest = keep_least(pairs.join(entries, ["brand", "entry"]), ["brand", "probe"], ["distance", "listed_description"])
+    priced = pairs.join(entries, ["brand", "entry"])
+    nearest = keep_least(priced, ["brand", "probe"], ["distance", "listed_description"])
     matched = unlisted.join(nearest, ["brand", "probe"])
     return matched.select(*PRODUCT, "listed_description", "distance", "price", "sales_rows")

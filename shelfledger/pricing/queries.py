@@ -1,15 +1,21 @@
-"""Price-list reports over a folder of raw tables."""
+"""Price-list reports over a folder of stored silver tables or of raw tables.
+
+The raw price updates are taken from ``updates_dir``, or else from that same folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfledger.gold.costing import costed_sales
 from shelfledger.pricing.changes import all_changes, cost_as_received, current_prices, price_spans
+from shelfledger.pricing.loss_causes import explain_losses
 from shelfledger.pricing.near_matches import suggest_entries
 from shelfledger.pricing.restatement import restate_profit
 from shelfledger.silver.tables import Silver
+from shelfledger.sources.extracts import RawTables
 
 
-def _changes(silver: Silver) -> DataFrame:
-    return all_changes(silver.purchase_prices, silver.bronze.read("price_updates"))
+def _changes(silver: Silver, updates_dir: str) -> DataFrame:
+    return all_changes(silver.purchase_prices, RawTables(silver.spark, updates_dir).read("price_updates"))
 
 
 def price_list_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,18 +24,24 @@ def price_list_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_entries(silver.sales, silver.purchase_prices)
 
 
-def price_list_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_list_history(spark: SparkSession, data_dir: str, updates_dir: str | None = None) -> DataFrame:
     """From when to when each list price applied."""
-    return price_spans(_changes(Silver.over(spark, data_dir)))
+    return price_spans(_changes(Silver.over(spark, data_dir), updates_dir or data_dir))
 
 
-def purchases_cost_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchases_cost_as_of(spark: SparkSession, data_dir: str, updates_dir: str | None = None) -> DataFrame:
     """Every purchase line at the list price of the day it was received."""
     silver = Silver.over(spark, data_dir)
-    return cost_as_received(silver.receipts, _changes(silver))
+    return cost_as_received(silver.receipts, _changes(silver, updates_dir or data_dir))
 
 
-def profit_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def profit_restatement(spark: SparkSession, data_dir: str, updates_dir: str | None = None) -> DataFrame:
     """How each brand's profit changes once all price updates are applied."""
     silver = Silver.over(spark, data_dir)
-    return restate_profit(silver.sales, silver.receipts, silver.purchase_prices, current_prices(_changes(silver)))
+    new_prices = current_prices(_changes(silver, updates_dir or data_dir))
+    return restate_profit(silver.sales, silver.receipts, silver.purchase_prices, new_prices)
+
+
+def loss_maker_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each loss maker loses on its shelf price, on discounts, on giveaways or on returns."""
+    return explain_losses(costed_sales(Silver.over(spark, data_dir)))

@@ -1,4 +1,4 @@
-"""Purchasing reports over a folder of raw tables."""
+"""Purchasing reports over a folder of stored silver tables or of raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,6 +7,7 @@ from shelfledger.gold.costing import costed_sales
 from shelfledger.gold.subtotals import single_sales
 from shelfledger.purchasing.orders import landed_costs, reconcile_orders
 from shelfledger.purchasing.payables import aged_payables
+from shelfledger.purchasing.scorecard import score_vendors
 from shelfledger.purchasing.vendors import price_variance, profit_by_vendor, reunite_vendors
 from shelfledger.silver.tables import Silver
 
@@ -43,3 +44,9 @@ def vendor_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendors reunited across renaming, renumbering and untidy spelling, with their whole spend."""
     return reunite_vendors(Silver.over(spark, data_dir).costed_receipts)
+
+
+def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How steadily each vendor delivers, how accurately it bills, what it adds in freight and when it is paid."""
+    silver = Silver.over(spark, data_dir)
+    return score_vendors(silver.purchase_lines, silver.invoice_purchases)

@@ -1,4 +1,4 @@
-"""Quality reports over a folder of raw tables."""
+"""Quality reports over a folder of raw tables. Those that do not look at raw values also take stored silver tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

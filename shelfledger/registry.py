@@ -20,7 +20,7 @@ from shelfledger.silver import queries as silver
 from shelfledger.sketches import queries as sketches
 from shelfledger.trends import queries as trends
 
-# A report takes a session and a folder of raw tables.
+# A report takes a session and a folder of tables.
 Report = Callable[[SparkSession, str], DataFrame]
 
 _LOADING = (plans, silver, gold, dashboard, deliveries, incremental, quality)

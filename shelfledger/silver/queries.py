@@ -5,12 +5,13 @@ Without ``silver_dir`` the table goes to scratch space and lasts as long as the
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfledger.silver.tables import Silver
+from shelfledger.silver.tables import CleanedBronze
+from shelfledger.sources.extracts import RawTables
 from shelfledger.sources.stores import FolderStore, store_table
 
 
 def _build(spark: SparkSession, data_dir: str, silver_dir: str | None, name: str) -> DataFrame:
-    return store_table(FolderStore.at(spark, silver_dir), name, Silver.over(spark, data_dir).read(name))
+    return store_table(FolderStore.at(spark, silver_dir), name, CleanedBronze(RawTables(spark, data_dir)).read(name))
 
 
 def silver_sales(spark: SparkSession, data_dir: str, silver_dir: str | None = None) -> DataFrame:

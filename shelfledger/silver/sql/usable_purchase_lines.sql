@@ -2,7 +2,8 @@ WITH parsed AS (
     SELECT * REPLACE (
         CASE WHEN regexp_full_match(quantity, ' *[+-]?[0-9]+ *') THEN try_cast(quantity AS INTEGER) END AS quantity,
         CASE WHEN regexp_full_match(purchase_price, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')
-            AND isfinite(try_cast(purchase_price AS DOUBLE)) THEN try_cast(purchase_price AS DOUBLE) END AS purchase_price,
+            AND isfinite(try_cast(purchase_price AS DOUBLE))
+        THEN try_cast(purchase_price AS DOUBLE) END AS purchase_price,
         CASE WHEN regexp_full_match(dollars, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')
             AND isfinite(try_cast(dollars AS DOUBLE)) THEN try_cast(dollars AS DOUBLE) END AS dollars,
         CASE WHEN regexp_full_match(po_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}')

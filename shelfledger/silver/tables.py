@@ -1,17 +1,17 @@
 """The six silver tables."""
 
+from abc import ABC, abstractmethod
 from functools import cached_property
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.money import line_total, rounded_amount
 from shelfledger.operators.joins import lookup_join
-from shelfledger.silver import rules
-from shelfledger.silver.rules import PRODUCT, CleaningRule
+from shelfledger.silver.rules import PRODUCT, PURCHASES, RULES
+from shelfledger.sources import files
 from shelfledger.sources.extracts import RawTables
-from shelfledger.sources.stores import TableSource
+from shelfledger.sources.stores import FolderStore, TableSource
 
 
 def with_stock_value(counts: DataFrame) -> DataFrame:
@@ -36,81 +36,108 @@ def cost_purchases(lines: DataFrame, price_list: DataFrame) -> DataFrame:
     return with_line_cost(with_list_price(lines, price_list)).drop("list_price")
 
 
-class Silver:
-    """The silver tables as DataFrames over a bronze layer, each defined when it is first asked for."""
+class Silver(ABC):
+    """The silver tables as DataFrames, each defined when it is first asked for.
 
-    def __init__(self, bronze: TableSource):
-        self.spark = bronze.spark
-        self.bronze = bronze
+    Besides the six tables there are narrower views of the purchases. They hold the same lines, and
+    spare a job that starts from bronze the cleaning of columns it has no use for.
+    """
 
-    @classmethod
-    def over(cls, spark: SparkSession, data_dir: str) -> Self:
-        """Silver over a folder of raw Parquet tables."""
-        return cls(RawTables(spark, data_dir))
+    def __init__(self, source: TableSource):
+        self.spark = source.spark
+        self.source = source
 
+    @staticmethod
+    def over(spark: SparkSession, data_dir: str) -> "Silver":
+        """The Parquet or Delta tables that a load stored in a folder, or else those cleaned from its raw tables."""
+        sales = files.join(data_dir, "sales")
+        if not files.exists(spark, sales):
+            return CleanedBronze(RawTables(spark, data_dir))
+        is_delta = files.exists(spark, files.join(sales, "_delta_log"))
+        return StoredSilver(FolderStore(spark, data_dir, "delta" if is_delta else "parquet"))
+
+    @abstractmethod
     def read(self, name: str) -> DataFrame:
-        if name not in rules.RULES:
-            raise KeyError(f"No silver table is named {name}")
-        return getattr(self, name)
+        """One of the six tables."""
 
-    def _clean(self, rule: CleaningRule) -> DataFrame:
-        return rule.clean(self.bronze.read(rule.extract.name))
+    def with_repeats(self, name: str) -> DataFrame:
+        """A table in which keys may repeat, for jobs that only ask which keys occur."""
+        return self.read(name)
 
     @cached_property
     def sales(self) -> DataFrame:
         """Every till line. Equal rows can be real repeat sales, so none is dropped."""
-        return self._clean(rules.SALES)
+        return self.read("sales")
 
     @cached_property
     def purchase_prices(self) -> DataFrame:
         """The lowest positive list price of each product."""
-        return self._clean(rules.PURCHASE_PRICES)
-
-    @cached_property
-    def purchase_lines(self) -> DataFrame:
-        """One row per delivery of a product on an order, for jobs that need no cost."""
-        return self._clean(rules.PURCHASES)
+        return self.read("purchase_prices")
 
     @cached_property
     def purchases(self) -> DataFrame:
-        """The purchase lines with their cost."""
-        return cost_purchases(self.purchase_lines, self.purchase_prices)
-
-    @cached_property
-    def receipts(self) -> DataFrame:
-        """The purchase lines without their billing and order dates, which halves the work of cleaning them."""
-        return rules.PURCHASES.clean_through(self.bronze.read("purchases"), "purchase_price")
-
-    @cached_property
-    def costed_receipts(self) -> DataFrame:
-        """The receipts with their cost."""
-        return cost_purchases(self.receipts, self.purchase_prices)
+        """One row per delivery of a product on an order, with its cost."""
+        return self.read("purchases")
 
     @cached_property
     def invoice_purchases(self) -> DataFrame:
         """One row per vendor invoice."""
-        return self._clean(rules.INVOICES)
+        return self.read("invoice_purchases")
 
     @cached_property
     def beg_inventory(self) -> DataFrame:
         """The valued opening stock count."""
-        return with_stock_value(self._clean(rules.BEG_INVENTORY))
+        return self.read("beg_inventory")
 
     @cached_property
     def end_inventory(self) -> DataFrame:
         """The valued closing stock count."""
-        return with_stock_value(self._clean(rules.END_INVENTORY))
+        return self.read("end_inventory")
+
+    @cached_property
+    def purchase_lines(self) -> DataFrame:
+        """The purchases, for jobs that need no cost."""
+        return self.purchases
+
+    @cached_property
+    def receipts(self) -> DataFrame:
+        """The purchases, for jobs that need only the key, vendor name, quantity and price charged."""
+        return self.purchases
 
+    @cached_property
+    def costed_receipts(self) -> DataFrame:
+        """The receipts with their cost."""
+        return self.purchases
+
+
+class StoredSilver(Silver):
+    """Silver tables that have been stored."""
+
+    def read(self, name: str) -> DataFrame:
+        return self.source.read(name)
+
+
+class CleanedBronze(Silver):
+    """Silver tables that are cleaned from bronze as they are read."""
 
-class StoredSilver:
-    """The four stored silver tables that gold is made from, under the names that :class:`Silver` has for them."""
+    def read(self, name: str) -> DataFrame:
+        if name == "purchases":
+            return cost_purchases(self.purchase_lines, self.purchase_prices)
+        clean = RULES[name].deduplicate(self.with_repeats(name))
+        return with_stock_value(clean) if name in ("beg_inventory", "end_inventory") else clean
 
-    def __init__(self, store: TableSource):
-        self.spark = store.spark
-        self.sales = store.read("sales")
-        self.purchases = self.receipts = self.costed_receipts = store.read("purchases")
-        self.beg_inventory = store.read("beg_inventory")
-        self.end_inventory = store.read("end_inventory")
+    def with_repeats(self, name: str) -> DataFrame:
+        rule = RULES[name]
+        return rule.usable(self.source.read(rule.extract.name))
 
+    @cached_property
+    def purchase_lines(self) -> DataFrame:
+        return PURCHASES.clean(self.source.read("purchases"))
 
-SilverTables = Silver | StoredSilver
+    @cached_property
+    def receipts(self) -> DataFrame:
+        return PURCHASES.clean_through(self.source.read("purchases"), "purchase_price")
+
+    @cached_property
+    def costed_receipts(self) -> DataFrame:
+        return cost_purchases(self.receipts, self.purchase_prices)

@@ -1,4 +1,4 @@
-"""Estimates over a folder of raw tables."""
+"""Estimates over a folder of stored silver tables or of raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 

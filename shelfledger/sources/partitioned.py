@@ -1,5 +1,6 @@
 """Parquet tables that change a few partitions at a time."""
 
+import logging
 import math
 from collections.abc import Callable, Collection
 
@@ -11,6 +12,8 @@ from shelfledger.functions.money import or_zero
 from shelfledger.sources import files
 from shelfledger.sources.scratch import materialize, scratch_scope
 
+log = logging.getLogger(__name__)
+
 DEFAULT_BUCKETS = 4
 
 _SHORTEST_MONTH = 28
@@ -77,6 +80,7 @@ class PartitionedTable:
                 merged = combine(self.read(pending).unionByName(changes.where(self.partition.isin(pending))))
                 stamp = {} if batch_id is None else {_BATCH: F.lit(batch_id).cast("bigint")}
                 self._overwrite(self._conformed(merged).withColumns(stamp), self.partition)
+        log.info("Merged a batch into %d of its %d partitions of %s", len(pending), len(touched), self.path)
         return touched
 
     def replace(self, partitions: Collection[int], rows: DataFrame) -> None:

@@ -17,6 +17,8 @@ DAYS_LATE = 30
 class InvoiceRegister(MergingJob):
     """Keeps the first-loaded copy of each invoice and counts its copies, so that none is paid twice."""
 
+    sources = (INVOICES.extract,)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"{INVOICES.extract.clean_schema}, copies bigint"
@@ -46,7 +48,8 @@ def match_invoices(deliveries: DataFrame, invoices: DataFrame) -> DataFrame:
         return F.floor(F.unix_date(day) / (DAYS_EARLY + DAYS_LATE + 1))
 
     reach = F.sequence(band(F.date_sub("invoice_date", DAYS_LATE)), band(F.date_add("invoice_date", DAYS_EARLY)))
-    billed = invoices.withColumn("band", F.explode(reach)).select(F.struct(*ORDER, "band").alias("billed"), "invoice_date")
+    banded = invoices.withColumn("band", F.explode(reach))
+    billed = banded.select(F.struct(*ORDER, "band").alias("billed"), "invoice_date")
     days = F.datediff("invoice_date", "receiving_date")
     covers = [
         *(F.col(name) == F.col("billed")[name] for name in ORDER),
@@ -64,6 +67,8 @@ class InvoiceMatcher(MergingJob):
     month, and a batch pairs again only the months of the deliveries that it can have affected.
     """
 
+    sources = (PURCHASES.extract, INVOICES.extract)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "vendor_number bigint, po_number bigint, receiving_date date, invoice_date date"

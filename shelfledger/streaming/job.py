@@ -1,6 +1,7 @@
 """What all streaming jobs share: their source, their checkpoint and how they are run."""
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -20,8 +21,13 @@ class StreamJob(ABC):
     """A job whose tables and checkpoint lie in one folder and have to be kept or dropped together.
 
     A new job on the same folder carries on where the last one stopped.
+
+    Attributes:
+        sources: the extracts whose raw streams the job takes, in order.
     """
 
+    sources: ClassVar[tuple[Extract, ...]]
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -33,6 +39,13 @@ class StreamJob(ABC):
     @abstractmethod
     def _writer(self, *raw_streams: DataFrame) -> DataStreamWriter: ...
 
+    def landed(self, landing_dir: str, files_per_batch: int | None = None) -> list[DataFrame]:
+        """The job's raw streams from a folder that has a subfolder for each extract, such as ``sales``."""
+        return [
+            landed_rows(self.spark, extract, files.join(landing_dir, extract.name), files_per_batch)
+            for extract in self.sources
+        ]
+
     def start(self, *raw_streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the job with a batch ``every`` interval, such as ``"1 minute"``, or else until it has caught up."""
         writer = self._writer(*raw_streams).option("checkpointLocation", self._path("checkpoint"))

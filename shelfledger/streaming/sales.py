@@ -30,6 +30,8 @@ from shelfledger.trends.stores import STORE_DAY
 class SalesIngest(StreamJob):
     """Appends arriving sales to a silver table. Spark's file sink makes each row appear exactly once."""
 
+    sources = (SALES.extract,)
+
     def _writer(self, raw_sales: DataFrame) -> DataStreamWriter:
         return SALES.clean(raw_sales).writeStream.format("parquet").option("path", self._path("sales"))
 
@@ -53,6 +55,8 @@ class SalesIngest(StreamJob):
 class StoreDailyProfit(MergingJob):
     """Keeps revenue and profit per store and day. A sale counts for its own day however late it comes."""
 
+    sources = (SALES.extract,)
+
     def __init__(self, spark: SparkSession, folder: str, costs: Lookup):
         super().__init__(spark, folder)
         self.costs = costs
@@ -83,6 +87,8 @@ class LossMakerWatch(MergingJob):
     Running totals are stored for all products, since any of them can slip into a loss later.
     """
 
+    sources = (SALES.extract,)
+
     def __init__(self, spark: SparkSession, folder: str, costs: Lookup, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, folder)
         self.costs = costs

@@ -33,6 +33,8 @@ class StockPosition(MergingJob):
     therefore stored too, and a batch adds only the difference that it makes to them.
     """
 
+    sources = (PURCHASES.extract, SALES.extract)
+
     def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, folder)
         self.positions = PartitionedTable(spark, self._path("positions"), _POSITION_SCHEMA, by_bucket(PRODUCT, buckets))

@@ -1,4 +1,4 @@
-"""Trend reports over a folder of raw tables."""
+"""Trend reports over a folder of stored silver tables or of raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -12,7 +12,7 @@ from pathlib import Path
 from shelfledger.sources.extracts import EXTRACTS
 from tests.support import camel_case, write_raw_tables
 
-DESCRIPTIONS = ["Gin", "GIN", "Gin ", "Gim", 'Rosé, "Dry"', "Rose,  \"Dry\"", "清酒", "😀", "ｚ", "x" * 2000, "", " ", None]
+DESCRIPTIONS = ["Gin", "GIN", "Gin ", "Gim", 'Rosé, "Dry"', 'Rose,  "Dry"', "清酒", "😀", "ｚ", "x" * 2000, "", " ", None]
 SIZES = ["750mL", "750ML", "1.75L", "375mL", " 1L", "187mL 4 Pk", "", None]
 VENDOR_NAMES = ["ACME", "acme ", "BRÜHL", "Cask & Co", "Unknown", " ", None]
 ODD_AMOUNTS = ["1.005", "7.336667", "2.00005", " 12.40 ", "1.240E+01", ".5", "5.", "0", "-3.50", "0.00001", None]
@@ -111,7 +111,7 @@ class _Rows(random.Random):
             "file_id": file_id,
             "feed": self.mostly(feed, ["returns"], 0.05),
             "file_name": f"{feed}/{self.randint(1, 20)}.csv",
-            "csv_text": self.mostly(whole, [None, "", f"\n{whole}", f"﻿{whole}", f'"{whole}', whole[:-1]], 0.3),
+            "csv_text": self.mostly(whole, [None, "", f"\n{whole}", f"\ufeff{whole}", f'"{whole}', whole[:-1]], 0.3),
             **self.stamp(),
         }
 
@@ -122,9 +122,10 @@ class _Rows(random.Random):
 
 def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     rows = _Rows(seed)
+    sales = rows.with_resends([rows.sales() for _ in range(1500)], loaded_at=lambda: datetime(2025, 1, 2))
     return write_raw_tables(
         folder,
-        sales=rows.with_resends([rows.sales() for _ in range(1500)], loaded_at=lambda: datetime(2025, 1, 2)) + [{}] * 750,
+        sales=sales + [{}] * 750,
         purchases=rows.with_resends([rows.purchases() for _ in range(300)], quantity=rows.count),
         invoices=rows.with_resends([rows.invoices() for _ in range(120)], dollars=rows.amount),
         prices=[rows.prices() for _ in range(16)],

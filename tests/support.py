@@ -1,5 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
+import csv
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
