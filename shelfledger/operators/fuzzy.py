@@ -51,7 +51,7 @@ def near_pairs(probes: DataFrame, entries: DataFrame, key: str, crowded_above: i
 
 
 def _same_block(probes: DataFrame, entries: DataFrame, key: str) -> DataFrame:
-    return probes.drop("rest").join(entries.drop("rest"), [key, "block"]).drop("block")
+    return probes.join(entries.drop("rest"), [key, "block"]).select(key, "probe", "entry")
 
 
 def _spread(texts: DataFrame) -> DataFrame:

@@ -46,6 +46,11 @@ def sample_dir(samples) -> str:
     return str(samples / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir(samples) -> str:
+    return str(samples / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))

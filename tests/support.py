@@ -8,6 +8,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -134,6 +135,11 @@ def rows(table: DataFrame, *columns: str) -> list[tuple]:
     return _in_order((table.select(*columns) if columns else table).collect())
 
 
+def pandas_rows(table: DataFrame) -> pd.DataFrame:
+    """The :func:`rows` as a pandas table."""
+    return pd.DataFrame(rows(table), columns=table.columns)
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-11) -> None:
     """Compare rows in any order. The default tolerance lets no cent through on totals below a billion."""
 
@@ -190,9 +196,9 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
                 spark.conf.set(key, value)
 
 
-def plan_of(table: DataFrame) -> str:
+def plan_of(table: DataFrame, mode: str = "formatted") -> str:
     """The physical plan in full, as it was executed if the rows have been collected."""
-    return table.sparkSession._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "formatted")
+    return table.sparkSession._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), mode)
 
 
 def data_files(folder: Path) -> set[Path]:
