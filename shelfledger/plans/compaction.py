@@ -32,9 +32,11 @@ def _packing_session(spark: SparkSession, target_bytes: int) -> SparkSession:
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": target_bytes,
     }
     session = spark.newSession()
-    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
-    for key, value in (inherited | packing).items():
-        session.conf.set(key, value)
+    changed = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in (changed | packing).items():
+        # Keys that are not Spark's own, such as those of a file system, can always be set.
+        if session.conf.isModifiable(key) or not key.startswith("spark."):
+            session.conf.set(key, value)
     return session
 
 

@@ -1,5 +1,5 @@
 WITH flags AS (
-    SELECT profit_dollars::DECIMAL(24, 2) AS profit,
+    SELECT 1 AS sale, profit_dollars::DECIMAL(24, 2) AS profit,
         true AS sales_enriched,
         sum(sales_quantity) OVER (PARTITION BY brand, description, size, classification) > 0 AS product_profitability,
         sum(sales_quantity) OVER (PARTITION BY brand) > 0 AS brand_profitability,
@@ -9,12 +9,14 @@ WITH flags AS (
         size IS NOT NULL AS size_analysis,
         classification IS NOT NULL AS classification_performance
     FROM sales_enriched_rows
+    -- A row that is no sale gives every table its row when there are no sales.
+    UNION ALL BY NAME SELECT NULL AS sale
 )
 SELECT table_name,
     coalesce(sum(profit) FILTER (feeds), 0)::DOUBLE AS gold_profit,
     coalesce(sum(profit), 0)::DOUBLE AS source_profit,
-    count(*) FILTER (feeds IS NOT TRUE) AS excluded_rows,
+    count(sale) FILTER (feeds IS NOT TRUE) AS excluded_rows,
     coalesce(sum(profit) FILTER (feeds IS NOT TRUE), 0)::DOUBLE AS excluded_profit,
     true AS balanced
-FROM flags UNPIVOT INCLUDE NULLS (feeds FOR table_name IN (* EXCLUDE (profit)))
+FROM flags UNPIVOT INCLUDE NULLS (feeds FOR table_name IN (* EXCLUDE (sale, profit)))
 GROUP BY table_name

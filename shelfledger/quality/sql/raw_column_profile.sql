@@ -1,4 +1,3 @@
-WITH tallies AS (SELECT *, count(*) AS n FROM raw_cells GROUP BY ALL)
 SELECT table_name, column_name,
     sum(n)::BIGINT AS row_count,
     sum(if(text IS NULL, n, 0))::BIGINT AS null_count,
@@ -6,5 +5,5 @@ SELECT table_name, column_name,
     max(if(text IS NULL, 0, n)) AS top_value_rows,
     sum(if(trim(text, ' ') = '', n, 0)) FILTER (is_text)::BIGINT AS blank_count,
     max(length(text)) FILTER (is_text)::INTEGER AS max_length
-FROM tallies
+FROM raw_value_counts
 GROUP BY ALL

@@ -1,8 +1,6 @@
 WITH tallies AS (
-    SELECT table_name, column_name, text, count(*) AS n
-    FROM raw_cells
+    SELECT * FROM raw_value_counts
     WHERE is_text AND column_name NOT IN ('description', 'size', 'vendor_name', 'inventory_id')
-    GROUP BY ALL
 ), judged AS (
     SELECT *,
         regexp_full_match(text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(text AS DATE) IS NOT NULL AS year_first,
