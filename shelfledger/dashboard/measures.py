@@ -5,30 +5,26 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import exact_sum
+from shelfledger.functions.money import from_hundredths, to_hundredths
 from shelfledger.operators.columns import require_columns, stack
 
 CUBE_SLICERS = ("store", "size", "classification")
 
-_MEASURE_TYPES = {
-    "total_revenue": "double",
-    "total_profit": "double",
-    "total_units_sold": "bigint",
-    "total_volume": "double",
-}
+_MEASURES = ("total_revenue", "total_profit", "total_units_sold", "total_volume")
 
 
 def _exact_measures() -> list[Column]:
+    """Aggregates: the measures as whole numbers, with money and litres in hundredths."""
     return [
-        exact_sum("sales_dollars").alias("total_revenue"),
-        exact_sum("profit_dollars").alias("total_profit"),
+        F.sum(to_hundredths("sales_dollars")).alias("total_revenue"),
+        F.sum(to_hundredths("profit_dollars")).alias("total_profit"),
         F.sum("sales_quantity").alias("total_units_sold"),
-        exact_sum("volume").alias("total_volume"),
+        F.sum(to_hundredths("volume")).alias("total_volume"),
     ]
 
 
-def _shown_measures() -> list[Column]:
-    return [F.col(name).cast(data_type) for name, data_type in _MEASURE_TYPES.items()]
+def _shown_measures() -> list[Column | str]:
+    return [name if name == "total_units_sold" else from_hundredths(name).alias(name) for name in _MEASURES]
 
 
 def apply_slicers(table: DataFrame, **slicers: Collection | None) -> DataFrame:
@@ -66,7 +62,7 @@ def slicer_cube(sales_enriched: DataFrame) -> DataFrame:
         .cube(*CUBE_SLICERS)
         .agg(
             *((F.grouping(name) == 0).alias(flag) for name, flag in zip(CUBE_SLICERS, flags)),
-            *(F.sum(name).alias(name) for name in ("items", *_MEASURE_TYPES)),
+            *(F.sum(name).alias(name) for name in ("items", *_MEASURES)),
             F.count_distinct("brand").alias("unique_brands"),
         )
     )

@@ -58,6 +58,11 @@ def from_hundredths(hundredths: Column | str) -> Column:
     return _column(hundredths) / 100
 
 
+def to_hundredths(figure: Column | str) -> Column:
+    """A report's figure with two decimals as a whole number, which adds up exactly."""
+    return F.rint(_column(figure) * 100).try_cast("bigint")
+
+
 def nearest_whole(estimate: Column, exact_answer: Column) -> Column:
     """Round a double estimate to a bigint, asking the slow exact expression only in doubt.
 
@@ -101,10 +106,9 @@ def split_amount(amount: Column | str) -> tuple[Column, Column]:
     The rest is null for the usual amount, which has no fraction of a cent.
     """
     amount = _column(amount)
-    nearest = F.rint(amount * 100)
-    cents = nearest.try_cast("bigint")
+    cents = to_hundredths(amount)
     rest = (exact(amount) - cents * F.lit(CENT)) * int(1 / _LAST_DECIMAL)
-    return cents, F.when(nearest / 100 != amount, rest.cast("double"))
+    return cents, F.when(F.rint(amount * 100) / 100 != amount, rest.cast("double"))
 
 
 def joined_amount(cents: Column | str, rest: Column | str) -> Column:
@@ -117,6 +121,11 @@ def exact_sum(amount: Column | str) -> Column:
     return joined_amount(*map(F.sum, split_amount(amount)))
 
 
+def extended_sum(unit_amount: str, units: str) -> Column:
+    """Aggregate: the exact total of doubles per unit times numbers of units, as a decimal; null without values."""
+    return joined_amount(*(F.sum(part * F.col(units)) for part in split_amount(unit_amount)))
+
+
 def nearest_quotient(dividend: str, divisor: str) -> Column:
     """The quotient of two columns of whole numbers as the nearest bigint; null if the divisor is 0."""
     halves = f"(2 * {dividend} DIV nullif({divisor}, 0))"

@@ -1,6 +1,13 @@
-"""What each product costs, and from that the profit and margin of each sale."""
+"""What each product costs, and from that the profit and margin of each sale.
+
+Profit and margin are worked out in doubles, and again in decimals only for the few rows that land
+next to a rounding tie. The result is that of exact arithmetic at a fraction of its price. Keep these
+expressions short: they share a generated method with the scan and the join, and the JVM does not
+compile a method above 8,000 bytes.
+"""
 
 from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,34 +47,33 @@ def median_costs(purchases: DataFrame) -> DataFrame:
     return median_by(purchases.where("cost_per_unit > 0"), PRODUCT, "cost_per_unit", "median_cost_per_unit")
 
 
+@cache
 def unit_cost(known_cost: str, fallback_ratio: Decimal = FALLBACK_COST_RATIO) -> Column:
     """The cost of a unit sold: the product's known cost, or else a share of the shelf price."""
     return F.coalesce(known_cost, share_of("sales_price", fallback_ratio))
 
 
-class SaleProfit:
-    """Column expressions for the profit of a sale, given the column that holds its unit cost.
+def _exact_profit(cost: str) -> Column:
+    return exact("sales_dollars") - exact(cost) * F.col("sales_quantity")
+
+
+def _rough_profit(cost: str) -> Column:
+    dollars = F.col("sales_dollars")
+    return F.when(F.abs(dollars) < _DOUBLE_SAFE_DOLLARS, dollars - F.col(cost) * F.col("sales_quantity"))
 
-    Profit and margin are worked out in doubles, and again in decimals only for the few rows that
-    land next to a rounding tie. The result is that of exact arithmetic at a fraction of its price.
-    Keep these expressions short: they share a generated method with the scan and the join, and the
-    JVM does not compile a method above 8,000 bytes, which makes the stage five times slower.
-    """
 
-    def __init__(self, cost: str):
-        dollars, quantity = F.col("sales_dollars"), F.col("sales_quantity")
-        self._exact_profit = exact(dollars) - exact(cost) * quantity
-        self._rough_profit = F.when(F.abs(dollars) < _DOUBLE_SAFE_DOLLARS, dollars - F.col(cost) * quantity)
+@cache
+def profit_cents(cost: str) -> Column:
+    """The profit of a sale in whole cents, given the column that holds its unit cost."""
+    return nearest_whole(_rough_profit(cost) * 100, rounded_cents(_exact_profit(cost)))
 
-    def cents(self) -> Column:
-        """The profit, rounded to whole cents."""
-        return nearest_whole(self._rough_profit * 100, rounded_cents(self._exact_profit))
 
-    def margin_points(self) -> Column:
-        """The unrounded profit as a share of the line total, rounded to hundredths of a percent."""
-        dollars = F.col("sales_dollars")
-        exact_points = steps_in_quotient(self._exact_profit, exact(dollars), _MARGIN_POINT)
-        return F.when(dollars != 0, nearest_whole(F.try_divide(self._rough_profit * 10_000, dollars), exact_points))
+@cache
+def margin_points(cost: str) -> Column:
+    """The unrounded profit of a sale as a share of its line total, rounded to hundredths of a percent."""
+    dollars = F.col("sales_dollars")
+    exact_points = steps_in_quotient(_exact_profit(cost), exact(dollars), _MARGIN_POINT)
+    return F.when(dollars != 0, nearest_whole(F.try_divide(_rough_profit(cost) * 10_000, dollars), exact_points))
 
 
 def with_product_costs(sales: DataFrame, costs: DataFrame | Lookup) -> DataFrame:
@@ -81,9 +87,9 @@ def cost_sales(sales: DataFrame, costs: DataFrame | Lookup, fallback_ratio: Deci
     ``median_cost_per_unit`` is null where ``cost_per_unit`` is a guess. ``profit_cents`` and
     ``margin_points`` are integers, so they add up exactly and fast.
     """
-    cost, profit = unit_cost("median_cost_per_unit", fallback_ratio), SaleProfit("cost_per_unit")
-    costed = with_product_costs(sales, costs).withColumn("cost_per_unit", cost)
-    return costed.withColumns({"profit_cents": profit.cents(), "margin_points": profit.margin_points()})
+    cost = "cost_per_unit"
+    costed = with_product_costs(sales, costs).withColumn(cost, unit_cost("median_cost_per_unit", fallback_ratio))
+    return costed.withColumns({"profit_cents": profit_cents(cost), "margin_points": margin_points(cost)})
 
 
 def costed_sales(silver: Silver) -> DataFrame:

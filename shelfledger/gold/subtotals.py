@@ -5,6 +5,7 @@ a report asks for it. Spark prunes the measures that a report leaves unused all
 """
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,23 +41,25 @@ HEADLINE_MEASURES = (*TOTAL_MEASURES, "margin_points", "margin_count")
 HEADLINE_FIGURES = ("total_units_sold", "total_revenue", "total_profit_dollars", "avg_margin_pct")
 
 
-def single_sales(costed: DataFrame) -> DataFrame:
-    """Costed sales as the finest subtotals there are, each with its ``month_start``."""
+@cache
+def _measures_of_one_sale() -> dict[str, Column]:
     revenue_cents, revenue_rest = split_amount("sales_dollars")
     price_cents, price_rest = split_amount("sales_price")
-    return costed.withColumns(
-        {
-            "month_start": month_start("sales_date"),
-            "lines": F.lit(1),
-            "units": F.col("sales_quantity"),
-            "revenue_cents": revenue_cents,
-            "revenue_rest": revenue_rest,
-            "margin_count": F.expr("int(margin_points IS NOT NULL)"),
-            "price_cents": price_cents,
-            "price_rest": price_rest,
-            "price_count": F.expr("int(sales_price IS NOT NULL)"),
-        }
-    )
+    return {
+        "lines": F.lit(1),
+        "units": F.col("sales_quantity"),
+        "revenue_cents": revenue_cents,
+        "revenue_rest": revenue_rest,
+        "margin_count": F.expr("int(margin_points IS NOT NULL)"),
+        "price_cents": price_cents,
+        "price_rest": price_rest,
+        "price_count": F.expr("int(sales_price IS NOT NULL)"),
+    }
+
+
+def single_sales(costed: DataFrame) -> DataFrame:
+    """Costed sales as the finest subtotals there are, each with its ``month_start``."""
+    return costed.withColumns({"month_start": month_start("sales_date")} | _measures_of_one_sale())
 
 
 def _sums(subtotals: DataFrame) -> list[Column]:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.money import exact, exact_sum, extended, or_zero, rounded, rounded_mean
-from shelfledger.operators.joins import lookup_join
 from shelfledger.silver.rules import PRODUCT
 
 # Closing stock above this multiple of opening stock is overstock.
@@ -34,7 +33,8 @@ def inventory_delta(
     both = _holdings(opening, "opening").join(_holdings(closing, "closing"), [*PRODUCT, "size"], "full")
     vendors = purchases.groupBy(*PRODUCT).agg(F.min("vendor_name").alias("vendor_name"))
     overstocked = after > before * F.lit(overstock_ratio)
-    return lookup_join(both.where(F.greatest(before, after) > 0), vendors, PRODUCT).select(
+    in_stock = both.where(F.greatest(before, after) > 0)
+    return in_stock.join(vendors, list(PRODUCT), "left").select(
         *PRODUCT,
         "size",
         F.coalesce("vendor_name", F.lit(UNKNOWN_VENDOR)).alias("vendor_name"),

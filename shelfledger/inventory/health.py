@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import exact, exact_sum, extended, line_total, or_zero, reported, rounded
+from shelfledger.functions.money import exact_sum, extended, extended_sum, line_total, or_zero, reported, rounded
 from shelfledger.gold.costing import FALLBACK_COST_RATIO
 from shelfledger.operators.columns import stack
 from shelfledger.operators.joins import lookup_join
@@ -19,9 +19,8 @@ def turnover(sales: DataFrame, costs: DataFrame, opening: DataFrame, closing: Da
 
     A product has one known cost or none, so its sales are added up first and costed afterwards.
     """
-    by_price = sales.groupBy(*PRODUCT, "sales_price").agg(F.sum("sales_quantity").alias("units"))
     parts = [
-        by_price.select(*PRODUCT, "units", extended("sales_price", "units").alias("shelf_value")),
+        sales.select(*PRODUCT, "sales_quantity", "sales_price"),
         opening.select(*PRODUCT, F.col("inventory_value").alias("beg_value")),
         closing.select(*PRODUCT, F.col("inventory_value").alias("end_value")),
     ]
@@ -29,14 +28,14 @@ def turnover(sales: DataFrame, costs: DataFrame, opening: DataFrame, closing: Da
         of_known_products(stack(parts))
         .groupBy(*PRODUCT)
         .agg(
-            F.sum("units").alias("units"),
-            F.sum("shelf_value").alias("shelf_value"),
+            F.sum("sales_quantity").alias("units"),
+            extended_sum("sales_price", "sales_quantity").alias("shelf_value"),
             or_zero(exact_sum("beg_value")).alias("beg_value"),
             or_zero(exact_sum("end_value")).alias("end_value"),
         )
     )
     known = extended("median_cost_per_unit", "units")
-    guessed = exact("shelf_value") * F.lit(FALLBACK_COST_RATIO)
+    guessed = F.col("shelf_value") * F.lit(FALLBACK_COST_RATIO)
     cost_of_goods = or_zero(F.coalesce(rounded(known), rounded(guessed)))
     mean_stock = reported(F.col("beg_value") + F.col("end_value")) / 2
     return products.join(costs, list(PRODUCT), "left").select(

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import extended
+from shelfledger.functions.money import extended_sum
 from shelfledger.functions.periods import Period, month_start
 from shelfledger.silver.rules import PRODUCT, of_known_products
 
@@ -24,7 +24,7 @@ def fit_elasticities(
     sold = of_known_products(sales).where("sales_quantity > 0 AND sales_price > 0")
     month = F.when(period.contains("sales_date"), month_start("sales_date")).alias("month")
     months = sold.groupBy(*PRODUCT, month).agg(
-        F.sum("sales_quantity").alias("units"), F.sum(extended("sales_price", "sales_quantity")).alias("value")
+        F.sum("sales_quantity").alias("units"), extended_sum("sales_price", "sales_quantity").alias("value")
     )
     price = F.when(F.col("month").isNotNull(), F.col("value").cast("double") / F.col("units"))
     totals = F.struct("value", "units")

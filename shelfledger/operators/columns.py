@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +37,13 @@ def require_columns(frame: DataFrame, names: Iterable[str], table: str) -> DataF
 def convert_columns(frame: DataFrame, kinds: Mapping[str, ValueKind]) -> DataFrame:
     """Give the named columns their clean types; all others pass through."""
     stored_types = dict(frame.dtypes)
-    return frame.withColumns({name: kind.convert(F.col(name), stored_types[name]) for name, kind in kinds.items()})
+    return frame.withColumns({name: _converted(name, kind, stored_types[name]) for name, kind in kinds.items()})
+
+
+@cache
+def _converted(name: str, kind: ValueKind, stored_type: str) -> Column:
+    """Built once, since a parser takes hundreds of calls into the JVM and every batch needs it again."""
+    return kind.convert(F.col(name), stored_type)
 
 
 def filter_here(frame: DataFrame, condition: Column | str) -> DataFrame:

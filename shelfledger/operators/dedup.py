@@ -17,8 +17,13 @@ def keep_least(frame: DataFrame, keys: Sequence[str], order: Sequence[str] = (),
     """
     columns = [name for name in frame.columns if name not in totals]
     compared = [*order, *(name for name in columns if name not in keys and name not in order)]
-    # Spark sorts the rows for this aggregate. With a hash in front it rarely has to look at the keys themselves.
-    winners = frame.groupBy(F.hash(*keys).alias("_hash"), *keys).agg(
-        F.min(F.struct(*map(quoted, compared))).alias("_least"), *(total.alias(name) for name, total in totals.items())
-    )
+    extras = [total.alias(name) for name, total in totals.items()]
+    if len(compared) == 1:
+        # A lone value needs no struct, which would make Spark sort the rows and not just hash them.
+        value = F.col(quoted(compared[0]))
+        least = F.when(F.every(value.isNotNull()), F.min(value)).alias(compared[0])
+        return frame.groupBy(*keys).agg(least, *extras).select(*map(quoted, columns), *totals)
+    # With a hash in front, that sort rarely has to look at the keys themselves.
+    groups = frame.groupBy(F.hash(*keys).alias("_hash"), *keys)
+    winners = groups.agg(F.min(F.struct(*map(quoted, compared))).alias("_least"), *extras)
     return winners.select(*(name if name in keys else f"_least.{quoted(name)}" for name in columns), *totals)

@@ -37,15 +37,15 @@ def near_pairs(probes: DataFrame, entries: DataFrame, key: str, crowded_above: i
     while True:
         # Remainders of up to two characters cannot be told apart any further: they all match.
         is_crowded = (F.count("*") > crowded_above) & (F.max(F.length("rest")) > MAX_EDITS)
-        crowded = materialize(entries.groupBy("block").agg(is_crowded.alias("crowded")).where("crowded"))
-        if crowded.isEmpty():
+        crowded = prepare_lookup(entries.groupBy("block").agg(is_crowded.alias("crowded")).where("crowded"))
+        if crowded.frame.isEmpty():
             candidates.append(_same_block(probes, entries, key))
             break
-        lookup = prepare_lookup(crowded)
-        marked = lookup_join(entries, lookup, ["block"])
+        marked = lookup_join(entries, crowded, ["block"])
         candidates.append(_same_block(probes, marked.where("crowded IS NULL"), key))
         entries = _split(_spread(marked.where("crowded")), length_changes=[(0, 0)])
-        probes = _split(_spread(lookup_join(probes, lookup, ["block"], "inner")), list(product((-1, 0, 1), repeat=2)))
+        probes = _spread(lookup_join(probes, crowded, ["block"], "inner"))
+        probes = _split(probes, length_changes=list(product((-1, 0, 1), repeat=2)))
     distance = F.levenshtein("probe", "entry", MAX_EDITS)
     return stack(candidates).withColumn("distance", distance).where("distance >= 0").distinct()
 

@@ -17,7 +17,7 @@ DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table that is ready to be joined any number of times, and whether it is small enough to broadcast."""
+    """A table that is ready to be joined, and whether it is small enough to broadcast."""
 
     frame: DataFrame
     fits_broadcast: bool
@@ -29,6 +29,7 @@ class Salting:
 
     Attributes:
         spread_by: the columns whose values choose a row's slice; all columns if none is named.
+        sample_from: a table with the same hot keys that is cheaper to read than the rows themselves.
         sample_fraction: the share of rows whose keys are counted.
         rows_per_slice: a key is cut into slices of about this many rows.
         max_slices: the most slices for one key.
@@ -36,6 +37,7 @@ class Salting:
     """
 
     spread_by: Sequence[str] = ()
+    sample_from: DataFrame | None = None
     sample_fraction: float = 0.01
     rows_per_slice: int = 20_000
     max_slices: int = 8_192
@@ -50,22 +52,25 @@ def _broadcast_limits(spark: SparkSession) -> tuple[int, int]:
 
 
 def prepare_lookup(frame: DataFrame) -> Lookup:
-    """Find out whether a table can be broadcast.
+    """Store a table as it is now, and find out whether it can be broadcast.
 
     Spark overestimates the result of joins and aggregates by orders of magnitude, and would learn
-    better only after shuffling the large side. Unless it takes a table for small anyway, the table is
-    stored, measured and held against ``spark.shelfledger.broadcastBytes``. Turning off Spark's own
-    broadcasts turns these off too.
+    better only after shuffling the large side. The stored table is therefore measured and held against
+    ``spark.shelfledger.broadcastBytes``. Turning off Spark's own broadcasts turns these off too.
     """
     automatic_limit, measured_limit = _broadcast_limits(frame.sparkSession)
-    if estimated_bytes(frame) <= automatic_limit:
-        return Lookup(frame, fits_broadcast=True)
     stored = materialize(frame)
     on_disk = estimated_bytes(stored)
     fits = on_disk <= automatic_limit or (on_disk <= measured_limit and measured_bytes(stored) <= measured_limit)
     return Lookup(stored, fits_broadcast=fits)
 
 
+def _for_one_join(frame: DataFrame) -> Lookup:
+    """A table that Spark would broadcast unasked need not be stored."""
+    automatic_limit, _ = _broadcast_limits(frame.sparkSession)
+    return Lookup(frame, fits_broadcast=True) if estimated_bytes(frame) <= automatic_limit else prepare_lookup(frame)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame | Lookup,
@@ -81,7 +86,7 @@ def lookup_join(
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup join is 'left' or 'inner', not {how!r}")
     if not isinstance(lookup, Lookup):
-        lookup = prepare_lookup(lookup)
+        lookup = _for_one_join(lookup)
     if lookup.fits_broadcast:
         joined = rows.join(F.broadcast(lookup.frame), list(keys), how)
     else:
@@ -112,7 +117,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str,
 
 def _hot_keys(rows: DataFrame, keys: list[str], salting: Salting) -> DataFrame:
     """Hashes of the most frequent keys with their numbers of slices, stored so that both sides agree."""
-    sampled = rows.select(*keys).sample(salting.sample_fraction, seed=0)
+    sampled = (salting.sample_from or rows).select(*keys).sample(salting.sample_fraction, seed=0)
     counts = sampled.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
     wanted = F.ceil(F.col("count") / (salting.sample_fraction * salting.rows_per_slice))
     slices = counts.select("_key_hash", F.least(wanted, F.lit(salting.max_slices)).cast("int").alias("_slices"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.money import from_hundredths, or_zero
-from shelfledger.gold.costing import SaleProfit, median_costs, unit_cost, with_product_costs
+from shelfledger.gold.costing import median_costs, profit_cents, unit_cost, with_product_costs
 from shelfledger.silver.rules import PRODUCT
 from shelfledger.silver.tables import cost_purchases
 from shelfledger.sources.scratch import materialize
@@ -22,7 +22,7 @@ def restate_profit(sales: DataFrame, lines: DataFrame, old_prices: DataFrame, ne
     )
     costs = old_costs.join(new_costs, list(PRODUCT), "full")
     costed = with_product_costs(sales, costs).withColumns({name: unit_cost(name) for name in ("old_cost", "new_cost")})
-    profits = costed.withColumns({"old": SaleProfit("old_cost").cents(), "new": SaleProfit("new_cost").cents()})
+    profits = costed.withColumns({"old": profit_cents("old_cost"), "new": profit_cents("new_cost")})
     before, after = or_zero(F.sum("old")), or_zero(F.sum("new"))
     return profits.groupBy("brand").agg(
         from_hundredths(before).alias("profit_before"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import from_hundredths, or_zero, split_amount
+from shelfledger.functions.money import from_hundredths, or_zero, to_hundredths
 from shelfledger.gold.sales_tables import BOTTLING, ITEM, ITEM_IN_STORE
 from shelfledger.gold.tables import CONTROL_COLUMNS, SALES_TABLES, Gold
 from shelfledger.operators.columns import stack
@@ -32,7 +32,7 @@ def reconcile(name: str, table: DataFrame, subtotals: DataFrame) -> DataFrame:
     keys = _ROW_KEYS[name]
     if name == "sales_time_series":
         table = table.withColumn("month_start", F.make_date("sale_year", "sale_month", F.lit(1)))
-    shown_cents, _ = split_amount(CONTROL_COLUMNS[name])
+    shown_cents = to_hundredths(CONTROL_COLUMNS[name])
     shown = table.select(*keys, shown_cents.alias("shown_cents"), F.lit(1).alias("shown_rows"))
     sides = stack([shown, subtotals.select(*keys, "lines", "profit_cents")])
     per_key = sides.groupBy(*keys).agg(*(F.sum(part).alias(part) for part in sides.columns if part not in keys))

@@ -50,13 +50,13 @@ class CleaningRule:
         """The usable rows, one per key."""
         return self.deduplicate(self.usable(bronze))
 
-    def clean_through(self, bronze: DataFrame, last_column: str) -> DataFrame:
-        """The clean rows with only their key and the preference columns up to ``last_column``.
+    def deduplicate_through(self, usable: DataFrame, last_column: str) -> DataFrame:
+        """The preferred rows with only their key and the preference columns up to ``last_column``.
 
         Later columns only break ties between rows that agree on these, so they need not be read.
         """
         leading = self.preference[: self.preference.index(last_column) + 1]
-        return keep_least(self.usable(bronze).select(*self.key, *leading), self.key, leading)
+        return keep_least(usable.select(*self.key, *leading), self.key, leading)
 
 
 def _stock_count_rule(extract: Extract, count_date: str) -> CleaningRule:

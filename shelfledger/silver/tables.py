@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.money import line_total, rounded_amount
-from shelfledger.operators.joins import lookup_join
+from shelfledger.operators.joins import Salting, lookup_join
 from shelfledger.silver.rules import PRODUCT, PURCHASES, RULES
 from shelfledger.sources import files
 from shelfledger.sources.extracts import RawTables
@@ -20,9 +20,10 @@ def with_stock_value(counts: DataFrame) -> DataFrame:
     return valued.withColumn("inventory_value", F.col("total_cost"))
 
 
-def with_list_price(lines: DataFrame, price_list: DataFrame) -> DataFrame:
+def with_list_price(lines: DataFrame, price_list: DataFrame, salting: Salting = Salting()) -> DataFrame:
     """Add ``list_price`` to purchase lines; it is null for unlisted products."""
-    return lookup_join(lines, price_list.select(*PRODUCT, F.col("price").alias("list_price")), PRODUCT)
+    list_prices = price_list.select(*PRODUCT, F.col("price").alias("list_price"))
+    return lookup_join(lines, list_prices, PRODUCT, salting=salting)
 
 
 def with_line_cost(lines: DataFrame) -> DataFrame:
@@ -31,9 +32,9 @@ def with_line_cost(lines: DataFrame) -> DataFrame:
     return costed.withColumn("total_cost", line_total("cost_per_unit", "quantity"))
 
 
-def cost_purchases(lines: DataFrame, price_list: DataFrame) -> DataFrame:
+def cost_purchases(lines: DataFrame, price_list: DataFrame, salting: Salting = Salting()) -> DataFrame:
     """Add ``cost_per_unit`` and ``total_cost`` to clean purchase lines."""
-    return with_line_cost(with_list_price(lines, price_list)).drop("list_price")
+    return with_line_cost(with_list_price(lines, price_list, salting)).drop("list_price")
 
 
 class Silver(ABC):
@@ -122,7 +123,7 @@ class CleanedBronze(Silver):
 
     def read(self, name: str) -> DataFrame:
         if name == "purchases":
-            return cost_purchases(self.purchase_lines, self.purchase_prices)
+            return self._costed(self.purchase_lines)
         clean = RULES[name].deduplicate(self.with_repeats(name))
         return with_stock_value(clean) if name in ("beg_inventory", "end_inventory") else clean
 
@@ -132,12 +133,20 @@ class CleanedBronze(Silver):
 
     @cached_property
     def purchase_lines(self) -> DataFrame:
-        return PURCHASES.clean(self.source.read("purchases"))
+        return PURCHASES.deduplicate(self._usable_lines)
 
     @cached_property
     def receipts(self) -> DataFrame:
-        return PURCHASES.clean_through(self.source.read("purchases"), "purchase_price")
+        return PURCHASES.deduplicate_through(self._usable_lines, "purchase_price")
 
     @cached_property
     def costed_receipts(self) -> DataFrame:
-        return cost_purchases(self.receipts, self.purchase_prices)
+        return self._costed(self.receipts)
+
+    def _costed(self, lines: DataFrame) -> DataFrame:
+        # Sampling the clean lines for hot products would remove their duplicates a second time.
+        return cost_purchases(lines, self.purchase_prices, Salting(sample_from=self._usable_lines))
+
+    @cached_property
+    def _usable_lines(self) -> DataFrame:
+        return self.with_repeats("purchases")

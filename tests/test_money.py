@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import functions as F
 
 from shelfledger.functions import money
-from shelfledger.gold.costing import SaleProfit, unit_cost
+from shelfledger.gold.costing import margin_points, profit_cents, unit_cost
 from tests.support import frame
 
 
@@ -41,8 +41,7 @@ def test_profit_and_margin_equal_those_of_exact_arithmetic(spark):
         for dollars, price, cost in zip(amounts(6000, 3), amounts(6000, 4), amounts(6000, 5))
     ]
     table = frame(spark, "sales_dollars double, sales_quantity int, sales_price double, known double", sales)
-    profit = SaleProfit("cost")
-    found = table.withColumn("cost", unit_cost("known")).select("*", profit.cents(), profit.margin_points())
+    found = table.withColumn("cost", unit_cost("known")).select("*", profit_cents("cost"), margin_points("cost"))
     for dollars, quantity, price, known, cost, cents, points in found.collect():
         exact_cost = spelled(price) * Fraction(3, 5) if known is None else spelled(known)
         exact_profit = spelled(dollars) - exact_cost * quantity

@@ -43,6 +43,11 @@ def test_kept_row_is_the_least_whatever_the_order_of_the_input(spark):
         assert rows(kept) == [(None, "x", None), (1, "a", 1), (2, "ｚ", 0)]
 
 
+def test_null_wins_among_lone_values_too(spark):
+    prices = frame(spark, "price double, key int", [(2.0, 1), (1.0, 1), (3.0, 2), (None, 2)])
+    assert rows(keep_least(prices, ["key"], copies=F.count("*"))) == [(None, 2, 2), (1.0, 1, 2)]
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_salted_lookup_gives_the_rows_of_a_plain_join(large_spark, scores, how):
     names = frame(large_spark, "team int, name string", [(1, "hot"), (2, "cold"), (9, "unused"), (None, "no key")])
@@ -58,6 +63,26 @@ def test_salted_lookup_spreads_a_hot_key_over_the_tasks(large_spark):
     assert sum(per_task) == 300_000 and max(per_task) < 150_000
 
 
+def test_mass_of_identical_rows_is_split_by_adaptive_execution(large_spark):
+    sales = large_spark.range(600_000, numPartitions=12).selectExpr("if(id % 1000 = 0, id, 1) AS key")
+    costs = large_spark.range(1000).selectExpr("id AS key", "id AS cost")
+    scaled_down = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(large_spark, scaled_down):
+        tasks = lookup_join(sales, costs, ["key"]).groupBy(F.spark_partition_id())
+        per_task = [size for _, size, _ in tasks.agg(F.count("*"), F.sum("cost")).collect()]
+    assert sum(per_task) == 600_000 and max(per_task) < 150_000
+
+
+def test_prepared_lookup_outlives_the_table_it_was_made_from(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path), "overwrite")
+    lookup = prepare_lookup(spark.read.parquet(str(tmp_path)))
+    spark.range(0).write.parquet(str(tmp_path), "overwrite")
+    assert lookup_join(spark.range(5), lookup, ["id"], "inner").count() == 3
+
+
 def test_lookup_is_broadcast_only_if_its_measured_size_allows(spark):
     # Equal texts take almost no room on disk, and 2 MB in memory.
     lookup = spark.range(2000, numPartitions=1).select("id", F.repeat(F.lit("x"), 1000).alias("text"))

@@ -35,7 +35,9 @@ def test_batch_bounds_reach_the_scan(spark, sample_dir):
 
 def test_sales_are_costed_without_a_shuffle_while_the_costs_fit_a_broadcast(spark, sample_dir):
     plan = plan_of(REPORTS["sales_enriched_rows"](spark, sample_dir))
-    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    exchanges = [step for step in plan.split("\n\n") if re.match(r"\s*\(\d+\) \w*Exchange", step)]
+    assert "median_cost_per_unit" in exchanges[-1] and "BroadcastExchange" in exchanges[-1]
+    assert not [step for step in exchanges if "sales_dollars" in step]
 
 
 def test_repeats_are_removed_before_the_shuffle_too(spark, sample_dir):
