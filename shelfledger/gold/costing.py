@@ -20,7 +20,7 @@ from shelfledger.functions.money import (
     share_of,
     steps_in_quotient,
 )
-from shelfledger.operators.joins import Lookup, Salting, lookup_join
+from shelfledger.operators.joins import Lookup, lookup_join
 from shelfledger.operators.medians import median_by
 from shelfledger.silver.rules import PRODUCT
 from shelfledger.silver.tables import Silver
@@ -35,9 +35,6 @@ _DOUBLE_SAFE_DOLLARS = 1e9
 # A margin point is a hundredth of a percent.
 _MARGIN_POINT = Decimal("0.0001")
 
-# These tell the sales of one product apart without making a report read text or dates that it has no use for.
-_SALE_TRAITS = ("store", "sales_quantity", "sales_dollars")
-
 
 def median_costs(purchases: DataFrame) -> DataFrame:
     """The exact median of each product's positive unit costs. Every line counts once, whatever its quantity.
@@ -76,11 +73,6 @@ def margin_points(cost: str) -> Column:
     return F.when(dollars != 0, nearest_whole(F.try_divide(_rough_profit(cost) * 10_000, dollars), exact_points))
 
 
-def with_product_costs(sales: DataFrame, costs: DataFrame | Lookup) -> DataFrame:
-    """Give every sale the columns of its product's row in ``costs``, or nulls."""
-    return lookup_join(sales, costs, PRODUCT, salting=Salting(spread_by=_SALE_TRAITS))
-
-
 def cost_sales(sales: DataFrame, costs: DataFrame | Lookup, fallback_ratio: Decimal = FALLBACK_COST_RATIO) -> DataFrame:
     """Add cost, profit and margin to silver sales, given the table of :func:`median_costs`.
 
@@ -88,7 +80,7 @@ def cost_sales(sales: DataFrame, costs: DataFrame | Lookup, fallback_ratio: Deci
     ``margin_points`` are integers, so they add up exactly and fast.
     """
     cost = "cost_per_unit"
-    costed = with_product_costs(sales, costs).withColumn(cost, unit_cost("median_cost_per_unit", fallback_ratio))
+    costed = lookup_join(sales, costs, PRODUCT).withColumn(cost, unit_cost("median_cost_per_unit", fallback_ratio))
     return costed.withColumns({"profit_cents": profit_cents(cost), "margin_points": margin_points(cost)})
 
 

@@ -4,13 +4,17 @@ Both start by adding up the movements of a product per day, so its share of the
 how much one task has to sort.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfledger.functions.money import extended, or_zero, rounded
 from shelfledger.functions.periods import month_start
-from shelfledger.operators.columns import stack
+from shelfledger.operators.columns import filter_here, stack
 from shelfledger.silver.rules import PRODUCT, of_known_products
+from shelfledger.sources.scratch import materialize
+
+# The day number of the opening stock.
+_BEFORE_ALL_DAYS = -(2**31)
 
 
 def _supply(opening: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -24,53 +28,75 @@ def _supply(opening: DataFrame, purchases: DataFrame) -> DataFrame:
 def monthly_fifo_cost(opening: DataFrame, purchases: DataFrame, sales: DataFrame) -> DataFrame:
     """The cost of each product's monthly sales when the k-th unit sold is the k-th unit supplied.
 
-    No unit is matched one by one. Supply is laid out as layers along a line of units, each month end
-    is a point on that line, and a month costs the value up to its point less that up to the last.
+    No unit is matched one by one. Supply is laid out along a line of units, each month end is a point
+    on that line, and a month costs the value up to its point less that up to the last. A point is
+    placed first among the product's days and then among the prices of that one day.
     """
-    demand = sales.where("sales_quantity > 0").select(
-        *PRODUCT, month_start("sales_date").alias("day"), F.col("sales_quantity").alias("sold")
-    )
-    events = (
-        of_known_products(stack([_supply(opening, purchases), demand]))
-        .groupBy(*PRODUCT, "day", "cost")
-        .agg(F.sum("received").alias("received"), F.sum("sold").alias("sold"))
-        .where("received IS NOT NULL OR day IS NOT NULL")
-    )
-
-    product = Window.partitionBy(*PRODUCT)
-    in_time = product.orderBy("day", "cost")
-    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
-    is_layer = F.col("received").isNotNull()
-    layer_start = or_zero(F.sum("received").over(earlier))
-    value_before = or_zero(F.sum(extended("cost", "received")).over(earlier))
-    layer = F.struct(layer_start.alias("start"), value_before.alias("value_before"), "received", "cost")
-    month_end = or_zero(F.sum("sold").over(earlier)) + F.col("sold")
-    placed = events.withColumns(
-        {"layer": F.when(is_layer, layer), "position": F.when(is_layer, layer_start).otherwise(month_end)}
-    )
-
-    along_line = product.orderBy("position", "sold").rowsBetween(Window.unboundedPreceding, 0)
-    months = placed.withColumn("layer", F.last("layer", ignorenulls=True).over(along_line)).where(~is_layer)
-    into_layer = F.least(F.col("position") - F.col("layer.start"), "layer.received")
-    reached = months.withColumns(
-        {
-            "units": or_zero(F.col("layer.start") + into_layer),
-            "value": or_zero(F.col("layer.value_before") + extended("layer.cost", into_layer)),
-        }
+    day_number = F.coalesce(F.unix_date("day"), F.lit(_BEFORE_ALL_DAYS)).alias("day")
+    supply = of_known_products(_supply(opening, purchases)).groupBy(*PRODUCT, day_number, "cost")
+    lots = materialize(supply.agg(F.sum("received").alias("units")).withColumn("value", extended("cost", "units")))
+
+    cheapest_first = Window.partitionBy(*PRODUCT, "day").orderBy("cost")
+    day_lots = lots.select(*PRODUCT, "day", "cost", _place_in_line(cheapest_first).alias("lot")).alias("lots")
+    into_lot = F.col("into_day") - F.col("lot.start")
+    same_day = [F.col(f"ends.{name}") == F.col(f"lots.{name}") for name in (*PRODUCT, "day")]
+    ends = _month_ends(lots, sales).alias("ends")
+    reached = ends.join(day_lots, [*same_day, into_lot.between(1, F.col("lot.units"))], "left").select(
+        "ends.*", or_zero(F.col("value_before") + F.col("lot.value_before") + extended("cost", into_lot)).alias("value")
     )
 
     def since_last_month(name: str) -> Column:
-        return F.col(name) - F.lag(name, 1, 0).over(product.orderBy("position", "sold"))
+        return F.col(name) - F.lag(name, 1, 0).over(Window.partitionBy(*PRODUCT).orderBy("month_start"))
 
     return reached.select(
         *PRODUCT,
-        F.col("day").alias("month_start"),
-        F.col("sold").alias("units_sold"),
-        since_last_month("units").alias("units_costed"),
+        "month_start",
+        "units_sold",
+        since_last_month("units_reached").alias("units_costed"),
         rounded(since_last_month("value")).alias("fifo_cost"),
     )
 
 
+def _place_in_line(order: WindowSpec) -> Column:
+    """A row's ``units``, with the units before it as ``start`` and their value as ``value_before``."""
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    start, value_before = (or_zero(F.sum(name).over(earlier)) for name in ("units", "value"))
+    return F.struct("units", start.alias("start"), value_before.alias("value_before"))
+
+
+def _month_ends(lots: DataFrame, sales: DataFrame) -> DataFrame:
+    """For each month, the supply ``day`` that sales have reached by its end, and how many units ``into_day``."""
+    demand = of_known_products(sales).where("sales_quantity > 0")
+    events = (
+        stack([lots, demand.select(*PRODUCT, month_start("sales_date").alias("month_start"), "sales_quantity")])
+        .groupBy(*PRODUCT, "day", "month_start")
+        .agg(F.sum("units").alias("units"), F.sum("value").alias("value"), F.sum("sales_quantity").alias("units_sold"))
+    )
+    is_supply = F.col("day").isNotNull()
+    dated = filter_here(events, is_supply | F.col("month_start").isNotNull())
+
+    product = Window.partitionBy(*PRODUCT)
+    in_time = product.orderBy("day", "month_start")
+    placed = dated.withColumns(
+        {"supply": F.when(is_supply, _place_in_line(in_time)), "sold_so_far": F.sum("units_sold").over(in_time)}
+    ).withColumn("position", F.coalesce("supply.start", "sold_so_far"))
+
+    # A month that ends just where a day's supply starts has not touched that day, so it sorts first.
+    along_line = product.orderBy("position", "day").rowsBetween(Window.unboundedPreceding, 0)
+    last_supply = F.last(F.col("supply").withField("day", F.col("day")), ignorenulls=True).over(along_line)
+    months = placed.withColumn("last", last_supply)
+    into_day = F.least(F.col("position") - F.col("last.start"), "last.units")
+    return months.where(~is_supply).select(
+        *PRODUCT,
+        "month_start",
+        "units_sold",
+        "last.day",
+        "last.value_before",
+        into_day.alias("into_day"),
+        or_zero(F.col("last.start") + into_day).alias("units_reached"),
+    )
+
+
 def moving_average_costs(opening: DataFrame, purchases: DataFrame, sales: DataFrame) -> DataFrame:
     """Each product's average unit cost after every delivery day, weighted by the stock held before it.
 

@@ -14,6 +14,13 @@ from shelfledger.sources.scratch import materialize
 BROADCAST_SETTING = "spark.shelfledger.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 
+# A key is hot if it holds at least one in so many rows, so there are never more hot keys than that.
+MAX_HOT_KEYS = 2000
+
+# Hot keys are found in a sample, in which they need enough rows to matter.
+_SAMPLE_FRACTION = 0.01
+_MIN_SAMPLED_ROWS = 20
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -23,27 +30,6 @@ class Lookup:
     fits_broadcast: bool
 
 
-@dataclass(frozen=True)
-class Salting:
-    """How hot keys are found and split. These settings decide where rows are joined, never which.
-
-    Attributes:
-        spread_by: the columns whose values choose a row's slice; all columns if none is named.
-        sample_from: a table with the same hot keys that is cheaper to read than the rows themselves.
-        sample_fraction: the share of rows whose keys are counted.
-        rows_per_slice: a key is cut into slices of about this many rows.
-        max_slices: the most slices for one key.
-        max_keys: the most keys to split, which bounds the list that is broadcast.
-    """
-
-    spread_by: Sequence[str] = ()
-    sample_from: DataFrame | None = None
-    sample_fraction: float = 0.01
-    rows_per_slice: int = 20_000
-    max_slices: int = 8_192
-    max_keys: int = 4_096
-
-
 def _broadcast_limits(spark: SparkSession) -> tuple[int, int]:
     """The estimated size up to which Spark broadcasts unasked, and the measured size up to which it is asked to."""
     automatic = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -76,52 +62,42 @@ def lookup_join(
     lookup: DataFrame | Lookup,
     keys: Sequence[str],
     how: str = "left",
-    salting: Salting = Salting(),
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Left or inner join to a table with one row per key. Null keys match nothing.
 
-    A lookup that :func:`prepare_lookup` finds small is broadcast, so the rows are not shuffled at all.
-    Otherwise both sides are shuffled, with the rows of each hot key spread over many tasks.
+    A small lookup is broadcast, so the rows are not shuffled at all. Of a large one only the entries
+    of the hot keys are broadcast: their rows stay where they are, even if they are all identical, and
+    the other rows are shuffled. Which keys count as hot decides where a row is joined, never whether.
+
+    Args:
+        skewed_like: a table with the same hot keys that is cheaper to sample than ``rows``.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup join is 'left' or 'inner', not {how!r}")
     if not isinstance(lookup, Lookup):
         lookup = _for_one_join(lookup)
+    keys, entries = list(keys), lookup.frame
     if lookup.fits_broadcast:
-        joined = rows.join(F.broadcast(lookup.frame), list(keys), how)
+        joined = rows.join(F.broadcast(entries), keys, how)
+    elif hot_hashes := _hot_key_hashes(skewed_like or rows, keys):
+        # Equal keys hash alike only if they have the same type on both sides.
+        is_hot = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).isin(hot_hashes)
+        in_place = rows.where(is_hot).join(F.broadcast(entries.where(is_hot)), keys, how)
+        joined = in_place.unionByName(rows.where(~is_hot).join(entries, keys, how))
     else:
-        joined = _salted_join(rows, lookup.frame, list(keys), how, salting)
-    added = [name for name in lookup.frame.columns if name not in keys]
+        joined = rows.join(entries, keys, how)
+    added = [name for name in entries.columns if name not in keys]
     return joined.select(*map(quoted, [*rows.columns, *added]))
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, salting: Salting) -> DataFrame:
-    """Cut hot keys into slices and give every slice its own copy of the key's lookup row.
-
-    A row's slice follows from its content, so a retried task sends it to the same place. A mass of
-    identical rows does share a slice; adaptive execution splits that partition, which it can do
-    because the slice forces a plain shuffle on both sides.
-    """
-    hot_keys = F.broadcast(_hot_keys(rows, keys, salting))
-
-    def with_slice_count(frame: DataFrame) -> DataFrame:
-        marked = frame.withColumn("_key_hash", F.xxhash64(*keys)).join(hot_keys, "_key_hash", "left")
-        return marked.drop("_key_hash")
-
-    slice_count = F.coalesce("_slices", F.lit(1))
-    content = F.hash(*map(quoted, salting.spread_by or rows.columns))
-    sliced = with_slice_count(rows).withColumn("_slice", F.pmod(content, slice_count))
-    copied = with_slice_count(lookup).withColumn("_slice", F.explode(F.sequence(F.lit(0), slice_count - 1)))
-    return sliced.drop("_slices").join(copied.drop("_slices"), [*keys, "_slice"], how)
-
-
-def _hot_keys(rows: DataFrame, keys: list[str], salting: Salting) -> DataFrame:
-    """Hashes of the most frequent keys with their numbers of slices, stored so that both sides agree."""
-    sampled = (salting.sample_from or rows).select(*keys).sample(salting.sample_fraction, seed=0)
-    counts = sampled.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
-    wanted = F.ceil(F.col("count") / (salting.sample_fraction * salting.rows_per_slice))
-    slices = counts.select("_key_hash", F.least(wanted, F.lit(salting.max_slices)).cast("int").alias("_slices"))
-    return materialize(slices.where("_slices > 1").orderBy(F.desc("_slices"), "_key_hash").limit(salting.max_keys))
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    sampled = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
+    # The rollup adds the size of the whole sample, under a null hash.
+    counts = sampled.rollup("key_hash").count().where(F.col("count") >= _MIN_SAMPLED_ROWS)
+    largest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    sample_size = largest.pop(None, 0)
+    return [key_hash for key_hash, count in largest.items() if count * MAX_HOT_KEYS >= sample_size]
 
 
 def as_of_join(rows: DataFrame, changes: DataFrame, keys: Sequence[str], day: str, effective_day: str) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.money import from_hundredths, or_zero
-from shelfledger.gold.costing import median_costs, profit_cents, unit_cost, with_product_costs
+from shelfledger.gold.costing import median_costs, profit_cents, unit_cost
+from shelfledger.operators.joins import lookup_join
 from shelfledger.silver.rules import PRODUCT
 from shelfledger.silver.tables import cost_purchases
 from shelfledger.sources.scratch import materialize
@@ -20,8 +21,8 @@ def restate_profit(sales: DataFrame, lines: DataFrame, old_prices: DataFrame, ne
         median_costs(cost_purchases(lines, prices)).withColumnRenamed("median_cost_per_unit", name)
         for name, prices in (("old_cost", old_prices), ("new_cost", new_prices))
     )
-    costs = old_costs.join(new_costs, list(PRODUCT), "full")
-    costed = with_product_costs(sales, costs).withColumns({name: unit_cost(name) for name in ("old_cost", "new_cost")})
+    known = lookup_join(sales, old_costs.join(new_costs, list(PRODUCT), "full"), PRODUCT)
+    costed = known.withColumns({name: unit_cost(name) for name in ("old_cost", "new_cost")})
     profits = costed.withColumns({"old": profit_cents("old_cost"), "new": profit_cents("new_cost")})
     before, after = or_zero(F.sum("old")), or_zero(F.sum("new"))
     return profits.groupBy("brand").agg(

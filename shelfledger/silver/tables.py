@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.money import line_total, rounded_amount
-from shelfledger.operators.joins import Salting, lookup_join
+from shelfledger.operators.joins import lookup_join
 from shelfledger.silver.rules import PRODUCT, PURCHASES, RULES
 from shelfledger.sources import files
 from shelfledger.sources.extracts import RawTables
@@ -20,10 +20,10 @@ def with_stock_value(counts: DataFrame) -> DataFrame:
     return valued.withColumn("inventory_value", F.col("total_cost"))
 
 
-def with_list_price(lines: DataFrame, price_list: DataFrame, salting: Salting = Salting()) -> DataFrame:
+def with_list_price(lines: DataFrame, price_list: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
     """Add ``list_price`` to purchase lines; it is null for unlisted products."""
     list_prices = price_list.select(*PRODUCT, F.col("price").alias("list_price"))
-    return lookup_join(lines, list_prices, PRODUCT, salting=salting)
+    return lookup_join(lines, list_prices, PRODUCT, skewed_like=skewed_like)
 
 
 def with_line_cost(lines: DataFrame) -> DataFrame:
@@ -32,9 +32,9 @@ def with_line_cost(lines: DataFrame) -> DataFrame:
     return costed.withColumn("total_cost", line_total("cost_per_unit", "quantity"))
 
 
-def cost_purchases(lines: DataFrame, price_list: DataFrame, salting: Salting = Salting()) -> DataFrame:
+def cost_purchases(lines: DataFrame, price_list: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
     """Add ``cost_per_unit`` and ``total_cost`` to clean purchase lines."""
-    return with_line_cost(with_list_price(lines, price_list, salting)).drop("list_price")
+    return with_line_cost(with_list_price(lines, price_list, skewed_like)).drop("list_price")
 
 
 class Silver(ABC):
@@ -145,7 +145,7 @@ class CleanedBronze(Silver):
 
     def _costed(self, lines: DataFrame) -> DataFrame:
         # Sampling the clean lines for hot products would remove their duplicates a second time.
-        return cost_purchases(lines, self.purchase_prices, Salting(sample_from=self._usable_lines))
+        return cost_purchases(lines, self.purchase_prices, skewed_like=self._usable_lines)
 
     @cached_property
     def _usable_lines(self) -> DataFrame:

@@ -13,7 +13,7 @@ from shelfledger.operators.columns import SchemaError, require_columns, snake_ca
 from shelfledger.operators.components import linked_groups
 from shelfledger.operators.dedup import keep_least
 from shelfledger.operators.fuzzy import near_pairs
-from shelfledger.operators.joins import BROADCAST_SETTING, Salting, as_of_join, lookup_join, prepare_lookup
+from shelfledger.operators.joins import BROADCAST_SETTING, as_of_join, lookup_join, prepare_lookup
 from shelfledger.operators.medians import median_by
 from shelfledger.operators.ranking import with_row_number, with_running_totals
 from tests.support import frame, plan_of, rows, settings
@@ -49,31 +49,21 @@ def test_null_wins_among_lone_values_too(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_salted_lookup_gives_the_rows_of_a_plain_join(large_spark, scores, how):
-    names = frame(large_spark, "team int, name string", [(1, "hot"), (2, "cold"), (9, "unused"), (None, "no key")])
-    joined = lookup_join(scores, names, ["team"], how, Salting(sample_fraction=0.5, rows_per_slice=20))
-    assert rows(joined) == rows(scores.join(names, "team", how), *joined.columns)
+def test_lookup_with_hot_keys_gives_the_rows_of_a_plain_join(large_spark, how):
+    hot_or_rare = "CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN -1 WHEN 2 THEN NULL ELSE int(id) END AS key"
+    sales = large_spark.range(20_000).selectExpr("id", hot_or_rare)
+    names = frame(large_spark, "key bigint, name string", [(1, "hot"), (3, "rare"), (2**40, "unused"), (None, "none")])
+    joined = lookup_join(sales, names, ["key"], how)
+    assert "Union" in plan_of(joined)
+    assert rows(joined) == rows(sales.join(names, "key", how), *joined.columns)
 
 
-def test_salted_lookup_spreads_a_hot_key_over_the_tasks(large_spark):
-    sales = large_spark.range(300_000).selectExpr("id", "if(id % 10 = 0, id, 1) AS key")
+def test_lookup_keeps_a_mass_of_identical_rows_spread_over_the_tasks(large_spark):
+    sales = large_spark.range(300_000, numPartitions=10).selectExpr("if(id % 10 = 0, id, 1) AS key")
     costs = large_spark.range(300_000).selectExpr("id AS key", "id AS cost")
-    joined = lookup_join(sales, costs, ["key"], salting=Salting(rows_per_slice=2000))
-    per_task = [size for _, size in joined.groupBy(F.spark_partition_id()).agg(F.count("cost")).collect()]
-    assert sum(per_task) == 300_000 and max(per_task) < 150_000
-
-
-def test_mass_of_identical_rows_is_split_by_adaptive_execution(large_spark):
-    sales = large_spark.range(600_000, numPartitions=12).selectExpr("if(id % 1000 = 0, id, 1) AS key")
-    costs = large_spark.range(1000).selectExpr("id AS key", "id AS cost")
-    scaled_down = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with settings(large_spark, scaled_down):
-        tasks = lookup_join(sales, costs, ["key"]).groupBy(F.spark_partition_id())
-        per_task = [size for _, size, _ in tasks.agg(F.count("*"), F.sum("cost")).collect()]
-    assert sum(per_task) == 600_000 and max(per_task) < 150_000
+    tasks = lookup_join(sales, costs, ["key"]).groupBy(F.spark_partition_id())
+    per_task = [size for _, size in tasks.agg(F.count("cost")).collect()]
+    assert sum(per_task) == 300_000 and max(per_task) <= 30_000
 
 
 def test_prepared_lookup_outlives_the_table_it_was_made_from(spark, tmp_path):
