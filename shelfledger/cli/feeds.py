@@ -28,6 +28,7 @@ def add_commands(commands) -> None:
     places = argparse.ArgumentParser(add_help=False)
     places.add_argument("--table", metavar="DIR", required=True, help="where the result and its state are kept")
     places.add_argument("--silver", metavar="DIR", help="silver tables, for list prices, costs and opening stock")
+    places.add_argument("--buckets", metavar="N", type=int, help="partitions of a new table that is kept by product")
 
     merge = commands.add_parser("merge", parents=[places], help="merge one batch of raw rows into a stored table")
     merge.add_argument("feed", choices=("price_updates", "purchases", "csv_files"))
@@ -52,7 +53,7 @@ def _merge(options: argparse.Namespace) -> None:
     spark = session()
     batch = spark.read.parquet(options.batch)
     if options.feed == "price_updates":
-        price_list = StoredPriceList(spark, options.table)
+        price_list = StoredPriceList(spark, options.table, options.buckets)
         if options.silver:
             price_list.start_from(_silver(options).purchase_prices)
         price_list.merge(batch)
@@ -65,11 +66,13 @@ def _merge(options: argparse.Namespace) -> None:
 def _stream_job(options: argparse.Namespace) -> StreamJob:
     kind = STREAM_JOBS[options.job]
     if kind in (StoreDailyProfit, LossMakerWatch):
-        return kind(session(), options.table, prepare_lookup(median_costs(_silver(options).costed_receipts)))
-    job = kind(session(), options.table)
+        costs = prepare_lookup(median_costs(_silver(options).costed_receipts))
+        return kind(session(), options.table, costs, options.buckets)
     if kind is StockPosition:
+        job = StockPosition(session(), options.table, options.buckets)
         job.open_with(_silver(options).beg_inventory)
-    return job
+        return job
+    return kind(session(), options.table)
 
 
 def _stream(options: argparse.Namespace) -> None:

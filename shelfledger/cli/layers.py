@@ -27,11 +27,11 @@ def add_commands(commands) -> None:
     load.add_argument("--bronze", metavar="DIR", required=True)
     load.add_argument("--silver", metavar="DIR", required=True)
     load.add_argument("--file", metavar="EXTRACT=FILE", type=assignment, action="append", default=[])
+    load.add_argument("--csv", metavar="OPTION=VALUE", type=assignment, action="append", default=[])
     load.add_argument("--infer-schema", action="store_true", help="take bronze types from the data")
     load.add_argument("--single-line", action="store_true", help="no value holds a line break, so split large files")
-    safety = load.add_mutually_exclusive_group()
-    safety.add_argument("--progress", metavar="DIR", help="record progress here, and resume from it")
-    safety.add_argument("--live", action="store_true", help="replace the gold tables without disturbing readers")
+    load.add_argument("--progress", metavar="DIR", help="record progress here, and resume from it")
+    load.add_argument("--live", action="store_true", help="replace the gold tables without disturbing readers")
     load.set_defaults(run=_load)
 
     summary = commands.add_parser("summary", parents=[gold], help="show the size of every gold table")
@@ -57,7 +57,14 @@ def _load(options: argparse.Namespace) -> None:
     catalog = LiveCatalogStore if options.live else CatalogStore
     extracts = None
     if options.raw:
-        extracts = CsvExtracts(spark, options.raw, dict(options.file), options.infer_schema, not options.single_line)
+        extracts = CsvExtracts(
+            spark,
+            options.raw,
+            file_names=dict(options.file),
+            infer_schema=options.infer_schema,
+            multiline=not options.single_line,
+            options=dict(options.csv),
+        )
     load = Load(
         bronze=FolderStore(spark, options.bronze, options.format),
         silver=FolderStore(spark, options.silver, options.format),

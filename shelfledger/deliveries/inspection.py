@@ -1,5 +1,7 @@
 """What a delivered file holds. Every file is judged on its own, so one bad file never affects another."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,10 +46,15 @@ def header_columns(files: DataFrame) -> DataFrame:
     return with_header(files).select("file_id", F.inline(F.transform(names, describe)))
 
 
+@cache
+def _required_names() -> Column:
+    """The columns that a file's feed requires; null for an unknown feed."""
+    return F.coalesce(*(F.when(F.col("feed") == feed, F.lit(extract.required)) for feed, extract in EXTRACTS.items()))
+
+
 def with_status(files: DataFrame) -> DataFrame:
     """Add the header, the required columns that it lacks as ``missing``, and the verdict as ``status``."""
-    names = F.col("column_names")
-    required = F.coalesce(*(F.when(F.col("feed") == feed, F.lit(item.required)) for feed, item in EXTRACTS.items()))
+    names, required = F.col("column_names"), _required_names()
     status = (
         F.when(required.isNull(), "unknown_feed")
         .when(names.isNull(), "no_header")

@@ -75,10 +75,15 @@ class ValueKind:
     parse: Callable[[Column], Column]
 
     def convert(self, value: Column, stored_type: str) -> Column:
-        """Bring a value to the clean type, whether it was stored as text or already typed."""
-        if stored_type != self.data_type:
-            return self.parse(value.cast("string"))
-        return finite(value) if stored_type == "double" else value
+        """Bring a value to the clean type, whether it was stored as text or with a declared or inferred type."""
+        if stored_type == self.data_type:
+            return finite(value) if stored_type == "double" else value
+        if self.data_type in ("int", "bigint") and stored_type.startswith(("double", "float", "decimal")):
+            # One fraction among the counts makes inference read them all as fractions.
+            return F.when(value % 1 == 0, value.try_cast(self.data_type))
+        if self.data_type == "date" and stored_type.startswith("timestamp"):
+            return value.cast("date")
+        return self.parse(value.cast("string"))
 
 
 TEXT = ValueKind("string", lambda text: text)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.pricing.changes import PRICE_CHANGE_SCHEMA, deciding_changes, starting_prices, valid_changes
 from shelfledger.silver.rules import PRODUCT
-from shelfledger.sources.partitioned import DEFAULT_BUCKETS, PartitionedTable, by_bucket
+from shelfledger.sources.partitioned import PartitionedTable
 
 
 class StoredPriceList:
@@ -14,8 +14,8 @@ class StoredPriceList:
     bring it back.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self.table = PartitionedTable(spark, path, PRICE_CHANGE_SCHEMA, by_bucket(PRODUCT, buckets))
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        self.table = PartitionedTable.bucketed(spark, path, PRICE_CHANGE_SCHEMA, PRODUCT, buckets)
 
     def start_from(self, price_list: DataFrame) -> None:
         """Store a silver price list as the state before all updates."""

@@ -7,7 +7,7 @@ stores and can only improve on it, which also makes the result repeatable.
 
 from collections import Counter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfledger.functions.money import or_zero
@@ -53,28 +53,37 @@ def _first_cut(profiles: DataFrame, segments: int) -> DataFrame:
 def _converge(profiles: DataFrame, members: DataFrame, segments: int, tolerance: float) -> tuple[DataFrame, Counter]:
     """Move stores to their nearest segment until they stay, and return them with the segment sizes."""
     sizes = Counter(dict(members.groupBy("segment").count().collect()))
-    equals_together = False
+    # No move is let pass until stores have been placed by distance, which brings equal profiles together.
+    allowed_moves = 0.0
     while sizes:
         scored = _nearest_segments(profiles, members, sizes)
-        moves = scored.groupBy("segment", "nearest").agg(F.count("*"), F.max(F.struct("gap", "store"))).collect()
-        moved = sum(stores for old, new, stores, _ in moves if old != new)
+        targets = _tally_by_nearest(scored)
+        moves = sum(target.moves for target in targets)
+        worst = max(target.worst for target in targets)
         vacant = [segment for segment in range(segments) if segment not in sizes]
-        widest_gap, outlier, its_segment = max((*farthest, new) for _, new, _, farthest in moves)
-        if not vacant and moved <= (tolerance * sizes.total() if equals_together else 0):
-            break
-        if moved:
-            members, equals_together = scored.select("store", F.col("nearest").alias("segment")), True
-            sizes = sum((Counter({new: stores}) for _, new, stores, _ in moves), Counter())
-        elif widest_gap > 0:
+        if moves > (0 if vacant else allowed_moves):
+            segment, allowed_moves = F.col("nearest"), tolerance * sizes.total()
+            sizes = Counter({target.nearest: target.stores for target in targets})
+        elif vacant and worst.gap > 0:
             # The store that fits worst founds the missing segment.
-            founded = F.when(F.col("store") == outlier, vacant[0]).otherwise(F.col("segment"))
-            members, equals_together = scored.select("store", founded.alias("segment")), False
-            sizes = sizes + Counter([vacant[0]]) - Counter([its_segment])
+            segment, allowed_moves = F.when(F.col("store") == worst.store, vacant[0]).otherwise(F.col("segment")), 0.0
+            sizes = sizes + Counter([vacant[0]]) - Counter([worst.segment])
         else:
             break
+        members = scored.select("store", segment.alias("segment"))
     return members, sizes
 
 
+def _tally_by_nearest(scored: DataFrame) -> list[Row]:
+    """One row per segment: the stores nearest to it, how many of them lie in another, and the worst fit."""
+    targets = scored.groupBy("nearest").agg(
+        F.count("*").alias("stores"),
+        F.count_if(F.col("segment") != F.col("nearest")).alias("moves"),
+        F.max(F.struct("gap", "store", "segment")).alias("worst"),
+    )
+    return targets.collect()
+
+
 def _centres(placed: DataFrame, sizes: Counter) -> DataFrame:
     """One row per size, with its mean share in each segment as ``centre_<segment>``."""
     return placed.groupBy("size").agg(

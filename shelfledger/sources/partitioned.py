@@ -2,7 +2,8 @@
 
 import logging
 import math
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ DEFAULT_BUCKETS = 4
 _SHORTEST_MONTH = 28
 _PART = "part"
 _BATCH = "merged_batch"
+_BUCKETS_MARKER = "_buckets_"
 
 
 def by_month(day: Column | str) -> Column:
@@ -33,11 +35,6 @@ def months_around(months: Collection[int], days_before: int, days_after: int) ->
     return {count // 12 * 100 + count % 12 + 1 for count in counted}
 
 
-def by_bucket(keys: Collection[str], buckets: int) -> Column:
-    """Partition by a hash of the keys. The number of buckets is fixed for the life of a table."""
-    return F.pmod(F.hash(*keys), F.lit(buckets))
-
-
 class PartitionedTable:
     """A table for one writer, changed by Spark's dynamic partition overwrite.
 
@@ -55,6 +52,17 @@ class PartitionedTable:
         self.schema = StructType.fromDDL(schema)
         self.partition = partition
 
+    @classmethod
+    def bucketed(cls, spark: SparkSession, path: str, schema: str, keys: Sequence[str], buckets: int | None) -> Self:
+        """A table partitioned by a hash of its keys. It remembers the number of buckets it was created with."""
+        markers = [name for name in files.list_names(spark, path) if name.startswith(_BUCKETS_MARKER)]
+        fixed = int(markers[0].removeprefix(_BUCKETS_MARKER)) if markers else buckets or DEFAULT_BUCKETS
+        if buckets not in (None, fixed):
+            raise ValueError(f"Table {path} has {fixed} buckets and cannot be opened with {buckets}")
+        if not markers:
+            files.create_marker(spark, files.join(path, f"{_BUCKETS_MARKER}{fixed}"))
+        return cls(spark, path, schema, F.pmod(F.hash(*keys), F.lit(fixed)))
+
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of the given partitions. A table that was never written is empty."""
         return self.spark.read.schema(self.schema).parquet(*self._folders(partitions))

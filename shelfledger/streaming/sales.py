@@ -22,10 +22,16 @@ from shelfledger.gold.subtotals import (
 from shelfledger.operators.columns import filter_here
 from shelfledger.operators.joins import Lookup
 from shelfledger.silver.rules import SALES
-from shelfledger.sources.partitioned import DEFAULT_BUCKETS, PartitionedTable, by_bucket, by_month
+from shelfledger.sources.partitioned import PartitionedTable, by_month
 from shelfledger.streaming.job import MergingJob, StreamJob
 from shelfledger.trends.stores import STORE_DAY
 
+_TOTALS_SCHEMA = f"brand bigint, description string, size string, {measures_schema(*HEADLINE_MEASURES)}"
+_LOSSES_SCHEMA = (
+    "brand bigint, description string, size string, total_units_sold bigint, total_revenue double, "
+    "total_profit_dollars double, avg_margin_pct double, recommendation string"
+)
+
 
 class SalesIngest(StreamJob):
     """Appends arriving sales to a silver table. Spark's file sink makes each row appear exactly once."""
@@ -89,16 +95,11 @@ class LossMakerWatch(MergingJob):
 
     sources = (SALES.extract,)
 
-    def __init__(self, spark: SparkSession, folder: str, costs: Lookup, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str, costs: Lookup, buckets: int | None = None):
         super().__init__(spark, folder)
         self.costs = costs
-        key, bucket = "brand bigint, description string, size string", by_bucket(BOTTLING, buckets)
-        figures = "total_units_sold bigint, total_revenue double, total_profit_dollars double, avg_margin_pct double"
-        measures = measures_schema(*HEADLINE_MEASURES)
-        self.totals = PartitionedTable(spark, self._path("totals"), f"{key}, {measures}", bucket)
-        self.losses = PartitionedTable(
-            spark, self._path("loss_makers"), f"{key}, {figures}, recommendation string", bucket
-        )
+        self.totals = PartitionedTable.bucketed(spark, self._path("totals"), _TOTALS_SCHEMA, BOTTLING, buckets)
+        self.losses = PartitionedTable(spark, self._path("loss_makers"), _LOSSES_SCHEMA, self.totals.partition)
 
     def events(self, raw_sales: DataFrame) -> DataFrame:
         return SALES.clean(raw_sales).drop("loaded_at")

@@ -7,7 +7,7 @@ from shelfledger.functions.money import or_zero
 from shelfledger.operators.columns import stack
 from shelfledger.operators.dedup import keep_least
 from shelfledger.silver.rules import PRODUCT, PURCHASES, SALES, of_known_products
-from shelfledger.sources.partitioned import DEFAULT_BUCKETS, PartitionedTable, by_bucket, by_month
+from shelfledger.sources.partitioned import PartitionedTable, by_month
 from shelfledger.sources.scratch import materialize
 from shelfledger.streaming.job import MergingJob
 
@@ -35,9 +35,9 @@ class StockPosition(MergingJob):
 
     sources = (PURCHASES.extract, SALES.extract)
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
         super().__init__(spark, folder)
-        self.positions = PartitionedTable(spark, self._path("positions"), _POSITION_SCHEMA, by_bucket(PRODUCT, buckets))
+        self.positions = PartitionedTable.bucketed(spark, self._path("positions"), _POSITION_SCHEMA, PRODUCT, buckets)
         self.lines = PartitionedTable(
             spark, self._path("purchase_lines"), PURCHASES.extract.clean_schema, by_month("receiving_date")
         )

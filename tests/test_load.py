@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from shelfledger.gold.tables import GOLD_TABLES, Gold
 from shelfledger.parallel import for_each
 from shelfledger.plans.compaction import compact
+from shelfledger.plans.layers import publish_gold
 from shelfledger.plans.load import Load, run_load
+from shelfledger.plans.progress import Progress
 from shelfledger.plans.reports import bronze_audit, table_summary
 from shelfledger.quality.reconciliation import reconcile
 from shelfledger.registry import REPORTS
@@ -154,6 +156,18 @@ def test_second_load_replaces_everything(spark, raw_dir, tmp_path):
     assert rows(spark.sql("SELECT store FROM silver_sales")) == [(3,)]
 
 
+def test_restart_of_a_live_publication_redoes_the_tables_that_never_went_live(spark, load, tmp_path):
+    gold = LiveCatalogStore.named(spark)
+    gold.write("vendor_performance", spark.range(1))
+    with pytest.raises(KeyError):
+        publish_gold(load.silver, gold, ["vendor_performance", "no_such_table"], Progress(spark, str(tmp_path)))
+    assert gold.read("vendor_performance").columns == ["id"]
+    for _ in range(2):
+        publish_gold(load.silver, gold, ["vendor_performance"], Progress(spark, str(tmp_path)))
+    assert rows(gold.read("vendor_performance")) == rows(load.gold.read("vendor_performance"))
+    assert len(gold.releases("vendor_performance")) == 3
+
+
 class TestCompaction:
     @pytest.fixture
     def sales(self, spark):

@@ -54,6 +54,14 @@ def test_bronze_with_inferred_types_and_extra_columns_is_cleaned_too(spark):
     assert rows(clean) == [(7, "Gin", 2.0, 0)]
 
 
+def test_counts_inferred_as_fractions_and_days_inferred_as_times_keep_their_values(spark):
+    counts = [{"inventory_id": text, "on_hand": text} for text in ("12", "12.5", "3e9", "NaN")]
+    inferred = {"on_hand": F.col("on_hand").cast("double"), "end_date": F.col("end_date").cast("timestamp")}
+    clean = rules.END_INVENTORY.clean(raw_frame(spark, "end_inventory", *counts).withColumns(inferred))
+    assert dict(rows(clean, "inventory_id", "on_hand")) == {"12": 12, "12.5": None, "3e9": None, "NaN": None}
+    assert set(rows(clean, "end_date")) == {(date(2024, 12, 31),)}
+
+
 def test_bronze_without_required_columns_is_refused(spark):
     with pytest.raises(SchemaError, match="description, price"):
         rules.PURCHASE_PRICES.clean(spark.range(1).select(F.col("id").alias("Brand")))

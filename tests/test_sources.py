@@ -1,5 +1,6 @@
 """Scratch space, CSV extracts and the kinds of stored table."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -46,6 +47,13 @@ def test_extract_is_read_by_its_header_in_any_order(spark, tmp_path):
     assert rows(prices) == [(None, None, None, None), (" 1.50 ", "x", 7, 'a,\n"b" \\')]
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_extract_may_have_a_byte_order_mark_and_windows_line_ends(spark, tmp_path, multiline):
+    (tmp_path / "prices.csv").write_bytes("Brand,Description,Price\r\n7,Rosé,1.50\r\n".encode("utf-8-sig"))
+    prices = CsvExtracts(spark, str(tmp_path), multiline=multiline).read("prices")
+    assert [row.asDict() for row in prices.collect()] == [{"Brand": 7, "Description": "Rosé", "Price": "1.50"}]
+
+
 def test_extract_types_can_be_inferred(spark, tmp_path):
     (tmp_path / "prices.csv").write_text("Brand,Description,Price\n7,Gin,1.50\n")
     prices = CsvExtracts(spark, str(tmp_path), infer_schema=True).read("prices")
@@ -57,6 +65,8 @@ def test_extract_with_a_broken_line_fails_and_is_not_nulled_out(spark, tmp_path)
     (tmp_path / "prices.csv").write_text("Brand,Description,Price\nseven,Gin,1.50\n")
     with pytest.raises(SPARK_FAILURES):
         CsvExtracts(spark, str(tmp_path)).read("prices").collect()
+    lenient = CsvExtracts(spark, str(tmp_path), options={"mode": "PERMISSIVE"})
+    assert rows(lenient.read("prices")) == [(None, "Gin", "1.50")]
 
 
 def test_file_name_for_an_unknown_extract_is_refused(spark, tmp_path):
@@ -96,6 +106,23 @@ def test_live_table_stays_whole_for_open_readers_and_can_be_rolled_back(spark):
     assert store.read("stock").count() == 3
 
 
+def test_readers_that_poll_a_live_table_only_ever_see_whole_releases(spark):
+    store = LiveCatalogStore.named(spark)
+
+    def publish(*releases: int) -> None:
+        for release in releases:
+            store.write("stock", spark.range(1000, numPartitions=4).select(F.lit(release).alias("release")))
+
+    publish(0)
+    dashboard, seen = spark.newSession(), []
+    with ThreadPoolExecutor(1) as pool:
+        writer = pool.submit(publish, 1, 2, 3, 4, 5)
+        while not writer.done():
+            seen.append(rows(dashboard.table(store.qualified("stock")).groupBy("release").count()))
+    writer.result()
+    assert seen == sorted(seen) and all(found in [[(release, 1000)] for release in range(6)] for found in seen)
+
+
 def test_no_table_of_a_failed_publication_goes_live(spark):
     store = LiveCatalogStore.named(spark)
     store.write("stock", spark.range(3))
@@ -141,5 +168,15 @@ class TestPartitionedTable:
         assert rows(table.read()) == [(1, 10), (2, 20)]
 
 
+def test_bucketed_table_remembers_its_number_of_buckets(spark, tmp_path):
+    def opened(buckets: int | None) -> PartitionedTable:
+        return PartitionedTable.bucketed(spark, str(tmp_path), "id bigint", ["id"], buckets)
+
+    opened(7)
+    assert opened(None).partitions_of(spark.range(100)) == set(range(7))
+    with pytest.raises(ValueError, match="has 7 buckets"):
+        opened(8)
+
+
 def test_months_in_reach_cross_the_turn_of_the_year():
     assert months_around({202401}, days_before=30, days_after=5) == {202311, 202312, 202401, 202402}
