@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import from_hundredths, nearest_quotient
+from shelfledger.functions.money import from_hundredths
 from shelfledger.operators.columns import stack
 from shelfledger.operators.joins import lookup_join
 from shelfledger.operators.ranking import top_rows_within, with_running_totals
@@ -23,40 +23,48 @@ def suggest_products(
 ) -> DataFrame:
     """For each store, the ``count`` products it neither sells nor stocks with the highest expected profit.
 
-    ``expected_profit`` is a product's profit in the store's peer group divided by all stores of the
-    group, so it weighs how much a product earns by how widely it sells.
+    ``expected_profit`` is a product's profit in the store's peer group, scaled from the units that all
+    the other stores of the group sell to the store's own. It thus weighs how much a product earns by
+    how widely it sells, and promises a small store less than a large one.
 
     Args:
         subtotals: sales subtotals with one row per store and product.
         closing: the closing stock count.
-        peers: each ``store`` with the ``segment`` that is its peer group.
+        peers: each ``store`` with the ``segment`` that is its peer group, and its ``total_units``.
     """
-    peers = peers.select("store", "segment")
+    members = peers.select("store", "segment")
     sold = of_known_products(subtotals)
-    ranked = _rank_products(lookup_join(sold, peers, ["store"], "inner"), peers, min_peers_selling)
+    ranked = _rank_products(lookup_join(sold, members, ["store"], "inner"), min_peers_selling)
 
     ranges = stack([sold.select("store", *PRODUCT), closing.where("on_hand > 0").select("store", *PRODUCT)])
     places = ranked.select("segment", *PRODUCT, "place")
-    taken = lookup_join(lookup_join(ranges, peers, ["store"], "inner"), places, ["segment", *PRODUCT], "inner")
-    offers = lookup_join(_first_free_places(peers, taken, count), ranked, ["segment", "place"], "inner")
-    return top_rows_within(offers, ["store"], ["place"], count, "rank_in_store").select(
-        "store", "rank_in_store", *PRODUCT, "segment", "peer_stores", "peers_selling", "expected_profit"
+    taken = lookup_join(lookup_join(ranges, members, ["store"], "inner"), places, ["segment", *PRODUCT], "inner")
+    offers = lookup_join(_first_free_places(members, taken, count), ranked, ["segment", "place"], "inner")
+    best = top_rows_within(offers, ["store"], ["place"], count, "rank_in_store")
+    expected_profit = from_hundredths(F.round(F.col("profit") * F.col("scale"))).alias("expected_profit")
+    return lookup_join(best, _scales(peers), ["store"]).select(
+        "store", "rank_in_store", *PRODUCT, "segment", "peer_stores", "peers_selling", expected_profit
     )
 
 
-def _rank_products(sold: DataFrame, peers: DataFrame, min_peers_selling: int) -> DataFrame:
+def _scales(peers: DataFrame) -> DataFrame:
+    """Each store with the number of other stores in its group, and its units relative to theirs."""
+    groups = peers.groupBy("segment").agg(F.count("*").alias("stores"), F.sum("total_units").alias("units"))
+    return lookup_join(peers, groups, ["segment"]).selectExpr(
+        "store", "stores - 1 AS peer_stores", "try_divide(total_units, units - total_units) AS scale"
+    )
+
+
+def _rank_products(sold: DataFrame, min_peers_selling: int) -> DataFrame:
     """The profitable products of each peer group, with their ``place`` in it from 1."""
     products = sold.groupBy("segment", *PRODUCT).agg(
         F.count_if(F.col("units") > 0).alias("peers_selling"), F.sum("profit_cents").alias("profit")
     )
     proven = products.where((F.col("profit") > 0) & (F.col("peers_selling") >= min_peers_selling))
-    ranked = with_running_totals(proven, [F.desc("profit"), *PRODUCT], within=["segment"], place=F.lit(1))
-    sized = lookup_join(ranked, peers.groupBy("segment").agg(F.count("*").alias("peer_stores")), ["segment"])
-    expected_profit = from_hundredths(nearest_quotient("profit", "peer_stores"))
-    return materialize(sized.withColumn("expected_profit", expected_profit).drop("profit"))
+    return materialize(with_running_totals(proven, [F.desc("profit"), *PRODUCT], within=["segment"], place=F.lit(1)))
 
 
-def _first_free_places(peers: DataFrame, taken: DataFrame, count: int) -> DataFrame:
+def _first_free_places(members: DataFrame, taken: DataFrame, count: int) -> DataFrame:
     """Places in its group's ranking that a store has not taken, among them the first ``count``.
 
     Pairing every store with every product is avoided by reading the ranking in pages. The first free
@@ -67,7 +75,7 @@ def _first_free_places(peers: DataFrame, taken: DataFrame, count: int) -> DataFr
     marks = taken.select(
         "store", "segment", F.stack(F.lit(2), page, "place", page + 1, F.lit(None)).alias("page", "place")
     )
-    pages = stack([marks, peers.withColumn("page", F.lit(0))]).groupBy("store", "segment", "page")
+    pages = stack([marks, members.withColumn("page", F.lit(0))]).groupBy("store", "segment", "page")
     with_room = pages.agg(F.collect_set("place").alias("taken")).where(F.array_size("taken") < page_size)
     first_pages = top_rows_within(with_room, ["store"], ["page"], count, "page_rank")
     on_page = F.sequence(F.col("page") * page_size + 1, (F.col("page") + 1) * page_size)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.gold import sales_tables, supply_tables
 from shelfledger.gold.costing import costed_sales
-from shelfledger.gold.sales_tables import BRAND_MONTH, ITEM_IN_STORE, STORE_MONTH, month_outline
-from shelfledger.gold.subtotals import roll_up_together, single_sales
+from shelfledger.gold.sales_tables import BRAND_MONTH, ITEM, ITEM_IN_STORE, STORE_MONTH, month_outline
+from shelfledger.gold.subtotals import roll_up, roll_up_together, single_sales
 from shelfledger.parallel import once
 from shelfledger.silver.tables import Silver
+from shelfledger.sources.scratch import materialize
 
 SALES_TABLES = {
     "sales_enriched": sales_tables.sales_enriched,
@@ -32,10 +33,13 @@ CONTROL_COLUMNS = dict.fromkeys(SALES_TABLES, "total_profit_dollars") | {
     "vendor_performance": "total_purchase_spend",
 }
 
+# The tables that tell neither stores nor months apart.
+_CHAIN_WIDE = ("product_profitability", "brand_profitability", "size_analysis", "classification_performance")
+
 
 class _Subtotals(NamedTuple):
-    for_items: DataFrame
-    for_months: DataFrame
+    by_item_and_store: DataFrame
+    by_month: DataFrame
 
 
 class Gold:
@@ -51,6 +55,7 @@ class Gold:
         self.silver = silver
         self.share_subtotals = share_subtotals
         self._subtotals = once(self._add_up_sales)
+        self._item_subtotals = once(self._add_up_stores)
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, share_subtotals: bool = False) -> Self:
@@ -67,8 +72,10 @@ class Gold:
 
     def subtotals_behind(self, name: str) -> DataFrame:
         """The subtotals that a table about sales is made from. They cover every sale."""
+        if name in _CHAIN_WIDE and self.share_subtotals:
+            return self._item_subtotals()
         subtotals = self._subtotals()
-        return subtotals.for_months if name == "sales_time_series" else subtotals.for_items
+        return subtotals.by_month if name == "sales_time_series" else subtotals.by_item_and_store
 
     def _add_up_sales(self) -> _Subtotals:
         sales = single_sales(costed_sales(self.silver))
@@ -76,3 +83,6 @@ class Gold:
             return _Subtotals(sales, sales)
         items, store_months, brand_months = roll_up_together(sales, ITEM_IN_STORE, STORE_MONTH, BRAND_MONTH)
         return _Subtotals(items, month_outline(store_months, brand_months))
+
+    def _add_up_stores(self) -> DataFrame:
+        return materialize(roll_up(self._subtotals().by_item_and_store, ITEM))

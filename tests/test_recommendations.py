@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfledger.assortment.recommendations import suggest_products
@@ -19,6 +20,7 @@ def test_suggestions_are_the_best_products_of_the_peers_that_a_store_lacks(spark
     draw = random.Random(1)
     ranges = {1: 1.0, 2: 0.98, 3: 0.9, 4: 0.5, 5: 0.0, 6: 0.6, 7: 0.6, 8: 0.2}
     segments = {store: 1 if store < 6 else 2 for store in ranges}
+    units = {store: 100 * store for store in ranges}
     shelves = [(store, brand) for store in ranges for brand in range(400)]
     sold = {shelf: draw.randint(-20, 50) for shelf in shelves if draw.random() < ranges[shelf[0]]}
     stock = {shelf: draw.choice([0, 3, None]) for shelf in draw.sample(shelves, 300)}
@@ -29,16 +31,18 @@ def test_suggestions_are_the_best_products_of_the_peers_that_a_store_lacks(spark
         lacking = [brand for brand in range(400) if (store, brand) not in sold and not stock.get((store, brand))]
         profits = {brand: [sold[peer, brand] for peer in peers if (peer, brand) in sold] for brand in lacking}
         proven = sorted((-sum(cents), brand) for brand, cents in profits.items() if sum(cents) > 0 and len(cents) > 1)
-        expected += [(store, rank, brand) for rank, (_, brand) in enumerate(proven[:10], 1)]
+        scale = units[store] / sum(units[peer] for peer in peers if peer != store)
+        for rank, (_, brand) in enumerate(proven[:10], 1):
+            expected.append((store, rank, brand, pytest.approx(sum(profits[brand]) * scale / 100, abs=0.0051)))
 
     shelf_schema = "store int, brand int, description string"
     subtotals = [(*shelf, "Gin", 1, cents) for shelf, cents in sold.items()] + [(1, 0, None, 1, 9), (2, 0, None, 1, 9)]
     suggested = suggest_products(
         frame(spark, f"{shelf_schema}, units int, profit_cents bigint", subtotals),
-        frame(spark, f"{shelf_schema}, on_hand int", [(*shelf, "Gin", units) for shelf, units in stock.items()]),
-        frame(spark, "store int, segment int", segments.items()),
+        frame(spark, f"{shelf_schema}, on_hand int", [(*shelf, "Gin", held) for shelf, held in stock.items()]),
+        frame(spark, "store int, segment int, total_units int", zip(ranges, segments.values(), units.values())),
     )
-    assert rows(suggested, "store", "rank_in_store", "brand") == expected
+    assert rows(suggested, "store", "rank_in_store", "brand", "expected_profit") == expected
 
 
 def test_hidden_products_are_suggested_far_more_often_than_by_chance(spark, sample_dir):
