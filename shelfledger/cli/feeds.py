@@ -3,12 +3,17 @@
 import argparse
 
 from shelfledger.cli.common import session, show
-from shelfledger.gold.costing import median_costs
+from shelfledger.gold.costing import cost_sales, median_costs
+from shelfledger.gold.tables import SALES_TABLES
 from shelfledger.incremental.price_list import StoredPriceList
 from shelfledger.incremental.purchases import StoredPurchases
 from shelfledger.incremental.redelivery import StoredSalesDeliveries
-from shelfledger.operators.joins import prepare_lookup
+from shelfledger.incremental.sales_subtotals import StoredSalesSubtotals
+from shelfledger.operators.joins import Lookup, prepare_lookup
+from shelfledger.plans.reports import gold_control_totals
+from shelfledger.silver.rules import SALES
 from shelfledger.silver.tables import Silver
+from shelfledger.sources.stores import CatalogStore, LiveCatalogStore
 from shelfledger.streaming.invoices import InvoiceMatcher, InvoiceRegister
 from shelfledger.streaming.job import StreamJob
 from shelfledger.streaming.sales import LossMakerWatch, SalesIngest, StoreDailyProfit
@@ -35,6 +40,14 @@ def add_commands(commands) -> None:
     merge.add_argument("batch", metavar="PATH", help="the batch as Parquet")
     merge.set_defaults(run=_merge)
 
+    refresh = commands.add_parser("refresh", parents=[places], help="add one batch of raw sales to the gold tables")
+    refresh.add_argument("batch", metavar="PATH", help="the batch as Parquet")
+    refresh.add_argument("--batch-id", metavar="N", type=int, required=True, help="rises from batch to batch")
+    refresh.add_argument("--database", required=True, help="catalog database of the gold tables")
+    refresh.add_argument("--gold", metavar="DIR", help="location of that database if it has to be created")
+    refresh.add_argument("--live", action="store_true", help="replace the gold tables without disturbing readers")
+    refresh.set_defaults(run=_refresh)
+
     stream = commands.add_parser("stream", parents=[places], help="keep a table current as raw Parquet files land")
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("landing", metavar="DIR", help="a folder with a subfolder for each extract, such as sales")
@@ -49,6 +62,10 @@ def _silver(options: argparse.Namespace) -> Silver:
     return Silver.over(session(), options.silver)
 
 
+def _costs(options: argparse.Namespace) -> Lookup:
+    return prepare_lookup(median_costs(_silver(options).costed_receipts))
+
+
 def _merge(options: argparse.Namespace) -> None:
     spark = session()
     batch = spark.read.parquet(options.batch)
@@ -63,16 +80,26 @@ def _merge(options: argparse.Namespace) -> None:
         StoredSalesDeliveries(spark, options.table).load(batch)
 
 
+def _refresh(options: argparse.Namespace) -> None:
+    spark = session()
+    subtotals = StoredSalesSubtotals(spark, options.table, options.buckets)
+    subtotals.add(cost_sales(SALES.clean(spark.read.parquet(options.batch)), _costs(options)), options.batch_id)
+    gold = (LiveCatalogStore if options.live else CatalogStore)(spark, options.database, options.gold)
+    subtotals.publish(gold)
+    show(gold_control_totals(gold, SALES_TABLES))
+
+
 def _stream_job(options: argparse.Namespace) -> StreamJob:
-    kind = STREAM_JOBS[options.job]
-    if kind in (StoreDailyProfit, LossMakerWatch):
-        costs = prepare_lookup(median_costs(_silver(options).costed_receipts))
-        return kind(session(), options.table, costs, options.buckets)
+    spark, kind = session(), STREAM_JOBS[options.job]
+    if kind is StoreDailyProfit:
+        return StoreDailyProfit(spark, options.table, _costs(options))
+    if kind is LossMakerWatch:
+        return LossMakerWatch(spark, options.table, _costs(options), options.buckets)
     if kind is StockPosition:
-        job = StockPosition(session(), options.table, options.buckets)
+        job = StockPosition(spark, options.table, options.buckets)
         job.open_with(_silver(options).beg_inventory)
         return job
-    return kind(session(), options.table)
+    return kind(spark, options.table)
 
 
 def _stream(options: argparse.Namespace) -> None:

@@ -30,6 +30,7 @@ def add_commands(commands) -> None:
     load.add_argument("--csv", metavar="OPTION=VALUE", type=assignment, action="append", default=[])
     load.add_argument("--infer-schema", action="store_true", help="take bronze types from the data")
     load.add_argument("--single-line", action="store_true", help="no value holds a line break, so split large files")
+    load.add_argument("--sales-by-day", action="store_true", help="partition the silver sales by their date")
     load.add_argument("--progress", metavar="DIR", help="record progress here, and resume from it")
     load.add_argument("--live", action="store_true", help="replace the gold tables without disturbing readers")
     load.set_defaults(run=_load)
@@ -65,9 +66,10 @@ def _load(options: argparse.Namespace) -> None:
             multiline=not options.single_line,
             options=dict(options.csv),
         )
+    partition_by = {"sales": ["sales_date"]} if options.sales_by_day else {}
     load = Load(
         bronze=FolderStore(spark, options.bronze, options.format),
-        silver=FolderStore(spark, options.silver, options.format),
+        silver=FolderStore(spark, options.silver, options.format, partition_by),
         gold=catalog(spark, options.database, options.gold, options.format),
         extracts=extracts,
         progress_dir=options.progress,

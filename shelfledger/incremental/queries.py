@@ -9,25 +9,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.gold.costing import cost_sales, median_costs
+from shelfledger.gold.tables import SALES_TABLES
 from shelfledger.incremental.batches import quarterly_batches
 from shelfledger.incremental.monthly_trend import StoredMonthlyTrend
 from shelfledger.incremental.redelivery import StoredSalesDeliveries
+from shelfledger.incremental.sales_subtotals import StoredSalesSubtotals
 from shelfledger.operators.joins import prepare_lookup
+from shelfledger.plans.reports import gold_control_totals
 from shelfledger.silver.tables import Silver
 from shelfledger.sources.extracts import RawTables
 from shelfledger.sources.scratch import scratch_folder
+from shelfledger.sources.stores import CatalogStore
+
+# By default a backfill builds a table from three quarters of the business year, and refreshes it with the rest.
+BUILT_ON = date(2024, 10, 1)
+
+
+def _costed_batches(spark: SparkSession, data_dir: str, day: date) -> tuple[DataFrame, DataFrame]:
+    """The costed sales that were loaded before a day, and those loaded since."""
+    silver = Silver.over(spark, data_dir)
+    costs = prepare_lookup(median_costs(silver.costed_receipts))
+    known_then = F.col("loaded_at") < F.lit(day).cast("timestamp_ntz")
+    return cost_sales(silver.sales.where(known_then), costs), cost_sales(silver.sales.where(~known_then), costs)
 
 
 def time_series_late_refresh(
-    spark: SparkSession, data_dir: str, table_dir: str | None = None, built_on: date = date(2024, 10, 1)
+    spark: SparkSession, data_dir: str, table_dir: str | None = None, built_on: date = BUILT_ON
 ) -> DataFrame:
     """Store the monthly trend as it stood on ``built_on``, refresh it with all later loads and show what changed."""
-    silver = Silver.over(spark, data_dir)
-    costs = prepare_lookup(median_costs(silver.costed_receipts))
-    known_then = F.col("loaded_at") < F.lit(built_on).cast("timestamp_ntz")
+    earlier, later = _costed_batches(spark, data_dir, built_on)
     trend = StoredMonthlyTrend(spark, table_dir or scratch_folder(spark, "monthly_trend"))
-    trend.add(cost_sales(silver.sales.where(known_then), costs), batch_id=0)
-    return trend.refresh_report(trend.add(cost_sales(silver.sales.where(~known_then), costs), batch_id=1))
+    trend.add(earlier, batch_id=0)
+    return trend.refresh_report(trend.add(later, batch_id=1))
+
+
+def gold_incremental_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    table_dir: str | None = None,
+    database: str | None = None,
+    built_on: date = BUILT_ON,
+) -> DataFrame:
+    """Publish the eight gold tables about sales from stored subtotals to which only the later loads were added."""
+    subtotals = StoredSalesSubtotals(spark, table_dir or scratch_folder(spark, "subtotals"))
+    for batch_id, costed in enumerate(_costed_batches(spark, data_dir, built_on)):
+        subtotals.add(costed, batch_id)
+    gold = CatalogStore.named(spark, database)
+    subtotals.publish(gold)
+    return gold_control_totals(gold, SALES_TABLES)
 
 
 def csv_redelivery_replace(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:

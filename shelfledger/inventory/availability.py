@@ -59,23 +59,26 @@ def stockouts(opening: DataFrame, lines: DataFrame, sales: DataFrame, period: Pe
 
 
 def reorder_levels(
-    sales: DataFrame, lines: DataFrame, closing: DataFrame, period: Period, safety_factor: float = SAFETY_FACTOR
+    sales: DataFrame, lines: DataFrame, closing: DataFrame, days: int, safety_factor: float = SAFETY_FACTOR
 ) -> DataFrame:
-    """Expected demand over the lead time plus safety stock, for products both sold and delivered."""
-    days = of_known_products(sales).groupBy(*PRODUCT, "sales_date")
-    daily = days.agg(or_zero(F.sum("sales_quantity")).alias("units"))
+    """Expected demand over the lead time plus safety stock, for products both sold and delivered.
+
+    ``sales`` are all those of a period of so many ``days``.
+    """
+    by_day = of_known_products(sales).groupBy(*PRODUCT, "sales_date")
+    daily = by_day.agg(or_zero(F.sum("sales_quantity")).alias("units"))
     # Days without sales add nothing to either sum, and whole numbers keep the variance exact.
-    units = F.when(period.contains("sales_date"), F.col("units").cast("decimal(18,0)"))
+    units = F.col("units").cast("decimal(18,0)")
     total, squares = F.sum(units), F.sum(units * units)
     demand = daily.groupBy(*PRODUCT).agg(
-        (total.cast("double") / period.days).alias("mean_daily_units"),
-        (F.sqrt(squares * period.days - total * total) / period.days).alias("sd_daily_units"),
+        (total.cast("double") / days).alias("mean_daily_units"),
+        (F.sqrt(squares * days - total * total) / days).alias("sd_daily_units"),
     )
     spans = lines.select(*PRODUCT, F.datediff("receiving_date", "po_date").alias("days")).where("days >= 0")
     lead_times = spans.groupBy(*PRODUCT).agg(F.avg("days").alias("lead_days"))
     on_hand = closing.groupBy(*PRODUCT).agg(F.sum("on_hand").alias("end_units"))
 
-    products = demand.where("mean_daily_units IS NOT NULL").join(lead_times, list(PRODUCT))
+    products = demand.join(lead_times, list(PRODUCT))
     safety_stock = safety_factor * F.col("sd_daily_units") * F.sqrt("lead_days")
     return products.join(on_hand, list(PRODUCT), "left").select(
         *products.columns,

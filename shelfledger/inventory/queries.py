@@ -46,7 +46,7 @@ def stockout_spells(spark: SparkSession, data_dir: str, period: Period = BUSINES
 def reorder_points(spark: SparkSession, data_dir: str, period: Period = BUSINESS_YEAR) -> DataFrame:
     """The stock level at which each product should be reordered."""
     silver = Silver.over(spark, data_dir)
-    return reorder_levels(silver.sales, silver.purchase_lines, silver.end_inventory, period)
+    return reorder_levels(silver.sales_in(period), silver.purchase_lines, silver.end_inventory, period.days)
 
 
 def fifo_cost_of_sales(spark: SparkSession, data_dir: str) -> DataFrame:

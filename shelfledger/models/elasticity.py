@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.money import extended_sum
-from shelfledger.functions.periods import Period, month_start
+from shelfledger.functions.periods import month_start
 from shelfledger.silver.rules import PRODUCT, of_known_products
 
 MIN_MONTHS = 6
@@ -14,22 +14,21 @@ MIN_PRICE_SPREAD = Decimal("1.01")
 
 
 def fit_elasticities(
-    sales: DataFrame, period: Period, min_months: int = MIN_MONTHS, min_price_spread: Decimal = MIN_PRICE_SPREAD
+    sales: DataFrame, min_months: int = MIN_MONTHS, min_price_spread: Decimal = MIN_PRICE_SPREAD
 ) -> DataFrame:
-    """Per product, the least-squares line of log monthly units on log monthly price.
+    """Per product, the least-squares line of log monthly units on log monthly price, from dated sales.
 
     The slope is the percent change in demand for one percent in price. A product needs enough months,
     and a highest monthly price above ``min_price_spread`` times its lowest, for that to mean anything.
     """
     sold = of_known_products(sales).where("sales_quantity > 0 AND sales_price > 0")
-    month = F.when(period.contains("sales_date"), month_start("sales_date")).alias("month")
-    months = sold.groupBy(*PRODUCT, month).agg(
+    months = sold.groupBy(*PRODUCT, month_start("sales_date")).agg(
         F.sum("sales_quantity").alias("units"), extended_sum("sales_price", "sales_quantity").alias("value")
     )
-    price = F.when(F.col("month").isNotNull(), F.col("value").cast("double") / F.col("units"))
+    price = F.col("value").cast("double") / F.col("units")
     totals = F.struct("value", "units")
     products = months.groupBy(*PRODUCT).agg(
-        F.count("month").cast("int").alias("month_count"),
+        F.count("*").cast("int").alias("month_count"),
         F.regr_slope(F.ln("units"), F.ln(price)).alias("elasticity"),
         F.regr_intercept(F.ln("units"), F.ln(price)).alias("intercept"),
         F.max_by(totals, price).alias("dearest"),

@@ -43,7 +43,7 @@ def loss_maker_risk(spark: SparkSession, data_dir: str, period: Period = LAST_QU
 
 def price_elasticity(spark: SparkSession, data_dir: str, period: Period = BUSINESS_YEAR) -> DataFrame:
     """How strongly each product's demand responds to its price."""
-    return fit_elasticities(Silver.over(spark, data_dir).sales, period)
+    return fit_elasticities(Silver.over(spark, data_dir).sales_in(period))
 
 
 def store_margin_mix_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,8 +51,7 @@ def compact(store: LiveCatalogStore, name: str, target_bytes: int = TARGET_FILE_
     if files_before < 2 or sum(file.length for file in sizes.orderBy("length").take(2)) >= target_bytes:
         return Compaction(files_before, files_before)
     packed = _packing_session(store.spark, target_bytes).table(store.qualified(name))
-    partition_by = store.partition_by.get(name)
-    store.write(name, packed.hint("rebalance", *partition_by) if partition_by else packed.coalesce(files_before - 1))
+    store.write(name, packed.coalesce(files_before - 1))
     return Compaction(files_before, _file_sizes(store, name).count())
 
 

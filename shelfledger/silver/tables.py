@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.money import line_total, rounded_amount
+from shelfledger.functions.periods import Period
+from shelfledger.operators.columns import filter_here
 from shelfledger.operators.joins import lookup_join
 from shelfledger.silver.rules import PRODUCT, PURCHASES, RULES
 from shelfledger.sources import files
@@ -65,6 +67,10 @@ class Silver(ABC):
         """A table in which keys may repeat, for jobs that only ask which keys occur."""
         return self.read(name)
 
+    def sales_in(self, period: Period) -> DataFrame:
+        """The sales of a period. Stored files and partitions of other days are skipped."""
+        return self.sales.where(period.contains("sales_date"))
+
     @cached_property
     def sales(self) -> DataFrame:
         """Every till line. Equal rows can be real repeat sales, so none is dropped."""
@@ -131,6 +137,9 @@ class CleanedBronze(Silver):
         rule = RULES[name]
         return rule.usable(self.source.read(rule.extract.name))
 
+    def sales_in(self, period: Period) -> DataFrame:
+        return filter_here(self.sales, period.contains("sales_date"))
+
     @cached_property
     def purchase_lines(self) -> DataFrame:
         return PURCHASES.deduplicate(self._usable_lines)

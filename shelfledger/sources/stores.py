@@ -47,8 +47,10 @@ class OpenTables:
         return self.frames[name]
 
 
-def _replacing_writer(frame: DataFrame, table_format: str) -> DataFrameWriter:
-    writer = frame.write.format(table_format).mode("overwrite").option("partitionOverwriteMode", "static")
+def _replacing_writer(frame: DataFrame, table_format: str, partition_by: Sequence[str] | None) -> DataFrameWriter:
+    # Without rebalancing, every task would write a small file into every partition.
+    writer = frame.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else frame.write
+    writer = writer.format(table_format).mode("overwrite").option("partitionOverwriteMode", "static")
     return writer.option("overwriteSchema", True) if table_format == "delta" else writer
 
 
@@ -87,7 +89,7 @@ class FolderStore:
         return self.spark.read.load(self.path(name), self.table_format)
 
     def write(self, name: str, frame: DataFrame) -> None:
-        _replacing_writer(frame, self.table_format).save(self.path(name), partitionBy=self.partition_by.get(name))
+        _replacing_writer(frame, self.table_format, self.partition_by.get(name)).save(self.path(name))
 
 
 class CatalogStore:
@@ -144,8 +146,8 @@ class CatalogStore:
 
     def _save(self, table: str, frame: DataFrame, partition_by: Sequence[str] | None) -> None:
         # With an explicit path Spark replaces the files of an unfinished write; without one it refuses to.
-        writer = _replacing_writer(frame, self.table_format)
-        writer.saveAsTable(self.qualified(table), path=self._path(table), partitionBy=partition_by)
+        writer = _replacing_writer(frame, self.table_format, partition_by)
+        writer.saveAsTable(self.qualified(table), path=self._path(table))
 
     def _path(self, table: str) -> str:
         self._create_database()

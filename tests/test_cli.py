@@ -5,8 +5,10 @@ from datetime import date
 import pytest
 
 from shelfledger.cli import main
+from shelfledger.cli.feeds import STREAM_JOBS
+from shelfledger.parallel import for_each
 from shelfledger.registry import REPORTS
-from tests.support import raw_frame, rows, write_csv_extracts, write_raw_tables
+from tests.support import data_files, raw_frame, rows, write_csv_extracts, write_raw_tables
 
 
 def run(command: str) -> None:
@@ -18,7 +20,7 @@ def lake(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("lake")
     tables = write_raw_tables(folder, sales=[{}, {"store": 77}], purchases=[{}], prices=[{}], end_inventory=[{}])
     raw = write_csv_extracts(folder / "raw", tables)
-    run(f"load --raw {raw} --bronze {folder}/bronze --silver {folder}/silver --database shop --live")
+    run(f"load --raw {raw} --bronze {folder}/bronze --silver {folder}/silver --database shop --live --sales-by-day")
     return folder
 
 
@@ -63,9 +65,26 @@ def test_batch_of_price_updates_is_merged_into_the_list(spark, lake, raw_dir, tm
     assert rows(spark.read.parquet(str(tmp_path)), "brand", "price") == [(1, 6.5), (2, 8.0)]
 
 
-def test_stream_catches_up_with_what_has_landed(spark, lake, tmp_path, capsys):
-    raw_frame(spark, "sales", {"sales_dollars": 1.0}).write.parquet(f"{tmp_path}/sales")
+def test_batch_of_purchases_is_costed_and_merged(spark, lake, tmp_path):
+    run(f"merge purchases {lake}/raw_purchases.parquet --table {tmp_path} --silver {lake}/silver")
+    assert rows(spark.read.parquet(str(tmp_path)), "quantity", "total_cost") == [(10, 65.0)]
+
+
+def test_gold_is_refreshed_from_silver_and_then_from_a_raw_batch(spark, lake, tmp_path):
+    for batch_id, batch in enumerate(["silver/sales", "raw_sales.parquet"]):
+        run(f"refresh {lake}/{batch} --batch-id {batch_id} --table {tmp_path} --silver {lake}/silver --database daily")
+    assert rows(spark.table("daily.sales_by_store"), "store", "total_profit_dollars") == [(1, 7.0), (77, 7.0)]
+
+
+def test_job_that_needs_costs_asks_for_silver(spark, tmp_path):
     with pytest.raises(SystemExit, match="needs --silver"):
         run(f"stream loss_makers {tmp_path} --table {tmp_path}/job")
-    run(f"stream loss_makers {tmp_path} --table {tmp_path}/job --silver {lake}/silver")
-    assert "-5.5|" in capsys.readouterr().out
+
+
+def test_every_stream_catches_up_with_what_has_landed(spark, lake, tmp_path, capsys):
+    for name, row in {"sales": {"sales_dollars": 1.0}, "purchases": {}, "invoices": {}}.items():
+        raw_frame(spark, name, row).write.parquet(f"{tmp_path}/{name}")
+    commands = [f"stream {job} {tmp_path} --table {tmp_path}/{job} --silver {lake}/silver" for job in STREAM_JOBS]
+    for_each(spark, run, commands)
+    assert all(data_files(tmp_path / job) for job in STREAM_JOBS)
+    assert capsys.readouterr().out.count("-5.5|") == 2

@@ -21,7 +21,7 @@ from shelfledger.silver.rules import RULES
 from shelfledger.sources.csv_extracts import CsvExtracts
 from shelfledger.sources.extracts import EXTRACTS, RawTables
 from shelfledger.sources.stores import CatalogStore, FolderStore, LiveCatalogStore
-from tests.support import assert_matches_definition, camel_case, data_files, rows, write_csv_extracts
+from tests.support import assert_matches_definition, camel_case, data_files, rows, settings, write_csv_extracts
 
 
 @pytest.fixture(scope="module")
@@ -184,6 +184,7 @@ class TestCompaction:
 
     def test_partitioned_table_keeps_its_partitions(self, spark, sales, tmp_path):
         store = LiveCatalogStore(spark, tmp_path.name, str(tmp_path), partition_by={"sales": ["store"]})
-        store.write("sales", sales)
+        with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1000"}):
+            store.write("sales", sales)
         assert compact(store, "sales") == (60, 2)
         assert rows(store.read("sales")) == rows(sales)

@@ -11,6 +11,7 @@ from shelfledger.incremental.batches import quarterly_batches
 from shelfledger.registry import REPORTS
 from shelfledger.silver.tables import Silver
 from shelfledger.sources.extracts import RawTables
+from shelfledger.sources.stores import FolderStore
 from tests.support import plan_of, settings
 
 # The JVM leaves larger methods uncompiled.
@@ -33,6 +34,13 @@ def test_batch_bounds_reach_the_scan(spark, sample_dir):
     assert "GreaterThanOrEqual(loaded_at" in scan and "LessThan(loaded_at" in scan
 
 
+def test_period_prunes_the_partitions_of_stored_sales(spark, raw_dir, tmp_path):
+    silver = FolderStore(spark, str(tmp_path), partition_by={"sales": ["sales_date"]})
+    silver.write("sales", Silver.over(spark, raw_dir(sales=[{}, {"sales_date": None}])).sales)
+    plan = plan_of(REPORTS["price_elasticity"](spark, silver.folder))
+    assert re.search(r"PartitionFilters: .*>= 2024-01-01.*<= 2024-12-31", plan)
+
+
 def test_sales_are_costed_without_a_shuffle_while_the_costs_fit_a_broadcast(spark, sample_dir):
     plan = plan_of(REPORTS["sales_enriched_rows"](spark, sample_dir))
     exchanges = [step for step in plan.split("\n\n") if re.match(r"\s*\(\d+\) \w*Exchange", step)]
