@@ -1,52 +1,60 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components by hooking each node to its least neighbour and halving the paths.
 
-See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of edges never
-grows, and the number of passes grows with the logarithm of the longest chain. Both steps are an
-aggregate and a lookup join, so a node with a third of all edges does not end up in one task.
+See algorithm A in Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components"
+(2019). The number of edges never grows, and the number of passes grows with the logarithm of the
+longest chain. A pass is an aggregate and two lookup joins, so a node with a third of all edges does
+not end up in one task. The files of each pass are freed by the next.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.operators.joins import lookup_join
-from shelfledger.sources.scratch import materialize
+from shelfledger.operators.joins import lookup_join, store_lookup
+from shelfledger.sources.scratch import StoredStep
 
 
-def linked_groups(members: DataFrame, node: str, link: str, name: str) -> DataFrame:
-    """Group the nodes that share a link, directly or through chains of any length.
+def connected_components(links: DataFrame, node: str, name: str) -> DataFrame:
+    """Group the nodes that the two columns of ``links`` connect, through chains of any length.
 
-    Returns each node with the least node of its group as ``name``. The least nodes themselves, and
-    with them all unlinked nodes, have no row. A null link joins nothing. ``members`` is read twice.
+    Returns each node as ``node`` with the least node of its group as ``name``. The least nodes
+    themselves have no row. Links may repeat and point either way; one with a null end joins nothing.
     """
-    linked = members.select(node, link).dropna()
-    # Tying each node to the least one on its link connects them all without forming all pairs.
-    anchors = linked.groupBy(link).agg(F.min(node).alias("low"))
-    edges = lookup_join(linked, anchors, [link], "inner").select(F.col(node).alias("high"), "low")
-    edges = materialize(edges.where("high != low").distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges.toDF(node, name)
+    edges = _stored_edges(links.toDF("one", "other").withColumn("moved", F.lit(True)))
+    while edges.figures["moved"]:
+        earlier, edges = edges, _shortened(edges.frame)
+        earlier.discard()
+    return edges.frame.select(F.col("high").alias(node), F.col("low").alias(name))
 
 
-def _least_below(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("least"))
+def linked_groups(members: DataFrame, node: str, link: str, name: str) -> DataFrame:
+    """:func:`connected_components` of the nodes that share a value of ``link``.
 
+    Unlinked nodes have no row, and a null link joins nothing. ``members`` is read twice.
+    """
+    linked = members.select(node, link).dropna()
+    # Tying each node to the least one on its link connects them all without forming all pairs.
+    anchors = linked.groupBy(link).agg(F.min(node).alias("anchor"))
+    return connected_components(lookup_join(linked, anchors, [link], "inner").select(node, "anchor"), node, name)
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Tie the larger neighbours of each node to the least of the node and its neighbours."""
-    moved = lookup_join(edges, _least_below(edges).withColumnRenamed("high", "low"), ["low"])
-    return moved.select("high", F.coalesce("least", "low").alias("low"))
 
+def _stored_edges(links: DataFrame) -> StoredStep:
+    ends = F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low")
+    edges = links.where("one != other").groupBy(*ends).agg(F.bool_or("moved").alias("moved"))
+    return StoredStep(edges, moved=F.count_if("moved"))
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Tie each node and its smaller neighbours to the least of them."""
-    moved = lookup_join(edges, _least_below(edges), ["high"], "inner")
-    tied = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return moved.select(tied.alias("high"), F.col("least").alias("low")).distinct()
 
+def _shortened(edges: DataFrame) -> StoredStep:
+    """Tie each node to its parent's parent, and move its other edges to the parents of their ends.
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that points to a smaller one has no other edge."""
-    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, points_down)")
-    nodes = ends.groupBy("node").agg((F.bool_or("points_down") & (F.count("*") > 1)).alias("unsettled"))
-    return nodes.where("unsettled").isEmpty()
+    A node's parent is the least of itself and its neighbours. Once no edge that is left has moved,
+    each node has one edge, to a node that is its own parent.
+    """
+    parents, stored_parents = store_lookup(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least")))
+    for end in ("high", "low"):
+        joined = lookup_join(edges.withColumn("node", F.col(end)), parents, ["node"])
+        edges = joined.withColumn(f"{end}_parent", F.coalesce("least", end)).drop("node", "least")
+    one = F.when(F.col("low") == F.col("high_parent"), F.col("high")).otherwise(F.col("high_parent"))
+    moved = (one != F.col("high")) | (F.col("low_parent") != F.col("low"))
+    shortened = _stored_edges(edges.select(one.alias("one"), F.col("low_parent").alias("other"), moved.alias("moved")))
+    stored_parents.discard()
+    return shortened

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.names import quoted
 from shelfledger.operators.columns import stack
-from shelfledger.operators.sizes import estimated_bytes, measured_bytes
-from shelfledger.sources.scratch import materialize
+from shelfledger.operators.sizes import estimated_bytes, row_bytes, shuffle_partitions
+from shelfledger.sources.scratch import StoredStep
 
 BROADCAST_SETTING = "spark.shelfledger.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 
+# Unless the setting says otherwise, a broadcast also has to fit the driver's heap this many times.
+_BROADCASTS_PER_HEAP = 16
+
 # A key is hot if it holds at least one in so many rows, so there are never more hot keys than that.
 MAX_HOT_KEYS = 2000
 
@@ -21,6 +24,9 @@ MAX_HOT_KEYS = 2000
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 20
 
+# Salts reach tasks by a hash, so it takes several for each task to even them out.
+_SALTS_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -33,28 +39,34 @@ class Lookup:
 def _broadcast_limits(spark: SparkSession) -> tuple[int, int]:
     """The estimated size up to which Spark broadcasts unasked, and the measured size up to which it is asked to."""
     automatic = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    measured = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    measured = int(spark.conf.get(BROADCAST_SETTING, str(min(DEFAULT_BROADCAST_BYTES, heap // _BROADCASTS_PER_HEAP))))
     return automatic, measured if automatic >= 0 else -1
 
 
+def store_lookup(frame: DataFrame) -> tuple[Lookup, StoredStep]:
+    """:func:`prepare_lookup`, with the stored step for a caller that wants to free it."""
+    _, limit = _broadcast_limits(frame.sparkSession)
+    step = StoredStep(frame, size=F.sum(row_bytes(frame)))
+    return Lookup(step.frame, fits_broadcast=(step.figures["size"] or 0) <= limit), step
+
+
 def prepare_lookup(frame: DataFrame) -> Lookup:
     """Store a table as it is now, and find out whether it can be broadcast.
 
-    Spark overestimates the result of joins and aggregates by orders of magnitude, and would learn
-    better only after shuffling the large side. The stored table is therefore measured and held against
-    ``spark.shelfledger.broadcastBytes``. Turning off Spark's own broadcasts turns these off too.
+    Spark overestimates the result of joins and aggregates by orders of magnitude, and underestimates
+    files that compress well just as much. The rows are therefore measured while they are written, and held
+    against ``spark.shelfledger.broadcastBytes``. Turning off Spark's own broadcasts turns these off too.
     """
-    automatic_limit, measured_limit = _broadcast_limits(frame.sparkSession)
-    stored = materialize(frame)
-    on_disk = estimated_bytes(stored)
-    fits = on_disk <= automatic_limit or (on_disk <= measured_limit and measured_bytes(stored) <= measured_limit)
-    return Lookup(stored, fits_broadcast=fits)
+    return store_lookup(frame)[0]
 
 
 def _for_one_join(frame: DataFrame) -> Lookup:
-    """A table that Spark would broadcast unasked need not be stored."""
-    automatic_limit, _ = _broadcast_limits(frame.sparkSession)
-    return Lookup(frame, fits_broadcast=True) if estimated_bytes(frame) <= automatic_limit else prepare_lookup(frame)
+    """A table that is cheap to read twice is measured without being stored."""
+    cheap, limit = _broadcast_limits(frame.sparkSession)
+    if estimated_bytes(frame) > cheap:
+        return prepare_lookup(frame)
+    return Lookup(frame, fits_broadcast=(frame.agg(F.sum(row_bytes(frame))).first()[0] or 0) <= limit)
 
 
 def lookup_join(
@@ -66,9 +78,10 @@ def lookup_join(
 ) -> DataFrame:
     """Left or inner join to a table with one row per key. Null keys match nothing.
 
-    A small lookup is broadcast, so the rows are not shuffled at all. Of a large one only the entries
-    of the hot keys are broadcast: their rows stay where they are, even if they are all identical, and
-    the other rows are shuffled. Which keys count as hot decides where a row is joined, never whether.
+    A lookup whose measured size allows it is broadcast, so the rows are not shuffled at all. Otherwise
+    the rows of hot keys are salted with the number of their partition, which spreads them even if they
+    are all identical, and only the entries of those keys are repeated for each salt. Which keys count
+    as hot decides where a row is joined, never whether.
 
     Args:
         skewed_like: a table with the same hot keys that is cheaper to sample than ``rows``.
@@ -81,16 +94,22 @@ def lookup_join(
     if lookup.fits_broadcast:
         joined = rows.join(F.broadcast(entries), keys, how)
     elif hot_hashes := _hot_key_hashes(skewed_like or rows, keys):
-        # Equal keys hash alike only if they have the same type on both sides.
-        is_hot = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).isin(hot_hashes)
-        in_place = rows.where(is_hot).join(F.broadcast(entries.where(is_hot)), keys, how)
-        joined = in_place.unionByName(rows.where(~is_hot).join(entries, keys, how))
+        joined = _salted_join(rows, entries, keys, how, hot_hashes)
     else:
-        joined = rows.join(entries, keys, how)
+        joined = rows.join(entries.hint("merge"), keys, how)
     added = [name for name in entries.columns if name not in keys]
     return joined.select(*map(quoted, [*rows.columns, *added]))
 
 
+def _salted_join(rows: DataFrame, entries: DataFrame, keys: list[str], how: str, hot_hashes: list[int]) -> DataFrame:
+    # Equal keys hash alike only if they have the same type on both sides.
+    is_hot = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).isin(hot_hashes)
+    salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    repeated = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how)
+
+
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     sampled = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
     # The rollup adds the size of the whole sample, under a null hash.

@@ -1,9 +1,9 @@
 """How large a DataFrame is, for choosing between plans that give the same rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from shelfledger.functions.money import or_zero
 from shelfledger.functions.names import quoted
 
 _BYTES_PER_FIELD = 24
@@ -17,11 +17,31 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def measured_bytes(frame: DataFrame) -> int:
-    """The size of the rows in memory, from a scan: their text, plus a fixed allowance for each field."""
-    texts = [or_zero(F.octet_length(quoted(name))) for name, data_type in frame.dtypes if data_type == "string"]
-    row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(frame.columns)))
-    return frame.agg(or_zero(F.sum(row_bytes))).first()[0]
+def row_bytes(frame: DataFrame) -> Column:
+    """The size of each row in memory: its text and bytes, plus a fixed allowance for each field and element."""
+    return sum((_value_bytes(F.col(quoted(field.name)), field.dataType) for field in frame.schema), F.lit(0))
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    allowance = F.lit(_BYTES_PER_FIELD).cast("bigint")
+    match kind:
+        case StringType() | BinaryType():
+            size = allowance + F.octet_length(value)
+        case StructType():
+            size = sum((_value_bytes(value[field.name], field.dataType) for field in kind), allowance)
+        case ArrayType():
+            size = F.aggregate(value, allowance, lambda total, item: total + _value_bytes(item, kind.elementType))
+        case MapType():
+            keys = _value_bytes(F.map_keys(value), ArrayType(kind.keyType))
+            size = keys + _value_bytes(F.map_values(value), ArrayType(kind.valueType))
+        case _:
+            return allowance
+    return F.coalesce(size, allowance)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks a shuffle is dealt out to, before Spark merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread_if_small(frame: DataFrame, key: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """File metadata through Hadoop, so that any location Spark can read works the same way."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +42,28 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(hadoop_path, False).close()
 
 
+def write_new(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, failing if it exists."""
+    file_system, hadoop_path = _locate(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(content)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not in use."""
+    file_system, source = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"Cannot rename {path} to {new_path}")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an escaped URI that names its file system."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
 class TemporaryFolder:
     """A newly created folder with a unique name. It is removed on request or when the application ends."""
 

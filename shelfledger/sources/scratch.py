@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from shelfledger.sources import files
 from shelfledger.sources.files import TemporaryFolder
@@ -30,7 +30,8 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def _application_folder(spark: SparkSession) -> TemporaryFolder:
+def application_folder(spark: SparkSession) -> TemporaryFolder:
+    """The folder in shared storage that lasts as long as the application."""
     parent = shared_folder(spark)
     key = (spark.sparkContext.applicationId, parent)
     with _application_folders_lock:
@@ -41,7 +42,7 @@ def _application_folder(spark: SparkSession) -> TemporaryFolder:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in shared storage. It lasts as long as the current scope, or else the application."""
-    parent = _scoped_folder.get() or _application_folder(spark)
+    parent = _scoped_folder.get() or application_folder(spark)
     return files.join(parent.path, f"{purpose}_{uuid.uuid4().hex}")
 
 
@@ -66,3 +67,21 @@ def materialize(frame: DataFrame) -> DataFrame:
     path = scratch_folder(frame.sparkSession, "step")
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+class StoredStep:
+    """Like :func:`materialize`, with aggregates taken during the write, and files that can be freed early."""
+
+    def __init__(self, frame: DataFrame, **figures: Column):
+        spark = frame.sparkSession
+        self._folder = TemporaryFolder(spark, (_scoped_folder.get() or application_folder(spark)).path)
+        path = files.join(self._folder.path, "rows")
+        observation = Observation()
+        named = [figure.alias(name) for name, figure in figures.items()]
+        (frame.observe(observation, *named) if named else frame).write.parquet(path)
+        self.figures: dict = observation.get if named else {}
+        self.frame: DataFrame = spark.read.schema(frame.schema).parquet(path)
+
+    def discard(self) -> None:
+        """Remove the files. Nothing may read ``frame`` afterwards."""
+        self._folder.remove()
