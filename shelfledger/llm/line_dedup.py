@@ -60,10 +60,11 @@ def dedup_lines(
     near_copies = _near_copies(texts, lines.frame, masks, similarity, lines_per_slice)
     removals = _by_document(copies.select("line").union(near_copies))
 
-    decided = with_decisions(docs, removals).withColumn("lines", F.split("row.text", "\n"))
+    split = F.when(F.col("numbers").isNotNull(), F.split("row.text", "\n"))
+    decided = with_decisions(docs, removals).withColumn("lines", split)
     occurrences.discard()
     lines.discard()
-    count = F.coalesce(F.array_size("lines"), F.lit(0))
+    count = F.coalesce(F.octet_length("row.text") - F.octet_length(F.replace("row.text", F.lit("\n"))) + 1, F.lit(0))
     staying = F.transform(F.array_except(F.sequence(F.lit(0), count - 1), "numbers"), lambda at: F.col("lines")[at])
     return unwrapped(
         decided,

@@ -9,8 +9,11 @@ from shelfledger.llm.pigeonhole import BITS
 _UNSPACED = r"[぀-ヿ㐀-鿿]"
 _WORD_CHARACTER = r"[a-z\p{L}\p{M}\p{N}]"
 
-# A bigint holds seven counters of this width, which is enough for lines with fewer than 512 distinct words.
-_NARROW_COUNTER_BITS = 9
+# Widths of counters that fill 63 bits. Narrow ones need fewer passes over a line, but hold fewer words.
+_NARROW_COUNTER_BITS = (7, 9)
+
+# How many words ahead the quick alignment looks for the next match.
+_LOOKAHEAD = 4
 
 
 def has_words(line: Column | str) -> Column:
@@ -36,8 +39,8 @@ def word_hashes(words: Column | str) -> Column:
 
 def simhash(hashes: str) -> Column:
     """The lower 63 bits that are set in over half of the hashes in the named column."""
-    narrow = F.size(hashes) < 1 << _NARROW_COUNTER_BITS
-    return F.when(narrow, _majority(hashes, _NARROW_COUNTER_BITS)).otherwise(_majority(hashes, BITS))
+    narrow = (F.when(F.size(hashes) < 1 << width, _majority(hashes, width)) for width in _NARROW_COUNTER_BITS)
+    return F.coalesce(*narrow, _majority(hashes, BITS))
 
 
 def _majority(hashes: str, width: int) -> Column:
@@ -55,23 +58,19 @@ def _majority(hashes: str, width: int) -> Column:
 def where_similar(pairs: DataFrame, one: str, other: str, min_similarity: float) -> DataFrame:
     """The rows whose two normal forms have at least this similarity: 1 - edit distance / the greater length.
 
-    The words that both share at either end are cut off first. That does not change the distance, whose cost
-    grows with the square of what is left. The lengths of the rests often settle the question by themselves.
+    The distance takes time quadratic in the length, so a linear bound is tried first: the words of both are
+    matched greedily in order, and deleting all others from both makes them equal. That settles most near copies.
     """
     allowed = F.floor(F.greatest(F.length(one), F.length(other)) * (1 - min_similarity) + 1e-9).cast("int")
-    split = pairs.withColumns({"_allowed": allowed, "_one": F.split(one, " "), "_other": F.split(other, " ")})
-    for _ in ("start", "end"):
-        agree = F.zip_with("_one", "_other", lambda left, right: left.eqNullSafe(right))
-        first_difference = F.array_position(F.array_append(agree, False), False).cast("int")
-        rests = {side: F.reverse(F.slice(side, F.col("_from"), F.size(side))) for side in ("_one", "_other")}
-        split = _computed(split, "_from", first_difference).withColumns(rests)
-    rests = _computed(split, "_rest", F.struct(*(F.array_join(side, " ").alias(side) for side in ("_one", "_other"))))
-    similar = """greatest(length(_rest._one), length(_rest._other)) <= _allowed
-        OR abs(length(_rest._one) - length(_rest._other)) <= _allowed
-        AND levenshtein(_rest._one, _rest._other, _allowed) >= 0"""
-    return rests.where(similar).select(*pairs.columns)
-
-
-def _computed(frame: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column through a generator, so that Spark cannot copy its expression into every later use."""
-    return frame.drop(name).withColumn(name, F.explode(F.array(value)))
+
+    def aligned(state: Column, word: Column) -> Column:
+        ahead = F.array_position(F.slice("_others", state["next"], _LOOKAHEAD), word).cast("int")
+        matched = state["matched"] + F.when(ahead > 0, F.length(word) + 1).otherwise(0)
+        return F.struct((state["next"] + ahead).alias("next"), matched.alias("matched"))
+
+    alignment = F.aggregate(F.split(one, " "), F.struct(F.lit(1).alias("next"), F.lit(0).alias("matched")), aligned)
+    deletions = F.length(one) + F.length(other) + 2 - 2 * alignment["matched"]
+    # Through a generator, the words are split once for the row, and not again for each word of the other line.
+    split = pairs.withColumn("_others", F.explode(F.array(F.split(other, " "))))
+    distance = F.call_function("levenshtein", F.col(one), F.col(other), allowed)
+    return split.where(F.when(deletions <= allowed, True).otherwise(distance >= 0)).drop("_others")

@@ -66,13 +66,13 @@ def possibly_close(prints: DataFrame, masks: Sequence[int], max_distance: int) -
     formed. The members of crowded buckets pass without being compared, so no hot key reaches the join; the
     sample that finds those buckets can only let more fingerprints through. Values may repeat.
     """
-    prints = prints.select("fingerprint")
+    prints = prints.select("fingerprint").where("fingerprint IS NOT NULL")
     sample = with_masks(prints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(_SAMPLING)) == 0), masks)
     sampled = sample.groupBy(bucket().alias("bucket")).agg(F.count("*").alias("sampled"))
     crowded = prepare_lookup(sampled.where(F.col("sampled") >= _CROWDED_IN_SAMPLE))
     members = lookup_join(with_masks(prints, masks).withColumn("bucket", bucket()), crowded, ["bucket"])
 
-    sparse = members.where("sampled IS NULL").select("mask", "fingerprint")
+    sparse = members.where("sampled IS NULL").select("fingerprint", "mask")
     is_close = distance("one.fingerprint", "other.fingerprint").between(1, max_distance)
     close = sparse.alias("one").join(sparse.alias("other").hint("merge"), (bucket("one") == bucket("other")) & is_close, "semi")
     return close.select("fingerprint").union(members.where("sampled IS NOT NULL").select("fingerprint"))
