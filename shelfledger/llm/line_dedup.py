@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfledger.llm import line_text, pigeonhole
 from shelfledger.llm.documents import document_key, unwrapped, with_decisions
 from shelfledger.operators.components import connected_components
-from shelfledger.operators.joins import Lookup, lookup_join, prepare_lookup
+from shelfledger.operators.joins import lookup_join, prepare_lookup
 from shelfledger.sources.scratch import StoredStep, materialize
 
 # A bucket with more lines than this is dealt out to several tasks.
@@ -112,7 +112,7 @@ def _near_copies(
 ) -> DataFrame:
     """The distinct lines that are connected with an earlier one."""
     suspects = _suspects(texts, lines, masks, similarity)
-    forms = prepare_lookup(suspects.select("line", "form"))
+    forms = suspects.select("line", "form")
     described = suspects.select("line", "fingerprint", F.length("form").alias("length"))
     members = pigeonhole.with_masks(described, masks).withColumn("bucket", pigeonhole.bucket()).drop("mask")
 
@@ -183,13 +183,11 @@ def _unconnected_pairs(members: DataFrame, similarity: LineSimilarity, lines_per
     return met.where(_may_be_similar(similarity) & (F.col("one.group") != F.col("other.group")))
 
 
-def _verified(candidates: DataFrame, forms: Lookup, similarity: LineSimilarity) -> DataFrame:
+def _verified(candidates: DataFrame, forms: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The distinct pairs ``one``, ``other`` whose edit similarity is high enough."""
     ordered = candidates.select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
-    # Pairs are small but slow to verify, so their tasks must not be merged by size.
-    tasks = 2 * candidates.sparkSession.sparkContext.defaultParallelism
-    pairs = materialize(ordered.distinct()).repartition(tasks, "one", "other")
+    pairs = ordered.distinct()
     for side in ("one", "other"):
-        with_form = lookup_join(pairs.withColumn("line", F.col(f"{side}.line")), forms, ["line"], "inner")
+        with_form = pairs.join(forms.hint("merge"), F.col(f"{side}.line") == F.col("line"))
         pairs = with_form.withColumnRenamed("form", f"{side}_form").drop("line")
     return line_text.where_similar(pairs, "one_form", "other_form", similarity.min_similarity)
