@@ -56,9 +56,8 @@ def normal_forms(texts: list[str]) -> list[bytes]:
     """Each text in lower case and UTF-8, with one space for each run of characters that are no letters or marks."""
     points = _normal_code_points().take(np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), "<u4"))
     points[np.cumsum([len(text) + 1 for text in texts], dtype=np.intp) - 1] = ord("\n")
-    shown = points != ord(" ")
-    shown[1:] = shown[1:] | shown[:-1]
-    return points[shown].tobytes().decode("utf-32-le").encode().split(b"\n")[:-1]
+    is_space = points == ord(" ")
+    return points[~(is_space & np.roll(is_space, 1))].tobytes().decode("utf-32-le").encode().split(b"\n")[:-1]
 
 
 def _drawn(passages: Iterable[bytes], size: int) -> list[bytes]:

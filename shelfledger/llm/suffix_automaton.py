@@ -75,7 +75,8 @@ class PhraseCounter:
         """
         width, cells = self.table.shape[1], self.table.ravel()
         visited = np.empty(windows.shape, self.table.dtype)
-        state, cell = np.full(windows.shape[1], width), np.empty(windows.shape[1], np.intp)
+        # Parsing starts as after an unknown byte, where any byte begins a phrase.
+        state, cell = np.full(windows.shape[1], width - 2), np.empty(windows.shape[1], np.intp)
         translated = np.frombuffer(windows.tobytes().translate(self.columns.tobytes()), np.uint8)
         for columns, reached in zip(translated.reshape(windows.shape), visited):
             np.multiply(state, width, out=cell, dtype=np.intp)
