@@ -54,7 +54,8 @@ class QualityRules:
     Attributes:
         max_repeat_percent: the share of words that may lie in windows of eight words that occur twice.
         fewer_chars_margin, more_chars_margin: for characters per token, as shares of the median.
-        min_entropy: holds in every group, since a group may consist of nothing but junk.
+        min_entropy: holds in every group, since a group may consist of nothing but junk. It is low because
+            scripts that the vocabulary spells in bytes repeat their leading bytes.
     """
 
     min_words: int = 20
@@ -63,8 +64,8 @@ class QualityRules:
     fewer_chars_margin: float = 0.18
     more_chars_margin: float = 1.5
     fallback_margin: float = 0.15
-    entropy_margin: float = 0.09
-    min_entropy: float = 0.5
+    entropy_margin: float = 0.06
+    min_entropy: float = 0.3
 
 
 def measure_documents(docs: DataFrame, vocabulary_dir: str | None = None) -> DataFrame:
