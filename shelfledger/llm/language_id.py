@@ -23,7 +23,7 @@ from shelfledger.llm.arrays import segment_sums
 from shelfledger.llm.suffix_automaton import PADDING, PhraseCounter
 from shelfledger.llm.workers import Columns, measure_texts
 from shelfledger.operators.ranking import top_rows_within
-from shelfledger.sources.scratch import StoredStep
+from shelfledger.sources.scratch import StoredStep, materialize
 
 UNDETERMINED = "und"
 
@@ -89,16 +89,13 @@ class LanguageModel:
         """
         usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER.pattern))
         texts = usable.select(F.col("lang").cast("string").alias("lang"), F.xxhash64("text").alias("draw"), "text")
-        ranked = top_rows_within(texts.select("lang", "draw").distinct(), ["lang"], ["draw"], sample_documents, "place")
-        chosen = StoredStep(ranked, languages=F.count_if(F.col("place") == 1))
-        if chosen.figures["languages"] > max_languages:
-            raise ValueError(f"There are {chosen.figures['languages']} languages, and max_languages is {max_languages}")
+        chosen = _chosen_texts(texts.select("lang", "draw"), sample_documents, max_languages)
 
         def passages(batch: pa.Array) -> Columns:
             cut = (textwrap.wrap(form.decode(), _PASSAGE_CHARS) for form in normal_forms(batch.to_pylist()))
             return {"passages": [_drawn(map(str.encode, parts), reference_bytes) for parts in cut]}
 
-        sample = texts.join(F.broadcast(chosen.frame), ["lang", "draw"], "semi").distinct().drop("draw")
+        sample = texts.join(F.broadcast(chosen), ["lang", "draw"], "semi").distinct().drop("draw")
         cut = measure_texts(sample, passages, "passages array<binary>").select("lang", F.explode("passages").alias("passage"))
         # Passages are at least half full, but for the last of each text.
         enough = 2 * reference_bytes // _PASSAGE_CHARS + sample_documents
@@ -134,6 +131,18 @@ class LanguageModel:
         return measure_texts(docs.select("doc_id", "text"), predict, "lang_pred string, score double, bits_per_byte double")
 
 
+def _chosen_texts(hashed: DataFrame, count: int, max_languages: int) -> DataFrame:
+    """The ``count`` least values of the 64-bit hash ``draw`` for each ``lang``."""
+    distinct = materialize(hashed.distinct())
+    sizes = StoredStep(distinct.groupBy("lang").count(), languages=F.count("*"))
+    if sizes.figures["languages"] > max_languages:
+        raise ValueError(f"There are {sizes.figures['languages']} languages, and max_languages is {max_languages}")
+    # Hashes are spread evenly, so only the lowest few of a large language have to meet in its task.
+    expected_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    lowest = distinct.join(F.broadcast(sizes.frame), "lang").where(expected_rank <= 2 * count + 20)
+    return top_rows_within(lowest, ["lang"], ["draw"], count, "place")
+
+
 def _phrases(forms: list[bytes], sizes: np.ndarray, counters: list[PhraseCounter]) -> np.ndarray:
     """The number of phrases of each text (rows) in each language (columns)."""
     n_windows = -(-sizes // WINDOW_BYTES)
