@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import exact_sum
+from shelfledger.functions.money import exact, exact_sum, rounded, to_hundredths
 from shelfledger.gold.sales_tables import ITEM, best_first
 from shelfledger.operators.ranking import with_running_totals
 
@@ -14,15 +14,14 @@ def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
     Only items with positive net units and revenue take part.
     """
     items = sales.groupBy(*ITEM).agg(
-        F.sum("sales_quantity").alias("units"), F.round(exact_sum("sales_dollars") * 100).cast("bigint").alias("cents")
+        F.sum("sales_quantity").alias("units"), to_hundredths(rounded(exact_sum("sales_dollars"))).alias("cents")
     )
     earning = items.where("units > 0 AND cents > 0").drop("units")
     ranked = with_running_totals(earning, best_first("cents", ITEM), rank_by_revenue=F.lit(1), through=F.col("cents"))
     shares = ranked.withColumn("overall", ranked.agg(F.sum("cents")).scalar())
 
-    covered = (F.col("through") - F.col("cents")).cast("decimal(20,0)") * 100
-    overall = F.col("overall").cast("decimal(20,0)")
-    abc_class = F.when(covered < overall * a_percent, "A").when(covered < overall * b_percent, "B").otherwise("C")
+    covered, overall = exact(F.col("through") - F.col("cents")) * 100, exact("overall")
+    abc_class = F.when(overall * a_percent > covered, "A").when(overall * b_percent > covered, "B").otherwise("C")
     return shares.select(
         *ITEM,
         (F.col("cents") / 100).alias("total_revenue"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import exact_sum, reported
+from shelfledger.functions.money import Exact, exact_sum, reported
 from shelfledger.operators.columns import stack
 from shelfledger.operators.components import linked_groups
 from shelfledger.operators.joins import lookup_join
@@ -22,10 +22,10 @@ def brand_families(sales: DataFrame, *other_mentions: DataFrame) -> DataFrame:
     labelled = mentions.where("brand IS NOT NULL").groupBy("brand", label)
     labels = materialize(labelled.agg(exact_sum("sales_dollars").alias("revenue")))
 
-    brands = labels.groupBy("brand").agg(F.sum("revenue").alias("revenue"))
+    brands = labels.groupBy("brand").agg(Exact.stored("revenue").total().alias("revenue"))
     members = brands.join(linked_groups(labels, "brand", "label", "family_id"), "brand", "left")
     members = members.withColumn("family_id", F.coalesce("family_id", "brand"))
     families = members.groupBy("family_id").agg(
-        F.count("*").alias("family_brands"), reported(F.sum("revenue")).alias("family_revenue")
+        F.count("*").alias("family_brands"), reported(Exact.stored("revenue").total()).alias("family_revenue")
     )
     return lookup_join(members.select("brand", "family_id"), families, ["family_id"], "inner")

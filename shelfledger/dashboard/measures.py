@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import from_hundredths, to_hundredths
+from shelfledger.functions.money import from_hundredths, to_hundredths, whole_sum
 from shelfledger.operators.columns import require_columns, stack
 
 CUBE_SLICERS = ("store", "size", "classification")
@@ -16,10 +16,10 @@ _MEASURES = ("total_revenue", "total_profit", "total_units_sold", "total_volume"
 def _exact_measures() -> list[Column]:
     """Aggregates: the measures as whole numbers, with money and litres in hundredths."""
     return [
-        F.sum(to_hundredths("sales_dollars")).alias("total_revenue"),
-        F.sum(to_hundredths("profit_dollars")).alias("total_profit"),
+        whole_sum(to_hundredths("sales_dollars")).alias("total_revenue"),
+        whole_sum(to_hundredths("profit_dollars")).alias("total_profit"),
         F.sum("sales_quantity").alias("total_units_sold"),
-        F.sum(to_hundredths("volume")).alias("total_volume"),
+        whole_sum(to_hundredths("volume")).alias("total_volume"),
     ]
 
 

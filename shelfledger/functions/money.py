@@ -7,40 +7,110 @@ even never shows a loss of 1e-12.
 Turning a double into a decimal goes through its text and is slow. Work that is done for every row
 therefore stays in whole cents, and asks for decimals only where a row needs them.
 
-Decimals cover ten places and single amounts below ten trillion dollars, where a double is about to
-lose its cents. Whole cents cover what fits 64 bits. An amount beyond these counts as unknown.
+No finite amount is dropped. Whole cents are held in doubles, which are exact up to 90 trillion dollars,
+where a reported figure loses its cents anyway, and right to 16 digits beyond. Decimals cover 18 places
+and 20 digits before the point, and what exceeds them is carried on in a double.
 """
 
+from dataclasses import dataclass
 from decimal import Decimal
+from typing import Self
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 CENT = Decimal("0.01")
 
-# An amount times a number of units fills Spark's 38 digits exactly, so no decimal is lost.
-_AMOUNT_TYPE = "decimal(23,10)"
-_UNITS_TYPE = "decimal(14,0)"
-_LAST_DECIMAL = Decimal("0.0000000001")
+# Spark cuts wide decimals to six places. Counted in units of 1e-12, an amount keeps 18 through any sum or product.
+_SHIFT = 12
+
+# What an amount has beyond whole cents is counted in units of 1e-10, of which it is nearly always a whole number.
+_REST_PLACES = 10
+
+_LOW_PART = float(1 << 32)
 
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def exact(amount: Column | str) -> Column:
-    """The amount as a decimal."""
-    return _column(amount).try_cast(_AMOUNT_TYPE)
+def _shifted_back(fixed: Column, places: int) -> Column:
+    """The double nearest to a decimal divided by a power of ten. Dividing doubles would round twice."""
+    return F.concat(fixed.cast("string"), F.lit(f"E{-places}")).try_cast("double")
+
+
+@dataclass(frozen=True, eq=False)
+class Exact:
+    """An amount that is worked out twice: as a decimal, and as a double that stands in if the decimal overflows."""
+
+    fixed: Column
+    rough: Column
+
+    @classmethod
+    def stored(cls, packed: Column | str) -> Self:
+        """The amount in a column that :meth:`alias` made."""
+        return cls(_column(packed)["fixed"], _column(packed)["rough"])
+
+    def alias(self, name: str) -> Column:
+        return F.struct(self.fixed.alias("fixed"), self.rough.alias("rough")).alias(name)
+
+    def __add__(self, other: "Exact") -> "Exact":
+        return Exact(F.try_add(self.fixed, other.fixed), self.rough + other.rough)
+
+    def __sub__(self, other: "Exact") -> "Exact":
+        return Exact(F.try_subtract(self.fixed, other.fixed), self.rough - other.rough)
+
+    def __mul__(self, factor: Column | int | Decimal) -> "Exact":
+        """The amount times an integer or a decimal."""
+        return Exact(F.try_multiply(self.fixed, F.lit(factor)), self.rough * F.lit(factor))
+
+    def __truediv__(self, count: Column) -> "Exact":
+        return Exact(F.try_divide(self.fixed, count), F.try_divide(self.rough, count))
+
+    def __abs__(self) -> "Exact":
+        return Exact(F.abs(self.fixed), F.abs(self.rough))
+
+    def __gt__(self, other: "Exact") -> Column:
+        return F.coalesce(self.fixed > other.fixed, self.rough > other.rough)
+
+    def only_if(self, condition: Column) -> "Exact":
+        """The amount, or null where the condition does not hold."""
+        return Exact(F.when(condition, self.fixed), F.when(condition, self.rough))
+
+    def or_zero(self) -> "Exact":
+        return Exact(F.when(self.rough.isNull(), 0).otherwise(self.fixed), or_zero(self.rough))
 
+    def total(self, window: WindowSpec | None = None) -> "Exact":
+        """Aggregate: the sum over a group or a window; null without values."""
+        parts = F.try_sum(self.fixed), F.count(self.fixed), F.sum(self.rough), F.count(self.rough)
+        fixed, n_fixed, rough, n_rough = (part.over(window) if window else part for part in parts)
+        return Exact(F.when(n_fixed == n_rough, fixed), rough)
 
-def extended(unit_amount: Column | str, units: Column | str) -> Column:
-    """An amount per unit times a number of units, as an unrounded decimal."""
-    return exact(unit_amount) * _column(units).cast(_UNITS_TYPE)
+    def round(self, places: int = 2) -> "Exact":
+        return Exact(F.round(self.fixed, places - _SHIFT), F.round(self.rough, places))
 
+    def to_double(self) -> Column:
+        return F.coalesce(_shifted_back(self.fixed, _SHIFT), self.rough)
 
-def rounded(decimal: Column | str, places: int = 2) -> Column:
-    """A decimal rounded for a report, as a double."""
-    return F.round(decimal, places).cast("double")
+
+def _amount(value: Exact | str) -> Exact:
+    return Exact.stored(value) if isinstance(value, str) else value
+
+
+def exact(amount: Column | str) -> Exact:
+    """A number of any type as an exact amount."""
+    number = _column(amount)
+    return Exact(F.try_multiply(number.try_cast("decimal(38,18)"), F.lit(10**_SHIFT)), number.cast("double"))
+
+
+def extended(unit_amount: Column | str, units: Column | str) -> Exact:
+    """An amount per unit times a number of units, unrounded."""
+    return exact(unit_amount) * _column(units)
+
+
+def rounded(amount: Exact | str, places: int = 2) -> Column:
+    """An exact amount rounded for a report, as a double."""
+    return _amount(amount).round(places).to_double()
 
 
 def or_zero(number: Column | str) -> Column:
@@ -48,9 +118,9 @@ def or_zero(number: Column | str) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
-def reported(decimal: Column | str) -> Column:
+def reported(amount: Exact | str) -> Column:
     """An unrounded total for a report: a double that is 0 when there was nothing to add."""
-    return or_zero(_column(decimal).cast("double"))
+    return or_zero(_amount(amount).to_double())
 
 
 def from_hundredths(hundredths: Column | str) -> Column:
@@ -60,23 +130,35 @@ def from_hundredths(hundredths: Column | str) -> Column:
 
 def to_hundredths(figure: Column | str) -> Column:
     """A report's figure with two decimals as a whole number, which adds up exactly."""
-    return F.rint(_column(figure) * 100).try_cast("bigint")
+    return F.rint(_column(figure) * 100)
 
 
-def nearest_whole(estimate: Column, exact_answer: Column) -> Column:
-    """Round a double estimate to a bigint, asking the slow exact expression only in doubt.
+def whole_sum(numbers: Column | str, window: WindowSpec | None = None) -> Column:
+    """Aggregate: the sum of doubles that hold whole numbers; null without values.
 
-    The estimate has to be within 0.001 of the true value, or null. Unless it lies that close to a
-    half, it rounds to the same integer as the true value does.
+    High and low digits are added separately, so a huge amount and its refund do not wipe out the small ones.
+    """
+    numbers = _column(numbers)
+    high = F.rint(numbers * (1 / _LOW_PART)) * _LOW_PART
+    high_sum, low_sum = (F.sum(part).over(window) if window else F.sum(part) for part in (high, numbers - high))
+    return high_sum + low_sum
+
+
+def nearest_whole(estimate: Column, exact_answer: Column, trusted: Column | bool = True) -> Column:
+    """Round a double estimate to a whole number, asking the slow exact expression only in doubt.
+
+    Where it is ``trusted``, an estimate of ordinary size has to be within 0.001 of the true value. Unless it
+    lies that close to a half, it rounds as the true value does. It also stands where the exact answer is null.
     """
     nearest = F.rint(estimate)
-    certain = (F.abs(estimate - nearest) < 0.499) & (F.abs(estimate) < 1e11)
-    return F.when(certain, nearest.cast("bigint")).otherwise(exact_answer)
+    certain = (F.abs(estimate - nearest) < 0.499) & (F.abs(estimate) < 1e11) & trusted
+    # Adding zero turns -0.0 into 0.0.
+    return F.coalesce(F.when(~certain, exact_answer), nearest + 0.0)
 
 
-def rounded_cents(decimal: Column) -> Column:
-    """A decimal number of dollars as the nearest whole number of cents."""
-    return (F.round(decimal, 2) * 100).try_cast("bigint")
+def rounded_cents(amount: Exact) -> Column:
+    """The nearest whole number of cents; null for an amount beyond decimals."""
+    return _shifted_back(amount.round().fixed, _SHIFT - 2)
 
 
 def rounded_amount(amount: Column, places: int) -> Column:
@@ -88,10 +170,9 @@ def rounded_amount(amount: Column, places: int) -> Column:
 def share_of(amount: Column | str, ratio: Decimal) -> Column:
     """An amount times a ratio, as the double nearest to the exact product."""
     amount = _column(amount)
-    cents = F.rint(amount * 100)
+    cents = to_hundredths(amount)
     numerator, denominator = (ratio * CENT).as_integer_ratio()
-    in_decimals = (exact(amount) * F.lit(ratio)).cast("double")
-    return F.when(cents / 100 == amount, cents * numerator / denominator).otherwise(in_decimals)
+    return F.when(cents / 100 == amount, cents * numerator / denominator).otherwise((exact(amount) * ratio).to_double())
 
 
 def line_total(unit_amount: Column | str, units: Column | str) -> Column:
@@ -100,47 +181,57 @@ def line_total(unit_amount: Column | str, units: Column | str) -> Column:
     return from_hundredths(nearest_whole(estimate, rounded_cents(extended(unit_amount, units))))
 
 
+def _counted(count: Column, places: int) -> Exact:
+    """The amount that a double stands for which counts units of so many decimal places."""
+    fixed = F.try_multiply(count.try_cast("decimal(38,8)"), F.lit(10 ** (_SHIFT - places)))
+    return Exact(fixed, count / 10**places)
+
+
 def split_amount(amount: Column | str) -> tuple[Column, Column]:
-    """A double as two whole numbers that add up exactly: its cents, and the rest in its last decimal.
+    """A double as two doubles that add up without rounding: its whole cents, and the rest.
 
     The rest is null for the usual amount, which has no fraction of a cent.
     """
     amount = _column(amount)
     cents = to_hundredths(amount)
-    rest = (exact(amount) - cents * F.lit(CENT)) * int(1 / _LAST_DECIMAL)
-    return cents, F.when(F.rint(amount * 100) / 100 != amount, rest.cast("double"))
+    rest = _shifted_back((exact(amount) - _counted(cents, 2)).fixed, _SHIFT - _REST_PLACES)
+    return cents, F.when(cents / 100 != amount, rest)
 
 
-def joined_amount(cents: Column | str, rest: Column | str) -> Column:
-    """The decimal that the parts from :func:`split_amount`, or their sums, stand for."""
-    return _column(cents) * F.lit(CENT) + or_zero(_column(rest).cast("decimal(26,0)")) * F.lit(_LAST_DECIMAL)
+def joined_amount(cents: Column | str, rest: Column | str) -> Exact:
+    """The amount that the parts from :func:`split_amount`, or their sums, stand for."""
+    return _counted(_column(cents), 2) + _counted(or_zero(rest), _REST_PLACES)
 
 
-def exact_sum(amount: Column | str) -> Column:
-    """Aggregate: the exact total of a column of doubles, as a decimal; null without values."""
-    return joined_amount(*map(F.sum, split_amount(amount)))
+def exact_sum(amount: Column | str) -> Exact:
+    """Aggregate: the exact total of a column of doubles; null without values."""
+    cents, rest = split_amount(amount)
+    return joined_amount(whole_sum(cents), F.sum(rest))
 
 
-def extended_sum(unit_amount: str, units: str) -> Column:
-    """Aggregate: the exact total of doubles per unit times numbers of units, as a decimal; null without values."""
-    return joined_amount(*(F.sum(part * F.col(units)) for part in split_amount(unit_amount)))
+def extended_sum(unit_amount: str, units: str) -> Exact:
+    """Aggregate: the exact total of doubles per unit times numbers of units; null without values."""
+    return joined_amount(*(whole_sum(part * F.col(units)) for part in split_amount(unit_amount)))
 
 
 def nearest_quotient(dividend: str, divisor: str) -> Column:
-    """The quotient of two columns of whole numbers as the nearest bigint; null if the divisor is 0."""
-    halves = f"(2 * {dividend} DIV nullif({divisor}, 0))"
-    return F.expr(f"{halves} - {halves} DIV 2")
+    """The quotient of two columns of whole numbers as the nearest whole number; null if the divisor is 0."""
+    halves = f"(try_cast(2 * {dividend} AS bigint) DIV nullif({divisor}, 0))"
+    return F.expr(f"coalesce(double({halves} - {halves} DIV 2), rint(try_divide({dividend}, {divisor})))")
 
 
-def steps_in_quotient(dividend: Column | str, divisor: Column | str, step: Decimal) -> Column:
-    """The quotient of two exact numbers as the nearest whole number of steps. The divisor must not be 0.
+def steps_in_quotient(dividend: Exact, divisor: Exact, places: int) -> Column:
+    """A quotient as the nearest whole number of units of its last decimal place.
 
-    Decimal division would round twice, first to its own scale. Counting half steps rounds once.
+    Decimal division would round twice, first to its own scale. Counting half steps rounds once. The
+    result is null if the divisor is 0 as a decimal, or if there are more steps than a double can count.
     """
-    half_steps = F.call_function("div", _column(dividend), _column(divisor) * F.lit(step / 2))
-    return F.round(half_steps / 2).cast("bigint")
+    steps = 10**places
+    countable = (divisor.fixed != 0) & (F.abs(dividend.rough) * steps < F.abs(divisor.rough) * 2.0**52)
+    half_steps = F.call_function("div", (dividend * (2 * steps)).fixed, divisor.fixed)
+    return F.when(countable, F.round(half_steps / 2))
 
 
-def rounded_mean(total: Column | str, count: Column | str, places: int = 2) -> Column:
+def rounded_mean(total: Exact, count: Column | str, places: int = 2) -> Column:
     """An exact total divided by a count and rounded for a report; null if the count is 0."""
-    return F.when(_column(count) != 0, steps_in_quotient(total, count, Decimal(1).scaleb(-places)) / 10**places)
+    return F.coalesce(steps_in_quotient(total, exact(count), places) / 10**places, F.try_divide(total.rough, count))

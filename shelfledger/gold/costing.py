@@ -13,14 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.money import (
+    Exact,
     exact,
+    extended,
     from_hundredths,
     nearest_whole,
     rounded_cents,
     share_of,
     steps_in_quotient,
 )
-from shelfledger.operators.joins import Lookup, lookup_join
+from shelfledger.operators.joins import Lookup, lookup_join, prepare_lookup
 from shelfledger.operators.medians import median_by
 from shelfledger.silver.rules import PRODUCT
 from shelfledger.silver.tables import Silver
@@ -33,7 +35,7 @@ FALLBACK_COST_RATIO = Decimal("0.60")
 _DOUBLE_SAFE_DOLLARS = 1e9
 
 # A margin point is a hundredth of a percent.
-_MARGIN_POINT = Decimal("0.0001")
+_MARGIN_PLACES = 4
 
 
 def median_costs(purchases: DataFrame) -> DataFrame:
@@ -44,40 +46,49 @@ def median_costs(purchases: DataFrame) -> DataFrame:
     return median_by(purchases.where("cost_per_unit > 0"), PRODUCT, "cost_per_unit", "median_cost_per_unit")
 
 
+def stored_costs(silver: Silver) -> Lookup:
+    """The :func:`median_costs` of a silver layer and its best sellers, found once for many batches of sales."""
+    return prepare_lookup(median_costs(silver.costed_receipts)).for_rows_like(silver.sales, PRODUCT)
+
+
 @cache
 def unit_cost(known_cost: str, fallback_ratio: Decimal = FALLBACK_COST_RATIO) -> Column:
     """The cost of a unit sold: the product's known cost, or else a share of the shelf price."""
     return F.coalesce(known_cost, share_of("sales_price", fallback_ratio))
 
 
-def _exact_profit(cost: str) -> Column:
-    return exact("sales_dollars") - exact(cost) * F.col("sales_quantity")
+def _profit(cost: str) -> Exact:
+    return exact("sales_dollars") - extended(cost, "sales_quantity")
 
 
-def _rough_profit(cost: str) -> Column:
-    dollars = F.col("sales_dollars")
-    return F.when(F.abs(dollars) < _DOUBLE_SAFE_DOLLARS, dollars - F.col(cost) * F.col("sales_quantity"))
+def _fits_doubles() -> Column:
+    return F.abs("sales_dollars") < _DOUBLE_SAFE_DOLLARS
 
 
 @cache
 def profit_cents(cost: str) -> Column:
     """The profit of a sale in whole cents, given the column that holds its unit cost."""
-    return nearest_whole(_rough_profit(cost) * 100, rounded_cents(_exact_profit(cost)))
+    profit = _profit(cost)
+    return nearest_whole(profit.rough * 100, rounded_cents(profit), _fits_doubles())
 
 
 @cache
 def margin_points(cost: str) -> Column:
-    """The unrounded profit of a sale as a share of its line total, rounded to hundredths of a percent."""
-    dollars = F.col("sales_dollars")
-    exact_points = steps_in_quotient(_exact_profit(cost), exact(dollars), _MARGIN_POINT)
-    return F.when(dollars != 0, nearest_whole(F.try_divide(_rough_profit(cost) * 10_000, dollars), exact_points))
+    """The unrounded profit of a sale as a share of its line total, rounded to hundredths of a percent.
+
+    A total with more places than a decimal has, such as the residue of a subtraction, gets its margin from doubles.
+    """
+    dollars, profit = F.col("sales_dollars"), _profit(cost)
+    is_decimal = dollars.try_cast("decimal(38,18)") == dollars
+    exact_points = F.when(is_decimal, steps_in_quotient(profit, exact(dollars), _MARGIN_PLACES))
+    return nearest_whole(F.try_divide(profit.rough * 10**_MARGIN_PLACES, dollars), exact_points, _fits_doubles())
 
 
 def cost_sales(sales: DataFrame, costs: DataFrame | Lookup, fallback_ratio: Decimal = FALLBACK_COST_RATIO) -> DataFrame:
     """Add cost, profit and margin to silver sales, given the table of :func:`median_costs`.
 
     ``median_cost_per_unit`` is null where ``cost_per_unit`` is a guess. ``profit_cents`` and
-    ``margin_points`` are integers, so they add up exactly and fast.
+    ``margin_points`` are whole numbers, so they add up exactly and fast.
     """
     cost = "cost_per_unit"
     costed = lookup_join(sales, costs, PRODUCT).withColumn(cost, unit_cost("median_cost_per_unit", fallback_ratio))

@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.money import (
+    Exact,
     from_hundredths,
     joined_amount,
     nearest_quotient,
     rounded,
     rounded_mean,
     split_amount,
+    whole_sum,
 )
 from shelfledger.functions.periods import month_start
 from shelfledger.sources.scratch import materialize
@@ -24,12 +26,12 @@ from shelfledger.sources.scratch import materialize
 MEASURES = {
     "lines": "bigint",
     "units": "bigint",
-    "revenue_cents": "bigint",
+    "revenue_cents": "double",
     "revenue_rest": "double",
-    "profit_cents": "bigint",
-    "margin_points": "bigint",
+    "profit_cents": "double",
+    "margin_points": "double",
     "margin_count": "bigint",
-    "price_cents": "bigint",
+    "price_cents": "double",
     "price_rest": "double",
     "price_count": "bigint",
 }
@@ -62,8 +64,14 @@ def single_sales(costed: DataFrame) -> DataFrame:
     return costed.withColumns({"month_start": month_start("sales_date")} | _measures_of_one_sale())
 
 
+@cache
+def _sum_of(measure: str) -> Column:
+    may_be_huge = measure.endswith(("_cents", "_points"))
+    return (whole_sum(measure) if may_be_huge else F.sum(measure)).alias(measure)
+
+
 def _sums(subtotals: DataFrame) -> list[Column]:
-    return [F.expr(f"sum({measure}) AS {measure}") for measure in MEASURES if measure in subtotals.columns]
+    return [_sum_of(measure) for measure in MEASURES if measure in subtotals.columns]
 
 
 def roll_up(subtotals: DataFrame, grain: Sequence[str], **others: Column) -> DataFrame:
@@ -90,8 +98,9 @@ def measures_schema(*measures: str) -> str:
     return ", ".join(f"{measure} {MEASURES[measure]}" for measure in measures)
 
 
-def exact_revenue() -> Column:
-    """The unrounded revenue of a subtotal, as a decimal."""
+@cache
+def exact_revenue() -> Exact:
+    """The unrounded revenue of a subtotal."""
     return joined_amount("revenue_cents", "revenue_rest")
 
 
@@ -109,6 +118,7 @@ _FIGURES: dict[str, Callable[[], Column]] = {
 }
 
 
+@cache
 def figure(name: str, alias: str | None = None) -> Column:
     """A rounded report figure over the measures, such as ``avg_margin_pct``."""
     return _FIGURES[name]().alias(alias or name)

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import exact, exact_sum, extended, or_zero, rounded, rounded_mean
+from shelfledger.functions.money import Exact, exact, exact_sum, extended_sum, or_zero, rounded, rounded_mean
 from shelfledger.silver.rules import PRODUCT
 
 # Closing stock above this multiple of opening stock is overstock.
@@ -16,7 +16,7 @@ UNKNOWN_VENDOR = "Unknown"
 def _holdings(counts: DataFrame, side: str) -> DataFrame:
     """Units per product and size, valued at the unweighted mean of the counted prices."""
     units = F.sum("on_hand")
-    value = extended(exact_sum("price"), units) / F.count("*")
+    value = exact_sum("price") * units / F.count("*")
     counted = counts.where("on_hand IS NOT NULL")
     return counted.groupBy(*PRODUCT, "size").agg(units.alias(f"{side}_units"), value.alias(f"{side}_value"))
 
@@ -33,6 +33,7 @@ def inventory_delta(
     both = _holdings(opening, "opening").join(_holdings(closing, "closing"), [*PRODUCT, "size"], "full")
     vendors = purchases.groupBy(*PRODUCT).agg(F.min("vendor_name").alias("vendor_name"))
     overstocked = after > before * F.lit(overstock_ratio)
+    value_change = Exact.stored("closing_value").or_zero() - Exact.stored("opening_value").or_zero()
     in_stock = both.where(F.greatest(before, after) > 0)
     return in_stock.join(vendors, list(PRODUCT), "left").select(
         *PRODUCT,
@@ -41,7 +42,7 @@ def inventory_delta(
         before.alias("beg_on_hand"),
         after.alias("end_on_hand"),
         (after - before).alias("inventory_change"),
-        rounded(or_zero("closing_value") - or_zero("opening_value")).alias("inventory_value_change"),
+        rounded(value_change).alias("inventory_value_change"),
         F.when(after == 0, "DEPLETED").when(overstocked, "OVERSTOCKED").otherwise("STABLE").alias("stock_status"),
     )
 
@@ -55,8 +56,8 @@ def vendor_performance(purchases: DataFrame) -> DataFrame:
         .groupBy("vendor_name", *PRODUCT)
         .agg(
             F.count("*").alias("lines"),
-            F.sum(extended("cost_per_unit", "quantity")).alias("spend"),
-            F.sum(exact("cost_per_unit")).alias("cost_sum"),
+            extended_sum("cost_per_unit", "quantity").alias("spend"),
+            exact_sum("cost_per_unit").alias("cost_sum"),
             F.count("cost_per_unit").alias("cost_count"),
             F.sum(lead_days).alias("lead_sum"),
             F.count(lead_days).alias("lead_count"),
@@ -65,8 +66,8 @@ def vendor_performance(purchases: DataFrame) -> DataFrame:
     return supplied.groupBy("vendor_name").agg(
         F.count_distinct("brand").alias("brands_supplied"),
         F.count_distinct("description").alias("skus_supplied"),
-        rounded(F.sum("spend")).alias("total_purchase_spend"),
-        rounded_mean(F.sum("cost_sum"), F.sum("cost_count")).alias("avg_cost_per_unit"),
-        rounded_mean(F.sum("lead_sum"), F.sum("lead_count"), places=1).alias("avg_lead_time_days"),
+        rounded(Exact.stored("spend").total()).alias("total_purchase_spend"),
+        rounded_mean(Exact.stored("cost_sum").total(), F.sum("cost_count")).alias("avg_cost_per_unit"),
+        rounded_mean(exact(F.sum("lead_sum")), F.sum("lead_count"), places=1).alias("avg_lead_time_days"),
         F.sum("lines").alias("total_po_count"),
     )

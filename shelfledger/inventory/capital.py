@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import exact_sum, from_hundredths, or_zero, reported
+from shelfledger.functions.money import Exact, exact_sum, from_hundredths, or_zero, reported, whole_sum
 from shelfledger.functions.periods import Period
 from shelfledger.operators.columns import stack
 from shelfledger.silver.rules import PRODUCT, of_known_products
@@ -44,21 +44,17 @@ def return_on_stock(costed: DataFrame, opening: DataFrame, closing: DataFrame, p
     """
     counts = period.contains("sales_date") & F.col("profit_cents").isNotNull()
     sold = costed.groupBy("store", counts.alias("counts")).agg(
-        F.sum("profit_cents").alias("cents"), exact_sum("sales_dollars").alias("takings")
+        whole_sum("profit_cents").alias("cents"), exact_sum("sales_dollars").alias("takings")
     )
     parts = [
         sold,
         opening.select("store", F.col("inventory_value").alias("opened")),
         closing.select("store", F.col("inventory_value").alias("closed")),
     ]
-
-    def counted(name: str) -> Column:
-        return F.sum(F.when(F.col("counts"), F.col(name)))
-
     stores = stack(parts).where("store IS NOT NULL").groupBy("store")
     totals = stores.agg(
-        reported(counted("takings")).alias("revenue"),
-        from_hundredths(or_zero(counted("cents"))).alias("profit"),
+        reported(Exact.stored("takings").only_if(F.col("counts")).total()).alias("revenue"),
+        from_hundredths(or_zero(whole_sum(F.when(F.col("counts"), F.col("cents"))))).alias("profit"),
         reported(exact_sum("opened")).alias("beg_value"),
         reported(exact_sum("closed")).alias("end_value"),
     )

@@ -5,7 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import exact_sum, extended, extended_sum, line_total, or_zero, reported, rounded
+from shelfledger.functions.money import (
+    Exact,
+    exact,
+    exact_sum,
+    extended,
+    extended_sum,
+    line_total,
+    or_zero,
+    reported,
+    rounded,
+)
 from shelfledger.gold.costing import FALLBACK_COST_RATIO
 from shelfledger.operators.columns import stack
 from shelfledger.operators.joins import lookup_join
@@ -30,19 +40,19 @@ def turnover(sales: DataFrame, costs: DataFrame, opening: DataFrame, closing: Da
         .agg(
             F.sum("sales_quantity").alias("units"),
             extended_sum("sales_price", "sales_quantity").alias("shelf_value"),
-            or_zero(exact_sum("beg_value")).alias("beg_value"),
-            or_zero(exact_sum("end_value")).alias("end_value"),
+            reported(exact_sum("beg_value")).alias("beg_value"),
+            reported(exact_sum("end_value")).alias("end_value"),
         )
     )
     known = extended("median_cost_per_unit", "units")
-    guessed = F.col("shelf_value") * F.lit(FALLBACK_COST_RATIO)
+    guessed = Exact.stored("shelf_value") * FALLBACK_COST_RATIO
     cost_of_goods = or_zero(F.coalesce(rounded(known), rounded(guessed)))
-    mean_stock = reported(F.col("beg_value") + F.col("end_value")) / 2
+    mean_stock = reported(exact("beg_value") + exact("end_value")) / 2
     return products.join(costs, list(PRODUCT), "left").select(
         *PRODUCT,
         cost_of_goods.alias("cost_of_goods_sold"),
-        reported("beg_value").alias("beg_value"),
-        reported("end_value").alias("end_value"),
+        "beg_value",
+        "end_value",
         F.when(mean_stock > 0, cost_of_goods / mean_stock).alias("turnover"),
     )
 

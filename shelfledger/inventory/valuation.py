@@ -7,7 +7,7 @@ how much one task has to sort.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import extended, or_zero, rounded
+from shelfledger.functions.money import Exact, extended, or_zero, rounded
 from shelfledger.functions.periods import month_start
 from shelfledger.operators.columns import filter_here, stack
 from shelfledger.silver.rules import PRODUCT, of_known_products
@@ -34,33 +34,34 @@ def monthly_fifo_cost(opening: DataFrame, purchases: DataFrame, sales: DataFrame
     """
     day_number = F.coalesce(F.unix_date("day"), F.lit(_BEFORE_ALL_DAYS)).alias("day")
     supply = of_known_products(_supply(opening, purchases)).groupBy(*PRODUCT, day_number, "cost")
-    lots = materialize(supply.agg(F.sum("received").alias("units")).withColumn("value", extended("cost", "units")))
+    units = F.sum("received")
+    lots = materialize(supply.agg(units.alias("units"), extended("cost", units).alias("value")))
 
     cheapest_first = Window.partitionBy(*PRODUCT, "day").orderBy("cost")
     day_lots = lots.select(*PRODUCT, "day", "cost", _place_in_line(cheapest_first).alias("lot")).alias("lots")
     into_lot = F.col("into_day") - F.col("lot.start")
     same_day = [F.col(f"ends.{name}") == F.col(f"lots.{name}") for name in (*PRODUCT, "day")]
     ends = _month_ends(lots, sales).alias("ends")
-    reached = ends.join(day_lots, [*same_day, into_lot.between(1, F.col("lot.units"))], "left").select(
-        "ends.*", or_zero(F.col("value_before") + F.col("lot.value_before") + extended("cost", into_lot)).alias("value")
-    )
+    value = Exact.stored("value_before") + Exact.stored("lot.value_before") + extended("cost", into_lot)
+    in_lots = ends.join(day_lots, [*same_day, into_lot.between(1, F.col("lot.units"))], "left")
+    reached = in_lots.select("ends.*", value.or_zero().alias("value"))
 
-    def since_last_month(name: str) -> Column:
-        return F.col(name) - F.lag(name, 1, 0).over(Window.partitionBy(*PRODUCT).orderBy("month_start"))
+    def last_month(name: str) -> Column:
+        return F.lag(name).over(Window.partitionBy(*PRODUCT).orderBy("month_start"))
 
-    return reached.select(
+    return reached.withColumn("last_value", last_month("value")).select(
         *PRODUCT,
         "month_start",
         "units_sold",
-        since_last_month("units_reached").alias("units_costed"),
-        rounded(since_last_month("value")).alias("fifo_cost"),
+        (F.col("units_reached") - or_zero(last_month("units_reached"))).alias("units_costed"),
+        rounded(Exact.stored("value") - Exact.stored("last_value").or_zero()).alias("fifo_cost"),
     )
 
 
 def _place_in_line(order: WindowSpec) -> Column:
     """A row's ``units``, with the units before it as ``start`` and their value as ``value_before``."""
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    start, value_before = (or_zero(F.sum(name).over(earlier)) for name in ("units", "value"))
+    start, value_before = or_zero(F.sum("units").over(earlier)), Exact.stored("value").total(earlier).or_zero()
     return F.struct("units", start.alias("start"), value_before.alias("value_before"))
 
 
@@ -70,7 +71,11 @@ def _month_ends(lots: DataFrame, sales: DataFrame) -> DataFrame:
     events = (
         stack([lots, demand.select(*PRODUCT, month_start("sales_date").alias("month_start"), "sales_quantity")])
         .groupBy(*PRODUCT, "day", "month_start")
-        .agg(F.sum("units").alias("units"), F.sum("value").alias("value"), F.sum("sales_quantity").alias("units_sold"))
+        .agg(
+            F.sum("units").alias("units"),
+            Exact.stored("value").total().alias("value"),
+            F.sum("sales_quantity").alias("units_sold"),
+        )
     )
     is_supply = F.col("day").isNotNull()
     dated = filter_here(events, is_supply | F.col("month_start").isNotNull())

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import extended_sum
+from shelfledger.functions.money import Exact, extended_sum, reported
 from shelfledger.functions.periods import month_start
 from shelfledger.silver.rules import PRODUCT, of_known_products
 
@@ -25,7 +25,7 @@ def fit_elasticities(
     months = sold.groupBy(*PRODUCT, month_start("sales_date")).agg(
         F.sum("sales_quantity").alias("units"), extended_sum("sales_price", "sales_quantity").alias("value")
     )
-    price = F.col("value").cast("double") / F.col("units")
+    price = reported("value") / F.col("units")
     totals = F.struct("value", "units")
     products = months.groupBy(*PRODUCT).agg(
         F.count("*").cast("int").alias("month_count"),
@@ -35,7 +35,7 @@ def fit_elasticities(
         F.min_by(totals, price).alias("cheapest"),
     )
     # Multiplied out, so that prices exactly at the limit are not decided by a rounding error.
-    highest = F.col("dearest.value") * F.col("cheapest.units")
-    lowest = F.col("cheapest.value") * F.col("dearest.units")
-    informative = (F.col("month_count") >= min_months) & (highest > lowest * F.lit(min_price_spread))
+    highest = Exact.stored("dearest.value") * F.col("cheapest.units")
+    lowest = Exact.stored("cheapest.value") * F.col("dearest.units")
+    informative = (F.col("month_count") >= min_months) & (highest > lowest * min_price_spread)
     return products.where(informative).drop("dearest", "cheapest")

@@ -1,7 +1,8 @@
 """Joins from many rows to one row per key that stay parallel under hot keys."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,10 +31,15 @@ _SALTS_PER_TASK = 4
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table that is ready to be joined, and whether it is small enough to broadcast."""
+    """A table that is ready to be joined, whether it is small enough to broadcast, and any known hot keys."""
 
     frame: DataFrame
     fits_broadcast: bool
+    hot_hashes: list[int] | None = None
+
+    def for_rows_like(self, rows: DataFrame, keys: Sequence[str]) -> Self:
+        """Find the hot keys once, for all later joins with such rows. A stream cannot be sampled for its own."""
+        return self if self.fits_broadcast else replace(self, hot_hashes=_hot_key_hashes(rows, keys))
 
 
 def _broadcast_limits(spark: SparkSession) -> tuple[int, int]:
@@ -90,11 +96,13 @@ def lookup_join(
         raise ValueError(f"A lookup join is 'left' or 'inner', not {how!r}")
     if not isinstance(lookup, Lookup):
         lookup = _for_one_join(lookup)
+    if lookup.hot_hashes is None and not (skewed_like or rows).isStreaming:
+        lookup = lookup.for_rows_like(skewed_like or rows, keys)
     keys, entries = list(keys), lookup.frame
     if lookup.fits_broadcast:
         joined = rows.join(F.broadcast(entries), keys, how)
-    elif hot_hashes := _hot_key_hashes(skewed_like or rows, keys):
-        joined = _salted_join(rows, entries, keys, how, hot_hashes)
+    elif lookup.hot_hashes:
+        joined = _salted_join(rows, entries, keys, how, lookup.hot_hashes)
     else:
         joined = rows.join(entries.hint("merge"), keys, how)
     added = [name for name in entries.columns if name not in keys]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import exact_sum, from_hundredths, line_total, or_zero, reported
+from shelfledger.functions.money import Exact, exact_sum, from_hundredths, line_total, or_zero, reported, whole_sum
 from shelfledger.gold.sales_tables import BOTTLING
 
 SALE_KINDS = ("full_price", "discount", "giveaway", "return")
@@ -26,9 +26,9 @@ def explain_losses(costed: DataFrame) -> DataFrame:
     is the rise in takings that would cancel the loss at the same volume, and is null without takings.
     """
     kinds = costed.groupBy(*BOTTLING, _sale_kind().alias("kind")).agg(
-        F.sum("profit_cents").alias("cents"), exact_sum("sales_dollars").alias("revenue")
+        whole_sum("profit_cents").alias("cents"), exact_sum("sales_dollars").alias("revenue")
     )
-    profit, revenue = F.sum("cents"), reported(F.sum("revenue"))
+    profit, revenue = whole_sum("cents"), reported(Exact.stored("revenue").total())
 
     def profit_of(kind: str) -> Column:
         return from_hundredths(or_zero(F.sum(F.when(F.col("kind") == kind, F.col("cents")))))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import from_hundredths, or_zero
+from shelfledger.functions.money import from_hundredths, or_zero, whole_sum
 from shelfledger.gold.costing import median_costs, profit_cents, unit_cost
 from shelfledger.operators.joins import lookup_join
 from shelfledger.silver.rules import PRODUCT
@@ -24,7 +24,7 @@ def restate_profit(sales: DataFrame, lines: DataFrame, old_prices: DataFrame, ne
     known = lookup_join(sales, old_costs.join(new_costs, list(PRODUCT), "full"), PRODUCT)
     costed = known.withColumns({name: unit_cost(name) for name in ("old_cost", "new_cost")})
     profits = costed.withColumns({"old": profit_cents("old_cost"), "new": profit_cents("new_cost")})
-    before, after = or_zero(F.sum("old")), or_zero(F.sum("new"))
+    before, after = or_zero(whole_sum("old")), or_zero(whole_sum("new"))
     return profits.groupBy("brand").agg(
         from_hundredths(before).alias("profit_before"),
         from_hundredths(after).alias("profit_after"),

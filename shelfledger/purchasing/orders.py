@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import CENT, exact_sum, or_zero, reported
+from shelfledger.functions.money import CENT, Exact, exact, exact_sum, or_zero, reported
 from shelfledger.operators.joins import lookup_join
 from shelfledger.silver.rules import ORDER, PURCHASES
 
@@ -22,12 +22,13 @@ def _order_totals(documents: DataFrame, side: str) -> DataFrame:
 
 def reconcile_orders(lines: DataFrame, invoices: DataFrame, tolerance: Decimal = CENT) -> DataFrame:
     """What each order delivered next to what was billed for it, and the first difference between them."""
+    received, invoiced = Exact.stored("received_dollars"), Exact.stored("invoiced_dollars")
     status = (
         F.when(F.col("invoiced_rows").isNull(), "not_invoiced")
         .when(F.col("received_rows").isNull(), "not_received")
         .when(F.col("received_has_gaps") | F.col("invoiced_has_gaps"), "incomplete")
         .when(F.col("received_units") != F.col("invoiced_units"), "units_differ")
-        .when(F.abs(F.col("received_dollars") - F.col("invoiced_dollars")) > tolerance, "dollars_differ")
+        .when(abs(received - invoiced) > exact(F.lit(tolerance)), "dollars_differ")
         .otherwise("matched")
     )
     orders = _order_totals(lines, "received").join(_order_totals(invoices, "invoiced"), list(ORDER), "full")
@@ -37,8 +38,8 @@ def reconcile_orders(lines: DataFrame, invoices: DataFrame, tolerance: Decimal =
         or_zero("invoiced_rows").alias("invoice_count"),
         "received_units",
         "invoiced_units",
-        F.col("received_dollars").cast("double"),
-        F.col("invoiced_dollars").cast("double"),
+        received.to_double().alias("received_dollars"),
+        invoiced.to_double().alias("invoiced_dollars"),
         status.alias("status"),
     )
 

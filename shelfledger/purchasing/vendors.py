@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import extended, from_hundredths, or_zero, reported, rounded
+from shelfledger.functions.money import Exact, extended_sum, from_hundredths, or_zero, reported, rounded, whole_sum
 from shelfledger.functions.periods import month_start
 from shelfledger.gold.subtotals import exact_revenue, roll_up
 from shelfledger.gold.supply_tables import UNKNOWN_VENDOR
@@ -17,8 +17,8 @@ from shelfledger.sources.scratch import materialize
 def price_variance(lines: DataFrame, price_list: DataFrame) -> DataFrame:
     """Per vendor and month, what was charged for listed products against what the list says they cost."""
     listed = with_list_price(lines.where("purchase_price > 0"), price_list).where("list_price IS NOT NULL")
-    charged = F.round(F.sum(extended("purchase_price", "quantity")), 2)
-    at_list = F.round(F.sum(extended("list_price", "quantity")), 2)
+    charged = extended_sum("purchase_price", "quantity").round()
+    at_list = extended_sum("list_price", "quantity").round()
     return listed.groupBy("vendor_number", month_start("receiving_date").alias("month_start")).agg(
         F.count("*").alias("line_count"),
         F.count_if(F.col("purchase_price") > F.col("list_price")).alias("lines_above_list"),
@@ -43,8 +43,8 @@ def profit_by_vendor(subtotals: DataFrame, lines: DataFrame) -> DataFrame:
         F.sum("lines").alias("transaction_count"),
         F.count_if(F.expr("brand IS NOT NULL AND description IS NOT NULL")).alias("products_sold"),
         or_zero(F.sum("units")).alias("total_units_sold"),
-        reported(F.sum(exact_revenue())).alias("total_revenue"),
-        from_hundredths(or_zero(F.sum("profit_cents"))).alias("total_profit_dollars"),
+        reported(exact_revenue().total()).alias("total_revenue"),
+        from_hundredths(or_zero(whole_sum("profit_cents"))).alias("total_profit_dollars"),
     )
 
 
@@ -55,12 +55,12 @@ def reunite_vendors(purchases: DataFrame) -> DataFrame:
     """
     tidy_name = F.nullif(F.trim(F.upper("vendor_name")), F.lit("")).alias("name")
     numbered = purchases.where("vendor_number IS NOT NULL").groupBy("vendor_number", tidy_name)
-    aliases = materialize(numbered.agg(F.sum(extended("cost_per_unit", "quantity")).alias("spend")))
+    aliases = materialize(numbered.agg(extended_sum("cost_per_unit", "quantity").alias("spend")))
     grouped = lookup_join(aliases, linked_groups(aliases, "vendor_number", "name", "vendor_id"), ["vendor_number"])
     grouped = grouped.withColumn("vendor_id", F.coalesce("vendor_id", "vendor_number"))
     companies = grouped.groupBy("vendor_id").agg(
         F.count_distinct("vendor_number").alias("number_count"),
         F.count_distinct("name").alias("name_count"),
-        or_zero(rounded(F.sum("spend"))).alias("total_purchase_spend"),
+        or_zero(rounded(Exact.stored("spend").total())).alias("total_purchase_spend"),
     )
     return lookup_join(grouped.select("vendor_number", "vendor_id").distinct(), companies, ["vendor_id"], "inner")

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import exact, extended, or_zero, reported, rounded
+from shelfledger.functions.money import exact, extended, extended_sum, or_zero, reported, rounded
 from shelfledger.functions.periods import month_start
 from shelfledger.functions.volume import litres_per_unit
 from shelfledger.sources.extracts import SALES
@@ -27,12 +27,11 @@ def suspected_resends(sales: DataFrame) -> DataFrame:
     lines = loads.groupBy(*SALES.required).agg(
         F.sum("count").alias("rows"), (F.sum("count") - F.min_by("count", "load_date")).alias("later")
     )
-    later_revenue = F.when(F.col("later") > 0, extended("sales_dollars", "later"))
     return lines.groupBy("store", month_start("sales_date").alias("month_start")).agg(
         F.sum("rows").alias("row_count"),
         F.sum("later").alias("suspect_rows"),
         or_zero(F.sum(F.col("later") * F.col("sales_quantity"))).alias("suspect_units"),
-        reported(F.sum(later_revenue)).alias("suspect_revenue"),
+        reported(extended_sum("sales_dollars", "later")).alias("suspect_revenue"),
     )
 
 
@@ -50,12 +49,12 @@ def volume_errors(sales: DataFrame) -> DataFrame:
     The rule takes a miniature of 50 mL for a standard bottle and ignores pack counts.
     """
     sizes = sales.groupBy("size").agg(or_zero(F.sum("sales_quantity")).alias("units_sold"))
-    by_rule, labelled = exact(litres_per_unit("size")), _labelled_litres("size")
+    by_rule, labelled = litres_per_unit("size"), _labelled_litres("size")
     return sizes.select(
         "size",
         "units_sold",
         by_rule.cast("double").alias("rule_litres_per_unit"),
         labelled.cast("double").alias("label_litres_per_unit"),
         rounded(extended(by_rule, "units_sold")).alias("rule_volume"),
-        rounded(extended(by_rule - labelled, "units_sold")).alias("overstated_volume"),
+        rounded((exact(by_rule) - exact(labelled)) * F.col("units_sold")).alias("overstated_volume"),
     )

@@ -1,25 +1,22 @@
 """How much of the reported profit rests on a guessed cost."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import from_hundredths, or_zero, reported
+from shelfledger.functions.money import from_hundredths, or_zero, reported, whole_sum
 from shelfledger.gold.subtotals import exact_revenue, roll_up, single_sales
 
 
 def guessed_cost_exposure(costed: DataFrame) -> DataFrame:
     """Rows, revenue and profit per month and classification, in all and for products without a known cost."""
     sales = single_sales(costed).withColumn("guessed", F.isnull("median_cost_per_unit"))
-    parts = roll_up(sales, ["month_start", "classification", "guessed"]).withColumn("revenue", exact_revenue())
-
-    def guessed_sum(measure: str) -> Column:
-        return F.sum(F.when(F.col("guessed"), F.col(measure)))
-
+    parts = roll_up(sales, ["month_start", "classification", "guessed"])
+    guessed, profit = F.col("guessed"), F.col("profit_cents")
     return parts.groupBy("month_start", "classification").agg(
         F.sum("lines").alias("row_count"),
-        reported(F.sum("revenue")).alias("revenue"),
-        from_hundredths(or_zero(F.sum("profit_cents"))).alias("profit"),
-        or_zero(guessed_sum("lines")).alias("guessed_rows"),
-        reported(guessed_sum("revenue")).alias("guessed_revenue"),
-        from_hundredths(or_zero(guessed_sum("profit_cents"))).alias("guessed_profit"),
+        reported(exact_revenue().total()).alias("revenue"),
+        from_hundredths(or_zero(whole_sum(profit))).alias("profit"),
+        or_zero(F.sum(F.when(guessed, F.col("lines")))).alias("guessed_rows"),
+        reported(exact_revenue().only_if(guessed).total()).alias("guessed_revenue"),
+        from_hundredths(or_zero(whole_sum(F.when(guessed, profit)))).alias("guessed_profit"),
     )

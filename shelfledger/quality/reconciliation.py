@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import from_hundredths, or_zero, to_hundredths
+from shelfledger.functions.money import from_hundredths, or_zero, to_hundredths, whole_sum
 from shelfledger.gold.sales_tables import BOTTLING, ITEM, ITEM_IN_STORE
 from shelfledger.gold.tables import CONTROL_COLUMNS, SALES_TABLES, Gold
 from shelfledger.operators.columns import stack
@@ -22,6 +22,9 @@ _ROW_KEYS = {
     "classification_performance": ("classification",),
 }
 
+# From about 22 trillion dollars on, a double may be off by a cent. Only such figures are allowed that much.
+_FIRST_INEXACT_CENTS = 2.0**51
+
 
 def reconcile(name: str, table: DataFrame, subtotals: DataFrame) -> DataFrame:
     """One row that says whether a gold table's profit plus that of the sales it leaves out is all profit.
@@ -35,18 +38,23 @@ def reconcile(name: str, table: DataFrame, subtotals: DataFrame) -> DataFrame:
     shown_cents = to_hundredths(CONTROL_COLUMNS[name])
     shown = table.select(*keys, shown_cents.alias("shown_cents"), F.lit(1).alias("shown_rows"))
     sides = stack([shown, subtotals.select(*keys, "lines", "profit_cents")])
-    per_key = sides.groupBy(*keys).agg(*(F.sum(part).alias(part) for part in sides.columns if part not in keys))
+    size = F.abs(F.coalesce("shown_cents", "profit_cents"))
+    per_key = sides.groupBy(*keys).agg(
+        *(F.sum(count).alias(count) for count in ("shown_rows", "lines")),
+        *(whole_sum(cents).alias(cents) for cents in ("shown_cents", "profit_cents")),
+        F.sum(F.when(size >= _FIRST_INEXACT_CENTS, size / _FIRST_INEXACT_CENTS)).alias("slack"),
+    )
 
     left_out = F.col("shown_rows").isNull()
-    gold_profit, source_profit = or_zero(F.sum("shown_cents")), or_zero(F.sum("profit_cents"))
-    excluded_profit = or_zero(F.sum(F.when(left_out, F.col("profit_cents"))))
+    gold_profit, source_profit = or_zero(whole_sum("shown_cents")), or_zero(whole_sum("profit_cents"))
+    excluded_profit = or_zero(whole_sum(F.when(left_out, F.col("profit_cents"))))
     return per_key.agg(
         F.lit(name).alias("table_name"),
         from_hundredths(gold_profit).alias("gold_profit"),
         from_hundredths(source_profit).alias("source_profit"),
         or_zero(F.sum(F.when(left_out, F.col("lines")))).alias("excluded_rows"),
         from_hundredths(excluded_profit).alias("excluded_profit"),
-        (gold_profit + excluded_profit == source_profit).alias("balanced"),
+        (F.abs(gold_profit + excluded_profit - source_profit) <= or_zero(F.sum("slack"))).alias("balanced"),
     )
 
 

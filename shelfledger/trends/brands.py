@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import exact_sum, or_zero
+from shelfledger.functions.money import exact, exact_sum, reported
 from shelfledger.functions.periods import month_start
 from shelfledger.operators.joins import lookup_join
 from shelfledger.operators.ranking import with_running_totals
@@ -13,7 +13,7 @@ from shelfledger.sources.scratch import materialize
 def monthly_growth(sales: DataFrame) -> DataFrame:
     """Each brand's revenue and rank per month, next to those of the calendar month before."""
     months = sales.groupBy("brand", month_start("sales_date").alias("month_start"))
-    revenues = materialize(months.agg(or_zero(exact_sum("sales_dollars")).alias("revenue")).dropna())
+    revenues = materialize(months.agg(reported(exact_sum("sales_dollars")).alias("revenue")).dropna())
 
     # A month holds every brand, too many for one window. Equal revenues share a rank, so the
     # distinct revenues are ranked across tasks and looked up again.
@@ -29,12 +29,11 @@ def monthly_growth(sales: DataFrame) -> DataFrame:
         return F.when(follows_on, F.lag(name).over(in_time))
 
     paired = ranked.withColumns({"before": previous("revenue"), "previous_rank": previous("month_rank")})
-    before = F.col("before").cast("double")
-    change = (F.col("revenue") - F.col("before")).cast("double")
+    before, change = F.col("before"), (exact("revenue") - exact("before")).to_double()
     return paired.select(
         "brand",
         "month_start",
-        F.col("revenue").cast("double"),
+        "revenue",
         "month_rank",
         before.alias("previous_revenue"),
         "previous_rank",

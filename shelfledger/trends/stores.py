@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import exact_sum, from_hundredths, joined_amount, or_zero, reported
+from shelfledger.functions.money import exact, exact_sum, from_hundredths, joined_amount, or_zero, reported, whole_sum
 from shelfledger.gold.subtotals import exact_revenue, roll_up, single_sales
 from shelfledger.operators.columns import filter_here
 from shelfledger.operators.medians import with_median
@@ -30,10 +30,10 @@ def rolling_sales(costed: DataFrame) -> DataFrame:
     )
 
     def revenue_over(window: WindowSpec) -> Column:
-        return reported(joined_amount(F.sum("revenue_cents").over(window), F.sum("revenue_rest").over(window)))
+        return reported(joined_amount(whole_sum("revenue_cents", window), F.sum("revenue_rest").over(window)))
 
     def profit_over(window: WindowSpec) -> Column:
-        return from_hundredths(or_zero(F.sum("profit_cents").over(window)))
+        return from_hundredths(or_zero(whole_sum("profit_cents", window)))
 
     week, four_weeks = in_time.rowsBetween(-6, 0), in_time.rowsBetween(-27, 0)
     year_to_date = Window.partitionBy("store", F.year("sales_date")).orderBy("sales_date")
@@ -53,14 +53,16 @@ def unusual_days(sales: DataFrame, deviations: int = ANOMALY_DEVIATIONS) -> Data
 
     Medians, unlike means, are not pulled along by the very days that they are meant to find.
     """
-    days = sales.groupBy(*STORE_DAY).agg(or_zero(exact_sum("sales_dollars")).alias("revenue"))
+    days = sales.groupBy(*STORE_DAY).agg(reported(exact_sum("sales_dollars")).alias("revenue"))
     days = filter_here(days, _KNOWN_STORE_DAY).withColumn("weekday", F.dayofweek("sales_date"))
-    gap = F.col("revenue") - F.col("usual_revenue")
+    gap = (exact("revenue") - exact("usual_revenue")).to_double()
     centred = with_median(days, ["store", "weekday"], "revenue", "usual_revenue").withColumn("deviation", F.abs(gap))
     scaled = with_median(centred, ["store", "weekday"], "deviation", "usual_deviation")
     usual = F.col("usual_deviation")
-    return scaled.where((usual > 0) & (F.col("deviation") > deviations * usual)).select(
+    return scaled.where((usual > 0) & (exact("deviation") > exact(usual) * deviations)).select(
         *STORE_DAY,
-        *(reported(name).alias(name) for name in ("revenue", "usual_revenue", "usual_deviation")),
+        "revenue",
+        "usual_revenue",
+        "usual_deviation",
         F.when(gap > 0, "high").otherwise("low").alias("direction"),
     )

@@ -1,13 +1,14 @@
 import os
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
+from itertools import product
 from pathlib import Path
 
 import pytest
 
 from shelfledger.session import build_session
 from tests.awkward_tables import write_awkward_tables
-from tests.support import write_raw_tables
+from tests.support import EXTREME_AMOUNTS, write_raw_tables
 
 _OUTCOME = pytest.StashKey[Future]()
 
@@ -61,6 +62,23 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_raw_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(spark, tmp_path_factory) -> str:
+    """Tables in which every amount takes each extreme value, for a product of its own and for a shared one."""
+    fields = {
+        "sales": ("sales_dollars", "sales_price"),
+        "purchases": ("purchase_price", "dollars"),
+        "invoices": ("dollars", "freight"),
+        **dict.fromkeys(("prices", "begin_inventory", "end_inventory", "price_updates"), ("price",)),
+    }
+    tables = {name: [{}] for name in fields}
+    for number, (amount, shared) in enumerate(product(EXTREME_AMOUNTS, (True, False)), start=2):
+        keys = {"brand": 1 if shared else number, "po_number": number, "inventory_id": str(number), "update_id": number}
+        for name, columns in fields.items():
+            tables[name].append(keys | dict.fromkeys(columns, amount if name == "sales" else repr(amount)))
+    return write_raw_tables(tmp_path_factory.mktemp("extreme"), **tables)
+
+
 @pytest.fixture
 def raw_dir(spark, tmp_path_factory) -> Callable[..., str]:
     """Makes a folder of raw tables from rows that are given as changes to a plain row."""

@@ -20,6 +20,9 @@ from shelfledger.sources.extracts import EXTRACTS, FEEDS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
+# Residues of subtractions, long fractions, and barcodes that were keyed into a price field.
+EXTREME_AMOUNTS = (5e-17, 0.1 + 0.2 - 0.3, 1e-11, 1e-30, 8.004999999999999, 10 / 3, 1e13, 1.24e13 + 0.25, 1e18, 1e30)
+
 _LOADED = {"loaded_at": datetime(2024, 3, 2)}
 _GIN = {"brand": 1, "description": "Gin"}
 _STOCK = {"inventory_id": "1_A_1", "store": 1, **_GIN, "size": "750mL", "on_hand": "10", "price": "6.00"}

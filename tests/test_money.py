@@ -3,12 +3,15 @@
 import math
 import random
 from fractions import Fraction
+from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfledger.functions import money
 from shelfledger.gold.costing import margin_points, profit_cents, unit_cost
-from tests.support import frame
+from shelfledger.registry import REPORTS
+from tests.support import EXTREME_AMOUNTS, frame, rows
 
 
 def spelled(amount: float) -> Fraction:
@@ -51,21 +54,86 @@ def test_profit_and_margin_equal_those_of_exact_arithmetic(spark):
 
 
 def test_sum_is_exact_however_the_rows_are_partitioned(spark):
-    values = [0.1, 0.2, -0.3, 1e12, -1e12, *amounts(3000, 6)]
+    values = [0.1, 0.2, -0.3, 1e12, -1e12, 1e18, 1.24e13, *amounts(3000, 6), -1e18]
     table = frame(spark, "amount double", [(value,) for value in [None, *values]])
     for partitions in (1, 7):
-        assert table.repartition(partitions).agg(money.exact_sum("amount")).first()[0] == sum(map(spelled, values))
+        total = table.repartition(partitions).agg(money.exact_sum("amount").fixed).first()[0]
+        assert Fraction(total) / 10**12 == sum(map(spelled, values))
 
 
 def test_sum_of_no_values_is_null_and_is_reported_as_zero(spark):
     total = money.exact_sum("amount")
-    assert tuple(frame(spark, "amount double", [(None,)]).agg(total, money.reported(total)).first()) == (None, 0.0)
+    sums = frame(spark, "amount double", [(None,)]).agg(total.to_double(), money.reported(total))
+    assert tuple(sums.first()) == (None, 0.0)
 
 
 def test_means_round_once_and_away_from_zero(spark):
     pairs = [(total, count) for total in range(-45, 46) for count in (0, 1, 2, 3, 8, 200)]
     table = frame(spark, "total bigint, count bigint", pairs)
-    found = table.select("*", money.nearest_quotient("total", "count"), money.rounded_mean("total", "count"))
+    mean = money.rounded_mean(money.exact("total"), "count")
+    found = table.select("*", money.nearest_quotient("total", "count"), mean)
     for total, count, whole, mean in found.collect():
         assert whole == (half_up(Fraction(total, count)) if count else None)
         assert mean == (half_up(Fraction(total * 100, count)) / 100 if count else None)
+
+
+def to_cents(value: Fraction):
+    """What a double can show of a value that is rounded to two decimals."""
+    return pytest.approx(half_up(value * 100) / 100, rel=1e-15, abs=0)
+
+
+def test_no_amount_is_too_large_too_small_or_too_long_for_a_sale(spark):
+    sales = list(product([7.0, *EXTREME_AMOUNTS], (1, -3), [7.0, *EXTREME_AMOUNTS]))
+    table = frame(spark, "sales_dollars double, sales_quantity int, cost double", sales)
+    figures = profit_cents("cost") / 100, margin_points("cost") / 100, money.line_total("cost", "sales_quantity")
+    for dollars, quantity, cost, profit, margin, total in table.select("*", *figures).collect():
+        exact_profit = spelled(dollars) - spelled(cost) * quantity
+        assert profit == to_cents(exact_profit)
+        assert margin == to_cents(100 * exact_profit / spelled(dollars))
+        assert total == to_cents(spelled(cost) * quantity)
+
+
+def test_cost_guess_is_not_rounded(spark):
+    prices = frame(spark, "sales_price double, known double", [(price, None) for price in EXTREME_AMOUNTS])
+    for price, guess in prices.select("sales_price", unit_cost("known")).collect():
+        assert guess == pytest.approx(float(spelled(price) * Fraction(3, 5)), rel=3e-16, abs=1e-18)
+
+
+def test_sum_beyond_decimals_is_carried_in_doubles(spark):
+    table = frame(spark, "amount double", [(9e19,), (9e19,), (1.5,), (None,)])
+    totals = money.exact_sum("amount"), money.exact("amount").total(), (money.exact("amount") * 10).total() / F.lit(10)
+    assert tuple(table.agg(*map(money.reported, totals)).first()) == (1.8e20,) * 3
+
+
+HUGE_COST = {"purchase_price": "1.24E+13"}
+HUGE_SALE = {"sales": [{"sales_dollars": 1e13}], "purchases": [{}]}
+HUGE_SUPPLY = {"sales": [{}], "purchases": [HUGE_COST]}
+
+# A report, its raw tables, some of its columns and their values.
+LARGE_AMOUNTS = {
+    "silver_beg_inventory": (
+        {"begin_inventory": [{"price": "1.240E+13"}, {"inventory_id": "2", "on_hand": "1", "price": "1.00499999999"}]},
+        {"total_cost": [1.0, 1.24e14]},
+    ),
+    "silver_purchases": (HUGE_SUPPLY, {"total_cost": [1.24e14]}),
+    "gold_sales_by_store": (HUGE_SALE, {"total_revenue": [1e13], "total_profit_dollars": [1e13 - 7]}),
+    "kpi_totals": (HUGE_SALE, {"total_revenue": [1e13], "total_profit": [1e13 - 7]}),
+    "gold_vendor_performance": (
+        {"purchases": [{}, HUGE_COST | {"po_number": 2}]},
+        {"avg_cost_per_unit": [6.2e12 + 3.5], "total_purchase_spend": [1.24e14 + 70]},
+    ),
+    "fifo_cost_of_sales": (HUGE_SUPPLY, {"fifo_cost": [1.24e13]}),
+    "purchase_price_variance": (HUGE_SUPPLY | {"prices": [{}]}, {"variance_dollars": [1.24e14 - 65]}),
+    "vendor_identities": (HUGE_SUPPLY, {"total_purchase_spend": [1.24e14]}),
+    "inventory_shrinkage": (HUGE_SUPPLY, {"missing_value": [9 * 1.24e13]}),
+    "inventory_turnover": (HUGE_SUPPLY, {"cost_of_goods_sold": [1.24e13]}),
+}
+
+
+@pytest.mark.parametrize("name", LARGE_AMOUNTS)
+def test_large_amount_reaches_the_report(name, spark, raw_dir, side_by_side):
+    def check(name: str) -> None:
+        tables, expected = LARGE_AMOUNTS[name]
+        assert rows(REPORTS[name](spark, raw_dir(**tables)), *expected) == list(zip(*expected.values()))
+
+    side_by_side(check)

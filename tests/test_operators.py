@@ -16,6 +16,7 @@ from shelfledger.operators.fuzzy import near_pairs
 from shelfledger.operators.joins import BROADCAST_SETTING, as_of_join, lookup_join, prepare_lookup
 from shelfledger.operators.medians import median_by
 from shelfledger.operators.ranking import with_row_number, with_running_totals
+from shelfledger.operators.sizes import estimated_bytes
 from tests.support import frame, plan_of, rows, settings
 
 
@@ -54,18 +55,26 @@ def test_lookup_with_hot_keys_gives_the_rows_of_a_plain_join(large_spark, how):
     sales = large_spark.range(20_000).selectExpr("id", hot_or_rare)
     names = frame(large_spark, "key bigint, name string", [(1, "hot"), (3, "rare"), (2**40, "unused"), (None, "none")])
     joined = lookup_join(sales, names, ["key"], how)
-    assert "Union" in plan_of(joined)
+    assert "_salt" in plan_of(joined) and plan_of(joined, "simple").count("Range (") == 1
     assert rows(joined) == rows(sales.join(names, "key", how), *joined.columns)
 
 
 def test_lookup_keeps_a_mass_of_identical_rows_spread_over_the_tasks(large_spark):
-    sales = large_spark.range(300_000, numPartitions=10).selectExpr("if(id % 10 = 0, id, 1) AS key")
+    sales = large_spark.range(300_000, numPartitions=100).selectExpr("if(id % 10 = 0, id, 1) AS key")
     costs = large_spark.range(300_000).selectExpr("id AS key", "id AS cost")
-    tasks = lookup_join(sales, costs, ["key"]).groupBy(F.spark_partition_id())
-    per_task = [size for _, size in tasks.agg(F.count("cost")).collect()]
+    with settings(large_spark, {"spark.sql.shuffle.partitions": "32"}):
+        tasks = lookup_join(sales, costs, ["key"]).groupBy(F.spark_partition_id())
+        per_task = [size for _, size in tasks.agg(F.count("cost")).collect()]
     assert sum(per_task) == 300_000 and max(per_task) <= 30_000
 
 
+def test_lookup_that_is_small_only_on_disk_is_not_broadcast(spark, tmp_path):
+    spark.range(100_000).select("id", F.repeat(F.lit("x"), 2000).alias("text")).write.parquet(str(tmp_path), "overwrite")
+    lookup = spark.read.parquet(str(tmp_path))
+    assert estimated_bytes(lookup) < 2_000_000 and not prepare_lookup(lookup).fits_broadcast
+    assert "Broadcast" not in plan_of(lookup_join(spark.range(10**7), lookup, ["id"]))
+
+
 def test_prepared_lookup_outlives_the_table_it_was_made_from(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path), "overwrite")
     lookup = prepare_lookup(spark.read.parquet(str(tmp_path)))
