@@ -3,13 +3,13 @@
 import argparse
 
 from shelfledger.cli.common import session, show
-from shelfledger.gold.costing import cost_sales, median_costs
+from shelfledger.gold.costing import cost_sales, stored_costs
 from shelfledger.gold.tables import SALES_TABLES
 from shelfledger.incremental.price_list import StoredPriceList
 from shelfledger.incremental.purchases import StoredPurchases
 from shelfledger.incremental.redelivery import StoredSalesDeliveries
 from shelfledger.incremental.sales_subtotals import StoredSalesSubtotals
-from shelfledger.operators.joins import Lookup, prepare_lookup
+from shelfledger.operators.joins import Lookup
 from shelfledger.plans.reports import gold_control_totals
 from shelfledger.silver.rules import SALES
 from shelfledger.silver.tables import Silver
@@ -33,7 +33,6 @@ def add_commands(commands) -> None:
     places = argparse.ArgumentParser(add_help=False)
     places.add_argument("--table", metavar="DIR", required=True, help="where the result and its state are kept")
     places.add_argument("--silver", metavar="DIR", help="silver tables, for list prices, costs and opening stock")
-    places.add_argument("--buckets", metavar="N", type=int, help="partitions of a new table that is kept by product")
 
     merge = commands.add_parser("merge", parents=[places], help="merge one batch of raw rows into a stored table")
     merge.add_argument("feed", choices=("price_updates", "purchases", "csv_files"))
@@ -42,7 +41,7 @@ def add_commands(commands) -> None:
 
     refresh = commands.add_parser("refresh", parents=[places], help="add one batch of raw sales to the gold tables")
     refresh.add_argument("batch", metavar="PATH", help="the batch as Parquet")
-    refresh.add_argument("--batch-id", metavar="N", type=int, required=True, help="rises from batch to batch")
+    refresh.add_argument("--batch-id", metavar="N", type=int, required=True, help="a new one for each batch")
     refresh.add_argument("--database", required=True, help="catalog database of the gold tables")
     refresh.add_argument("--gold", metavar="DIR", help="location of that database if it has to be created")
     refresh.add_argument("--live", action="store_true", help="replace the gold tables without disturbing readers")
@@ -63,14 +62,14 @@ def _silver(options: argparse.Namespace) -> Silver:
 
 
 def _costs(options: argparse.Namespace) -> Lookup:
-    return prepare_lookup(median_costs(_silver(options).costed_receipts))
+    return stored_costs(_silver(options))
 
 
 def _merge(options: argparse.Namespace) -> None:
     spark = session()
     batch = spark.read.parquet(options.batch)
     if options.feed == "price_updates":
-        price_list = StoredPriceList(spark, options.table, options.buckets)
+        price_list = StoredPriceList(spark, options.table)
         if options.silver:
             price_list.start_from(_silver(options).purchase_prices)
         price_list.merge(batch)
@@ -82,7 +81,7 @@ def _merge(options: argparse.Namespace) -> None:
 
 def _refresh(options: argparse.Namespace) -> None:
     spark = session()
-    subtotals = StoredSalesSubtotals(spark, options.table, options.buckets)
+    subtotals = StoredSalesSubtotals(spark, options.table)
     subtotals.add(cost_sales(SALES.clean(spark.read.parquet(options.batch)), _costs(options)), options.batch_id)
     gold = (LiveCatalogStore if options.live else CatalogStore)(spark, options.database, options.gold)
     subtotals.publish(gold)
@@ -94,9 +93,9 @@ def _stream_job(options: argparse.Namespace) -> StreamJob:
     if kind is StoreDailyProfit:
         return StoreDailyProfit(spark, options.table, _costs(options))
     if kind is LossMakerWatch:
-        return LossMakerWatch(spark, options.table, _costs(options), options.buckets)
+        return LossMakerWatch(spark, options.table, _costs(options))
     if kind is StockPosition:
-        job = StockPosition(spark, options.table, options.buckets)
+        job = StockPosition(spark, options.table)
         job.open_with(_silver(options).beg_inventory)
         return job
     return kind(spark, options.table)

@@ -1,6 +1,6 @@
 """Loading delivered files into a typed table, with a quarantine for what cannot be loaded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.deliveries.inspection import OK, accepted_files, data_lines, with_status
@@ -16,13 +16,28 @@ def files_of(files: DataFrame, extract: Extract) -> DataFrame:
     return files.where(F.col("feed") == extract.name)
 
 
+def usable_delivery() -> Column:
+    """A file with its ``status`` in the order in which deliveries replace each other; null if it was rejected."""
+    return F.when(F.col("status") == OK, F.struct("loaded_at", "file_id"))
+
+
 def typed_rows(files: DataFrame, extract: Extract, *file_columns: str) -> DataFrame:
     """One typed row per good line. Columns are found by name, and values that do not parse are null."""
+    return convert_columns(_text_rows(files, extract, *file_columns), extract.kinds)
+
+
+def raw_rows(files: DataFrame, extract: Extract) -> DataFrame:
+    """The good lines as rows of the extract's raw table. What that holds as text stays text."""
+    typed_in_raw = {field.name: field.kind for field in extract.fields if field.raw_type != "string"}
+    return convert_columns(_text_rows(files, extract, "loaded_at"), typed_in_raw).select(*extract.raw_types)
+
+
+def _text_rows(files: DataFrame, extract: Extract, *file_columns: str) -> DataFrame:
     places = F.array(*(F.array_position("column_names", name).cast("int") - 1 for name in extract.required))
     good = filter_here(data_lines(accepted_files(files).withColumn("places", places)), "is_good")
     picked = good.withColumn("texts", F.transform("places", lambda place: field_value(F.get("fields", place))))
     texts = [F.get("texts", index).alias(name) for index, name in enumerate(extract.required)]
-    return convert_columns(picked.select("file_id", *file_columns, "line_no", *texts), extract.kinds)
+    return picked.select("file_id", *file_columns, "line_no", *texts)
 
 
 def rejected_files(files: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """The stored monthly trend."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.gold.sales_tables import BRAND_MONTH, STORE_MONTH, month_outline, sales_time_series
 from shelfledger.gold.subtotals import HEADLINE_MEASURES, measures_schema, roll_up, roll_up_together, single_sales
 from shelfledger.sources import files
-from shelfledger.sources.partitioned import PartitionedTable, by_month
+from shelfledger.sources.keyed import Batch, KeyedTable
 from shelfledger.sources.scratch import scratch_scope
 
 _GRAIN = ("month_start", "brand", "store")
@@ -27,31 +29,35 @@ class StoredMonthlyTrend:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.subtotals = PartitionedTable(
-            spark, files.join(folder, "subtotals"), _SUBTOTALS_SCHEMA, by_month("month_start")
-        )
-        month = F.make_date("sale_year", "sale_month", F.lit(1))
-        self.trend = PartitionedTable(spark, files.join(folder, "sales_time_series"), _TREND_SCHEMA, by_month(month))
+        self.subtotals = KeyedTable(spark, files.join(folder, "subtotals"), _SUBTOTALS_SCHEMA, _GRAIN, day="month_start")
+        self.trend = KeyedTable(spark, files.join(folder, "sales_time_series"), _TREND_SCHEMA, ["sale_year", "sale_month"])
 
-    def add(self, costed: DataFrame, batch_id: int) -> dict[int, int]:
-        """Add a batch of costed sales, whose id has to exceed all earlier ones.
+    def add(self, costed: DataFrame, batch_id: int) -> dict[date, int]:
+        """Add a batch of costed sales. Ids may come in any order; a used one is refused unless its sales are the same.
 
-        Returns the batch's number of rows in each month that it touches, by months such as 202403.
+        Returns the batch's number of rows in each month that it touches.
         """
         with scratch_scope(self.spark):
             sales = single_sales(costed).select(*self.subtotals.schema.names)
-            added = month_outline(*roll_up_together(sales, STORE_MONTH, BRAND_MONTH)).where("month_start IS NOT NULL")
-            months = self.subtotals.merge(added, lambda rows: roll_up(rows, _GRAIN), batch_id)
-            self.trend.replace(months, sales_time_series(self.subtotals.read(months)))
-            return dict(added.groupBy(self.subtotals.partition).agg(F.sum("lines")).collect())
+            batch = self.checked(*roll_up_together(sales, STORE_MONTH, BRAND_MONTH), batch_id)
+            self.add_checked(batch)
+            return dict(batch.rows.groupBy("month_start").agg(F.sum("lines")).collect())
+
+    def checked(self, store_months: DataFrame, brand_months: DataFrame, batch_id: int) -> Batch:
+        """A batch from its subtotals, or a refusal if the id was used for others."""
+        return self.subtotals.checked(month_outline(store_months, brand_months).where("month_start IS NOT NULL"), batch_id)
+
+    def add_checked(self, batch: Batch) -> None:
+        self.subtotals.merge_checked(batch, lambda rows: roll_up(rows, _GRAIN))
+        self.trend.upsert(sales_time_series(self.subtotals.matching(batch.rows, ["month_start"])))
 
     def read(self) -> DataFrame:
         return self.trend.read()
 
-    def refresh_report(self, added_rows: dict[int, int]) -> DataFrame:
+    def refresh_report(self, added_rows: dict[date, int]) -> DataFrame:
         """The stored trend, with what the last batch did to each month, given the result of :meth:`add`."""
         months, counts = F.lit(list(added_rows)), F.lit(list(added_rows.values()))
-        by_months = F.map_from_arrays(months.cast("array<int>"), counts.cast("array<bigint>"))
-        added = F.coalesce(F.try_element_at(by_months, self.trend.partition), F.lit(0))
+        by_months = F.map_from_arrays(months.cast("array<date>"), counts.cast("array<bigint>"))
+        added = F.coalesce(F.try_element_at(by_months, F.make_date("sale_year", "sale_month", F.lit(1))), F.lit(0))
         action = F.when(added == 0, "kept").when(added == F.col("transaction_count"), "inserted").otherwise("replaced")
         return self.read().withColumns({"added_rows": added, "refresh_action": action})

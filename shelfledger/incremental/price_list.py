@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.pricing.changes import PRICE_CHANGE_SCHEMA, deciding_changes, starting_prices, valid_changes
 from shelfledger.silver.rules import PRODUCT
-from shelfledger.sources.partitioned import PartitionedTable
+from shelfledger.sources import files
+from shelfledger.sources.keyed import KeyedTable
 
 
 class StoredPriceList:
@@ -14,8 +15,8 @@ class StoredPriceList:
     bring it back.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        self.table = PartitionedTable.bucketed(spark, path, PRICE_CHANGE_SCHEMA, PRODUCT, buckets)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = KeyedTable(spark, files.join(folder, "prices"), PRICE_CHANGE_SCHEMA, PRODUCT)
 
     def start_from(self, price_list: DataFrame) -> None:
         """Store a silver price list as the state before all updates."""

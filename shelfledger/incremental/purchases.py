@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.silver.rules import PURCHASES
 from shelfledger.silver.tables import cost_purchases
-from shelfledger.sources.partitioned import PartitionedTable, by_month
+from shelfledger.sources import files
+from shelfledger.sources.keyed import KeyedTable
 
 
 class StoredPurchases:
     """Silver purchases that end up as after a full rebuild, however the batches are cut or repeated.
 
-    The receiving date is part of the key, so a batch rewrites only the months it has deliveries in.
+    The receiving date is part of the key, so a batch reads only its own days, and it writes only its own keys.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, folder: str):
         schema = f"{PURCHASES.extract.clean_schema}, cost_per_unit double, total_cost double"
-        self.table = PartitionedTable(spark, path, schema, by_month("receiving_date"))
+        self.table = KeyedTable(spark, files.join(folder, "purchases"), schema, PURCHASES.key, day="receiving_date")
 
     def merge(self, raw_lines: DataFrame, price_list: DataFrame) -> None:
         """Clean and cost a batch of raw lines. Where a key is already stored, the preferred row stays."""

@@ -1,6 +1,7 @@
 """Backfills of incrementally kept tables from a folder of raw tables.
 
-Without ``table_dir`` the tables go to scratch space and last as long as the application.
+Without ``table_dir`` the tables go to scratch space and last as long as the application. A folder that
+was filled from other sales is refused.
 """
 
 from datetime import date
@@ -8,13 +9,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.gold.costing import cost_sales, median_costs
+from shelfledger.gold.costing import cost_sales, stored_costs
 from shelfledger.gold.tables import SALES_TABLES
 from shelfledger.incremental.batches import quarterly_batches
 from shelfledger.incremental.monthly_trend import StoredMonthlyTrend
 from shelfledger.incremental.redelivery import StoredSalesDeliveries
 from shelfledger.incremental.sales_subtotals import StoredSalesSubtotals
-from shelfledger.operators.joins import prepare_lookup
 from shelfledger.plans.reports import gold_control_totals
 from shelfledger.silver.tables import Silver
 from shelfledger.sources.extracts import RawTables
@@ -28,7 +28,7 @@ BUILT_ON = date(2024, 10, 1)
 def _costed_batches(spark: SparkSession, data_dir: str, day: date) -> tuple[DataFrame, DataFrame]:
     """The costed sales that were loaded before a day, and those loaded since."""
     silver = Silver.over(spark, data_dir)
-    costs = prepare_lookup(median_costs(silver.costed_receipts))
+    costs = stored_costs(silver)
     known_then = F.col("loaded_at") < F.lit(day).cast("timestamp_ntz")
     return cost_sales(silver.sales.where(known_then), costs), cost_sales(silver.sales.where(~known_then), costs)
 

@@ -1,29 +1,24 @@
 """Delivered files stored so that a resend replaces what came before it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.deliveries.inspection import OK, with_status
-from shelfledger.deliveries.loading import files_of, typed_rows
+from shelfledger.deliveries.inspection import with_status
+from shelfledger.deliveries.loading import files_of, typed_rows, usable_delivery
 from shelfledger.functions.money import exact_sum, or_zero, reported
 from shelfledger.operators.columns import stack
 from shelfledger.sources import files
 from shelfledger.sources.extracts import SALES
-from shelfledger.sources.partitioned import PartitionedTable, by_month
+from shelfledger.sources.keyed import KeyedTable
 from shelfledger.sources.scratch import materialize, scratch_scope
 
 _LOG_SCHEMA = "file_id bigint, file_name string, loaded_at timestamp_ntz, status string"
 
 
-def _usable_delivery() -> Column:
-    """A log entry in the order in which deliveries replace each other; null if it was rejected."""
-    return F.when(F.col("status") == OK, F.struct("loaded_at", "file_id"))
-
-
 def _changeovers(log: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The arrivals that come into force, marked ``incoming``, and the logged deliveries that they replace."""
     sides = {"logged": log, "arrived": arrivals}
-    deliveries = stack(entries.select("file_name", _usable_delivery().alias(side)) for side, entries in sides.items())
+    deliveries = stack(entries.select("file_name", usable_delivery().alias(side)) for side, entries in sides.items())
     latest = deliveries.groupBy("file_name").agg(*(F.max(side).alias(side) for side in sides))
     replaced = latest.where("logged IS NULL OR arrived > logged")
     both = replaced.selectExpr("stack(2, arrived, true, logged, false) AS (delivery, incoming)")
@@ -33,34 +28,35 @@ def _changeovers(log: DataFrame, arrivals: DataFrame) -> DataFrame:
 class StoredSalesDeliveries:
     """The rows of the last usable delivery of every sales file, and a log of all deliveries.
 
-    Rows are partitioned by the month in which their file landed. A batch rewrites its own months and
-    those of the files it replaces. It is logged last, so one that failed is simply run again before the next.
+    A batch writes the rows of its own files and deletes those of the files that they replace. It is logged
+    last, so one that failed is simply run again before the next.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.log = PartitionedTable(spark, files.join(folder, "log"), _LOG_SCHEMA, by_month("loaded_at"))
-        schema = f"file_id bigint, line_no int, {SALES.clean_schema}"
-        self.rows = PartitionedTable(spark, files.join(folder, "sales"), schema, by_month("loaded_at"))
+        self.log = KeyedTable(spark, files.join(folder, "log"), _LOG_SCHEMA, ["file_name", "file_id"])
+        schema = f"file_id bigint, line_no int, {SALES.clean_schema}, load_date date"
+        self.rows = KeyedTable(spark, files.join(folder, "sales"), schema, ["file_id", "line_no"], day="load_date")
 
     def load(self, delivered_files: DataFrame) -> None:
         """Load a batch of files. Batches may come in any order and more than once."""
         delivered = files_of(delivered_files, SALES)
         with scratch_scope(self.spark):
             arrivals = materialize(with_status(delivered).select(*self.log.schema.names))
-            changeovers = materialize(_changeovers(self.log.read(), arrivals))
-            months = self.rows.partitions_of(changeovers)
-            kept = self.rows.read(months).join(changeovers, "file_id", "anti")
+            changeovers = materialize(_changeovers(self.log.matching(arrivals, ["file_name"]), arrivals))
+            load_date = {"load_date": F.col("loaded_at").cast("date")}
+            old = self.rows.matching(changeovers.where("NOT incoming").withColumns(load_date), ["file_id"])
             new = typed_rows(delivered.join(changeovers.where("incoming"), "file_id", "semi"), SALES, "loaded_at")
-            self.rows.replace(months, kept.unionByName(new))
-            self.log.merge(arrivals, lambda entries: entries.distinct())
+            changes = stack([new.withColumns(load_date), old.select(*self.rows.keys, "load_date")])
+            self.rows.upsert(changes, deleted=F.isnull("loaded_at"))
+            self.log.upsert(arrivals)
 
     def summary(self) -> DataFrame:
         """One row per file name with a delivery in force, with the rows and revenue that are stored for it."""
         stored = self.rows.read().groupBy("file_id")
         totals = stored.agg(F.count("*").alias("rows"), exact_sum("sales_dollars").alias("revenue"))
         names = self.log.read().groupBy("file_name")
-        in_force = names.agg(F.max(_usable_delivery())["file_id"].alias("file_id"), F.count("*").alias("deliveries"))
+        in_force = names.agg(F.max(usable_delivery())["file_id"].alias("file_id"), F.count("*").alias("deliveries"))
         return in_force.where("file_id IS NOT NULL").join(totals, "file_id", "left").select(
             "file_name",
             "file_id",

@@ -4,13 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfledger.gold.sales_tables import ITEM_IN_STORE
-from shelfledger.gold.subtotals import MEASURES, measures_schema, roll_up, single_sales
+from shelfledger.gold.sales_tables import BRAND_MONTH, ITEM_IN_STORE, STORE_MONTH
+from shelfledger.gold.subtotals import MEASURES, measures_schema, roll_up, roll_up_together, single_sales
 from shelfledger.gold.tables import SALES_TABLES
 from shelfledger.incremental.monthly_trend import StoredMonthlyTrend
 from shelfledger.parallel import for_each
 from shelfledger.sources import files
-from shelfledger.sources.partitioned import PartitionedTable
+from shelfledger.sources.keyed import KeyedTable
 from shelfledger.sources.scratch import scratch_scope
 from shelfledger.sources.stores import CatalogStore
 
@@ -24,14 +24,24 @@ class StoredSalesSubtotals:
     A sale keeps the cost it was added with. Once median costs have moved, a full load restates it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.items = PartitionedTable.bucketed(spark, files.join(folder, "items"), _SCHEMA, ITEM_IN_STORE, buckets)
+        self.items = KeyedTable(spark, files.join(folder, "items"), _SCHEMA, ITEM_IN_STORE)
         self.months = StoredMonthlyTrend(spark, files.join(folder, "months"))
 
     def add(self, costed: DataFrame, batch_id: int) -> None:
-        """Add a batch of costed sales, whose id has to exceed all earlier ones."""
-        for_each(self.spark, lambda add_to: add_to(costed, batch_id), [self._add_to_items, self.months.add])
+        """Add a batch of costed sales, which are read once.
+
+        Ids may come in any order. A batch that was added before is skipped, and other sales under a used id are
+        refused before anything is written.
+        """
+        with scratch_scope(self.spark):
+            items, *by_month = roll_up_together(single_sales(costed), ITEM_IN_STORE, STORE_MONTH, BRAND_MONTH)
+            merges = [
+                partial(self.items.merge_checked, self.items.checked(items, batch_id), partial(roll_up, grain=ITEM_IN_STORE)),
+                partial(self.months.add_checked, self.months.checked(*by_month, batch_id)),
+            ]
+            for_each(self.spark, lambda merge: merge(), merges)
 
     def read(self, name: str) -> DataFrame:
         """A gold table about sales, over all batches so far."""
@@ -41,7 +51,3 @@ class StoredSalesSubtotals:
         """Replace the eight tables in the catalog."""
         with scratch_scope(self.spark), gold.publication():
             for_each(self.spark, lambda name: gold.write(name, self.read(name)), SALES_TABLES)
-
-    def _add_to_items(self, costed: DataFrame, batch_id: int) -> None:
-        add_up = partial(roll_up, grain=ITEM_IN_STORE)
-        self.items.merge(add_up(single_sales(costed)), add_up, batch_id)

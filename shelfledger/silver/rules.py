@@ -50,12 +50,16 @@ class CleaningRule:
         """The usable rows, one per key."""
         return self.deduplicate(self.usable(bronze))
 
+    def preference_through(self, last_column: str) -> tuple[str, ...]:
+        """The preference columns that decide which value of ``last_column`` stays."""
+        return self.preference[: self.preference.index(last_column) + 1]
+
     def deduplicate_through(self, usable: DataFrame, last_column: str) -> DataFrame:
         """The preferred rows with only their key and the preference columns up to ``last_column``.
 
         Later columns only break ties between rows that agree on these, so they need not be read.
         """
-        leading = self.preference[: self.preference.index(last_column) + 1]
+        leading = self.preference_through(last_column)
         return keep_least(usable.select(*self.key, *leading), self.key, leading)
 
 

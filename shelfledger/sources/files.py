@@ -29,13 +29,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
-def any_entry(spark: SparkSession, folder: str) -> str | None:
-    """The path of one entry of a folder, found without listing the rest; ``None`` if it is empty."""
-    file_system, hadoop_path = _locate(spark, folder)
-    entries = file_system.listStatusIterator(hadoop_path)
-    return entries.next().getPath().toString() if entries.hasNext() else None
-
-
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists. Having no content, it cannot be half written."""
     file_system, hadoop_path = _locate(spark, path)
@@ -49,6 +42,13 @@ def write_new(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_small(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, hadoop_path = _locate(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that is not in use."""
     file_system, source = _locate(spark, path)

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as raw rows land.
 
-Rows arrive months late and still have to count, so no watermark could ever release state. The jobs
-therefore keep their running state in partitioned tables and not in the executors' state stores:
-memory stays flat, and a micro-batch touches only the partitions that it has rows for.
+Running totals lie in Spark's state store, and a micro-batch writes only the keys that it has changed. Rows
+arrive months late and still have to count, so no watermark releases state. Use the RocksDB state store,
+as :func:`shelfledger.session.build_session` does, to keep it off the executors' heaps.
 """

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfledger.operators.columns import stack
 from shelfledger.operators.dedup import keep_least
 from shelfledger.silver.rules import INVOICES, ORDER, PURCHASES
-from shelfledger.sources.partitioned import PartitionedTable, by_month, months_around
+from shelfledger.sources.keyed import KeyedTable
 from shelfledger.streaming.job import MergingJob
 
 # An invoice covers a delivery if it is dated from this many days before it to this many days after.
@@ -22,74 +22,47 @@ class InvoiceRegister(MergingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"{INVOICES.extract.clean_schema}, copies bigint"
-        self.invoices = PartitionedTable(spark, self._path("invoices"), schema, by_month("invoice_date"))
+        self.invoices = KeyedTable(spark, self._path("invoices"), schema, INVOICES.key)
 
     def events(self, raw_invoices: DataFrame) -> DataFrame:
-        return INVOICES.usable(raw_invoices).withColumn("copies", F.lit(1))
+        first_loaded = ["loaded_at", *INVOICES.preference]
+        return keep_least(INVOICES.usable(raw_invoices), INVOICES.key, first_loaded, copies=F.count("*"))
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
-        def first_copies(rows: DataFrame) -> DataFrame:
-            return keep_least(rows, INVOICES.key, ["loaded_at", *INVOICES.preference], copies=F.sum("copies"))
-
-        self.invoices.merge(events, first_copies, batch_id)
+        self.invoices.upsert(events)
 
     def read(self) -> DataFrame:
         return self.invoices.read()
 
 
-def match_invoices(deliveries: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Each delivery with every invoice of its order that covers it, or with nulls if there is none.
-
-    Time is cut into bands as wide as the matching window and made part of the join key, so even an
-    order that runs for years is compared only with its neighbours in time.
-    """
-
-    def band(day: Column) -> Column:
-        return F.floor(F.unix_date(day) / (DAYS_EARLY + DAYS_LATE + 1))
-
-    reach = F.sequence(band(F.date_sub("invoice_date", DAYS_LATE)), band(F.date_add("invoice_date", DAYS_EARLY)))
-    banded = invoices.withColumn("band", F.explode(reach))
-    billed = banded.select(F.struct(*ORDER, "band").alias("billed"), "invoice_date")
-    days = F.datediff("invoice_date", "receiving_date")
-    covers = [
-        *(F.col(name) == F.col("billed")[name] for name in ORDER),
-        band(F.col("receiving_date")) == F.col("billed.band"),
-        days.between(-DAYS_EARLY, DAYS_LATE),
-    ]
-    paired = deliveries.select(*ORDER, "receiving_date").join(billed, covers, "left")
-    return paired.select(*ORDER, "receiving_date", "invoice_date", days.alias("days_to_invoice"))
-
-
 class InvoiceMatcher(MergingJob):
     """Pairs deliveries with invoices, whichever comes first.
 
-    A delivery is stored as uncovered until an invoice for it arrives. Both sides are remembered by
-    month, and a batch pairs again only the months of the deliveries that it can have affected.
+    The state holds each order's days of delivery and of invoicing, two sets that the calendar bounds. A batch
+    pairs again only the orders that it has a document for, and stores each delivery with the invoices that cover it.
     """
 
     sources = (PURCHASES.extract, INVOICES.extract)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "vendor_number bigint, po_number bigint, receiving_date date, invoice_date date"
-        document_date = F.coalesce("receiving_date", "invoice_date")
-        self.documents = PartitionedTable(spark, self._path("documents"), schema, by_month(document_date))
-        self.pairs = PartitionedTable(
-            spark, self._path("pairs"), f"{schema}, days_to_invoice int", by_month("receiving_date")
-        )
+        schema = "vendor_number bigint, po_number bigint, receiving_date date, covered_by array<date>"
+        self.deliveries = KeyedTable(spark, self._path("deliveries"), schema, [*ORDER, "receiving_date"])
 
     def events(self, raw_purchases: DataFrame, raw_invoices: DataFrame) -> DataFrame:
         deliveries = PURCHASES.usable(raw_purchases).select(*ORDER, "receiving_date")
         invoices = INVOICES.usable(raw_invoices).select(*ORDER, "invoice_date")
-        return stack([deliveries.dropna(), invoices.dropna()])
+        orders = stack([deliveries.dropna(), invoices.dropna()]).groupBy(*ORDER)
+        return orders.agg(F.collect_set("receiving_date").alias("received"), F.collect_set("invoice_date").alias("billed"))
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
-        months = self.documents.merge(events, lambda documents: documents.distinct())
-        affected = months_around(months, days_before=DAYS_LATE, days_after=DAYS_EARLY)
-        in_reach = months_around(affected, days_before=DAYS_EARLY, days_after=DAYS_LATE)
-        deliveries = self.documents.read(affected).where("receiving_date IS NOT NULL")
-        invoices = self.documents.read(in_reach).where("invoice_date IS NOT NULL")
-        self.pairs.replace(affected, match_invoices(deliveries, invoices))
+        def covers(invoice_date: Column) -> Column:
+            return F.datediff(invoice_date, "receiving_date").between(-DAYS_EARLY, DAYS_LATE)
+
+        deliveries = events.withColumn("receiving_date", F.explode("received"))
+        self.deliveries.upsert(deliveries.withColumn("covered_by", F.filter("billed", covers)))
 
     def read(self) -> DataFrame:
-        return self.pairs.read()
+        """Each delivery with every invoice that covers it, or with nulls if there is none."""
+        pairs = self.deliveries.read().select(*ORDER, "receiving_date", F.explode_outer("covered_by").alias("invoice_date"))
+        return pairs.withColumn("days_to_invoice", F.datediff("invoice_date", "receiving_date"))

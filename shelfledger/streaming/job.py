@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfledger.sources import files
 from shelfledger.sources.extracts import Extract
-from shelfledger.sources.scratch import scratch_scope
+from shelfledger.sources.scratch import materialize, scratch_scope
 
 
 def landed_rows(spark: SparkSession, extract: Extract, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -68,7 +68,7 @@ class MergingJob(StreamJob):
 
     @abstractmethod
     def events(self, *raw_streams: DataFrame) -> DataFrame:
-        """The raw streams as one stream of clean rows."""
+        """The raw streams as one stream of clean rows, or of running totals, of which a batch has the changed ones."""
 
     @abstractmethod
     def apply(self, events: DataFrame, batch_id: int) -> None:
@@ -77,6 +77,7 @@ class MergingJob(StreamJob):
     def _writer(self, *raw_streams: DataFrame) -> DataStreamWriter:
         def apply_in_scope(events: DataFrame, batch_id: int) -> None:
             with scratch_scope(self.spark):
-                self.apply(events, batch_id)
+                # Spark commits a batch's state only once all its rows have been read, even if the tables have it.
+                self.apply(materialize(events), batch_id)
 
-        return self.events(*raw_streams).writeStream.foreachBatch(apply_in_scope)
+        return self.events(*raw_streams).writeStream.outputMode("update").foreachBatch(apply_in_scope)

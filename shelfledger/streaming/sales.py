@@ -1,16 +1,13 @@
 """Jobs over the stream of till lines."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfledger.functions.money import exact_sum, reported
+from shelfledger.functions.money import exact_sum, or_zero, reported
 from shelfledger.gold.costing import cost_sales
 from shelfledger.gold.sales_tables import BOTTLING, with_advice
 from shelfledger.gold.subtotals import (
-    HEADLINE_MEASURES,
     TOTAL_MEASURES,
     exact_revenue,
     figure,
@@ -19,20 +16,22 @@ from shelfledger.gold.subtotals import (
     roll_up,
     single_sales,
 )
-from shelfledger.operators.columns import filter_here
 from shelfledger.operators.joins import Lookup
 from shelfledger.silver.rules import SALES
-from shelfledger.sources.partitioned import PartitionedTable, by_month
+from shelfledger.sources.keyed import KeyedTable
 from shelfledger.streaming.job import MergingJob, StreamJob
 from shelfledger.trends.stores import STORE_DAY
 
-_TOTALS_SCHEMA = f"brand bigint, description string, size string, {measures_schema(*HEADLINE_MEASURES)}"
 _LOSSES_SCHEMA = (
     "brand bigint, description string, size string, total_units_sold bigint, total_revenue double, "
     "total_profit_dollars double, avg_margin_pct double, recommendation string"
 )
 
 
+def _subtotals(raw_sales: DataFrame, costs: Lookup) -> DataFrame:
+    return single_sales(cost_sales(SALES.clean(raw_sales), costs))
+
+
 class SalesIngest(StreamJob):
     """Appends arriving sales to a silver table. Spark's file sink makes each row appear exactly once."""
 
@@ -67,22 +66,20 @@ class StoreDailyProfit(MergingJob):
         super().__init__(spark, folder)
         self.costs = costs
         schema = f"store bigint, sales_date date, {measures_schema('lines', *TOTAL_MEASURES)}"
-        self.days = PartitionedTable(spark, self._path("store_days"), schema, by_month("sales_date"))
+        self.days = KeyedTable(spark, self._path("store_days"), schema, STORE_DAY)
 
     def events(self, raw_sales: DataFrame) -> DataFrame:
-        return SALES.clean(raw_sales).drop("loaded_at")
+        return roll_up(_subtotals(raw_sales, self.costs), STORE_DAY).select(*self.days.schema.names)
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
-        add_up = partial(roll_up, grain=STORE_DAY)
-        days = add_up(single_sales(cost_sales(events, self.costs)))
-        self.days.merge(filter_here(days, "sales_date IS NOT NULL"), add_up, batch_id)
+        self.days.upsert(events.where("sales_date IS NOT NULL"))
 
     def read(self) -> DataFrame:
         return self.days.read().select(
             *STORE_DAY,
             figure("transaction_count"),
             figure("total_units_sold"),
-            exact_revenue().cast("double").alias("total_revenue"),
+            exact_revenue().to_double().alias("total_revenue"),
             figure("total_profit_dollars"),
         )
 
@@ -90,25 +87,21 @@ class StoreDailyProfit(MergingJob):
 class LossMakerWatch(MergingJob):
     """Keeps the list of products that have lost money so far. One that recovers leaves the list.
 
-    Running totals are stored for all products, since any of them can slip into a loss later.
+    Running totals are kept for all products, since any of them can slip into a loss later.
     """
 
     sources = (SALES.extract,)
 
-    def __init__(self, spark: SparkSession, folder: str, costs: Lookup, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str, costs: Lookup):
         super().__init__(spark, folder)
         self.costs = costs
-        self.totals = PartitionedTable.bucketed(spark, self._path("totals"), _TOTALS_SCHEMA, BOTTLING, buckets)
-        self.losses = PartitionedTable(spark, self._path("loss_makers"), _LOSSES_SCHEMA, self.totals.partition)
+        self.losses = KeyedTable(spark, self._path("loss_makers"), _LOSSES_SCHEMA, BOTTLING)
 
     def events(self, raw_sales: DataFrame) -> DataFrame:
-        return SALES.clean(raw_sales).drop("loaded_at")
+        return roll_up(_subtotals(raw_sales, self.costs), BOTTLING).select(*BOTTLING, *headline_figures())
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
-        add_up = partial(roll_up, grain=BOTTLING)
-        buckets = self.totals.merge(add_up(single_sales(cost_sales(events, self.costs))), add_up, batch_id)
-        losing = self.totals.read(buckets).where("profit_cents < 0")
-        self.losses.replace(buckets, with_advice(losing.select(*BOTTLING, *headline_figures())))
+        self.losses.upsert(with_advice(events), deleted=or_zero("total_profit_dollars") >= 0)
 
     def read(self) -> DataFrame:
         return self.losses.read()

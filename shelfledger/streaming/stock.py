@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.money import or_zero
 from shelfledger.operators.columns import stack
-from shelfledger.operators.dedup import keep_least
 from shelfledger.silver.rules import PRODUCT, PURCHASES, SALES, of_known_products
-from shelfledger.sources.partitioned import PartitionedTable, by_month
-from shelfledger.sources.scratch import materialize
+from shelfledger.sources.keyed import KeyedTable
 from shelfledger.streaming.job import MergingJob
 
 _UNITS = ("opening_units", "received_units", "sold_units")
@@ -17,6 +15,12 @@ _POSITION_SCHEMA = (
     "last_movement date"
 )
 
+_ENTRY = (*PURCHASES.key, "is_sale")
+_ENTRY_SCHEMA = (
+    "vendor_number bigint, po_number bigint, brand bigint, description string, receiving_date date, "
+    "is_sale boolean, received_units bigint, sold_units bigint"
+)
+
 # Spark numbers micro-batches from 0, and the opening stock comes before them all.
 _OPENING_BATCH = -1
 
@@ -29,54 +33,43 @@ def _add_up(movements: DataFrame) -> DataFrame:
 class StockPosition(MergingJob):
     """Keeps each product's chain-wide book stock.
 
-    A resent purchase line must count once, and may correct the quantity. The lines seen so far are
-    therefore stored too, and a batch adds only the difference that it makes to them.
+    A resent purchase line must count once, and may correct the quantity. The state therefore has an entry for
+    each line and one for each product's sales. What has been booked for an entry is stored, and a batch adds to
+    the positions only the difference that it makes to its entries.
     """
 
     sources = (PURCHASES.extract, SALES.extract)
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.positions = PartitionedTable.bucketed(spark, self._path("positions"), _POSITION_SCHEMA, PRODUCT, buckets)
-        self.lines = PartitionedTable(
-            spark, self._path("purchase_lines"), PURCHASES.extract.clean_schema, by_month("receiving_date")
-        )
+        self.positions = KeyedTable(spark, self._path("positions"), _POSITION_SCHEMA, PRODUCT)
+        self.booked = KeyedTable(spark, self._path("booked"), _ENTRY_SCHEMA, _ENTRY, day="receiving_date")
 
     def open_with(self, opening: DataFrame) -> None:
         """Enter the opening stock count. This belongs before the first start; repeating it changes nothing."""
         self._move(of_known_products(opening).selectExpr(*PRODUCT, "on_hand AS opening_units"), _OPENING_BATCH)
 
     def events(self, raw_purchases: DataFrame, raw_sales: DataFrame) -> DataFrame:
-        line = F.struct(*self.lines.schema.names).alias("line")
-        deliveries = of_known_products(PURCHASES.usable(raw_purchases)).select(line)
-        sales = of_known_products(SALES.clean(raw_sales)).select(*PRODUCT, "sales_quantity", "sales_date")
-        return stack([deliveries, sales])
+        line = F.struct(*PURCHASES.preference_through("quantity")).alias("line")
+        deliveries = PURCHASES.usable(raw_purchases).select(*PURCHASES.key, line)
+        sales = SALES.clean(raw_sales).select(*PRODUCT, "sales_quantity", "sales_date")
+        movements = of_known_products(stack([deliveries, sales])).withColumn("is_sale", F.isnull("line"))
+        return movements.groupBy(*_ENTRY).agg(
+            F.min("line")["quantity"].alias("received_units"),
+            F.sum("sales_quantity").alias("sold_units"),
+            F.max(F.coalesce("receiving_date", "sales_date")).alias("last_movement"),
+        )
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
-        totals = F.sum("sales_quantity").alias("sold_units"), F.max("sales_date").alias("last_movement")
-        condensed = materialize(events.groupBy("line", *PRODUCT).agg(*totals))
-        new_lines = condensed.where("line IS NOT NULL").select("line.*")
-        sold = condensed.where("line IS NULL").drop("line")
-        # Positions go first: until they are complete, a second try needs the lines as they were.
-        self._move(stack([self._received(new_lines), sold]), batch_id)
-        self.lines.merge(new_lines, PURCHASES.deduplicate)
+        undone = self.booked.matching(events).withColumns({name: -F.col(name) for name in ("received_units", "sold_units")})
+        # Positions go first: until they are complete, a second try needs the bookings as they were.
+        self._move(stack([events, undone]), batch_id)
+        self.booked.upsert(events)
 
     def read(self) -> DataFrame:
         book_units = F.expr("opening_units + received_units - sold_units").alias("book_units")
         return self.positions.read().select(*PRODUCT, *_UNITS, book_units, "last_movement")
 
-    def _received(self, new_lines: DataFrame) -> DataFrame:
-        """For each key among the new lines, the units of the line that now stands less those counted so far."""
-        stored = self.lines.read(self.lines.partitions_of(new_lines)).withColumn("counted", F.col("quantity"))
-        standing = keep_least(
-            stack([stored, new_lines]),
-            PURCHASES.key,
-            PURCHASES.preference,
-            counted=or_zero(F.max("counted")),
-            in_batch=F.bool_or(F.col("counted").isNull()),
-        )
-        changed = standing.where("in_batch")
-        return changed.selectExpr(*PRODUCT, "quantity - counted AS received_units", "receiving_date AS last_movement")
-
     def _move(self, movements: DataFrame, batch_id: int) -> None:
-        self.positions.merge(_add_up(movements.to(self.positions.schema)), _add_up, batch_id)
+        if batch_id not in self.positions.applied():
+            self.positions.merge(_add_up(movements.to(self.positions.schema)), _add_up, batch_id)

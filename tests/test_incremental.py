@@ -1,5 +1,6 @@
 """Tables that are kept current batch by batch end up as after a full rebuild."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfledger.gold.costing import costed_sales
@@ -7,8 +8,11 @@ from shelfledger.incremental.batches import quarterly_batches
 from shelfledger.incremental.monthly_trend import StoredMonthlyTrend
 from shelfledger.incremental.price_list import StoredPriceList
 from shelfledger.incremental.purchases import StoredPurchases
+from shelfledger.incremental.queries import time_series_late_refresh
+from shelfledger.incremental.sales_subtotals import StoredSalesSubtotals
 from shelfledger.silver.tables import Silver
 from shelfledger.sources.extracts import RawTables
+from shelfledger.sources.keyed import BatchConflict
 from tests.support import assert_matches_definition, data_files, raw_frame, rows
 
 
@@ -43,7 +47,7 @@ def test_late_sales_rewrite_only_their_own_months(spark, raw_dir, tmp_path):
 
     trend = StoredMonthlyTrend(spark, str(tmp_path))
     trend.add(costed({"sales_date": "2024-02-01"}, {}), batch_id=0)
-    february = data_files(tmp_path / "sales_time_series" / "part=202402")
+    before = data_files(tmp_path / "sales_time_series")
     late = costed({}, {"brand": 2}, {"sales_date": "2024-04-01"}, {"sales_date": None})
     trend.add(late, batch_id=1)
     report = trend.refresh_report(trend.add(late, batch_id=1))
@@ -53,4 +57,26 @@ def test_late_sales_rewrite_only_their_own_months(spark, raw_dir, tmp_path):
         (3, 3, 2, 2, "replaced"),
         (4, 1, 1, 1, "inserted"),
     ]
-    assert february and all(file.exists() for file in february)
+    after = data_files(tmp_path / "sales_time_series")
+    assert before < after and set(rows(spark.read.parquet(*map(str, after - before)), "sale_month")) == {(3,), (4,)}
+
+
+def test_sales_batches_count_once_in_any_order_and_a_used_id_is_refused(spark, raw_dir, tmp_path):
+    one, hundred, moved = (
+        costed_sales(Silver.over(spark, raw_dir(sales=sales))) for sales in ([{}], [{}] * 100, [{"sales_date": "2024-05-01"}])
+    )
+    subtotals = StoredSalesSubtotals(spark, str(tmp_path))
+    for costed, batch_id in ((one, 2), (hundred, 1), (one, 2)):
+        subtotals.add(costed, batch_id)
+    stored = data_files(tmp_path)
+    with pytest.raises(BatchConflict):
+        subtotals.add(moved, 2)
+    assert data_files(tmp_path) == stored
+    for name in ("sales_by_store", "sales_time_series"):
+        assert rows(subtotals.read(name), "transaction_count") == [(101,)]
+
+
+def test_backfill_refuses_a_folder_that_was_filled_from_other_sales(spark, raw_dir, tmp_path):
+    time_series_late_refresh(spark, raw_dir(sales=[{}] * 2), str(tmp_path))
+    with pytest.raises(BatchConflict):
+        time_series_late_refresh(spark, raw_dir(sales=[{}] * 5), str(tmp_path))

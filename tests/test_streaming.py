@@ -7,14 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfledger.gold.costing import median_costs
-from shelfledger.operators.joins import prepare_lookup
+from shelfledger.gold.costing import stored_costs
 from shelfledger.silver.tables import Silver
 from shelfledger.streaming.invoices import InvoiceMatcher, InvoiceRegister
 from shelfledger.streaming.job import StreamJob
 from shelfledger.streaming.sales import LossMakerWatch, SalesIngest, StoreDailyProfit
 from shelfledger.streaming.stock import StockPosition
-from tests.support import assert_matches_definition, raw_frame, rows
+from tests.support import assert_matches_definition, data_files, raw_frame, rows
 
 WAVES = 3
 
@@ -50,7 +49,7 @@ def test_batch_that_runs_again_after_a_crash_counts_once(name, spark, awkward_di
     def new_job(name: str) -> StreamJob:
         kind, silver = MERGING_JOBS[name], Silver.over(spark, awkward_dir)
         if kind in (StoreDailyProfit, LossMakerWatch):
-            return kind(spark, str(tmp_path / name), prepare_lookup(median_costs(silver.purchases)))
+            return kind(spark, str(tmp_path / name), stored_costs(silver))
         job = kind(spark, str(tmp_path / name))
         if kind is StockPosition:
             job.open_with(silver.beg_inventory)
@@ -79,31 +78,37 @@ def test_ingest_appends_every_sale_once_across_restarts(spark, awkward_dir, tmp_
     assert_matches_definition(job.arrival_report(), awkward_dir, "sales_arrivals")
 
 
-def test_product_that_recovers_leaves_the_loss_makers(spark, empty_dir, tmp_path):
-    job = LossMakerWatch(spark, str(tmp_path), prepare_lookup(median_costs(Silver.over(spark, empty_dir).purchases)))
-    job.apply(job.events(raw_frame(spark, "sales", {"sales_dollars": 2.0})), 0)
+def feed(job: StreamJob, **tables: list[dict]) -> None:
+    """Land the given rows beside the job's own files, and let it catch up."""
+    for extract in job.sources:
+        landed = raw_frame(job.spark, extract.name, *tables.get(extract.name, ()))
+        landed.write.parquet(f"{job.folder}/landing/{extract.name}", "append")
+    job.catch_up(*job.landed(f"{job.folder}/landing"))
+
+
+def test_product_that_recovers_leaves_the_loss_makers_and_only_it_is_written(large_spark, empty_dir, tmp_path):
+    job = LossMakerWatch(large_spark, str(tmp_path), stored_costs(Silver.over(large_spark, empty_dir)))
+    feed(job, sales=[{"sales_dollars": 2.0}, *({"brand": brand} for brand in range(2, 500))])
     assert rows(job.read(), "total_profit_dollars") == [(-4.0,)]
-    job.apply(job.events(raw_frame(spark, "sales", {})), 1)
+    before = data_files(tmp_path / "loss_makers")
+    feed(job, sales=[{}])
     assert job.read().isEmpty()
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(tmp_path / "loss_makers") - before) == 1
 
 
 def test_late_invoice_replaces_the_row_of_an_uncovered_delivery(spark, tmp_path):
     job = InvoiceMatcher(spark, str(tmp_path))
-    delivery = raw_frame(spark, "purchases", {"receiving_date": "01/31/2023"})
-    job.apply(job.events(delivery, raw_frame(spark, "invoices")), 0)
+    feed(job, purchases=[{"receiving_date": "01/31/2023"}])
     assert rows(job.read(), "days_to_invoice") == [(None,)]
-
-    invoices = raw_frame(spark, "invoices", {"invoice_date": "03/02/2023"}, {"invoice_date": "03/03/2023"})
-    job.apply(job.events(raw_frame(spark, "purchases"), invoices), 1)
+    feed(job, invoices=[{"invoice_date": "03/02/2023"}, {"invoice_date": "03/03/2023"}])
     assert rows(job.read(), "days_to_invoice") == [(30,)]
 
 
 def test_corrected_line_counts_once_after_a_crash_between_the_two_tables(spark, tmp_path):
-    job, no_sales = StockPosition(spark, str(tmp_path)), raw_frame(spark, "sales")
-    job.apply(job.events(raw_frame(spark, "purchases", {}), no_sales), 0)
-    correction = job.events(raw_frame(spark, "purchases", {"quantity": "4"}), no_sales)
+    job = StockPosition(spark, str(tmp_path))
+    feed(job, purchases=[{}])
     job.positions.merge = crash_after(job.positions.merge)
-    with pytest.raises(InterruptedError):
-        job.apply(correction, 1)
-    StockPosition(spark, str(tmp_path)).apply(correction, 1)
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
+        feed(job, purchases=[{"quantity": "4"}])
+    feed(StockPosition(spark, str(tmp_path)))
     assert rows(job.read(), "received_units", "book_units") == [(4, 4)]
