@@ -14,11 +14,14 @@ from shelfledger.sources.scratch import materialize
 
 RECENT_DAYS = 60
 
-# The fewest past products with each outcome that a model is fitted to.
-_MIN_EXAMPLES = 10
-
-# The intercept and weights used with less history than that: risk falls with both margins.
-_PRIOR_MODEL = (0.0, [-10.0, -10.0, 0.0])
+# Imagined products that every fit includes, as their features and whether they made a loss. They say that
+# risk falls with the margin, which decides the model while there is little history and fades as it grows.
+_PRIOR_EXAMPLES = (
+    ([-0.3, -0.3, 1.0], True),
+    ([-0.05, -0.05, 0.7], True),
+    ([0.05, 0.05, 0.3], False),
+    ([0.3, 0.3, 0.0], False),
+)
 
 
 def score_loss_risk(costed: DataFrame, period: Period) -> DataFrame:
@@ -64,10 +67,8 @@ def _features_before(day: date) -> Column:
 
 
 def _fit(examples: DataFrame) -> tuple[float, list[float]]:
-    outcomes = examples.agg(F.count_if("past_loss"), F.count_if(~F.col("past_loss"))).first()
-    if min(outcomes) < _MIN_EXAMPLES:
-        return _PRIOR_MODEL
-    training = examples.select(
+    prior = F.array(*(F.struct(F.lit(features), F.lit(made_loss)) for features, made_loss in _PRIOR_EXAMPLES))
+    training = examples.union(examples.sparkSession.range(1, numPartitions=1).select(F.inline(prior))).select(
         array_to_vector(F.col("past_features")).alias("features"), F.col("past_loss").cast("double").alias("label")
     )
     model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(training)

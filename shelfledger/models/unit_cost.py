@@ -1,11 +1,11 @@
 """Unit cost learned from shelf price and classification."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.money import or_zero
 from shelfledger.gold.costing import FALLBACK_COST_RATIO
-from shelfledger.operators.joins import lookup_join
+from shelfledger.operators.joins import lookup_join, prepare_lookup
 from shelfledger.silver.rules import PRODUCT, of_known_products
 from shelfledger.sources.scratch import materialize
 
@@ -14,8 +14,9 @@ FOLDS = 10
 # Added to the spread of a group's log prices, which keeps the slope flat while they are few or alike.
 _SLOPE_PENALTY = 2.0
 
-# Cost ratios beyond these are keying errors, such as a case price, and are capped for training.
-_PLAUSIBLE_RATIOS = (0.1, 2.0)
+# In training, a log ratio counts as lying at most so many interquartile ranges beyond the quartiles of its
+# group and fold. That blunts keying errors, such as a case price, whatever the usual ratio is.
+_FENCE = 3
 
 
 def predict_unit_costs(sales: DataFrame, costs: DataFrame, folds: int = FOLDS) -> DataFrame:
@@ -29,18 +30,25 @@ def predict_unit_costs(sales: DataFrame, costs: DataFrame, folds: int = FOLDS) -
     known = costs.select(*PRODUCT, F.col("median_cost_per_unit").alias("known_cost"))
     fold = F.pmod(F.xxhash64(*PRODUCT), F.lit(folds))
     products = materialize(_describe_products(sales).join(known, list(PRODUCT), "left").withColumn("fold", fold))
-    by_class = lookup_join(products, _fit_without_own_fold(products, ["class"], "class_fit"), ["class", "fold"])
-    fitted = lookup_join(by_class, _fit_without_own_fold(products, [], "overall_fit"), ["fold"])
+    examples = _with_log_ratio(products)
+    by_class = lookup_join(products, _fit_without_own_fold(examples, ["class"], "class_fit"), ["class", "fold"])
+    fitted = lookup_join(by_class, _fit_without_own_fold(examples, [], "overall_fit"), ["fold"])
 
     fit = F.coalesce("class_fit", "overall_fit")
-    ratio = _plausible(F.exp(fit["intercept"] + fit["slope"] * F.ln("mean_price")))
+    ratio = F.exp(fit["intercept"] + fit["slope"] * F.ln("mean_price"))
     predicted = F.when(fit.isNull(), float(FALLBACK_COST_RATIO)).otherwise(ratio) * F.col("mean_price")
     return fitted.select(*PRODUCT, "mean_price", "known_cost", predicted.alias("predicted_cost"))
 
 
-def _plausible(ratio: Column) -> Column:
-    lowest, highest = _PLAUSIBLE_RATIOS
-    return F.when(ratio < lowest, lowest).when(ratio > highest, highest).otherwise(ratio)
+def _with_log_ratio(products: DataFrame) -> DataFrame:
+    """Add the fenced ``log_ratio`` of known cost to price. A fold's fences come from that fold alone."""
+    log_ratio = F.ln("known_cost") - F.ln("mean_price")
+    # Rounding bounds the distinct values that the exact quartiles have to count.
+    lower, upper = (F.percentile(F.round(log_ratio, 2), share) for share in (0.25, 0.75))
+    reach = _FENCE * (upper - lower + 0.01)
+    fences = products.groupBy("class", "fold").agg((lower - reach).alias("lowest"), (upper + reach).alias("highest"))
+    fenced = F.when(log_ratio.isNotNull(), F.least(F.greatest(log_ratio, "lowest"), "highest"))
+    return lookup_join(products, prepare_lookup(fences), ["class", "fold"]).withColumn("log_ratio", fenced)
 
 
 def _describe_products(sales: DataFrame) -> DataFrame:
@@ -56,7 +64,7 @@ def _describe_products(sales: DataFrame) -> DataFrame:
 
 def _fit_without_own_fold(products: DataFrame, keys: list[str], name: str) -> DataFrame:
     """For each group and fold, the line through the group's other folds; null if they know no cost."""
-    y = F.ln(_plausible(F.col("known_cost") / F.col("mean_price")))
+    y = F.col("log_ratio")
     x = F.when(y.isNotNull(), F.ln("mean_price"))
     sums = {"n": F.count(y), "x": F.sum(x), "y": F.sum(y), "xx": F.sum(x * x), "xy": F.sum(x * y)}
     per_fold = products.groupBy(*keys, "fold").agg(*(total.alias(label) for label, total in sums.items()))

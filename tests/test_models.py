@@ -146,3 +146,19 @@ def test_stores_with_equal_profiles_share_a_segment(spark, sizes, expected):
     sales = [{"store": store, "size": size, "sales_quantity": store} for store, size in enumerate(sizes, 1)]
     stores = pandas_rows(segment_stores(raw_frame(spark, "sales", *sales, {"store": None}, {"size": None})))
     assert list(stores.segment) == expected and not stores.distance.any()
+
+
+def test_learned_cost_follows_any_usual_ratio_and_not_a_keying_error(spark, raw_dir):
+    sales = [{"brand": brand, "sales_price": 100.0} for brand in range(300)]
+    purchases = [{"brand": brand, "purchase_price": "1000" if brand else "1.24E+13"} for brand in range(300)]
+    products = pandas_rows(queries.unit_cost_model(spark, raw_dir(sales=sales, purchases=purchases)))
+    assert products.predicted_cost.between(999, 1001).all()
+
+
+def test_loss_risk_learns_from_even_a_few_products(spark, raw_dir):
+    def risk(later_dollars: float) -> float:
+        later = {"sales_date": "2024-08-01", "sales_dollars": later_dollars}
+        sales = [{"brand": brand} | sale for brand in (2, 3, 4) for sale in ({}, later)]
+        return queries.loss_maker_risk(spark, raw_dir(sales=[{}, *sales])).where("brand = 1").first().loss_probability
+
+    assert risk(later_dollars=1.0) > 0.5 > risk(later_dollars=10.0)
