@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.assortment.classes import abc_classes
+from shelfledger.assortment.delisting import impact_of_delisting
 from shelfledger.assortment.families import brand_families
-from shelfledger.assortment.recommendations import suggest_products
+from shelfledger.assortment.tastes import recommend_products
 from shelfledger.gold.costing import costed_sales
 from shelfledger.gold.subtotals import roll_up, single_sales
-from shelfledger.models.segments import segment_stores
 from shelfledger.silver.rules import PRODUCT
 from shelfledger.silver.tables import Silver
 from shelfledger.sources.scratch import materialize
@@ -25,9 +25,14 @@ def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assortment_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten profitable products for each store to add, from what stores with a similar size mix sell."""
+    """Ten profitable products for each store to add, learned from which products sell in which stores."""
     silver = Silver.over(spark, data_dir)
     sales = single_sales(costed_sales(silver)).select("store", *PRODUCT, "units", "profit_cents")
     subtotals = materialize(roll_up(sales, ["store", *PRODUCT]))
-    peers = materialize(segment_stores(silver.sales))
-    return suggest_products(subtotals, silver.end_inventory, peers)
+    return recommend_products(subtotals, materialize(silver.end_inventory.select("store", *PRODUCT, "on_hand")))
+
+
+def delisting_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each store would give up, earn and have to clear if the advice to drop loss makers were followed."""
+    silver = Silver.over(spark, data_dir)
+    return impact_of_delisting(single_sales(costed_sales(silver)), silver.end_inventory)

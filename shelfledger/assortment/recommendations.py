@@ -3,65 +3,41 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import from_hundredths
 from shelfledger.operators.columns import stack
-from shelfledger.operators.joins import lookup_join
+from shelfledger.operators.joins import Lookup, lookup_join, prepare_lookup
 from shelfledger.operators.ranking import top_rows_within, with_running_totals
 from shelfledger.silver.rules import PRODUCT, of_known_products
 from shelfledger.sources.scratch import materialize
 
 SUGGESTIONS_PER_STORE = 10
-MIN_PEERS_SELLING = 2
 
 
-def suggest_products(
-    subtotals: DataFrame,
-    closing: DataFrame,
-    peers: DataFrame,
-    count: int = SUGGESTIONS_PER_STORE,
-    min_peers_selling: int = MIN_PEERS_SELLING,
-) -> DataFrame:
-    """For each store, the ``count`` products it neither sells nor stocks with the highest expected profit.
-
-    ``expected_profit`` is a product's profit in the store's peer group, scaled from the units that all
-    the other stores of the group sell to the store's own. It thus weighs how much a product earns by
-    how widely it sells, and promises a small store less than a large one.
+def unstocked_earners(subtotals: DataFrame, closing: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """For each store and each of its groups, the group's ``count`` best earners that it neither sells nor stocks.
 
     Args:
         subtotals: sales subtotals with one row per store and product.
         closing: the closing stock count.
-        peers: each ``store`` with the ``segment`` that is its peer group, and its ``total_units``.
+        members: each ``store`` with the ``segment`` of every group that it is in.
     """
-    members = peers.select("store", "segment")
-    sold = of_known_products(subtotals)
-    ranked = _rank_products(lookup_join(sold, members, ["store"], "inner"), min_peers_selling)
-
-    ranges = stack([sold.select("store", *PRODUCT), closing.where("on_hand > 0").select("store", *PRODUCT)])
-    places = ranked.select("segment", *PRODUCT, "place")
-    taken = lookup_join(lookup_join(ranges, members, ["store"], "inner"), places, ["segment", *PRODUCT], "inner")
-    offers = lookup_join(_first_free_places(members, taken, count), ranked, ["segment", "place"], "inner")
-    best = top_rows_within(offers, ["store"], ["place"], count, "rank_in_store")
-    expected_profit = from_hundredths(F.round(F.col("profit") * F.col("scale"))).alias("expected_profit")
-    return lookup_join(best, _scales(peers), ["store"]).select(
-        "store", "rank_in_store", *PRODUCT, "segment", "peer_stores", "peers_selling", expected_profit
-    )
+    segments = prepare_lookup(members.groupBy("store").agg(F.collect_list("segment").alias("segments")))
 
+    def in_each_group(shelves: DataFrame) -> DataFrame:
+        return lookup_join(shelves, segments, ["store"], "inner").withColumn("segment", F.explode("segments"))
 
-def _scales(peers: DataFrame) -> DataFrame:
-    """Each store with the number of other stores in its group, and its units relative to theirs."""
-    groups = peers.groupBy("segment").agg(F.count("*").alias("stores"), F.sum("total_units").alias("units"))
-    return lookup_join(peers, groups, ["segment"]).selectExpr(
-        "store", "stores - 1 AS peer_stores", "try_divide(total_units, units - total_units) AS scale"
-    )
+    sold = of_known_products(subtotals)
+    ranked = _rank_products(in_each_group(sold))
+    ranges = stack([sold.select("store", *PRODUCT), closing.where("on_hand > 0").select("store", *PRODUCT)])
+    taken = lookup_join(in_each_group(ranges), ranked, ["segment", *PRODUCT], "inner")
+    offers = lookup_join(materialize(_first_free_places(members, taken, count)), ranked, ["segment", "place"], "inner")
+    best = top_rows_within(offers, ["store", "segment"], ["place"], count, "rank_in_group")
+    return best.select("store", "segment", "rank_in_group", *PRODUCT, "profit")
 
 
-def _rank_products(sold: DataFrame, min_peers_selling: int) -> DataFrame:
-    """The profitable products of each peer group, with their ``place`` in it from 1."""
-    products = sold.groupBy("segment", *PRODUCT).agg(
-        F.count_if(F.col("units") > 0).alias("peers_selling"), F.sum("profit_cents").alias("profit")
-    )
-    proven = products.where((F.col("profit") > 0) & (F.col("peers_selling") >= min_peers_selling))
-    return materialize(with_running_totals(proven, [F.desc("profit"), *PRODUCT], within=["segment"], place=F.lit(1)))
+def _rank_products(sold: DataFrame) -> Lookup:
+    """The profitable products of each group, with their ``place`` in it from 1."""
+    earners = sold.groupBy("segment", *PRODUCT).agg(F.sum("profit_cents").alias("profit")).where("profit > 0")
+    return prepare_lookup(with_running_totals(earners, [F.desc("profit"), *PRODUCT], within=["segment"], place=F.lit(1)))
 
 
 def _first_free_places(members: DataFrame, taken: DataFrame, count: int) -> DataFrame:

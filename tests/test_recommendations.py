@@ -1,58 +1,59 @@
 """Product suggestions against brute force, and against products that were hidden from the stores that sell them."""
 
 import random
+from collections import Counter
 
-import pytest
-from pyspark.sql import functions as F
-
-from shelfledger.assortment.recommendations import suggest_products
-from shelfledger.gold.costing import costed_sales
-from shelfledger.gold.subtotals import roll_up, single_sales
-from shelfledger.models.segments import segment_stores
-from shelfledger.silver.tables import Silver
-from shelfledger.sources.scratch import materialize
+from shelfledger.assortment.recommendations import unstocked_earners
+from shelfledger.assortment.tastes import recommend_products
 from tests.support import frame, rows
 
-SHELF = ["store", "brand", "description"]
+SUBTOTALS = "store int, brand int, description string, units int, profit_cents bigint"
+STOCK = "store int, brand int, description string, on_hand int"
 
 
-def test_suggestions_are_the_best_products_of_the_peers_that_a_store_lacks(spark):
+def test_candidates_are_the_best_products_of_the_peers_that_a_store_lacks(spark):
     draw = random.Random(1)
     ranges = {1: 1.0, 2: 0.98, 3: 0.9, 4: 0.5, 5: 0.0, 6: 0.6, 7: 0.6, 8: 0.2}
-    segments = {store: 1 if store < 6 else 2 for store in ranges}
-    units = {store: 100 * store for store in ranges}
+    members = [(store, 1 if store < 7 else 2) for store in ranges] + [(1, 3), (8, 3)]
     shelves = [(store, brand) for store in ranges for brand in range(400)]
     sold = {shelf: draw.randint(-20, 50) for shelf in shelves if draw.random() < ranges[shelf[0]]}
     stock = {shelf: draw.choice([0, 3, None]) for shelf in draw.sample(shelves, 300)}
 
     expected = []
-    for store, segment in segments.items():
-        peers = [peer for peer in segments if segments[peer] == segment]
+    for store, segment in sorted(members):
+        peers = [peer for peer, group in members if group == segment]
         lacking = [brand for brand in range(400) if (store, brand) not in sold and not stock.get((store, brand))]
-        profits = {brand: [sold[peer, brand] for peer in peers if (peer, brand) in sold] for brand in lacking}
-        proven = sorted((-sum(cents), brand) for brand, cents in profits.items() if sum(cents) > 0 and len(cents) > 1)
-        scale = units[store] / sum(units[peer] for peer in peers if peer != store)
-        for rank, (_, brand) in enumerate(proven[:10], 1):
-            expected.append((store, rank, brand, pytest.approx(sum(profits[brand]) * scale / 100, abs=0.0051)))
+        profits = {brand: sum(sold.get((peer, brand), 0) for peer in peers) for brand in lacking}
+        earners = sorted((-cents, brand) for brand, cents in profits.items() if cents > 0)
+        expected += [(store, segment, rank, brand, -cents) for rank, (cents, brand) in enumerate(earners[:10], 1)]
 
-    shelf_schema = "store int, brand int, description string"
     subtotals = [(*shelf, "Gin", 1, cents) for shelf, cents in sold.items()] + [(1, 0, None, 1, 9), (2, 0, None, 1, 9)]
-    suggested = suggest_products(
-        frame(spark, f"{shelf_schema}, units int, profit_cents bigint", subtotals),
-        frame(spark, f"{shelf_schema}, on_hand int", [(*shelf, "Gin", held) for shelf, held in stock.items()]),
-        frame(spark, "store int, segment int, total_units int", zip(ranges, segments.values(), units.values())),
+    candidates = unstocked_earners(
+        frame(spark, SUBTOTALS, subtotals),
+        frame(spark, STOCK, [(*shelf, "Gin", held) for shelf, held in stock.items()]),
+        frame(spark, "store int, segment int", members),
+        count=10,
     )
-    assert rows(suggested, "store", "rank_in_store", "brand", "expected_profit") == expected
-
-
-def test_hidden_products_are_suggested_far_more_often_than_by_chance(spark, sample_dir):
-    silver = Silver.over(spark, sample_dir)
-    subtotals = materialize(roll_up(single_sales(costed_sales(silver)), SHELF).dropna(subset=SHELF))
-    is_hidden = F.pmod(F.hash(*SHELF), F.lit(5)) == 0
-    peers = materialize(segment_stores(silver.sales.where(~is_hidden)))
-    suggested = suggest_products(subtotals.where(~is_hidden), silver.end_inventory.where(~is_hidden), peers)
-
-    hidden, offers = set(rows(subtotals.where(is_hidden), *SHELF)), set(rows(suggested, *SHELF))
-    all_shelves = peers.count() * subtotals.select("brand", "description").distinct().count()
-    chance = len(hidden) / (all_shelves - subtotals.count() + len(hidden))
-    assert len(offers & hidden) / len(offers) > 5 * chance
+    assert rows(candidates, "store", "segment", "rank_in_group", "brand", "profit") == expected
+
+
+def test_hidden_products_are_found_far_more_often_than_by_the_best_earners(spark):
+    # Each taste sells mostly its own hundred products. Only two stores have the last, and store 99 sells nothing.
+    draw, tastes = random.Random(2), [0] * 14 + [1] * 12 + [2] * 10 + [3] * 2
+    sold = {
+        (store, brand): draw.randint(100, 200)
+        for store, taste in enumerate(tastes)
+        for brand in range(400)
+        if draw.random() < (0.8 if brand // 100 == taste else 0.03)
+    }
+    hidden = set(draw.sample(sorted(sold), len(sold) // 5))
+    known = {shelf: cents for shelf, cents in sold.items() if shelf not in hidden}
+    subtotals = frame(spark, SUBTOTALS, [(*shelf, "Gin", 5, cents) for shelf, cents in known.items()])
+    offers = set(rows(recommend_products(subtotals, frame(spark, STOCK, [(99, 0, "Gin", 1)])), "store", "brand"))
+
+    earned = sum((Counter({brand: cents}) for (_, brand), cents in known.items()), Counter())
+    lacking = ([(store, brand) for brand, _ in earned.most_common() if (store, brand) not in known] for store in range(38))
+    best_earners = {shelf for shelves in lacking for shelf in shelves[:10]}
+    assert len(offers & hidden) > 2 * len(best_earners & hidden)
+    assert not offers & {*known, (99, 0)}
+    assert Counter(store for store, _ in offers) == dict.fromkeys([*range(38), 99], 10)

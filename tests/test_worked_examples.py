@@ -1,6 +1,7 @@
 """The more intricate reports on a few rows, with the answers worked out by hand."""
 
-from datetime import date
+import math
+from datetime import date, datetime
 
 import pytest
 
@@ -134,3 +135,84 @@ def test_elasticity_is_recovered_and_needs_prices_more_than_a_percent_apart(repo
     steady = [sale(day(month), price=10.1 if month == 1 else 10.0, brand=2) for month in range(1, 7)]
     fitted = report("price_elasticity", sales=responsive + steady)
     assert_same_rows(rows(fitted, "brand", "month_count", "elasticity"), [(1, 6, -2.0)])
+
+
+def test_only_copies_that_land_on_a_later_day_are_suspected_resends(report):
+    resent = {"loaded_at": datetime(2024, 3, 9)}
+    sales = [sale(day(3), 2)] * 2 + [sale(day(3), 2, **resent)] * 3 + [sale(day(3), 5, **resent)]
+    assert rows(report("sales_resend_exposure", sales=sales)) == [(1, day(3), 6, 3, 6, 60.0)]
+
+
+def test_miniature_counts_as_a_full_bottle_by_the_rule_of_thumb(report):
+    audit = report("volume_rule_audit", sales=[sale(day(3), 10, size="50mL"), sale(day(3), 2, size="750mL 2 Pk")])
+    assert rows(audit) == [("50mL", 10, 0.75, 0.05, 7.5, 7.0), ("750mL 2 Pk", 2, 0.75, 1.5, 1.5, -1.5)]
+
+
+def test_closing_stock_stems_from_the_latest_deliveries(report):
+    purchases = [delivery(day(12, 20), 2), delivery(day(11), 3), delivery(day(8), 1), delivery(day(2), 50)]
+    ages = report("closing_stock_ageing", purchases=purchases, end_inventory=[{}])
+    assert rows(ages) == [(1, "Gin", 10, 60.0, 2, 3, 1, 4, 24.0)]
+
+
+def test_store_earns_its_profit_on_the_mean_of_its_two_stock_values(report):
+    stock = {"begin_inventory": [{}], "end_inventory": [{"on_hand": "5"}]}
+    returns = report("store_inventory_return", sales=[sale(day(3), 30)], purchases=[{}], **stock)
+    assert_same_rows(returns.collect(), [(1, 300.0, 90.0, 60.0, 30.0, 2.0, 366 * 30 / 210)])
+
+
+def test_vendor_is_scored_on_lead_time_billing_freight_and_payment(report):
+    purchases = [{}, delivery(day(2, 12), 10, po_number=2)]
+    invoices = [{}, {"po_number": 2, "dollars": "130.00", "freight": "3.00", "pay_date": "02/21/2024"}]
+    assert_same_rows(report("vendor_scorecard", purchases=purchases, invoices=invoices).collect(), [(1, 2, 50.0, 9.0, 2.0, 2.0, 20.0)])
+
+
+def test_cube_tells_an_open_slicer_from_an_unknown_store(report):
+    cube = report("kpi_slicer_cube", sales=[sale(day(3), 2), sale(day(3), 1, store=None, brand=2)])
+    assert cube.count() == 12
+    assert rows(cube.where("NOT by_size AND NOT by_classification").drop("by_size", "by_classification")) == [
+        (False, None, None, None, 30.0, 12.0, 3, 2.25, 2),
+        (True, None, None, None, 10.0, 4.0, 1, 0.75, 1),
+        (True, 1, None, None, 20.0, 8.0, 2, 1.5, 1),
+    ]
+
+
+def test_reorder_point_covers_the_lead_time_and_the_spread_over_all_days(report):
+    points = report("reorder_points", sales=[sale(day(3), 366)], purchases=[delivery(day(2, 5), 1)], end_inventory=[{}])
+    assert_same_rows(points.collect(), [(1, "Gin", 1.0, math.sqrt(365), 4.0, 4 + 1.65 * math.sqrt(365) * 2, 10)])
+
+
+def test_rolling_sales_fill_quiet_days_and_start_each_year_afresh(report):
+    days = rows(report("store_rolling_sales", sales=[sale(date(2023, 12, 31)), sale(day(1, 7), 2)]))
+    assert len(days) == 8
+    assert days[-2:] == [(1, day(1, 6), 0, 0, 10, 10, 4, 0), (1, day(1, 7), 20, 8, 20, 30, 12, 8)]
+
+
+def test_day_is_unusual_only_beyond_five_deviations_from_its_weekday(report):
+    fridays = [day(3), day(3, 8), day(3, 15), day(3, 22), day(3, 29)]
+    sales = [sale(on, price=price) for on, price in zip(fridays, [9.5, 9.9, 10.0, 10.1, 10.51])]
+    assert rows(report("store_sales_anomalies", sales=sales)) == [(1, day(3, 29), 10.51, 10.0, 0.1, "high")]
+
+
+def test_freight_of_both_invoices_is_spread_by_quantity(report):
+    purchases = [delivery(day(2), 1), delivery(day(3), 3), delivery(day(4), 5, po_number=None)]
+    landed = report("freight_landed_cost", purchases=purchases, invoices=[{}, {"invoice_date": "03/10/2024"}])
+    assert rows(landed, "quantity", "freight_share", "landed_cost_per_unit") == [(1, 0.5, 7.5), (3, 1.5, 7.5), (5, 0, 7)]
+
+
+def test_restated_profit_follows_a_new_price_and_falls_back_after_a_deletion(report):
+    both = [{}, {"brand": 2}]
+    updates = [{"price": "11.00"}, {"update_id": 2, "brand": 2, "change_type": "delete"}]
+    restated = report("profit_restatement", sales=both, purchases=both, prices=both, price_updates=updates)
+    assert rows(restated) == [(1, 3.5, -1.0, -4.5, 1, True), (2, 3.5, 3.0, -0.5, 1, False)]
+
+
+def test_turnover_is_the_cost_of_sales_over_the_mean_stock_value(report):
+    stock = {"begin_inventory": [{}], "end_inventory": [{"on_hand": "4"}]}
+    turnover = report("inventory_turnover", sales=[sale(day(3), 12), sale(day(3), brand=2)], purchases=[{}], **stock)
+    assert rows(turnover) == [(1, "Gin", 84.0, 60.0, 24.0, 2.0), (2, "Gin", 6.0, 0.0, 0.0, None)]
+
+
+def test_delisting_drops_only_severe_losses_and_counts_stock_that_never_sold(report):
+    sales = [{"sales_dollars": 2.0}, {"brand": 2, "sales_dollars": 5.9}, {"brand": 3}]
+    impact = report("delisting_impact", sales=sales, end_inventory=[{"store": 2}])
+    assert rows(impact) == [(1, 1, 2.0, -0.1, 3.9, 0, 0.0), (2, 1, 0.0, 0.0, 0.0, 10, 60.0)]
