@@ -29,7 +29,7 @@ def add_commands(commands) -> None:
     load.add_argument("--file", metavar="EXTRACT=FILE", type=assignment, action="append", default=[])
     load.add_argument("--csv", metavar="OPTION=VALUE", type=assignment, action="append", default=[])
     load.add_argument("--infer-schema", action="store_true", help="take bronze types from the data")
-    load.add_argument("--single-line", action="store_true", help="no value holds a line break, so split large files")
+    load.add_argument("--single-line", action="store_true", help="skip the search for line breaks in values")
     load.add_argument("--sales-by-day", action="store_true", help="partition the silver sales by their date")
     load.add_argument("--progress", metavar="DIR", help="record progress here, and resume from it")
     load.add_argument("--live", action="store_true", help="replace the gold tables without disturbing readers")
@@ -47,11 +47,21 @@ def add_commands(commands) -> None:
     check.add_argument("--silver", metavar="DIR", required=True)
     check.set_defaults(run=_check)
 
-    rewrite = commands.add_parser("compact", parents=[gold], help="rewrite a live table into few large files")
+    rewrite = commands.add_parser("compact", help="rewrite a table into few large files")
     rewrite.add_argument("table", metavar="TABLE")
+    place = rewrite.add_mutually_exclusive_group(required=True)
+    place.add_argument("--folder", metavar="DIR", help="the layer that holds the table, such as silver")
+    place.add_argument("--database", help="the catalog database that holds the table, which is then replaced live")
+    rewrite.add_argument("--format", default="parquet", help="table format (default: parquet)")
+    rewrite.add_argument("--partition-by", metavar="COLUMN", action="append", help="partition the new files")
+    rewrite.add_argument("--into", metavar="DIR", help="write to this layer, as the output of a stream needs")
     rewrite.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
     rewrite.set_defaults(run=_compact)
 
+    retire = commands.add_parser("retire", parents=[gold], help="drop old live releases and print their folders")
+    retire.add_argument("--keep", metavar="N", type=int, default=1, help="old releases to keep (default: 1)")
+    retire.set_defaults(run=_retire)
+
 
 def _load(options: argparse.Namespace) -> None:
     spark = session()
@@ -63,7 +73,7 @@ def _load(options: argparse.Namespace) -> None:
             options.raw,
             file_names=dict(options.file),
             infer_schema=options.infer_schema,
-            multiline=not options.single_line,
+            multiline=False if options.single_line else None,
             options=dict(options.csv),
         )
     partition_by = {"sales": ["sales_date"]} if options.sales_by_day else {}
@@ -105,6 +115,18 @@ def _check(options: argparse.Namespace) -> None:
 
 
 def _compact(options: argparse.Namespace) -> None:
-    store = LiveCatalogStore(session(), options.database, options.gold, options.format)
-    outcome = compact(store, options.table, options.target_bytes)
+    spark, layout = session(), {options.table: options.partition_by} if options.partition_by else {}
+    if options.folder:
+        store = FolderStore(spark, options.folder, options.format, layout)
+    else:
+        store = LiveCatalogStore(spark, options.database, None, options.format, layout)
+    into = FolderStore(spark, options.into, options.format, layout) if options.into else None
+    outcome = compact(store, options.table, options.target_bytes, into)
     print(f"{options.table}: {outcome.files_before} files before, {outcome.files_after} after")
+
+
+def _retire(options: argparse.Namespace) -> None:
+    store = LiveCatalogStore(session(), options.database, options.gold, options.format)
+    for name in filter(store.releases, GOLD_TABLES):
+        for folder in store.retire(name, options.keep):
+            print(folder)

@@ -1,5 +1,6 @@
 """Rewriting a table that many small loads have fragmented."""
 
+import copy
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.money import exact_sum, or_zero, reported
 from shelfledger.functions.periods import month_start
-from shelfledger.sources.stores import LiveCatalogStore
+from shelfledger.sources import files
+from shelfledger.sources.stores import TableStore
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -17,9 +19,9 @@ class Compaction(NamedTuple):
     files_after: int
 
 
-def _file_sizes(store: LiveCatalogStore, name: str) -> DataFrame:
+def _file_sizes(store: TableStore, name: str) -> DataFrame:
     """The length of every data file. Spark lists them and reads none."""
-    listing = store.spark.read.format("binaryFile").load(store.live_path(name), recursiveFileLookup=True)
+    listing = store.spark.read.format("binaryFile").load(store.path(name), recursiveFileLookup=True)
     return listing.select("length")
 
 
@@ -40,22 +42,31 @@ def _packing_session(spark: SparkSession, target_bytes: int) -> SparkSession:
     return session
 
 
-def compact(store: LiveCatalogStore, name: str, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
+def compact(
+    store: TableStore, name: str, target_bytes: int = TARGET_FILE_BYTES, into: TableStore | None = None
+) -> Compaction:
     """Rewrite a table into fewer files of about the target size, unless no two of its files fit into one.
 
     The scan itself packs the small files, so rows are shuffled only if the store partitions the table.
-    They go into a new release, and readers keep the old files until the new ones are complete.
+    Readers keep the old files until the new ones are complete. Nothing may append to the table meanwhile.
+
+    Args:
+        into: another store for the result. A stream's output needs one, since Spark's sink lists its files.
     """
+    if into is None and files.exists(store.spark, files.join(store.path(name), "_spark_metadata")):
+        raise ValueError(f"Table {name} belongs to a stream; compact it into another store")
     sizes = _file_sizes(store, name)
     files_before = sizes.count()
-    if files_before < 2 or sum(file.length for file in sizes.orderBy("length").take(2)) >= target_bytes:
+    can_shrink = files_before > 1 and sum(file.length for file in sizes.orderBy("length").take(2)) < target_bytes
+    if not can_shrink and into is None:
         return Compaction(files_before, files_before)
-    packed = _packing_session(store.spark, target_bytes).table(store.qualified(name))
-    store.write(name, packed.coalesce(files_before - 1))
-    return Compaction(files_before, _file_sizes(store, name).count())
+    packing, target = copy.copy(store), into or store
+    packing.spark = _packing_session(store.spark, target_bytes)
+    target.write(name, packing.read(name).coalesce(max(files_before - can_shrink, 1)))
+    return Compaction(files_before, _file_sizes(target, name).count())
 
 
-def compact_sales(store: LiveCatalogStore, name: str = "sales", target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def compact_sales(store: TableStore, name: str = "sales", target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact a silver sales table and return its monthly control totals next to the file counts."""
     outcome = compact(store, name, target_bytes)
     months = store.read(name).groupBy(month_start("sales_date").alias("month_start"))

@@ -1,11 +1,22 @@
 """Whole layers built from a folder of raw tables. Locations that are left out lie in scratch space."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfledger.gold.tables import Gold
+from shelfledger.plans.landing import load_landing_zone
 from shelfledger.plans.layers import GOLD_INPUTS, build_silver, publish_gold
+from shelfledger.plans.load import Load
+from shelfledger.plans.release_diff import TABLE_KEYS, compare_releases
 from shelfledger.plans.reports import gold_control_totals, silver_accounting
-from shelfledger.sources.extracts import RawTables
-from shelfledger.sources.stores import CatalogStore, FolderStore
+from shelfledger.silver.tables import CleanedBronze
+from shelfledger.sources.extracts import EXTRACTS, RawTables
+from shelfledger.sources.stores import CatalogStore, FolderStore, OpenTables
+
+# By default the release in force is the one that was built after three quarters of the business year.
+RELEASED_ON = date(2024, 10, 1)
 
 
 def silver_build(spark: SparkSession, data_dir: str, silver_dir: str | None = None) -> DataFrame:
@@ -23,3 +34,30 @@ def gold_publish(
     build_silver(RawTables(spark, data_dir), silver, GOLD_INPUTS)
     publish_gold(silver, gold)
     return gold_control_totals(gold)
+
+
+def gold_release_diff(
+    spark: SparkSession, data_dir: str, released_on: date = RELEASED_ON, differences_dir: str | None = None
+) -> DataFrame:
+    """Publish gold from the rows loaded before ``released_on``, and show what a release of all rows would change."""
+    known_then = F.col("loaded_at") < F.lit(released_on).cast("timestamp_ntz")
+    raw = OpenTables.of(RawTables(spark, data_dir), EXTRACTS)
+    older = {name: table.where(known_then) if EXTRACTS[name].stamped else table for name, table in raw.frames.items()}
+    published = CatalogStore.named(spark)
+    publish_gold(CleanedBronze(OpenTables(spark, older)), published, TABLE_KEYS)
+    candidate = Gold(CleanedBronze(raw), share_subtotals=True)
+    return compare_releases(published, candidate, FolderStore.at(spark, differences_dir))
+
+
+def landing_zone_load(
+    spark: SparkSession,
+    data_dir: str,
+    bronze_dir: str | None = None,
+    silver_dir: str | None = None,
+    database: str | None = None,
+    quarantine_dir: str | None = None,
+) -> DataFrame:
+    """Take the raw tables and the delivered CSV files through to gold, setting bad files and lines aside."""
+    raw = RawTables(spark, data_dir)
+    load = Load(FolderStore.at(spark, bronze_dir), FolderStore.at(spark, silver_dir), CatalogStore.named(spark, database))
+    return load_landing_zone(raw, raw.read("csv_files"), load, FolderStore.at(spark, quarantine_dir))

@@ -1,19 +1,25 @@
 """Named tables that are replaced as a whole: in folders, in the catalog, or behind live readers."""
 
+import json
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from datetime import UTC, datetime
 from typing import Protocol, Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfledger.functions.names import quoted
 from shelfledger.parallel import for_each
 from shelfledger.sources import files
+from shelfledger.sources.replacement import ReplaceableFolder
 from shelfledger.sources.scratch import scratch_folder
 
+# This format replaces a table in one commit by itself, and keeps its history in the table's folder.
+_DELTA = "delta"
+
 
 class TableSource(Protocol):
     """Anything that tables can be read from by name."""
@@ -24,12 +30,14 @@ class TableSource(Protocol):
 
 
 class TableStore(TableSource, Protocol):
-    """A table source whose tables can be replaced, rows and schema alike."""
+    """A table source whose tables can be replaced, rows and schema alike. A write that fails changes nothing."""
 
     def exists(self, name: str) -> bool: ...
 
     def write(self, name: str, frame: DataFrame) -> None: ...
 
+    def path(self, name: str) -> str: ...
+
 
 class OpenTables:
     """DataFrames by name. Jobs that share them list and check each table's files only once."""
@@ -51,7 +59,7 @@ def _replacing_writer(frame: DataFrame, table_format: str, partition_by: Sequenc
     # Without rebalancing, every task would write a small file into every partition.
     writer = frame.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else frame.write
     writer = writer.format(table_format).mode("overwrite").option("partitionOverwriteMode", "static")
-    return writer.option("overwriteSchema", True) if table_format == "delta" else writer
+    return writer.option("overwriteSchema", True) if table_format == _DELTA else writer
 
 
 class FolderStore:
@@ -80,7 +88,8 @@ class FolderStore:
         return cls(spark, folder or scratch_folder(spark, "tables"))
 
     def path(self, name: str) -> str:
-        return files.join(self.folder, name)
+        """The folder that holds a table's rows."""
+        return self._place(name).current()
 
     def exists(self, name: str) -> bool:
         return files.exists(self.spark, self.path(name))
@@ -89,7 +98,16 @@ class FolderStore:
         return self.spark.read.load(self.path(name), self.table_format)
 
     def write(self, name: str, frame: DataFrame) -> None:
-        _replacing_writer(frame, self.table_format, self.partition_by.get(name)).save(self.path(name))
+        writer, place = _replacing_writer(frame, self.table_format, self.partition_by.get(name)), self._place(name)
+        with nullcontext(place.path) if self.table_format == _DELTA else place.replacement() as path:
+            writer.save(path)
+
+    def append(self, name: str, frame: DataFrame) -> None:
+        """Add rows to a table in new files, as a daily load does."""
+        _replacing_writer(frame, self.table_format, self.partition_by.get(name)).mode("append").save(self.path(name))
+
+    def _place(self, name: str) -> ReplaceableFolder:
+        return ReplaceableFolder(self.spark, files.join(self.folder, name))
 
 
 class CatalogStore:
@@ -128,7 +146,20 @@ class CatalogStore:
         return self.spark.table(self.qualified(name))
 
     def write(self, name: str, frame: DataFrame) -> None:
-        self._save(name, frame, self.partition_by.get(name))
+        if self.table_format == _DELTA:
+            self._save(name, frame, self.partition_by.get(name))
+            return
+        place = ReplaceableFolder(self.spark, self._path(name))
+        with place.replacement() as path:
+            _replacing_writer(frame, self.table_format, self.partition_by.get(name)).save(path)
+            if self.exists(name):
+                self.spark.sql(f"DROP {'VIEW' if self._is_view(name) else 'TABLE'} {self.qualified(name)}")
+        self._register(name, place.path, frame.schema)
+
+    def path(self, name: str) -> str:
+        """The folder that holds a table's rows."""
+        details = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON").first()[0]
+        return json.loads(details)["location"]
 
     @contextmanager
     def publication(self) -> Iterator[None]:
@@ -138,11 +169,18 @@ class CatalogStore:
 
     def attach(self, name: str) -> None:
         """Register a completely written table again, for catalogs that end with their session."""
-        path = self._path(name)
+        path = ReplaceableFolder(self.spark, self._path(name)).current()
         if not self.exists(name) and files.exists(self.spark, path):
-            self.spark.catalog.createTable(self.qualified(name), path, self.table_format)
-            if name in self.partition_by:
-                self.spark.catalog.recoverPartitions(self.qualified(name))
+            self._register(name, path)
+
+    def _register(self, name: str, path: str, schema: StructType | None = None) -> None:
+        is_partitioned = name in self.partition_by
+        self.spark.catalog.createTable(self.qualified(name), path, self.table_format, None if is_partitioned else schema)
+        if is_partitioned and any("=" in entry for entry in files.list_names(self.spark, path)):
+            self.spark.catalog.recoverPartitions(self.qualified(name))
+
+    def _is_view(self, name: str) -> bool:
+        return self.spark.catalog.getTable(self.qualified(name)).tableType == "VIEW"
 
     def _save(self, table: str, frame: DataFrame, partition_by: Sequence[str] | None) -> None:
         # With an explicit path Spark replaces the files of an unfinished write; without one it refuses to.
@@ -166,8 +204,8 @@ class LiveCatalogStore(CatalogStore):
 
     Every write stores a new release, a table of its own, and only then points the public name, a
     view, at it in a single catalog change. A reader sees one complete release or the other, and a
-    failed write changes nothing. Releases are never deleted here, since only the team knows when
-    the last query on one has ended.
+    failed write changes nothing. Old releases stay until :meth:`retire` is called, since only the team
+    knows when the last query on one has ended.
     """
 
     _held_back: dict[str, str] | None = None
@@ -193,7 +231,13 @@ class LiveCatalogStore(CatalogStore):
             self.switch(name, release)
 
     def switch(self, name: str, release: str) -> None:
-        """Point a public name at one of its releases; an earlier one rolls the table back."""
+        """Point a public name at one of its releases; an earlier one rolls the table back.
+
+        A plain table of that name becomes its oldest release.
+        """
+        if self.exists(name) and not self._is_view(name):
+            oldest = self.qualified(f"{name}__0_{uuid.uuid4().hex[:8]}")
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} RENAME TO {oldest}")
         verb = "ALTER" if self.exists(name) else "CREATE"
         self.spark.sql(f"{verb} VIEW {self.qualified(name)} AS SELECT * FROM {self.qualified(release)}")
 
@@ -207,9 +251,21 @@ class LiveCatalogStore(CatalogStore):
         definition = self.spark.sql(f"SHOW CREATE TABLE {self.qualified(name)}").first()[0]
         return next(release for release in self.releases(name) if release in definition)
 
-    def live_path(self, name: str) -> str:
+    def path(self, name: str) -> str:
         """The folder of the release that a public name points at."""
-        return self._path(self.live_release(name))
+        return super().path(self.live_release(name) if self._is_view(name) else name)
+
+    def retire(self, name: str, keep: int = 1) -> list[str]:
+        """Drop from the catalog all releases but the live one and the ``keep`` newest others.
+
+        Returns their folders. These are left for the storage's owner or its lifecycle rules to delete.
+        """
+        live = self.live_release(name)
+        retired = [release for release in reversed(self.releases(name)) if release != live][keep:]
+        folders = [self.path(release) for release in retired]
+        for release in retired:
+            self.spark.sql(f"DROP TABLE {self.qualified(release)}")
+        return folders
 
 
 def store_table(store: TableStore, name: str, frame: DataFrame) -> DataFrame:

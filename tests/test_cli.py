@@ -6,6 +6,8 @@ import pytest
 
 from shelfledger.cli import main
 from shelfledger.cli.feeds import STREAM_JOBS
+from shelfledger.incremental.price_list import StoredPriceList
+from shelfledger.incremental.purchases import StoredPurchases
 from shelfledger.parallel import for_each
 from shelfledger.registry import REPORTS
 from tests.support import data_files, raw_frame, rows, write_csv_extracts, write_raw_tables
@@ -39,6 +41,9 @@ def test_published_tables_can_be_summarized_sliced_and_compacted(lake, capsys):
     assert "|   77|" in shown and "\n|    1|" not in shown
     run("compact sales_by_store --database shop")
     assert "1 files before, 1 after" in capsys.readouterr().out
+    run(f"compact sales --folder {lake}/silver --into {lake}/copy")
+    run("retire --database shop --keep 0")
+    assert capsys.readouterr().out == "sales: 1 files before, 1 after\n"
 
 
 def test_check_fails_once_gold_is_stale(spark, lake, tmp_path):
@@ -62,12 +67,12 @@ def test_report_takes_options_and_writes_its_result(spark, lake, tmp_path):
 def test_batch_of_price_updates_is_merged_into_the_list(spark, lake, raw_dir, tmp_path):
     batch = f"{raw_dir(price_updates=[{'brand': 2}])}/raw_price_updates.parquet"
     run(f"merge price_updates {batch} --table {tmp_path} --silver {lake}/silver")
-    assert rows(spark.read.parquet(str(tmp_path)), "brand", "price") == [(1, 6.5), (2, 8.0)]
+    assert rows(StoredPriceList(spark, str(tmp_path)).read(), "brand", "price") == [(1, 6.5), (2, 8.0)]
 
 
 def test_batch_of_purchases_is_costed_and_merged(spark, lake, tmp_path):
     run(f"merge purchases {lake}/raw_purchases.parquet --table {tmp_path} --silver {lake}/silver")
-    assert rows(spark.read.parquet(str(tmp_path)), "quantity", "total_cost") == [(10, 65.0)]
+    assert rows(StoredPurchases(spark, str(tmp_path)).read(), "quantity", "total_cost") == [(10, 65.0)]
 
 
 def test_gold_is_refreshed_from_silver_and_then_from_a_raw_batch(spark, lake, tmp_path):

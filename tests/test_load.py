@@ -1,6 +1,7 @@
 """Whole loads from CSV to the catalog, their restart and the upkeep of what they store."""
 
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -21,7 +22,16 @@ from shelfledger.silver.rules import RULES
 from shelfledger.sources.csv_extracts import CsvExtracts
 from shelfledger.sources.extracts import EXTRACTS, RawTables
 from shelfledger.sources.stores import CatalogStore, FolderStore, LiveCatalogStore
-from tests.support import assert_matches_definition, camel_case, data_files, rows, settings, write_csv_extracts
+from shelfledger.streaming.sales import SalesIngest
+from tests.support import (
+    assert_matches_definition,
+    camel_case,
+    data_files,
+    raw_frame,
+    rows,
+    settings,
+    write_csv_extracts,
+)
 
 
 @pytest.fixture(scope="module")
@@ -141,11 +151,14 @@ def test_missing_extracts_are_all_named_before_anything_is_written(spark, tmp_pa
     assert not spark.catalog.databaseExists("never_created")
 
 
-def test_second_load_replaces_everything(spark, raw_dir, tmp_path):
+def test_second_load_replaces_everything_although_it_shares_the_record_of_progress(spark, raw_dir, tmp_path):
     first = new_load(spark, tmp_path, raw_dir(sales=[{}, {"store": 2}], purchases=[{}]))
+    first = replace(first, progress_dir=str(tmp_path / "progress"))
     first.run()
-    later_extracts = CsvExtracts(spark, write_csv_extracts(tmp_path / "later", raw_dir(sales=[{"store": 3}])))
-    report = replace(first, extracts=later_extracts).run()
+    later = Path(write_csv_extracts(tmp_path / "later", raw_dir(sales=[{"store": 3}])))
+    (later / "sales.csv").rename(later / "till.csv")
+    places = first.bronze.folder, first.silver.folder, first.gold.database, first.gold.location, first.progress_dir
+    report = run_load(spark, str(later), *places, file_names={"sales": "till.csv"}).drop("finished_in_run")
     assert rows(report.where("table_name IN ('sales', 'purchases')")) == [
         ("bronze", "purchases", 0, 12),
         ("bronze", "sales", 1, 10),
@@ -156,6 +169,64 @@ def test_second_load_replaces_everything(spark, raw_dir, tmp_path):
     assert rows(spark.sql("SELECT store FROM silver_sales")) == [(3,)]
 
 
+def test_progress_is_kept_only_from_failed_attempts_on_the_same_inputs(spark, tmp_path):
+    def attempt(inputs: str) -> Progress:
+        return Progress(spark, str(tmp_path), inputs)
+
+    attempt("monday").record("bronze", "sales")
+    assert attempt("monday").finished_in("bronze", "sales") == 1
+    tuesday = attempt("tuesday")
+    assert (tuesday.attempt, tuesday.finished_in("bronze", "sales")) == (1, None)
+    tuesday.record("bronze", "sales")
+    tuesday.complete()
+    assert attempt("tuesday").finished_in("bronze", "sales") is None
+
+
+def test_landing_zone_adds_the_deliveries_in_force_and_sets_the_rest_aside(spark, raw_dir, tmp_path):
+    header = "Store,Brand,Description,Size,Classification,SalesQuantity,SalesDollars,SalesPrice,SalesDate"
+    deliveries = [
+        {"csv_text": f"{header}\n2,1,Gin,750mL,1,1,99,99,2024-03-01"},
+        {"csv_text": f"{header}\n2,1,Gin,750mL,1,1,12,12,3/1/2024\ncut,line"},
+        {"csv_text": "Store\n2"},
+        {"feed": "prices", "csv_text": "Price,Brand,Description\n 5.00 ,1,Gin"},
+        {"feed": "gossip"},
+    ]
+    numbered = [delivery | {"file_id": file_id} for file_id, delivery in enumerate(deliveries)]
+    tables = raw_dir(sales=[{}], purchases=[{}], prices=[{}], csv_files=numbered)
+    report = REPORTS["landing_zone_load"](spark, tables, quarantine_dir=str(tmp_path))
+    assert report.count() == 22
+    assert rows(report.where("table_name IN ('sales', 'prices', 'purchase_prices', 'invoices', 'sales_by_store')")) == [
+        ("bronze", "invoices", 0, 0, None),
+        ("bronze", "prices", 2, 1, None),
+        ("bronze", "sales", 2, 1, None),
+        ("gold", "sales_by_store", 2, None, 12.0),
+        ("silver", "purchase_prices", 1, None, None),
+        ("silver", "sales", 2, None, None),
+    ]
+    quarantine = FolderStore(spark, str(tmp_path))
+    assert rows(quarantine.read("rejected_files"), "file_id", "status") == [(2, "missing_columns"), (4, "unknown_feed")]
+    assert rows(quarantine.read("bad_lines"), "file_id", "line_no", "line") == [(1, 3, "cut,line")]
+
+
+def test_release_diff_shows_what_later_rows_add_remove_and_change(spark, raw_dir, tmp_path):
+    late = {"loaded_at": datetime(2024, 10, 1)}
+    sales = [{"sales_dollars": 2.1}, {"store": None, "brand": 2}, late | {"sales_dollars": 10.2}, late | {"store": 3}]
+    report = REPORTS["gold_release_diff"](spark, raw_dir(sales=sales), differences_dir=str(tmp_path))
+    found = {(table, column): tuple(figures) for table, column, *figures in report.collect()}
+    assert found["sales_by_store", "total_revenue"] == (1, 0, 2, 1, 10.2)
+    assert found["product_profitability", "is_loss_maker"] == (0, 0, 2, 1, None)
+    assert found["product_profitability", "rank_by_profit"] == (0, 0, 2, 2, 1.0)
+    assert found["sales_time_series", "active_brands"] == (0, 0, 1, 0, 0.0)
+    assert found["loss_makers", "total_revenue"] == (0, 1, 0, 0, None)
+    assert found["vendor_performance", "total_po_count"] == (0, 0, 0, 0, None)
+    assert ("loss_makers", "classification") not in found and len({table for table, _ in found}) == 9
+    stored = FolderStore(spark, str(tmp_path)).read("sales_by_store")
+    assert rows(stored, "store", "change", "old.total_revenue", "new.total_revenue") == [
+        (1, "changed", 2.1, 12.3),
+        (3, "added", None, 10.0),
+    ]
+
+
 def test_restart_of_a_live_publication_redoes_the_tables_that_never_went_live(spark, load, tmp_path):
     gold = LiveCatalogStore.named(spark)
     gold.write("vendor_performance", spark.range(1))
@@ -188,3 +259,19 @@ class TestCompaction:
             store.write("sales", sales)
         assert compact(store, "sales") == (60, 2)
         assert rows(store.read("sales")) == rows(sales)
+
+    def test_folder_of_daily_appends_keeps_its_rows_and_columns(self, spark, sales, tmp_path):
+        silver = FolderStore(spark, str(tmp_path))
+        for store in (0, 1):
+            silver.append("sales", sales.where(F.col("store") == store).coalesce(3))
+        assert compact(silver, "sales") == (6, 1)
+        assert silver.read("sales").dtypes == sales.dtypes and rows(silver.read("sales")) == rows(sales)
+
+    def test_output_of_a_stream_is_compacted_only_into_another_store(self, spark, tmp_path):
+        raw_frame(spark, "sales", *[{}] * 4).repartition(4).write.parquet(str(tmp_path / "landing" / "sales"))
+        job, silver = SalesIngest(spark, str(tmp_path / "job")), FolderStore(spark, str(tmp_path / "silver"))
+        job.catch_up(*job.landed(str(tmp_path / "landing")))
+        with pytest.raises(ValueError, match="belongs to a stream"):
+            compact(FolderStore(spark, job.folder), "sales")
+        assert compact(FolderStore(spark, job.folder), "sales", into=silver).files_after == 1
+        assert rows(silver.read("sales")) == rows(job.read())

@@ -1,8 +1,12 @@
-"""Every report against its SQL definition: on sample tables, on awkward ones and on empty ones."""
+"""Every report against its SQL definition: on sample tables, on awkward, extreme and empty ones."""
+
+import math
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from shelfledger.registry import REPORTS
+from shelfledger.sources.scratch import materialize
 from shelfledger.sql_definitions import has_definition
 from tests.support import assert_matches_definition, plan_of
 
@@ -11,13 +15,37 @@ DEFINED = [name for name in REPORTS if has_definition(name)]
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "ExistingRDD")
 
 
+def assert_scalable(table: DataFrame) -> None:
+    plan = plan_of(table, "simple")
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
+@pytest.fixture(scope="module", autouse=True)
+def check_every_plan_that_is_written():
+    """A stored step hides its plan from the final one, so each is checked on its way to storage."""
+    writer = DataFrame.write.fget
+
+    def checked_writer(table: DataFrame):
+        assert_scalable(table)
+        return writer(table)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(checked_writer))
+        yield
+
+
+def test_cross_join_is_noticed_in_a_stored_step(spark):
+    with pytest.raises(AssertionError):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+
+
 def check_report(spark, data_dir: str, name: str) -> None:
     result = REPORTS[name](spark, data_dir)
     if has_definition(name):
         assert_matches_definition(result, data_dir, name)
     else:
         result.collect()
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan_of(result)]
+    assert_scalable(result)
 
 
 @pytest.mark.parametrize("name", DEFINED)
@@ -33,3 +61,12 @@ def test_report_on_awkward_tables_without_broadcasts(name, large_spark, awkward_
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_on_empty_tables(name, spark, empty_dir, side_by_side):
     side_by_side(lambda name: check_report(spark, empty_dir, name))
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_report_on_extreme_amounts_gives_finite_figures(name, spark, extreme_dir, side_by_side):
+    def check(name: str) -> None:
+        found = REPORTS[name](spark, extreme_dir).collect()
+        assert all(math.isfinite(value) for row in found for value in row if isinstance(value, float))
+
+    side_by_side(check)

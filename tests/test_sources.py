@@ -11,11 +11,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shelfledger.parallel import for_each
+from shelfledger.sources import files
 from shelfledger.sources.csv_extracts import CsvExtracts
-from shelfledger.sources.partitioned import PartitionedTable, months_around
+from shelfledger.sources.keyed import BatchConflict, KeyedTable
 from shelfledger.sources.scratch import materialize, scratch_scope, shared_folder
 from shelfledger.sources.stores import CatalogStore, FolderStore, LiveCatalogStore, store_table
-from tests.support import data_files, frame, rows
+from tests.support import data_files, frame, rows, settings
 
 SPARK_FAILURES = (PySparkException, Py4JJavaError)
 
@@ -69,6 +70,18 @@ def test_extract_with_a_broken_line_fails_and_is_not_nulled_out(spark, tmp_path)
     assert rows(lenient.read("prices")) == [(None, "Gin", "1.50")]
 
 
+def test_large_files_are_split_unless_a_value_holds_a_line_break(spark, tmp_path):
+    descriptions = {"plain file": '"Gin, ""dry"""', "broken": '"Gin,\ndry"'}
+    (tmp_path / "prices.csv").mkdir()
+    for name, description in descriptions.items():
+        lines = "".join(f"{brand},{description},1.50\n" for brand in range(2000))
+        (tmp_path / "prices.csv" / f"{name}.csv").write_text(f"Brand,Description,Price\n{lines}")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        prices = CsvExtracts(spark, str(tmp_path)).read("prices").withColumn("task", F.spark_partition_id())
+        found = rows(prices.groupBy("Description").agg(F.count("*"), F.count_distinct("task")))
+    assert found == [("Gin,\ndry", 2000, 1), ('Gin, "dry"', 2000, 5)]
+
+
 def test_file_name_for_an_unknown_extract_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="No extract is named price"):
         CsvExtracts(spark, str(tmp_path), {"price": "List.csv"})
@@ -92,6 +105,43 @@ def test_overwrite_leaves_no_old_row_column_or_type(spark, tmp_path, kind):
     assert rows(stored) == [(6, 2)]
 
 
+def failing_in_last_task(spark):
+    return spark.range(8).select(F.when(F.col("id") < 7, 1).otherwise(F.raise_error("lost")).alias("store"), "id")
+
+
+@pytest.mark.parametrize("kind", STORES)
+def test_failed_overwrite_leaves_the_old_table(spark, tmp_path, kind):
+    store = STORES[kind](spark, str(tmp_path))
+    store.write("stock", frame(spark, "units int, store int", [(5, 1)]))
+    with pytest.raises(SPARK_FAILURES):
+        store.write("stock", failing_in_last_task(spark))
+    assert rows(store.read("stock")) == [(5, 1)]
+    assert rows(store_table(store, "stock", store.read("stock").withColumn("units", F.col("units") + 1))) == [(6, 1)]
+
+
+@pytest.mark.parametrize(("renames", "count"), [(0, 3), (1, 3), (2, 4)])
+def test_table_is_whole_wherever_its_folders_stop_changing_places(spark, tmp_path, monkeypatch, renames, count):
+    store, allowed = FolderStore(spark, str(tmp_path)), iter([files.rename] * renames)
+    store.write("stock", spark.range(3))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(files, "rename", lambda *arguments: next(allowed, None)(*arguments))
+        store.write("stock", spark.range(4))
+    assert store.read("stock").count() == count
+    assert store_table(store, "stock", spark.range(5)).count() == 5
+
+
+def test_plain_table_can_go_live_and_old_releases_can_be_retired(spark):
+    plain = CatalogStore.named(spark)
+    live = LiveCatalogStore(spark, plain.database, plain.location)
+    plain.write("stock", spark.range(1))
+    for count in (2, 3):
+        assert store_table(live, "stock", spark.range(count)).count() == count
+    [retired] = live.retire("stock", keep=1)
+    assert spark.read.parquet(retired).count() == 1
+    assert [live.read(release).count() for release in live.releases("stock")] == [2, 3]
+    assert store_table(plain, "stock", spark.range(4)).count() == 4
+
+
 def test_live_table_stays_whole_for_open_readers_and_can_be_rolled_back(spark):
     store = LiveCatalogStore.named(spark)
     opened_before = store_table(store, "stock", spark.range(3))
@@ -132,51 +182,49 @@ def test_no_table_of_a_failed_publication_goes_live(spark):
     assert store.read("stock").count() == 3
 
 
-class TestPartitionedTable:
+class TestKeyedTable:
     SCHEMA = "store int, units bigint"
 
     @pytest.fixture
-    def table(self, spark, tmp_path) -> PartitionedTable:
-        table = PartitionedTable(spark, str(tmp_path), self.SCHEMA, F.col("store"))
-        self.add(table, [(1, 10), (2, 20)], batch_id=0)
+    def table(self, spark, tmp_path) -> KeyedTable:
+        table = KeyedTable(spark, str(tmp_path / "stock"), self.SCHEMA, ["store"], compact_after=3)
+        self.add(table, [(1, 10), (None, 20)], batch_id=0)
         return table
 
-    def add(self, table: PartitionedTable, changes: list[tuple], batch_id: int) -> None:
+    def add(self, table: KeyedTable, changes: list[tuple], batch_id: int) -> None:
         def add_up(both):
             return both.groupBy("store").agg(F.sum("units").alias("units"))
 
         table.merge(frame(table.spark, self.SCHEMA, changes), add_up, batch_id)
 
-    def test_merge_rewrites_only_the_partitions_it_touches(self, table, tmp_path):
-        untouched = data_files(tmp_path / "part=1")
-        self.add(table, [(2, 1), (3, 30)], batch_id=1)
-        assert rows(table.read()) == [(1, 10), (2, 21), (3, 30)]
-        assert untouched and data_files(tmp_path / "part=1") == untouched
-
-    def test_half_applied_batch_is_completed_and_not_counted_twice(self, table):
+    def test_merge_writes_only_its_own_keys(self, spark, table, tmp_path):
+        table.upsert(spark.range(2, 50_000).selectExpr("int(id) AS store", "id AS units"))
+        untouched = data_files(tmp_path)
+        self.add(table, [(store, 1) for store in (None, *range(9))], batch_id=1)
+        assert untouched < data_files(tmp_path)
+        assert spark.read.parquet(*map(str, data_files(tmp_path) - untouched)).count() == 10
+        assert rows(table.read().where("store IS NULL OR store < 3")) == [(None, 21), (0, 1), (1, 11), (2, 3)]
+
+    def test_batches_count_once_in_any_order_and_across_a_compaction(self, table, tmp_path):
+        for batch_id in (2, 1, 2, 3, 1, 4):
+            self.add(table, [(1, 10**batch_id)], batch_id)
+        assert rows(table.read()) == [(None, 20), (1, 11_120)]
+        assert len(list((tmp_path / "stock").glob("0*"))) == 2
+
+    def test_used_id_is_refused_for_other_rows(self, table):
+        with pytest.raises(BatchConflict, match="batch 0"):
+            self.add(table, [(1, 10), (None, 21)], batch_id=0)
+        assert rows(table.read()) == [(None, 20), (1, 10)]
+
+    def test_deleted_key_stays_deleted_until_it_is_written_again(self, spark, table):
+        table.upsert(frame(spark, self.SCHEMA, [(1, 0), (3, 30)]), deleted=F.col("units") == 0)
+        assert rows(table.read()) == [(None, 20), (3, 30)]
+        self.add(table, [(1, 5)], batch_id=1)
+        assert rows(table.read()) == [(None, 20), (1, 5), (3, 30)]
+
+    def test_failure_during_a_write_loses_nothing(self, spark, table):
+        with pytest.raises(SPARK_FAILURES):
+            table.upsert(failing_in_last_task(spark).toDF("store", "units"))
+        assert rows(table.read()) == [(None, 20), (1, 10)]
         self.add(table, [(1, 1)], batch_id=1)
-        self.add(table, [(1, 1), (2, 2)], batch_id=1)
-        assert rows(table.read()) == [(1, 11), (2, 22)]
-
-    def test_replace_can_empty_a_partition(self, spark, table):
-        table.replace({1, 3}, frame(spark, self.SCHEMA, [(3, 30)]))
-        assert rows(table.read()) == [(2, 20), (3, 30)]
-
-    def test_replace_refuses_rows_of_other_partitions(self, spark, table):
-        with pytest.raises(SPARK_FAILURES, match="outside the partitions"):
-            table.replace({1}, frame(spark, self.SCHEMA, [(1, 1), (2, 2)]))
-        assert rows(table.read()) == [(1, 10), (2, 20)]
-
-
-def test_bucketed_table_remembers_its_number_of_buckets(spark, tmp_path):
-    def opened(buckets: int | None) -> PartitionedTable:
-        return PartitionedTable.bucketed(spark, str(tmp_path), "id bigint", ["id"], buckets)
-
-    opened(7)
-    assert opened(None).partitions_of(spark.range(100)) == set(range(7))
-    with pytest.raises(ValueError, match="has 7 buckets"):
-        opened(8)
-
-
-def test_months_in_reach_cross_the_turn_of_the_year():
-    assert months_around({202401}, days_before=30, days_after=5) == {202311, 202312, 202401, 202402}
+        assert rows(table.read()) == [(None, 20), (1, 11)]
