@@ -80,7 +80,11 @@ class _Index:
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, min_cosine: float = MIN_COSINE, recall: float = RECALL, block_rows: int = BLOCK_ROWS, seed: int = 0
+    vectors: DataFrame,
+    min_cosine: float = MIN_COSINE,
+    recall: float = RECALL,
+    block_rows: int = BLOCK_ROWS,
+    seed: int = 0,
 ) -> DataFrame:
     """Link the vectors whose cosine is at least ``min_cosine``, and group them through chains of any length.
 
@@ -91,12 +95,15 @@ def near_duplicate_vectors(
     nor do vectors of different lengths. Repeated rows link with each other. A null id is never a group's least.
     """
     rows = vectors.select("vec_id", F.when(_is_usable(F.col("embedding")), F.col("embedding")).alias("vector"))
-    copies = rows.dropna(subset="vector").groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    equal = rows.dropna(subset="vector").groupBy("vector")
+    copies = equal.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     distinct = materialize(copies.select("*", _digest(), F.monotonically_increasing_id().alias("node")))
 
     # Sketches may lose a tenth of the pairs that can be missed, and filters the rest.
     sketch_miss = (1 - recall) / 10
-    design = partial(CapFilters.design, min_cosine=min_cosine, recall=recall + sketch_miss, load=_FILTER_LOAD, seed=seed)
+    design = partial(
+        CapFilters.design, min_cosine=min_cosine, recall=recall + sketch_miss, load=_FILTER_LOAD, seed=seed
+    )
     lengths = sorted(distinct.groupBy(F.size("vector")).count().where("count > 1").collect())
     index = _Index({length: design(length, count) for length, count in lengths})
     comparable = distinct.where(F.size("vector").isin(list(index.by_length))).select("node", "copies", "vector")
@@ -127,7 +134,7 @@ def _digest() -> Column:
 
 
 def _matrix(rows: pa.RecordBatch) -> np.ndarray:
-    """Equally long vectors as doubles, each scaled by a power of two so that its squares neither overflow nor vanish."""
+    """Equally long vectors as doubles, each scaled by a power of two so that no square overflows or vanishes."""
     vectors = rows["vector"].flatten().to_numpy().astype(np.float64).reshape(rows.num_rows, -1)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
@@ -165,7 +172,8 @@ def _tiles(suspects: DataFrame, block_rows: int) -> DataFrame:
     members = suspects.select("*", F.explode("filters").alias("filter")).withColumn("home", F.get("filters", 0))
     homes = members.groupBy("filter", "home").count()
     largest = F.max(F.when(F.col("home") != F.col("filter"), F.struct("count", "home")))
-    crowded = homes.groupBy("filter").agg(F.sum("count").alias("size"), largest.alias("settled")).where(F.col("size") > block_rows)
+    sizes = homes.groupBy("filter").agg(F.sum("count").alias("size"), largest.alias("settled"))
+    crowded = sizes.where(F.col("size") > block_rows)
     per_block = F.least(F.greatest(F.col("size") / 8, F.lit(block_rows)), F.lit(4 * block_rows))
     n_settled = F.coalesce("settled.count", F.lit(0))
     layout = crowded.select(
@@ -177,11 +185,12 @@ def _tiles(suspects: DataFrame, block_rows: int) -> DataFrame:
 
     n_open, n_closed = F.coalesce("open_blocks", F.lit(1)), F.coalesce("settled_blocks", F.lit(0))
     is_settled, draw = F.col("home").eqNullSafe(F.col("settled_home")), F.xxhash64("node")
-    block = F.when(is_settled, n_open + F.try_mod(F.shiftrightunsigned(draw, 1), n_closed)).otherwise(F.pmod(draw, n_open))
+    block = F.when(is_settled, n_open + F.pmod(draw, n_closed)).otherwise(F.pmod(draw, n_open))
     partners = F.sequence(F.lit(0), F.when(is_settled, n_open).otherwise(n_open + n_closed) - 1)
     laid_out = lookup_join(members, prepare_lookup(layout), ["filter"]).where(n_open > 0)
     dealt = laid_out.select(*suspects.columns, "filter", block.alias("block"), F.explode(partners).alias("partner"))
-    return dealt.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}).drop("partner")
+    tile = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+    return dealt.withColumns(tile).drop("partner")
 
 
 def _verify_tile(members: pa.RecordBatch, min_cosine: float) -> Columns:

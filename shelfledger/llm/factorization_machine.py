@@ -6,7 +6,7 @@ their vectors. The sum over all pairs takes time linear in the number of feature
     sum over i < j of <v_i, v_j> x_i x_j = (|sum of v_i x_i|^2 - sum of |v_i|^2 x_i^2) / 2.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -88,7 +88,7 @@ class FactorizationMachine:
                 batch = rows.take(chosen)
                 present, renumbered = np.unique(batch.features, return_inverse=True)
                 current = parameters[present]
-                gradient = cls._of(current).gradients(SparseRows(batch.lengths, renumbered, batch.values), labels[chosen])
+                gradient = cls._of(current).gradients(replace(batch, features=renumbered), labels[chosen])
                 gradient = gradient.T + training.penalty * current
                 squared[present] += gradient**2
                 parameters[present] = current - training.learning_rate * gradient / np.sqrt(squared[present])

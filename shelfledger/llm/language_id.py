@@ -96,12 +96,14 @@ class LanguageModel:
             return {"passages": [_drawn(map(str.encode, parts), reference_bytes) for parts in cut]}
 
         sample = texts.join(F.broadcast(chosen), ["lang", "draw"], "semi").distinct().drop("draw")
-        cut = measure_texts(sample, passages, "passages array<binary>").select("lang", F.explode("passages").alias("passage"))
+        by_text = measure_texts(sample, passages, "passages array<binary>")
+        cut = by_text.select("lang", F.explode("passages").alias("passage"))
         # Passages are at least half full, but for the last of each text.
         enough = 2 * reference_bytes // _PASSAGE_CHARS + sample_documents
         drawn = top_rows_within(cut.distinct(), ["lang"], [F.xxhash64("passage"), "passage"], enough, "place")
         collected = sorted(drawn.groupBy("lang").agg(F.collect_list("passage")).collect())
-        return cls({lang: b" ".join(_drawn(map(bytes, parts), reference_bytes))[:reference_bytes] for lang, parts in collected})
+        joined = {lang: b" ".join(_drawn(map(bytes, parts), reference_bytes)) for lang, parts in collected}
+        return cls({lang: reference[:reference_bytes] for lang, reference in joined.items()})
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id``, ``lang_pred``, a ``score`` from 0 to 1 and the ``bits_per_byte``.
@@ -118,7 +120,7 @@ class LanguageModel:
         def predict(batch: pa.Array) -> Columns:
             texts = batch.to_pylist()
             known = np.array([bool(names and _LETTER.search(text)) for text in texts])
-            winners, scores, bits = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts)), np.zeros(len(texts))
+            winners, (scores, bits) = np.full(len(texts), UNDETERMINED, object), np.zeros((2, len(texts)))
             if known.any():
                 forms = normal_forms([text for text, has_letter in zip(texts, known) if has_letter])
                 sizes = np.array([len(form) for form in forms])
@@ -128,7 +130,8 @@ class LanguageModel:
                 scores[known] = 1 / np.exp2((bits[known, None] - entropy) * np.sqrt(sizes)[:, None]).sum(axis=1)
             return {"lang_pred": winners, "score": scores, "bits_per_byte": pa.array(bits, mask=~known)}
 
-        return measure_texts(docs.select("doc_id", "text"), predict, "lang_pred string, score double, bits_per_byte double")
+        predicted = "lang_pred string, score double, bits_per_byte double"
+        return measure_texts(docs.select("doc_id", "text"), predict, predicted)
 
 
 def _chosen_texts(hashed: DataFrame, count: int, max_languages: int) -> DataFrame:

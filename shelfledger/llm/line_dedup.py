@@ -54,7 +54,8 @@ def dedup_lines(
     occurrences = StoredStep(_occurrences(texts, similarity.fold_digits))
     lines = StoredStep(_distinct_lines(occurrences.frame), rows=F.count("*"))
 
-    repeated = prepare_lookup(lines.frame.where("repeated").select("digest", "fingerprint", F.col("line").alias("first")))
+    firsts = lines.frame.where("repeated").select("digest", "fingerprint", F.col("line").alias("first"))
+    repeated = prepare_lookup(firsts)
     copies = lookup_join(occurrences.frame, repeated, ["digest", "fingerprint"], "inner").where("line != first")
     masks = pigeonhole.block_masks(lines.figures["rows"], similarity.max_distance)
     near_copies = _near_copies(texts, lines.frame, masks, similarity, lines_per_slice)
@@ -104,7 +105,8 @@ def _occurrences(texts: DataFrame, fold_digits: bool) -> DataFrame:
 
 def _distinct_lines(occurrences: DataFrame) -> DataFrame:
     """Each normal form, named by its first occurrence."""
-    return occurrences.groupBy("digest", "fingerprint").agg(F.min("line").alias("line"), (F.count("*") > 1).alias("repeated"))
+    equal = occurrences.groupBy("digest", "fingerprint")
+    return equal.agg(F.min("line").alias("line"), (F.count("*") > 1).alias("repeated"))
 
 
 def _near_copies(
@@ -134,11 +136,11 @@ def _suspects(texts: DataFrame, lines: DataFrame, masks: Sequence[int], similari
     prints.discard()
     numbers = prepare_lookup(_by_document(lookup_join(lines, wanted, ["fingerprint"], "inner")))
 
-    holders = lookup_join(texts, numbers, ["key"], "inner").select("key", "numbers", F.split("text", "\n").alias("lines"))
+    holders = lookup_join(texts, numbers, ["key"], "inner").withColumn("lines", F.split("text", "\n"))
     contents = holders.select("key", F.explode("numbers").alias("number"), "lines")
     contents = contents.select(_position(), F.col("lines")[F.col("number")].alias("content"))
     words = contents.select("line", line_text.normal_words("content", similarity.fold_digits).alias("words"))
-    forms = words.select("line", F.array_join("words", " ").alias("form"), line_text.word_hashes("words").alias("hashes"))
+    forms = words.withColumns({"form": F.array_join("words", " "), "hashes": line_text.word_hashes("words")})
     return materialize(forms.select("line", "form", line_text.simhash("hashes").alias("fingerprint")))
 
 

@@ -115,7 +115,8 @@ def _targets(sources: DataFrame, budget: float, max_repeats: int) -> DataFrame:
         ).first()
         raised = (budget * total - full_size) / open_weight if open_weight else level
         if raised <= level:
-            return sources.withColumns({"budget": F.lit(budget), "target": F.least(level * weight, limit.cast("double"))})
+            target = F.least(level * weight, limit.cast("double"))
+            return sources.withColumns({"budget": F.lit(budget), "target": target})
         level = raised
 
 

@@ -66,7 +66,8 @@ def _pieces(docs: pa.RecordBatch, tokenizer: JsonTokenizer, max_length: int, end
             pieces.append((row, start, length, len(ids), ids[start : start + length].tobytes()))
             start += length
     rows, *columns = zip(*pieces)
-    return {"doc_id": docs["doc_id"].take(list(rows)), **dict(zip(("start", "length", "doc_tokens", "token_ids"), columns))}
+    described = dict(zip(("start", "length", "doc_tokens", "token_ids"), columns))
+    return {"doc_id": docs["doc_id"].take(list(rows)), **described}
 
 
 def bucket_pieces(pieces: DataFrame, seed: int = 0) -> DataFrame:

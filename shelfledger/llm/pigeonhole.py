@@ -74,5 +74,6 @@ def possibly_close(prints: DataFrame, masks: Sequence[int], max_distance: int) -
 
     sparse = members.where("sampled IS NULL").select("fingerprint", "mask")
     is_close = distance("one.fingerprint", "other.fingerprint").between(1, max_distance)
-    close = sparse.alias("one").join(sparse.alias("other").hint("merge"), (bucket("one") == bucket("other")) & is_close, "semi")
+    same_bucket = bucket("one") == bucket("other")
+    close = sparse.alias("one").join(sparse.alias("other").hint("merge"), same_bucket & is_close, "semi")
     return close.select("fingerprint").union(members.where("sampled IS NOT NULL").select("fingerprint"))

@@ -44,7 +44,9 @@ class CapFilters:
         return self.codes * self.words**self.blocks
 
     @classmethod
-    def design(cls, dimension: int, n_vectors: int, min_cosine: float, recall: float, load: int, seed: int) -> "CapFilters":
+    def design(
+        cls, dimension: int, n_vectors: int, min_cosine: float, recall: float, load: int, seed: int
+    ) -> "CapFilters":
         """Filters that about ``load`` of so many evenly spread vectors pass, with enough codes for the recall.
 
         The codes are turned at random, so whether a pair shares a filter depends only on its angle. That chance

@@ -150,7 +150,9 @@ class QualityClassifier:
             for part in text_slices(batches):
                 rows = features.rows(part)
                 offsets = pa.array(np.cumsum(np.append(0, rows.lengths)), pa.int32())
-                lists = {name: pa.ListArray.from_arrays(offsets, getattr(rows, name)) for name in ("features", "values")}
+                lists = {
+                    name: pa.ListArray.from_arrays(offsets, getattr(rows, name)) for name in ("features", "values")
+                }
                 yield {"draw": part["draw"], "label": part["label"], **lists}
 
         encoded = map_batches(examples, encode, "draw long, label double, features array<int>, values array<float>")

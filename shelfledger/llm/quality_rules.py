@@ -125,7 +125,8 @@ def fit_bands(measured: DataFrame, rules: QualityRules = QualityRules()) -> Data
     """The limits for each ``group`` of language and script, from the rows of :func:`measure_documents`."""
     usable = measured.where(~reduce(or_, _base_failures(rules).values()))
     values = usable.select(_group(), *(F.round(name, _HISTOGRAM_PLACES).alias(name) for name in _MEASURES))
-    histogram = values.unpivot("group", list(_MEASURES), "measure", "value").groupBy("group", "measure", "value").count()
+    single = values.unpivot("group", list(_MEASURES), "measure", "value")
+    histogram = single.groupBy("group", "measure", "value").count()
     whole = Window.partitionBy("group", "measure")
     ranked = histogram.withColumn("reached", F.sum("count").over(whole.orderBy("value")) / F.sum("count").over(whole))
 

@@ -46,7 +46,8 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among the training sequences, with a checksum of its token ids."""
     pieces = decompose(read_table(spark, data_dir, "documents"))
-    return bucket_pieces(pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens"))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return bucket_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,11 @@ def near_duplicate_groups(
     leaders = grouped.groupBy("root").agg(first.alias("leader"), F.count("*").alias("rows")).where("rows > 1")
     leader = F.coalesce("leader", "key")
     return lookup_join(grouped, prepare_lookup(leaders.drop("rows")), ["root"]).select(
-        "key.doc_id", "fingerprint", leader["doc_id"].alias("component_id"), (leader == F.col("key")).alias("kept"), "key"
+        "key.doc_id",
+        "fingerprint",
+        leader["doc_id"].alias("component_id"),
+        (leader == F.col("key")).alias("kept"),
+        "key",
     )
 
 

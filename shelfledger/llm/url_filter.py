@@ -114,7 +114,8 @@ def _half() -> Column:
 
 def _suffix_statistics(labelled: DataFrame) -> DataFrame:
     """For each suffix, the URLs that were ``seen`` and ``blocked`` in each half."""
-    suffixes = labelled.select(F.explode(F.array(*map(_suffix, _SUFFIXES))).alias("suffix"), _half().alias("half"), "label")
+    suffix = F.explode(F.array(*map(_suffix, _SUFFIXES))).alias("suffix")
+    suffixes = labelled.select(suffix, _half().alias("half"), "label")
     halves = [F.col("half") == half for half in (0, 1)]
     return suffixes.groupBy("suffix").agg(
         F.array(*(F.count_if(half) for half in halves)).alias("seen"),
@@ -129,12 +130,13 @@ def _with_features(located: DataFrame, statistics: Lookup, for_training: bool) -
         counts = F.col(name)
         return F.coalesce(counts[1 - _half()] if for_training else (counts[0] + counts[1]) / 2, F.lit(0))
 
-    described = located.withColumn("features", F.array(*(value.cast("double") for value in lexical_features().values())))
+    described = located.withColumn("features", F.array(*lexical_features().values()))
     block_rate = (counted("blocked") + _PRIOR_URLS / 2) / (counted("seen") + _PRIOR_URLS)
     extended = F.concat("features", F.array(block_rate, F.log1p(counted("seen"))))
     for kind in _SUFFIXES:
         suffixes = located.select(_suffix(kind).alias("suffix"))
-        joined = lookup_join(described.withColumn("suffix", _suffix(kind)), statistics, ["suffix"], skewed_like=suffixes)
+        keyed = described.withColumn("suffix", _suffix(kind))
+        joined = lookup_join(keyed, statistics, ["suffix"], skewed_like=suffixes)
         described = joined.withColumn("features", extended).drop("suffix", "seen", "blocked")
     return described
 
@@ -191,4 +193,5 @@ def judge_urls(
     ruled = with_rule(with_host_and_path(pages.select("page_id", "url")), rules)
     model = model or UrlModel.fit(ruled.select("url", (F.col("rule_verdict") == BLOCK).alias("blocked")))
     verdict = F.coalesce("rule_verdict", F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW))
-    return model.with_block_score(ruled).select("page_id", "host", "path", "rule", verdict.alias("verdict"), "block_score")
+    scored = model.with_block_score(ruled)
+    return scored.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "block_score")

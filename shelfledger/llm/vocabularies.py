@@ -79,11 +79,11 @@ class JsonTokenizer:
         """The ids of a whole text, as unsigned 32-bit numbers."""
         if self._fast is None or any(token in text for token in self._added_tokens):
             return self._encode_generally(text)
-        parts = [
-            self._fast.encode_to_numpy(segment) if len(segment) <= 2 * _SEGMENT_CHARS else self._encode_generally(segment)
-            for segment in _segments(text)
-        ]
-        return np.concatenate([np.empty(0, np.uint32), *parts])
+        return np.concatenate([np.empty(0, np.uint32), *map(self._encode_segment, _segments(text))])
+
+    def _encode_segment(self, segment: str) -> np.ndarray:
+        has_long_run = len(segment) > 2 * _SEGMENT_CHARS
+        return self._encode_generally(segment) if has_long_run else self._fast.encode_to_numpy(segment)
 
     def _encode_generally(self, text: str) -> np.ndarray:
         return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)

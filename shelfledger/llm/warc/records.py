@@ -109,7 +109,9 @@ class Record:
         kind, stated = self.fields["WARC-Type"], self.fields["WARC-Payload-Digest"].removeprefix(_DIGEST_LABEL)
         if kind == RESPONSE and digest(payload) != stated:
             raise CorruptArchive(f"The payload of {self.fields['WARC-Record-ID']} does not match its digest")
-        page_id, refers_to = (int(self.fields[name]) if name in self.fields else None for name in (PAGE_ID, REFERS_TO_PAGE_ID))
+        page_id, refers_to = (
+            int(self.fields[name]) if name in self.fields else None for name in (PAGE_ID, REFERS_TO_PAGE_ID)
+        )
         return {
             "page_id": page_id,
             "payload_bytes": int(_fields(head)["Content-Length"]),

@@ -73,7 +73,8 @@ def write_archive(pages: DataFrame, folder: str, layout: ArchiveLayout = Archive
     spark, manifest = pages.sparkSession, files.join(folder, MANIFEST)
     if files.exists(spark, manifest):
         raise FileExistsError(f"{folder} already holds an archive")
-    payloads = pages.select(F.col("page_id").cast("bigint"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
+    payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
+    payloads = pages.select(F.col("page_id").cast("bigint"), "url", payload)
     measured = payloads.withColumns({"sha1": F.unhex(F.sha1("payload")), "payload_bytes": F.length("payload")})
     # SHA-1 is what the format's readers expect, but it can be made to collide, so a second hash joins it.
     measured = measured.withColumn("check", F.xxhash64("payload"))
@@ -82,12 +83,14 @@ def write_archive(pages: DataFrame, folder: str, layout: ArchiveLayout = Archive
         listing = materialize(measured.drop("payload"))
         originals = prepare_lookup(_originals(listing, layout.min_revisit_bytes))
         cuts = _shard_cuts(_with_originals(listing, originals), layout.shard_bytes)
-        records = _with_originals(measured, originals).withColumn("payload", F.when(F.isnull("original"), F.col("payload")))
+        own_payload = F.when(F.isnull("original"), F.col("payload"))
+        records = _with_originals(measured, originals).withColumn("payload", own_payload)
         sharded = records.withColumn("shard", _shard(cuts)).repartition(2 * len(cuts) + 1, "shard")
         ordered = sharded.sortWithinPartitions("shard", "sort_key", "url", "sha1", "check").drop("sort_key", "check")
         write = partial(_write_shards, folder_uri=files.qualified(spark, folder), layout=layout)
         pending = files.join(folder, f"{MANIFEST}.{uuid.uuid4().hex}.open")
-        map_batches(ordered, write, MANIFEST_SCHEMA).repartition(1).sortWithinPartitions("file_name").write.json(pending)
+        entries = map_batches(ordered, write, MANIFEST_SCHEMA)
+        entries.repartition(1).sortWithinPartitions("file_name").write.json(pending)
     files.rename(spark, pending, manifest)
     return spark.read.schema(MANIFEST_SCHEMA).json(manifest)
 
@@ -135,7 +138,8 @@ def _write_shards(batches: Iterator[pa.RecordBatch], folder_uri: str, layout: Ar
         file_system.create_dir(folder)
         members = (record.compressed(layout.compression_level) for record in _records(rows, layout))
         for name, named in itertools.groupby(_rolled(members, shard, layout), itemgetter(0)):
-            entry = {"file_name": name, "shard": shard} | _write_file(file_system, folder, name, map(itemgetter(1), named))
+            written = _write_file(file_system, folder, name, map(itemgetter(1), named))
+            entry = {"file_name": name, "shard": shard, **written}
             yield {column: [value] for column, value in entry.items()}
 
 
@@ -147,7 +151,8 @@ def _records(rows: Iterable[dict], layout: ArchiveLayout) -> Iterator[Record]:
             if not original and repeat and row["payload_bytes"] >= layout.min_revisit_bytes:
                 original = {"page_id": page_id, "url": url}
             if original:
-                yield Record.revisit(capture, layout.date, row["payload_bytes"], Capture(**original, payload_digest=payload_digest))
+                revisited = Capture(**original, payload_digest=payload_digest)
+                yield Record.revisit(capture, layout.date, row["payload_bytes"], revisited)
             else:
                 yield Record.response(capture, layout.date, row["payload"])
 

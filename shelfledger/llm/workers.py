@@ -91,7 +91,9 @@ def measure_texts(
     return map_batches(filled, work, StructType([*carried, *StructType.fromDDL(added)]))
 
 
-def map_groups(frame: DataFrame, keys: Sequence[str], work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_groups(
+    frame: DataFrame, keys: Sequence[str], work: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
     """Shuffle by non-null integer keys, and give each group to a function that returns numpy columns.
 
     The caller has to bound the size of a group. Unlike with ``applyInArrow``, many small groups

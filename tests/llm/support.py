@@ -61,7 +61,7 @@ ODD_TEXTS = [
 
 
 def odd_documents(spark: SparkSession) -> DataFrame:
-    """The odd texts, then nulls in each column, a repeated row and a repeated id, beside columns with clashing names."""
+    """The odd texts, nulls in each column, a repeated row and a repeated id, beside columns with clashing names."""
     rows = [(doc_id, text, "en", "web", len(text or "")) for doc_id, text in enumerate(ODD_TEXTS)]
     rows += [(None, prose(1, 50), "en", "web", 1), (20, prose(2, 50), None, None, None)]
     rows += [(21, prose(3, 50), "de", "books", 1)] * 2 + [(22, prose(seed, 50), "de", "books", 1) for seed in (4, 5)]

@@ -57,7 +57,9 @@ def test_links_and_groups_equal_brute_force(request, session, block_rows):
 
 def test_unusable_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]] * 2
-    usable = [(20, [1e300, 0, 0, 0]), (21, [9, 3, 3, 1]), (22, [1, 0]), (23, [-1, -2]), (23, [-1, -2]), (None, [1e-300, 0])]
+    usable = [
+        (20, [1e300, 0, 0, 0]), (21, [9, 3, 3, 1]), (22, [1, 0]), (23, [-1, -2]), (23, [-1, -2]), (None, [1e-300, 0])
+    ]
     frame = with_clashing_columns(table(spark, "vec_id long, embedding array<double>", [*enumerate(unusable), *usable]))
     assert rows(near_duplicate_vectors(frame)) == [
         (None, 1, 22, False),

@@ -40,12 +40,16 @@ def test_normal_forms_keep_only_lower_case_letters():
 
 
 def test_whole_text_decides_and_a_tiny_reference_has_no_advantage(spark):
-    labelled = [(n, prose(n, 100), "aa") for n in range(30)] + [(n, other_language(n, 100), "bb") for n in range(30, 35)]
+    labelled = [(n, prose(n, 100), "aa") for n in range(30)] + [
+        (n, other_language(n, 100), "bb") for n in range(30, 35)
+    ]
     labelled += [(40, "an", "tiny"), (41, prose(41, 50), None), (42, "123", "digits"), (43, None, "nothing")]
     model = LanguageModel.fit(table(spark, DOCUMENTS, labelled), sample_documents=20, reference_bytes=5000)
     assert list(model.references) == ["aa", "bb", "tiny"] and len(model.references["aa"]) == 5000
     texts = [prose(50, 8), other_language(51, 8), f"{prose(52, 300)} {other_language(53, 3000)}"]
-    assert rows(model.identify(documents(spark, enumerate(texts))), "doc_id", "lang_pred") == [(0, "aa"), (1, "bb"), (2, "bb")]
+    assert rows(
+        model.identify(documents(spark, enumerate(texts))), "doc_id", "lang_pred"
+    ) == [(0, "aa"), (1, "bb"), (2, "bb")]
 
 
 def test_first_of_equal_languages_wins_with_half_the_score(spark):

@@ -36,7 +36,9 @@ def brute_force(texts: list[str], similarity: LineSimilarity) -> list[str]:
     first = {form: place for place, form in sorted(forms.items(), reverse=True) if form}
     prints = {form: plain_simhash(form) for form in first}
     close = (pair for pair in combinations(first, 2) if (prints[pair[0]] ^ prints[pair[1]]).bit_count() <= similarity.max_distance)
-    links = [(first[one], first[other]) for one, other in close if edit_similarity(one, other) >= similarity.min_similarity]
+    links = [
+        (first[one], first[other]) for one, other in close if edit_similarity(one, other) >= similarity.min_similarity
+    ]
     staying = set(least_of_group(first.values(), links).values())
     return [
         "\n".join(line for at, line in enumerate(text.split("\n")) if (doc, at) in staying or not forms[doc, at])
@@ -48,7 +50,9 @@ def test_fingerprints_equal_a_plain_count_at_every_length(spark):
     lines = [" ".join(f"w{number}" for number in range(count)) for count in (1, 2, 3, 64, 510, 511, 512, 513, 3000)]
     words = line_text.normal_words("line", fold_digits=False)
     hashed = table(spark, "line string", [(line,) for line in lines]).withColumn("hashes", line_text.word_hashes(words))
-    assert dict(hashed.select("line", line_text.simhash("hashes")).collect()) == {line: plain_simhash(line) for line in lines}
+    assert dict(
+        hashed.select("line", line_text.simhash("hashes")).collect()
+    ) == {line: plain_simhash(line) for line in lines}
 
 
 def test_normal_form_ignores_case_and_punctuation_and_splits_unspaced_text(spark):
@@ -87,7 +91,9 @@ def test_groups_are_those_of_all_pairs(request, session, lines_per_slice):
         original = prose(seed, 70)
         lines += [changed(original, copy, words=draw.randint(1, 3)) for copy in range(copies)]
         # The same words in another order have the same fingerprint, but are not similar.
-        lines += [original, original.upper() + "!", " ".join(sorted(original.split())), " ".join(original.split()[::-1])]
+        lines += [
+            original, original.upper() + "!", " ".join(sorted(original.split())), " ".join(original.split()[::-1])
+        ]
     lines += ["Accept all cookies"] * 100
     draw.shuffle(lines)
     texts = ["\n".join(lines[start : start + 6]) for start in range(0, len(lines), 6)]

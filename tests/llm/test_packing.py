@@ -85,7 +85,9 @@ def test_decomposition_needs_no_shuffle_and_a_power_of_two(spark, sample_dir):
 
 
 def test_query_gives_the_checksums_of_the_ids(spark, sample_dir):
-    ids = {doc.doc_id: [*expected_ids(doc.text), 0] for doc in queries.read_table(spark, sample_dir, "documents").collect()}
+    ids = {
+        doc.doc_id: [*expected_ids(doc.text), 0] for doc in queries.read_table(spark, sample_dir, "documents").collect()
+    }
     pieces = queries.packed_pieces(spark, sample_dir).collect()
     assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
     for piece in pieces:

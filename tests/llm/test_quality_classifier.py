@@ -35,24 +35,34 @@ def test_gradients_equal_finite_differences():
         probabilities = replace(MACHINE, weights=changed[0], factors=changed[1:]).probabilities(ROWS)
         return -np.log(np.where(labels, probabilities, 1 - probabilities)).mean()
 
-    slopes = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in 1e-6 * np.eye(16).reshape(16, 4, 4)]
+    slopes = [
+        (loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in 1e-6 * np.eye(16).reshape(16, 4, 4)
+    ]
     assert MACHINE.gradients(ROWS, labels).ravel() == pytest.approx(slopes, abs=1e-6)
 
 
 def test_word_that_is_good_under_one_source_and_bad_under_another_is_learned(spark):
     # No linear model can learn this label.
     cases = [(doc_id, doc_id % 2, doc_id // 2 % 2) for doc_id in range(600)]
-    content = [(n, f"{('recipe', 'invoice')[word]} " * 3 + prose(n, 5), "en", f"site{site}", 0) for n, word, site in cases]
-    docs, labels = table(spark, DOCUMENTS, content), table(spark, LABELS, [(n, word ^ site) for n, word, site in cases[:400]])
+    content = [
+        (n, f"{('recipe', 'invoice')[word]} " * 3 + prose(n, 5), "en", f"site{site}", 0) for n, word, site in cases
+    ]
+    docs, labels = table(spark, DOCUMENTS, content), table(
+        spark, LABELS, [(n, word ^ site) for n, word, site in cases[:400]]
+    )
     scores = dict(QualityClassifier.fit(docs, labels, Features(metadata=("source",))).score(docs).collect())
     assert np.mean([(scores[n] > 0.5) == word ^ site for n, word, site in cases[400:]]) > 0.95
 
 
 def test_odd_rows_get_scores_that_do_not_depend_on_the_partitioning(spark):
     docs, features = odd_documents(spark), Features(metadata=("n_chars", "lang"))
-    labels = table(spark, LABELS, [(0, 0), (1, 0), (9, 1), (21, 1), (21, 0), (22, 1), (None, 1), (3, None), (4, 7), (404, 1)])
+    labels = table(
+        spark, LABELS, [(0, 0), (1, 0), (9, 1), (21, 1), (21, 0), (22, 1), (None, 1), (3, None), (4, 7), (404, 1)]
+    )
     first, second = (
-        rows(QualityClassifier.fit(frame, labels, features, BRIEF).score(frame)) for frame in (docs, docs.repartition(1))
+        rows(
+            QualityClassifier.fit(frame, labels, features, BRIEF).score(frame)
+        ) for frame in (docs, docs.repartition(1))
     )
     assert first == second and len(first) == docs.count() and all(0 <= score <= 1 for _, score in first)
 

@@ -50,11 +50,15 @@ def test_fertility_is_that_of_the_whole_text(spark):
     folder = Path(os.environ[FOLDER_VARIABLE])
     bpe = ranked_bytes_tokenizer((folder / BYTE_LEVEL_VOCABULARY).read_bytes())
     pieces = piece_tokenizer((folder / PIECE_VOCABULARY).read_bytes())
-    texts = {"Latin": "the cat and the dog, ᚠᚢᚦ", "Cyrillic": "это просто пример text", "Han": "这是一个例子", "None": "1 + 1"}
+    texts = {
+        "Latin": "the cat and the dog, ᚠᚢᚦ", "Cyrillic": "это просто пример text", "Han": "这是一个例子", "None": "1 + 1"
+    }
     measured = measure_documents(documents(spark, enumerate(texts.values()))).orderBy("key").collect()
     for found, (script, text) in zip(measured, texts.items(), strict=True):
         tokens, ids = bpe.encode_ordinary(f" {text}"), pieces.encode(text)
-        entropy = -sum(count / len(tokens) * math.log(count / len(tokens), len(tokens)) for count in Counter(tokens).values())
+        entropy = -sum(
+            count / len(tokens) * math.log(count / len(tokens), len(tokens)) for count in Counter(tokens).values()
+        )
         assert (found.script, found.n_tokens) == (script, len(tokens))
         assert found.chars_per_token == pytest.approx(len(text.replace(" ", "")) / len(tokens))
         assert found.byte_fallback_share == pytest.approx(sum(map(pieces.is_byte, ids)) / len(ids))
@@ -69,7 +73,9 @@ def test_each_script_has_its_own_bands_and_each_measure_can_reject(large_spark):
     junk = {
         "too_many_tokens": " ".join(draw.randbytes(6).hex() for _ in range(100)),
         "low_entropy": " | | ".join(prose(50, 100).split()),
-        "too_few_tokens": " ".join(draw.choices(["responsibilities", "characteristics", "recommendations", "unfortunately"], k=25)),
+        "too_few_tokens": " ".join(
+            draw.choices(["responsibilities", "characteristics", "recommendations", "unfortunately"], k=25)
+        ),
         "byte_fallback": " ".join(f"{prose(seed, 3)} information {chr(0x1400 + seed)}" for seed in range(60)),
     }
     docs = documents(large_spark, enumerate([*clean, *junk.values()]))

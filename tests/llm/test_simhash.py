@@ -66,7 +66,11 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 
 def test_query_equals_brute_force(spark, sample_dir):
-    prints = {doc.doc_id: plain_fingerprint(doc.text) for doc in queries.read_table(spark, sample_dir, "documents").collect()}
+    prints = {
+        doc.doc_id: plain_fingerprint(doc.text) for doc in queries.read_table(spark, sample_dir, "documents").collect()
+    }
     links = [(one, other) for one, other in combinations(prints, 2) if (prints[one] ^ prints[other]).bit_count() <= 4]
     expected = [(doc_id, f"{prints[doc_id]:016x}", least) for doc_id, least in least_of_group(prints, links).items()]
-    assert rows(queries.simhash_duplicates(spark, sample_dir), "doc_id", "fingerprint", "component_id") == sorted(expected)
+    assert rows(
+        queries.simhash_duplicates(spark, sample_dir), "doc_id", "fingerprint", "component_id"
+    ) == sorted(expected)

@@ -74,4 +74,6 @@ def test_with_nothing_to_learn_from_everything_is_allowed(spark):
 
 def test_one_labelled_url_is_enough(spark):
     pages = table(spark, PAGES, [(1, "http://x.com/"), (2, "http://y.org/")])
-    assert rows(judge_urls(pages, queries.URL_RULES), "page_id", "rule", "verdict") == [(1, "com/", "allow"), (2, None, "allow")]
+    assert rows(
+        judge_urls(pages, queries.URL_RULES), "page_id", "rule", "verdict"
+    ) == [(1, "com/", "allow"), (2, None, "allow")]

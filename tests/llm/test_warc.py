@@ -35,7 +35,9 @@ def test_odd_pages_come_back_exactly(large_spark, tmp_path):
     folder = str(tmp_path / "with space")
     write_archive(with_clashing_columns(table(large_spark, PAGES, zip(range(len(htmls)), urls, htmls))), folder)
     found = sorted(read_archive(large_spark, folder).collect())
-    assert [(page.payload_bytes, page.payload_digest) for page in found] == [(len((html or "").encode()), sha1(html)) for html in htmls]
+    assert [
+        (page.payload_bytes, page.payload_digest) for page in found
+    ] == [(len((html or "").encode()), sha1(html)) for html in htmls]
     assert (found[0].record_type, found[0].refers_to, found[0].payload) == ("revisit", 1, None)
     assert [page.payload.decode() for page in found[1:]] == htmls[1:]
     assert [page.url for page in found[1:3]] == ["about:blank", "http://x.example/a%20b%0D%0AWARC-Type:%20evil/%C3%A9"]
