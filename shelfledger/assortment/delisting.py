@@ -29,7 +29,8 @@ def impact_of_delisting(subtotals: DataFrame, closing: DataFrame) -> DataFrame:
         F.sum(F.when(in_stock, F.col("on_hand"))).alias("stock_units"),
         exact_sum(F.when(in_stock, F.col("inventory_value"))).alias("stock_value"),
     )
-    shelves, dropped = lookup_join(stack([sold, stocked]).select("*", bottling), to_drop, ["bottling"]), F.col("dropped")
+    shelves = lookup_join(stack([sold, stocked]).select("*", bottling), to_drop, ["bottling"])
+    dropped = F.col("dropped")
 
     def profit(counted: Column) -> Column:
         return from_hundredths(or_zero(whole_sum(F.when(counted, F.col("profit_cents")))))

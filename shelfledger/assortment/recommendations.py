@@ -37,7 +37,8 @@ def unstocked_earners(subtotals: DataFrame, closing: DataFrame, members: DataFra
 def _rank_products(sold: DataFrame) -> Lookup:
     """The profitable products of each group, with their ``place`` in it from 1."""
     earners = sold.groupBy("segment", *PRODUCT).agg(F.sum("profit_cents").alias("profit")).where("profit > 0")
-    return prepare_lookup(with_running_totals(earners, [F.desc("profit"), *PRODUCT], within=["segment"], place=F.lit(1)))
+    best_first = [F.desc("profit"), *PRODUCT]
+    return prepare_lookup(with_running_totals(earners, best_first, within=["segment"], place=F.lit(1)))
 
 
 def _first_free_places(members: DataFrame, taken: DataFrame, count: int) -> DataFrame:

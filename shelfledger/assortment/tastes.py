@@ -58,7 +58,9 @@ def recommend_products(subtotals: DataFrame, closing: DataFrame, count: int = SU
     expected_profit = from_hundredths(F.round(F.col("affinity") * F.col("profit") / F.col("stores_selling")))
     scored = lookup_join(offers, earners, PRODUCT, "inner").withColumn("affinity", affinity)
     order = [F.desc("expected_profit"), *PRODUCT]
-    best = top_rows_within(scored.withColumn("expected_profit", expected_profit), ["store"], order, count, "rank_in_store")
+    best = top_rows_within(
+        scored.withColumn("expected_profit", expected_profit), ["store"], order, count, "rank_in_store"
+    )
     return best.select("store", "rank_in_store", *PRODUCT, "affinity", "stores_selling", "expected_profit")
 
 

@@ -29,8 +29,12 @@ class StoredMonthlyTrend:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.subtotals = KeyedTable(spark, files.join(folder, "subtotals"), _SUBTOTALS_SCHEMA, _GRAIN, day="month_start")
-        self.trend = KeyedTable(spark, files.join(folder, "sales_time_series"), _TREND_SCHEMA, ["sale_year", "sale_month"])
+        self.subtotals = KeyedTable(
+            spark, files.join(folder, "subtotals"), _SUBTOTALS_SCHEMA, _GRAIN, day="month_start"
+        )
+        self.trend = KeyedTable(
+            spark, files.join(folder, "sales_time_series"), _TREND_SCHEMA, ["sale_year", "sale_month"]
+        )
 
     def add(self, costed: DataFrame, batch_id: int) -> dict[date, int]:
         """Add a batch of costed sales. Ids may come in any order; a used one is refused unless its sales are the same.
@@ -45,7 +49,8 @@ class StoredMonthlyTrend:
 
     def checked(self, store_months: DataFrame, brand_months: DataFrame, batch_id: int) -> Batch:
         """A batch from its subtotals, or a refusal if the id was used for others."""
-        return self.subtotals.checked(month_outline(store_months, brand_months).where("month_start IS NOT NULL"), batch_id)
+        dated = month_outline(store_months, brand_months).where("month_start IS NOT NULL")
+        return self.subtotals.checked(dated, batch_id)
 
     def add_checked(self, batch: Batch) -> None:
         self.subtotals.merge_checked(batch, lambda rows: roll_up(rows, _GRAIN))

@@ -37,8 +37,9 @@ class StoredSalesSubtotals:
         """
         with scratch_scope(self.spark):
             items, *by_month = roll_up_together(single_sales(costed), ITEM_IN_STORE, STORE_MONTH, BRAND_MONTH)
+            add_up = partial(roll_up, grain=ITEM_IN_STORE)
             merges = [
-                partial(self.items.merge_checked, self.items.checked(items, batch_id), partial(roll_up, grain=ITEM_IN_STORE)),
+                partial(self.items.merge_checked, self.items.checked(items, batch_id), add_up),
                 partial(self.months.add_checked, self.months.checked(*by_month, batch_id)),
             ]
             for_each(self.spark, lambda merge: merge(), merges)

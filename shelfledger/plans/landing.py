@@ -22,7 +22,9 @@ def land_deliveries(base: TableSource, files: DataFrame, bronze: TableStore, qua
     deliveries in force by feed.
     """
     with scratch_scope(bronze.spark):
-        judged = materialize(with_status(files).select("file_id", "feed", "file_name", "loaded_at", "status", "missing"))
+        judged = materialize(
+            with_status(files).select("file_id", "feed", "file_name", "loaded_at", "status", "missing")
+        )
         latest = judged.groupBy("feed", "file_name").agg(F.max(usable_delivery())["file_id"].alias("file_id"))
         in_force = materialize(files.join(latest, "file_id", "semi"))
 

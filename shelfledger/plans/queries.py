@@ -59,5 +59,6 @@ def landing_zone_load(
 ) -> DataFrame:
     """Take the raw tables and the delivered CSV files through to gold, setting bad files and lines aside."""
     raw = RawTables(spark, data_dir)
-    load = Load(FolderStore.at(spark, bronze_dir), FolderStore.at(spark, silver_dir), CatalogStore.named(spark, database))
+    bronze, silver = FolderStore.at(spark, bronze_dir), FolderStore.at(spark, silver_dir)
+    load = Load(bronze, silver, CatalogStore.named(spark, database))
     return load_landing_zone(raw, raw.read("csv_files"), load, FolderStore.at(spark, quarantine_dir))

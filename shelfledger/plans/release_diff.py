@@ -32,9 +32,10 @@ _NOT_COMPARED = {"brand_profitability": ["classification"], "loss_makers": ["cla
 def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key whose ``change`` is added, removed or changed, with its ``old`` and ``new`` values. Nulls are equal."""
     values = F.struct(*(name for name in old.columns if name not in keys))
-    before, after = (table.select(F.struct(*keys).alias("key"), values.alias(side)) for side, table in (("old", old), ("new", new)))
+    key = F.struct(*keys).alias("key")
+    paired = old.select(key, values.alias("old")).join(new.select(key, values.alias("new")), "key", "full")
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
-    return before.join(after, "key", "full").where("NOT old <=> new").select("key.*", change.alias("change"), "old", "new")
+    return paired.where("NOT old <=> new").select("key.*", change.alias("change"), "old", "new")
 
 
 def column_changes(changes: DataFrame, old_rows: int) -> DataFrame:

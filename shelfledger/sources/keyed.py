@@ -103,13 +103,14 @@ class KeyedTable:
         step = StoredStep(conformed, checksum=F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28,0)")))
         checksum = str(step.figures["checksum"] or 0)
         if self.applied().get(batch_id, checksum) != checksum:
-            raise BatchConflict(f"{self._folder.path} has had a batch {batch_id} with other rows; use a new id or folder")
+            raise BatchConflict(f"{self._folder.path} has a batch {batch_id} with other rows; use a new id or folder")
         return Batch(step.frame, batch_id, checksum)
 
     def merge_checked(self, batch: Batch, combine: Combine) -> None:
         """Combine a batch with the stored rows of its keys, unless the table has had it."""
         if batch.batch_id not in self.applied():
-            self._add_version(combine(self.matching(batch.rows).union(batch.rows)), False, batch.batch_id, batch.checksum)
+            merged = combine(self.matching(batch.rows).union(batch.rows))
+            self._add_version(merged, False, batch.batch_id, batch.checksum)
 
     def merge(self, changes: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
         """Combine changes with the stored rows of their keys. If ``combine`` adds them up, pass a ``batch_id``."""
@@ -133,12 +134,14 @@ class KeyedTable:
 
     def _versions(self) -> DataFrame:
         folder = self._folder.current()
-        return self.spark.read.schema(self._stored_schema).parquet(*(files.join(folder, name) for name in self._names()))
+        paths = [files.join(folder, name) for name in self._names()]
+        return self.spark.read.schema(self._stored_schema).parquet(*paths)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         if len(self._names()) > 1:
             values = F.struct(*(name for name in versions.columns if name not in (*self.keys, "_key")))
-            versions = versions.groupBy(*self.keys).agg(F.max_by(values, "_version").alias("_last")).select("*", "_last.*")
+            last = versions.groupBy(*self.keys).agg(F.max_by(values, "_version").alias("_last"))
+            versions = last.select(*self.keys, "_last.*")
         return versions.where("NOT _deleted").select(*self.schema.names)
 
     def _add_version(self, rows: DataFrame, deleted: Column | bool, batch_id: int | None, checksum: str = "") -> None:

@@ -175,7 +175,8 @@ class CatalogStore:
 
     def _register(self, name: str, path: str, schema: StructType | None = None) -> None:
         is_partitioned = name in self.partition_by
-        self.spark.catalog.createTable(self.qualified(name), path, self.table_format, None if is_partitioned else schema)
+        known_schema = None if is_partitioned else schema
+        self.spark.catalog.createTable(self.qualified(name), path, self.table_format, known_schema)
         if is_partitioned and any("=" in entry for entry in files.list_names(self.spark, path)):
             self.spark.catalog.recoverPartitions(self.qualified(name))
 

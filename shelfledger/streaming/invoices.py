@@ -53,7 +53,9 @@ class InvoiceMatcher(MergingJob):
         deliveries = PURCHASES.usable(raw_purchases).select(*ORDER, "receiving_date")
         invoices = INVOICES.usable(raw_invoices).select(*ORDER, "invoice_date")
         orders = stack([deliveries.dropna(), invoices.dropna()]).groupBy(*ORDER)
-        return orders.agg(F.collect_set("receiving_date").alias("received"), F.collect_set("invoice_date").alias("billed"))
+        return orders.agg(
+            F.collect_set("receiving_date").alias("received"), F.collect_set("invoice_date").alias("billed")
+        )
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
         def covers(invoice_date: Column) -> Column:
@@ -64,5 +66,7 @@ class InvoiceMatcher(MergingJob):
 
     def read(self) -> DataFrame:
         """Each delivery with every invoice that covers it, or with nulls if there is none."""
-        pairs = self.deliveries.read().select(*ORDER, "receiving_date", F.explode_outer("covered_by").alias("invoice_date"))
+        pairs = self.deliveries.read().select(
+            *ORDER, "receiving_date", F.explode_outer("covered_by").alias("invoice_date")
+        )
         return pairs.withColumn("days_to_invoice", F.datediff("invoice_date", "receiving_date"))

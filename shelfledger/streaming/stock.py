@@ -61,7 +61,8 @@ class StockPosition(MergingJob):
         )
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
-        undone = self.booked.matching(events).withColumns({name: -F.col(name) for name in ("received_units", "sold_units")})
+        reversal = {name: -F.col(name) for name in ("received_units", "sold_units")}
+        undone = self.booked.matching(events).withColumns(reversal)
         # Positions go first: until they are complete, a second try needs the bookings as they were.
         self._move(stack([events, undone]), batch_id)
         self.booked.upsert(events)

@@ -63,7 +63,9 @@ def test_late_sales_rewrite_only_their_own_months(spark, raw_dir, tmp_path):
 
 def test_sales_batches_count_once_in_any_order_and_a_used_id_is_refused(spark, raw_dir, tmp_path):
     one, hundred, moved = (
-        costed_sales(Silver.over(spark, raw_dir(sales=sales))) for sales in ([{}], [{}] * 100, [{"sales_date": "2024-05-01"}])
+        costed_sales(Silver.over(spark, raw_dir(sales=sales))) for sales in (
+            [{}], [{}] * 100, [{"sales_date": "2024-05-01"}]
+        )
     )
     subtotals = StoredSalesSubtotals(spark, str(tmp_path))
     for costed, batch_id in ((one, 2), (hundred, 1), (one, 2)):

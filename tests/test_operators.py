@@ -69,7 +69,9 @@ def test_lookup_keeps_a_mass_of_identical_rows_spread_over_the_tasks(large_spark
 
 
 def test_lookup_that_is_small_only_on_disk_is_not_broadcast(spark, tmp_path):
-    spark.range(100_000).select("id", F.repeat(F.lit("x"), 2000).alias("text")).write.parquet(str(tmp_path), "overwrite")
+    spark.range(100_000).select(
+        "id", F.repeat(F.lit("x"), 2000).alias("text")
+    ).write.parquet(str(tmp_path), "overwrite")
     lookup = spark.read.parquet(str(tmp_path))
     assert estimated_bytes(lookup) < 2_000_000 and not prepare_lookup(lookup).fits_broadcast
     assert "Broadcast" not in plan_of(lookup_join(spark.range(10**7), lookup, ["id"]))

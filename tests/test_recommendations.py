@@ -52,7 +52,9 @@ def test_hidden_products_are_found_far_more_often_than_by_the_best_earners(spark
     offers = set(rows(recommend_products(subtotals, frame(spark, STOCK, [(99, 0, "Gin", 1)])), "store", "brand"))
 
     earned = sum((Counter({brand: cents}) for (_, brand), cents in known.items()), Counter())
-    lacking = ([(store, brand) for brand, _ in earned.most_common() if (store, brand) not in known] for store in range(38))
+    lacking = (
+        [(store, brand) for brand, _ in earned.most_common() if (store, brand) not in known] for store in range(38)
+    )
     best_earners = {shelf for shelves in lacking for shelf in shelves[:10]}
     assert len(offers & hidden) > 2 * len(best_earners & hidden)
     assert not offers & {*known, (99, 0)}

@@ -196,7 +196,9 @@ def test_day_is_unusual_only_beyond_five_deviations_from_its_weekday(report):
 def test_freight_of_both_invoices_is_spread_by_quantity(report):
     purchases = [delivery(day(2), 1), delivery(day(3), 3), delivery(day(4), 5, po_number=None)]
     landed = report("freight_landed_cost", purchases=purchases, invoices=[{}, {"invoice_date": "03/10/2024"}])
-    assert rows(landed, "quantity", "freight_share", "landed_cost_per_unit") == [(1, 0.5, 7.5), (3, 1.5, 7.5), (5, 0, 7)]
+    assert rows(
+        landed, "quantity", "freight_share", "landed_cost_per_unit"
+    ) == [(1, 0.5, 7.5), (3, 1.5, 7.5), (5, 0, 7)]
 
 
 def test_restated_profit_follows_a_new_price_and_falls_back_after_a_deletion(report):
