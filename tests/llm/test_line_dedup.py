@@ -35,7 +35,8 @@ def brute_force(texts: list[str], similarity: LineSimilarity) -> list[str]:
     forms = {(doc, at): normal_form(line) for doc, text in enumerate(texts) for at, line in enumerate(text.split("\n"))}
     first = {form: place for place, form in sorted(forms.items(), reverse=True) if form}
     prints = {form: plain_simhash(form) for form in first}
-    close = (pair for pair in combinations(first, 2) if (prints[pair[0]] ^ prints[pair[1]]).bit_count() <= similarity.max_distance)
+    distances = {(one, other): (prints[one] ^ prints[other]).bit_count() for one, other in combinations(first, 2)}
+    close = (pair for pair, distance in distances.items() if distance <= similarity.max_distance)
     links = [
         (first[one], first[other]) for one, other in close if edit_similarity(one, other) >= similarity.min_similarity
     ]
@@ -123,6 +124,6 @@ def test_odd_documents_without_repeats_come_back_unchanged(spark):
 
 
 def test_first_occurrence_stays_and_emptied_documents_go(spark):
-    texts = [(2, "Buy now!\n\nbuy NOW"), (1, "intro\nBuy now\n***\nintro"), (None, "menu"), (3, "Menu\nnews"), (3, "Menu\nnews")]
+    texts = [(2, "Buy now!\n\nbuy NOW"), (1, "intro\nBuy now\n***\nintro"), (None, "menu"), *[(3, "Menu\nnews")] * 2]
     kept = drop_repeated_lines(documents(spark, texts))
     assert rows(kept, "doc_id", "text") == [(None, "menu"), (1, "intro\nBuy now\n***"), (3, "news"), (3, "news")]

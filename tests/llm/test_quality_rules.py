@@ -40,7 +40,7 @@ def test_counts_equal_plain_ones(spark):
     draw = random.Random(1)
     parts = ["a", "a", "a", "b#", " ", " ", " ", "\n", "\r\n"]
     eight = prose(1, 8)
-    texts = [*ODD_TEXTS, eight, eight, "go " * 8, "go " * 9, f"{eight} {prose(2, 38)} {eight}", f"{eight} {prose(2, 37)} {eight}"]
+    texts = [*ODD_TEXTS, eight, eight, "go " * 8, "go " * 9, *(f"{eight} {prose(2, gap)} {eight}" for gap in (37, 38))]
     texts += ["".join(draw.choices(parts, k=draw.randint(0, 400))) for _ in range(300)]
     found = rows(judge_documents(documents(spark, enumerate(texts))), "doc_id", *COUNTS)
     assert found == [(doc_id, *plain_counts(text)) for doc_id, text in enumerate(texts)]
@@ -72,7 +72,7 @@ def test_each_script_has_its_own_bands_and_each_measure_can_reject(large_spark):
     # Deliberately corrupted texts, made up for this test.
     junk = {
         "too_many_tokens": " ".join(draw.randbytes(6).hex() for _ in range(100)),
-        "low_entropy": " | | ".join(prose(50, 100).split()),
+        "low_entropy": " ".join(draw.choices(prose(50, 5).split(), k=100)),
         "too_few_tokens": " ".join(
             draw.choices(["responsibilities", "characteristics", "recommendations", "unfortunately"], k=25)
         ),

@@ -44,7 +44,7 @@ def test_odd_pages_come_back_exactly(large_spark, tmp_path):
 
 
 def test_equal_payloads_are_stored_once_unless_they_are_small(spark, tmp_path):
-    pages = [(1, "u:1", "large"), (3, "u:3", "large"), (3, "u:3", "large"), (None, "u:0", "large"), (4, "u:4", "s"), (5, "u:5", "s")]
+    pages = [(page_id, f"u:{page_id}", "large") for page_id in (1, 3, 3, None)] + [(4, "u:4", "s"), (5, "u:5", "s")]
     write_archive(table(spark, PAGES, pages), str(tmp_path), ArchiveLayout(min_revisit_bytes=5))
     found = read_archive(spark, str(tmp_path))
     assert rows(found, "page_id", "record_type", "refers_to") == [
