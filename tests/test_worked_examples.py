@@ -163,7 +163,8 @@ def test_store_earns_its_profit_on_the_mean_of_its_two_stock_values(report):
 def test_vendor_is_scored_on_lead_time_billing_freight_and_payment(report):
     purchases = [{}, delivery(day(2, 12), 10, po_number=2)]
     invoices = [{}, {"po_number": 2, "dollars": "130.00", "freight": "3.00", "pay_date": "02/21/2024"}]
-    assert_same_rows(report("vendor_scorecard", purchases=purchases, invoices=invoices).collect(), [(1, 2, 50.0, 9.0, 2.0, 2.0, 20.0)])
+    scores = report("vendor_scorecard", purchases=purchases, invoices=invoices)
+    assert_same_rows(scores.collect(), [(1, 2, 50.0, 9.0, 2.0, 2.0, 20.0)])
 
 
 def test_cube_tells_an_open_slicer_from_an_unknown_store(report):
