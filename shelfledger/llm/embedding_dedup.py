@@ -1,7 +1,7 @@
 """Near-duplicate vectors by spherical-cap filters.
 
 Each distinct vector is list-decoded to all filters that it passes, and vectors are compared only within a
-filter. Since a vector passes dozens of filters, they first meet there as sketches of 16 bytes. Only those
+filter. Since a vector passes dozens of filters, they first meet there as sketches of 32 bytes. Only those
 with a plausible partner meet again in full, and are verified in double precision.
 
 A pair counts in the first filter that both pass, so links are counted without ever being listed. Crowded
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.llm.arrays import least_connected
-from shelfledger.llm.product_code import CapFilters, max_sketch_distance, unit_rows
+from shelfledger.llm.product_code import SKETCH_BITS, CapFilters, max_sketch_distance, unit_rows
 from shelfledger.llm.workers import Columns, map_batches, map_groups
 from shelfledger.operators.components import connected_components
 from shelfledger.operators.joins import lookup_join, prepare_lookup
@@ -40,6 +40,8 @@ _PROMOTED_FILTERS = 10_000
 
 _DECODED_AT_ONCE = 2048
 
+_SKETCH_COLUMNS = [f"sketch_{part}" for part in range(SKETCH_BITS // 64)]
+
 
 @dataclass(frozen=True)
 class _Index:
@@ -69,8 +71,8 @@ class _Index:
     def sketch_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part, rows, filters in self.decoded(batches):
             vectors = _matrix(part)
-            low, high = self.by_length[vectors.shape[1]].sketches(vectors)[rows].T
-            yield {"filter": filters, "node": part["node"].to_numpy()[rows], "sketch_low": low, "sketch_high": high}
+            sketches = self.by_length[vectors.shape[1]].sketches(vectors)[rows]
+            yield {"filter": filters, "node": part["node"].to_numpy()[rows], **dict(zip(_SKETCH_COLUMNS, sketches.T))}
 
     def vector_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part, rows, filters in self.decoded(batches):
@@ -141,7 +143,7 @@ def _matrix(rows: pa.RecordBatch) -> np.ndarray:
 
 def _suspects(vectors: DataFrame, index: _Index, max_distance: int, block_rows: int) -> DataFrame:
     """The vectors that share a filter with a similar sketch or pass a crowded one, with their ``filters`` in order."""
-    schema = "filter long, node long, sketch_low long, sketch_high long"
+    schema = ", ".join(f"{name} long" for name in ("filter", "node", *_SKETCH_COLUMNS))
     sketched = StoredStep(map_batches(vectors, index.sketch_rows, schema))
     crowded = prepare_lookup(sketched.frame.groupBy("filter").count().where(F.col("count") > block_rows))
     members = lookup_join(sketched.frame, crowded, ["filter"])
@@ -157,8 +159,8 @@ def _suspects(vectors: DataFrame, index: _Index, max_distance: int, block_rows:
 
 
 def _with_similar_sketch(members: pa.RecordBatch, max_distance: int) -> Columns:
-    low, high = (members[half].to_numpy().view(np.uint64) for half in ("sketch_low", "sketch_high"))
-    similar = np.bitwise_count(low[:, None] ^ low) + np.bitwise_count(high[:, None] ^ high) <= max_distance
+    parts = (members[name].to_numpy().view(np.uint64) for name in _SKETCH_COLUMNS)
+    similar = sum(np.bitwise_count(part[:, None] ^ part).astype(np.uint16) for part in parts) <= max_distance
     np.fill_diagonal(similar, False)
     return {"node": members["node"].to_numpy()[similar.any(axis=1)]}
 

@@ -24,7 +24,7 @@ _PASSES_PER_CODE = 1.5
 _TRIAL_PAIRS = 4000
 _HEIGHT_TRIALS = 1000
 
-SKETCH_BITS = 128
+SKETCH_BITS = 256
 
 
 @dataclass(frozen=True)
