@@ -8,7 +8,7 @@ decisions unless their texts are equal too.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.operators.joins import lookup_join, prepare_lookup
+from shelfledger.operators.joins import Lookup, lookup_join, prepare_lookup
 
 
 def document_key() -> Column:
@@ -29,15 +29,15 @@ def unwrapped(rows: DataFrame, **changes: Column) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
-def with_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+def with_decisions(docs: DataFrame, decisions: Lookup) -> DataFrame:
     """The :func:`wrapped` documents beside the columns of ``decisions``, which has at most one row per ``key``.
 
     The texts are shuffled only if the decisions are measured to be too large for a broadcast.
     """
-    return lookup_join(wrapped(docs, document_key()), prepare_lookup(decisions), ["key"])
+    return lookup_join(wrapped(docs, document_key()), decisions, ["key"])
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose key is not in the column ``key`` of ``unwanted``."""
     marks = unwanted.select("key").distinct().withColumn("unwanted", F.lit(True))
-    return unwrapped(with_decisions(docs, marks).where("unwanted IS NULL"))
+    return unwrapped(with_decisions(docs, prepare_lookup(marks)).where("unwanted IS NULL"))

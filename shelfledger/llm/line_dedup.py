@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from shelfledger.llm import line_text, pigeonhole
 from shelfledger.llm.documents import document_key, unwrapped, with_decisions
+from shelfledger.operators.columns import filter_here
 from shelfledger.operators.components import connected_components
-from shelfledger.operators.joins import lookup_join, prepare_lookup
+from shelfledger.operators.joins import Lookup, lookup_join, prepare_lookup
 from shelfledger.sources.scratch import StoredStep, materialize
 
 # A bucket with more lines than this is dealt out to several tasks.
@@ -50,38 +51,44 @@ def dedup_lines(
     all its lines becomes empty. Rows that are equal in id and text count as one document and get the same
     result. A null id comes before all others.
     """
-    texts = docs.select(document_key(), "text")
+    shortened = _shortened(docs, similarity, lines_per_slice)
+    return unwrapped(shortened, **{name: F.col(name) for name in ("text", "n_lines", "n_removed_lines")})
+
+
+def drop_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
+    """:func:`dedup_lines` with the columns of ``docs``, without the documents that it leaves no letter or digit."""
+    has_content = (F.col("n_removed_lines") == 0) | line_text.has_words("text")
+    return unwrapped(filter_here(_shortened(docs, similarity, LINES_PER_SLICE), has_content), text=F.col("text"))
+
+
+def _shortened(docs: DataFrame, similarity: LineSimilarity, lines_per_slice: int) -> DataFrame:
+    """Each document as ``row``, beside its new ``text`` and its counts of lines."""
+    removals = _removals(docs.select(document_key(), "text"), similarity, lines_per_slice)
+    is_changed = F.col("numbers").isNotNull()
+    decided = with_decisions(docs, removals).withColumn("lines", F.when(is_changed, F.split("row.text", "\n")))
+    count = F.coalesce(F.octet_length("row.text") - F.octet_length(F.replace("row.text", F.lit("\n"))) + 1, F.lit(0))
+    staying = F.transform(F.array_except(F.sequence(F.lit(0), count - 1), "numbers"), lambda at: F.col("lines")[at])
+    return decided.select(
+        "row",
+        F.when(is_changed, F.array_join(staying, "\n")).otherwise(F.col("row.text")).alias("text"),
+        count.cast("bigint").alias("n_lines"),
+        F.coalesce(F.array_size("numbers"), F.lit(0)).cast("bigint").alias("n_removed_lines"),
+    )
+
+
+def _removals(texts: DataFrame, similarity: LineSimilarity, lines_per_slice: int) -> Lookup:
+    """The ``numbers`` of the lines that go, for each ``key`` that loses any."""
     occurrences = StoredStep(_occurrences(texts, similarity.fold_digits))
     lines = StoredStep(_distinct_lines(occurrences.frame), rows=F.count("*"))
 
     firsts = lines.frame.where("repeated").select("digest", "fingerprint", F.col("line").alias("first"))
-    repeated = prepare_lookup(firsts)
-    copies = lookup_join(occurrences.frame, repeated, ["digest", "fingerprint"], "inner").where("line != first")
+    repeats = lookup_join(occurrences.frame, prepare_lookup(firsts), ["digest", "fingerprint"], "inner")
     masks = pigeonhole.block_masks(lines.figures["rows"], similarity.max_distance)
     near_copies = _near_copies(texts, lines.frame, masks, similarity, lines_per_slice)
-    removals = _by_document(copies.select("line").union(near_copies))
-
-    split = F.when(F.col("numbers").isNotNull(), F.split("row.text", "\n"))
-    decided = with_decisions(docs, removals).withColumn("lines", split)
+    removals = prepare_lookup(_by_document(repeats.where("line != first").select("line").union(near_copies)))
     occurrences.discard()
     lines.discard()
-    count = F.coalesce(F.octet_length("row.text") - F.octet_length(F.replace("row.text", F.lit("\n"))) + 1, F.lit(0))
-    staying = F.transform(F.array_except(F.sequence(F.lit(0), count - 1), "numbers"), lambda at: F.col("lines")[at])
-    return unwrapped(
-        decided,
-        text=F.when(F.col("numbers").isNull(), F.col("row.text")).otherwise(F.array_join(staying, "\n")),
-        n_lines=count.cast("bigint"),
-        n_removed_lines=F.coalesce(F.array_size("numbers"), F.lit(0)).cast("bigint"),
-    )
-
-
-def drop_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
-    """:func:`dedup_lines` with the columns of ``docs``, without the documents that it leaves no letter or digit."""
-    shortened = dedup_lines(docs.select("doc_id", "text", F.struct("*").alias("row")), similarity)
-    # As a generator's condition, the test does not make Spark build the new text twice.
-    has_content = (F.col("n_removed_lines") == 0) | line_text.has_words("text")
-    kept = shortened.withColumn("once", F.explode(F.when(has_content, F.array(F.lit(True)))))
-    return unwrapped(kept, text=F.col("text"))
+    return removals
 
 
 def _position() -> Column:

@@ -15,7 +15,7 @@ from shelfledger.llm.words import utf8
 from shelfledger.llm.workers import Columns, measure_texts
 from shelfledger.operators.components import connected_components
 from shelfledger.operators.joins import lookup_join, prepare_lookup
-from shelfledger.sources.scratch import StoredStep, materialize
+from shelfledger.sources.scratch import materialize
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -80,9 +80,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each of the :func:`near_duplicate_groups`, even if the row that stays is itself repeated."""
     rows = near_duplicate_groups(docs, shingle_words, max_distance).groupBy("key", "kept").count()
-    exceptions = StoredStep(rows.where("NOT kept OR count > 1").drop("count"), repeated=F.count_if("kept"))
-    judged = with_decisions(docs, exceptions.frame)
+    exceptions = prepare_lookup(rows.where("NOT kept OR count > 1").drop("count"))
+    judged = with_decisions(docs, exceptions)
     kept = judged.where("kept IS NULL")
-    if exceptions.figures["repeated"]:
+    if not exceptions.frame.where("kept").isEmpty():
         kept = kept.unionByName(judged.where("kept").dropDuplicates(["key"]))
     return unwrapped(kept)
