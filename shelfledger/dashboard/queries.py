@@ -5,8 +5,11 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.dashboard import leaders, measures
-from shelfledger.gold.sales_tables import brand_totals, product_totals
+from shelfledger.gold.costing import cost_sales, median_costs
+from shelfledger.gold.sales_tables import brand_totals, product_totals, sales_enriched
+from shelfledger.gold.subtotals import single_sales
 from shelfledger.gold.tables import Gold
+from shelfledger.silver.tables import Silver
 
 
 def _products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +68,10 @@ def kpi_totals_sliced(
     classification: Collection[int] | None = (1, 2),
 ) -> DataFrame:
     """The headline measures under the slicers, by default for spirits and wine in the two main bottle sizes."""
-    table = _sales_enriched(spark, data_dir)
-    return measures.totals(table, brand=brand, store=store, size=size, classification=classification)
+    silver = Silver.over(spark, data_dir)
+    # Slicing comes first, since Spark does not move a filter below a salted join.
+    sales = measures.apply_slicers(silver.sales, brand=brand, store=store, size=size, classification=classification)
+    return measures.totals(sales_enriched(single_sales(cost_sales(sales, median_costs(silver.costed_receipts)))))
 
 
 def kpi_slicer_cube(spark: SparkSession, data_dir: str) -> DataFrame:

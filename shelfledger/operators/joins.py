@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.names import quoted
@@ -25,8 +25,8 @@ MAX_HOT_KEYS = 2000
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 20
 
-# Salts reach tasks by a hash, so it takes several for each task to even them out.
-_SALTS_PER_TASK = 4
+# The rows of hot keys get as many tasks as all other rows, and at least these.
+_MIN_HOT_TASKS = 16
 
 
 @dataclass(frozen=True)
@@ -110,12 +110,19 @@ def lookup_join(
 
 
 def _salted_join(rows: DataFrame, entries: DataFrame, keys: list[str], how: str, hot_hashes: list[int]) -> DataFrame:
+    """A join whose salt is the number of the task that a row goes to."""
     # Equal keys hash alike only if they have the same type on both sides.
-    is_hot = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).isin(hot_hashes)
-    salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    repeated = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema.toNullable()[key].dataType) for key in keys))
+    cold_tasks = shuffle_partitions(rows.sparkSession)
+    hot_tasks = max(cold_tasks, _MIN_HOT_TASKS)
+    is_hot, cold_salt = key_hash.isin(hot_hashes), (hot_tasks + F.pmod(key_hash, F.lit(cold_tasks))).cast("int")
+    row_salt = F.when(is_hot, F.spark_partition_id() % hot_tasks).otherwise(cold_salt)
+    entry_salt = F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(hot_tasks - 1))).otherwise(F.array(cold_salt)))
+
+    def dealt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.withColumn("_salt", salt).repartitionById(hot_tasks + cold_tasks, "_salt")
+
+    return dealt(rows, row_salt).join(dealt(entries, entry_salt).hint("merge"), [*keys, "_salt"], how)
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:

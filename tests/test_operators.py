@@ -55,16 +55,16 @@ def test_lookup_with_hot_keys_gives_the_rows_of_a_plain_join(large_spark, how):
     sales = large_spark.range(20_000).selectExpr("id", hot_or_rare)
     names = frame(large_spark, "key bigint, name string", [(1, "hot"), (3, "rare"), (2**40, "unused"), (None, "none")])
     joined = lookup_join(sales, names, ["key"], how)
-    assert "_salt" in plan_of(joined) and plan_of(joined, "simple").count("Range (") == 1
+    plan = plan_of(joined, "simple")
+    assert "_salt" in plan and plan.count("Range (") == 1 and plan.count("Exchange") == 2
     assert rows(joined) == rows(sales.join(names, "key", how), *joined.columns)
 
 
 def test_lookup_keeps_a_mass_of_identical_rows_spread_over_the_tasks(large_spark):
-    sales = large_spark.range(300_000, numPartitions=100).selectExpr("if(id % 10 = 0, id, 1) AS key")
+    sales = large_spark.range(300_000, numPartitions=10).selectExpr("if(id % 10 = 0, id, 1) AS key")
     costs = large_spark.range(300_000).selectExpr("id AS key", "id AS cost")
-    with settings(large_spark, {"spark.sql.shuffle.partitions": "32"}):
-        tasks = lookup_join(sales, costs, ["key"]).groupBy(F.spark_partition_id())
-        per_task = [size for _, size in tasks.agg(F.count("cost")).collect()]
+    tasks = lookup_join(sales, costs, ["key"]).groupBy(F.spark_partition_id())
+    per_task = [size for _, size in tasks.agg(F.count("cost")).collect()]
     assert sum(per_task) == 300_000 and max(per_task) <= 30_000
 
 
