@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.money import or_zero
-from shelfledger.sources.scratch import materialize
+from shelfledger.operators.sizes import shuffle_partitions
+from shelfledger.sources.scratch import StoredStep, materialize
 
 Order = Sequence[Column | str]
 
@@ -25,10 +26,12 @@ def with_row_number(frame: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 1 as a bigint. ``order`` has to be free of ties for a repeatable result."""
     ordered = frame.repartitionByRange(*order).sortWithinPartitions(*order)
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    sliced = materialize(ordered.withColumns({"_slice": F.spark_partition_id(), name: position}))
-    sizes = dict(sliced.groupBy("_slice").count().collect())
+    # With more bins than slices, the histogram is an exact count of each.
+    histogram = F.histogram_numeric("_slice", F.lit(shuffle_partitions(frame.sparkSession) + 1))
+    sliced = StoredStep(ordered.withColumns({"_slice": F.spark_partition_id(), name: position}), sizes=histogram)
+    sizes = {int(index): int(count) for index, count in sliced.figures["sizes"] or ()}
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    return sliced.withColumn(name, F.lit(list(starts))[F.col("_slice")] + F.col(name)).drop("_slice")
+    return sliced.frame.withColumn(name, F.lit(list(starts))[F.col("_slice")] + F.col(name)).drop("_slice")
 
 
 def with_running_totals(frame: DataFrame, order: Order, within: Sequence[str] = (), **values: Column) -> DataFrame:

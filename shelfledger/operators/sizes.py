@@ -41,7 +41,7 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle is dealt out to, before Spark merges small ones."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
 
 
 def spread_if_small(frame: DataFrame, key: str) -> DataFrame:
