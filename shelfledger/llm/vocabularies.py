@@ -82,8 +82,9 @@ class JsonTokenizer:
         return np.concatenate([np.empty(0, np.uint32), *map(self._encode_segment, _segments(text))])
 
     def _encode_segment(self, segment: str) -> np.ndarray:
-        has_long_run = len(segment) > 2 * _SEGMENT_CHARS
-        return self._encode_generally(segment) if has_long_run else self._fast.encode_to_numpy(segment)
+        if len(segment) > 2 * _SEGMENT_CHARS:
+            return self._encode_generally(segment)
+        return np.array(self._fast.encode_ordinary(segment), np.uint32)
 
     def _encode_generally(self, text: str) -> np.ndarray:
         return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
