@@ -65,8 +65,8 @@ def _shortened(docs: DataFrame, similarity: LineSimilarity, lines_per_slice: int
     """Each document as ``row``, beside its new ``text`` and its counts of lines."""
     removals = _removals(docs.select(document_key(), "text"), similarity, lines_per_slice)
     is_changed = F.col("numbers").isNotNull()
-    decided = with_decisions(docs, removals).withColumn("lines", F.when(is_changed, F.split("row.text", "\n")))
-    count = F.coalesce(F.octet_length("row.text") - F.octet_length(F.replace("row.text", F.lit("\n"))) + 1, F.lit(0))
+    decided = with_decisions(docs, removals).withColumn("lines", F.split("row.text", "\n"))
+    count = F.coalesce(F.array_size("lines"), F.lit(0))
     staying = F.transform(F.array_except(F.sequence(F.lit(0), count - 1), "numbers"), lambda at: F.col("lines")[at])
     return decided.select(
         "row",
@@ -144,9 +144,9 @@ def _suspects(texts: DataFrame, lines: DataFrame, masks: Sequence[int], similari
     numbers = prepare_lookup(_by_document(lookup_join(lines, wanted, ["fingerprint"], "inner")))
 
     holders = lookup_join(texts, numbers, ["key"], "inner").withColumn("lines", F.split("text", "\n"))
-    contents = holders.select("key", F.explode("numbers").alias("number"), "lines")
-    contents = contents.select(_position(), F.col("lines")[F.col("number")].alias("content"))
-    words = contents.select("line", line_text.normal_words("content", similarity.fold_digits).alias("words"))
+    content = F.transform("numbers", lambda at: F.struct(at.alias("number"), F.col("lines")[at].alias("content")))
+    contents = holders.select("key", F.inline(content))
+    words = contents.select(_position(), line_text.normal_words("content", similarity.fold_digits).alias("words"))
     forms = words.withColumns({"form": F.array_join("words", " "), "hashes": line_text.word_hashes("words")})
     return materialize(forms.select("line", "form", line_text.simhash("hashes").alias("fingerprint")))
 

@@ -127,3 +127,11 @@ def test_first_occurrence_stays_and_emptied_documents_go(spark):
     texts = [(2, "Buy now!\n\nbuy NOW"), (1, "intro\nBuy now\n***\nintro"), (None, "menu"), *[(3, "Menu\nnews")] * 2]
     kept = drop_repeated_lines(documents(spark, texts))
     assert rows(kept, "doc_id", "text") == [(None, "menu"), (1, "intro\nBuy now\n***"), (3, "news"), (3, "news")]
+
+
+def test_documents_with_very_many_lines_or_very_long_ones_take_linear_time(spark):
+    many, long = [prose(seed, 8) for seed in range(30_000)], prose(1, 40_000)
+    texts = ["\n".join(many * 2), long, f"{long[:100_000]} {long.split()[0]} {long[100_000:]}"]
+    result = dedup_lines(documents(spark, enumerate(texts)))
+    assert plan_of(result).count("split(") == 1
+    assert rows(result, "doc_id", "text") == [(0, "\n".join(many)), (1, long), (2, "")]
