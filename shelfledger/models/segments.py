@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfledger.functions.money import or_zero
-from shelfledger.operators.joins import lookup_join
+from shelfledger.operators.joins import lookup_join, prepare_lookup
 from shelfledger.operators.ranking import with_row_number
-from shelfledger.sources.scratch import materialize
+from shelfledger.sources.scratch import materialize, only_the_result
 
 SEGMENTS = 4
 
@@ -54,10 +54,10 @@ def _converge(profiles: DataFrame, members: DataFrame, segments: int, tolerance:
     """Move stores to their nearest segment until they stay, and return them with the segment sizes."""
     sizes = Counter(dict(members.groupBy("segment").count().collect()))
     # No move is let pass until stores have been placed by distance, which brings equal profiles together.
-    allowed_moves = 0.0
+    allowed_moves, earlier = 0.0, None
     while sizes:
-        scored = _nearest_segments(profiles, members, sizes)
-        targets = _tally_by_nearest(scored)
+        scored = only_the_result(profiles.sparkSession, _nearest_segments, profiles, members, sizes)
+        targets = _tally_by_nearest(scored.frame)
         moves = sum(target.moves for target in targets)
         worst = max(target.worst for target in targets)
         vacant = [segment for segment in range(segments) if segment not in sizes]
@@ -70,7 +70,9 @@ def _converge(profiles: DataFrame, members: DataFrame, segments: int, tolerance:
             sizes = sizes + Counter([vacant[0]]) - Counter([worst.segment])
         else:
             break
-        members = scored.select("store", segment.alias("segment"))
+        if earlier:
+            earlier.discard()
+        members, earlier = scored.frame.select("store", segment.alias("segment")), scored
     return members, sizes
 
 
@@ -97,8 +99,8 @@ def _centres(placed: DataFrame, sizes: Counter) -> DataFrame:
 def _nearest_segments(profiles: DataFrame, members: DataFrame, sizes: Counter) -> DataFrame:
     """Each store with its segment, the ``nearest`` one and the squared distance to that as ``gap``."""
     placed = lookup_join(profiles, members, ["store"])
-    centres = materialize(_centres(placed, sizes))
-    lengths = centres.agg(*(F.sum(F.col(f"centre_{segment}") ** 2) for segment in sizes)).first()
+    centres = prepare_lookup(_centres(placed, sizes))
+    lengths = centres.frame.agg(*(F.sum(F.col(f"centre_{segment}") ** 2) for segment in sizes)).first()
     # Expanding the square leaves only the sizes that a store sells to be added up.
     share = F.col("share")
     options = [
@@ -109,7 +111,7 @@ def _nearest_segments(profiles: DataFrame, members: DataFrame, sizes: Counter) -
         for segment, length in zip(sizes, lengths)
     ]
     stores = lookup_join(placed, centres, ["size"]).groupBy("store", "segment")
-    return materialize(stores.agg(F.array_min(F.array(*options)).alias("best")).select("store", "segment", "best.*"))
+    return stores.agg(F.array_min(F.array(*options)).alias("best")).select("store", "segment", "best.*")
 
 
 def _describe(profiles: DataFrame, members: DataFrame, sizes: Counter) -> DataFrame:

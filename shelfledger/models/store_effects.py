@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.operators.joins import lookup_join
-from shelfledger.sources.scratch import materialize
+from shelfledger.sources.scratch import StoredStep, materialize, only_the_result
 
 SWEEPS = 10
 
@@ -22,27 +22,30 @@ def mix_adjusted_margins(costed: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     cells = materialize(cells.where("rows > 0")).repartition("brand").sortWithinPartitions("brand").persist()
     try:
         overall = F.lit(cells.agg(F.try_divide(F.sum("margin_sum"), F.sum("rows"))).first()[0]).cast("double")
-        stores = _sweep(cells.withColumn("store_effect", F.lit(0.0)), overall)
+        step = StoredStep(_sweep(cells, overall))
         for _ in range(sweeps - 1):
-            stores = _sweep(lookup_join(cells, stores.select("store", "store_effect"), ["store"]), overall)
+            earlier, step = step, only_the_result(cells.sparkSession, _sweep, cells, overall, step.frame)
+            earlier.discard()
     finally:
         cells.unpersist()
     adjusted = (overall + F.col("store_effect")).alias("adjusted_margin_pct")
-    return stores.select("store", "row_count", "plain_margin_pct", adjusted)
+    return step.frame.select("store", "row_count", "plain_margin_pct", adjusted)
 
 
-def _sweep(cells: DataFrame, overall: Column) -> DataFrame:
-    """New store effects from cells that carry the last ones."""
+def _sweep(cells: DataFrame, overall: Column, stores: DataFrame | None = None) -> DataFrame:
+    """New store effects from the last ones, which are 0 before the first sweep."""
+    if stores is None:
+        cells = cells.withColumn("store_effect", F.lit(0.0))
+    else:
+        cells = lookup_join(cells, stores.select("store", "store_effect"), ["store"])
 
     def unexplained(effect: str) -> Column:
         return F.sum(F.col("margin_sum") - F.col("rows") * (overall + F.col(effect)))
 
     brand, rows = Window.partitionBy("brand"), F.sum("rows")
     with_brands = cells.withColumn("brand_effect", unexplained("store_effect").over(brand) / rows.over(brand))
-    return materialize(
-        with_brands.groupBy("store").agg(
-            rows.alias("row_count"),
-            (F.sum("margin_sum") / rows).alias("plain_margin_pct"),
-            (unexplained("brand_effect") / rows).alias("store_effect"),
-        )
+    return with_brands.groupBy("store").agg(
+        rows.alias("row_count"),
+        (F.sum("margin_sum") / rows).alias("plain_margin_pct"),
+        (unexplained("brand_effect") / rows).alias("store_effect"),
     )

@@ -3,9 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -85,3 +85,10 @@ class StoredStep:
     def discard(self) -> None:
         """Remove the files. Nothing may read ``frame`` afterwards."""
         self._folder.remove()
+
+
+def only_the_result(spark: SparkSession, compute: Callable[..., DataFrame], *arguments) -> StoredStep:
+    """Store what a function returns, and free the scratch space that it took on the way, as a loop's pass should."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(StoredStep, compute(*arguments))
