@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.names import quoted
 from shelfledger.operators.columns import stack
-from shelfledger.operators.sizes import estimated_bytes, row_bytes, shuffle_partitions
+from shelfledger.operators.sizes import row_bytes, shuffle_partitions
 from shelfledger.sources.scratch import StoredStep
 
 BROADCAST_SETTING = "spark.shelfledger.broadcastBytes"
@@ -42,17 +42,17 @@ class Lookup:
         return self if self.fits_broadcast else replace(self, hot_hashes=_hot_key_hashes(rows, keys))
 
 
-def _broadcast_limits(spark: SparkSession) -> tuple[int, int]:
-    """The estimated size up to which Spark broadcasts unasked, and the measured size up to which it is asked to."""
-    automatic = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def _broadcast_limit(spark: SparkSession) -> int:
+    """The measured size up to which a lookup is broadcast."""
+    if spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold() < 0:
+        return -1
     heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    measured = int(spark.conf.get(BROADCAST_SETTING, str(min(DEFAULT_BROADCAST_BYTES, heap // _BROADCASTS_PER_HEAP))))
-    return automatic, measured if automatic >= 0 else -1
+    return int(spark.conf.get(BROADCAST_SETTING, str(min(DEFAULT_BROADCAST_BYTES, heap // _BROADCASTS_PER_HEAP))))
 
 
 def store_lookup(frame: DataFrame) -> tuple[Lookup, StoredStep]:
     """:func:`prepare_lookup`, with the stored step for a caller that wants to free it."""
-    _, limit = _broadcast_limits(frame.sparkSession)
+    limit = _broadcast_limit(frame.sparkSession)
     step = StoredStep(frame, size=F.sum(row_bytes(frame)))
     return Lookup(step.frame, fits_broadcast=(step.figures["size"] or 0) <= limit), step
 
@@ -67,14 +67,6 @@ def prepare_lookup(frame: DataFrame) -> Lookup:
     return store_lookup(frame)[0]
 
 
-def _for_one_join(frame: DataFrame) -> Lookup:
-    """A table that is cheap to read twice is measured without being stored."""
-    cheap, limit = _broadcast_limits(frame.sparkSession)
-    if estimated_bytes(frame) > cheap:
-        return prepare_lookup(frame)
-    return Lookup(frame, fits_broadcast=(frame.agg(F.sum(row_bytes(frame))).first()[0] or 0) <= limit)
-
-
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame | Lookup,
@@ -95,7 +87,7 @@ def lookup_join(
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup join is 'left' or 'inner', not {how!r}")
     if not isinstance(lookup, Lookup):
-        lookup = _for_one_join(lookup)
+        lookup = prepare_lookup(lookup)
     if lookup.hot_hashes is None and not (skewed_like or rows).isStreaming:
         lookup = lookup.for_rows_like(skewed_like or rows, keys)
     keys, entries = list(keys), lookup.frame
