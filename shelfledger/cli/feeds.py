@@ -52,6 +52,7 @@ def add_commands(commands) -> None:
     stream.add_argument("landing", metavar="DIR", help="a folder with a subfolder for each extract, such as sales")
     stream.add_argument("--every", metavar="INTERVAL", help='such as "1 minute"; without it, stop when caught up')
     stream.add_argument("--files-per-batch", metavar="N", type=int)
+    stream.add_argument("--sales-by-day", action="store_true", help="partition ingested sales by their date")
     stream.set_defaults(run=_stream)
 
 
@@ -90,10 +91,10 @@ def _refresh(options: argparse.Namespace) -> None:
 
 def _stream_job(options: argparse.Namespace) -> StreamJob:
     spark, kind = session(), STREAM_JOBS[options.job]
-    if kind is StoreDailyProfit:
-        return StoreDailyProfit(spark, options.table, _costs(options))
-    if kind is LossMakerWatch:
-        return LossMakerWatch(spark, options.table, _costs(options))
+    if kind is SalesIngest:
+        return SalesIngest(spark, options.table, options.sales_by_day)
+    if kind in (StoreDailyProfit, LossMakerWatch):
+        return kind(spark, options.table, _costs(options))
     if kind is StockPosition:
         job = StockPosition(spark, options.table)
         job.open_with(_silver(options).beg_inventory)

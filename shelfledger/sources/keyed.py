@@ -18,6 +18,7 @@ Combine = Callable[[DataFrame], DataFrame]
 
 COMPACT_AFTER = 48
 
+_BATCH = "batch"
 _COMPACTED_BATCHES = "_batches.json"
 
 
@@ -86,7 +87,7 @@ class KeyedTable:
         for name in self._names():
             _, batch_id, checksum = name.split("_")
             if batch_id == "compacted":
-                record = files.join(self._folder.current(), name, _COMPACTED_BATCHES)
+                record = files.join(self._path(name), _COMPACTED_BATCHES)
                 checksums.update(json.loads(files.read_small(self.spark, record)))
             elif batch_id:
                 checksums[batch_id] = checksum
@@ -120,22 +121,26 @@ class KeyedTable:
     def compact(self) -> None:
         """Rewrite the table without its replaced and deleted rows."""
         version = self._next_version()
+        name = f"{version:010d}_compacted_"
         with self._folder.replacement() as staged:
-            self._write(self.read().limit(0), False, version, staged)
-            path = files.join(staged, f"{version:010d}_compacted_")
-            self._write(self.read(), False, version, path)
-            files.write_new(self.spark, files.join(path, _COMPACTED_BATCHES), json.dumps(self.applied()).encode())
+            rows = self._stored(self.read(), False, version).withColumn(_BATCH, F.lit(name))
+            rows.write.option("partitionOverwriteMode", "static").parquet(staged, "overwrite", _BATCH)
+            record = files.join(staged, f"{_BATCH}={name}", _COMPACTED_BATCHES)
+            files.write_new(self.spark, record, json.dumps(self.applied()).encode())
 
     def _names(self) -> list[str]:
-        return [name for name in files.list_names(self.spark, self._folder.current()) if name[0].isdigit()]
+        """The batches, each as its version, its id if any and its checksum, joined by underscores."""
+        entries = (entry.partition("=") for entry in files.list_names(self.spark, self._folder.current()))
+        return [name for label, _, name in entries if label == _BATCH]
+
+    def _path(self, name: str) -> str:
+        return files.join(self._folder.current(), f"{_BATCH}={name}")
 
     def _next_version(self) -> int:
         return 1 + max((int(name.partition("_")[0]) for name in self._names()), default=0)
 
     def _versions(self) -> DataFrame:
-        folder = self._folder.current()
-        paths = [files.join(folder, name) for name in self._names()]
-        return self.spark.read.schema(self._stored_schema).parquet(*paths)
+        return self.spark.read.schema(self._stored_schema).parquet(*map(self._path, self._names()))
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         if len(self._names()) > 1:
@@ -146,15 +151,14 @@ class KeyedTable:
 
     def _add_version(self, rows: DataFrame, deleted: Column | bool, batch_id: int | None, checksum: str = "") -> None:
         version, unfinished = self._next_version(), files.join(self._folder.current(), "_unfinished")
-        self._write(rows, deleted, version, unfinished)
+        self._stored(rows, deleted, version).write.parquet(unfinished, "overwrite")
         name = f"{version:010d}_{'' if batch_id is None else batch_id}_{checksum}"
-        files.rename(self.spark, unfinished, files.join(self._folder.current(), name))
+        files.rename(self.spark, unfinished, self._path(name))
         if len(self._names()) > self.compact_after:
             self.compact()
 
-    def _write(self, rows: DataFrame, deleted: Column | bool, version: int, path: str) -> None:
+    def _stored(self, rows: DataFrame, deleted: Column | bool, version: int) -> DataFrame:
         marked = rows.select(*self.schema.names, F.lit(version).alias("_version"), F.lit(deleted).alias("_deleted"))
         stored = marked.to(StructType.fromDDL(self._stored_schema))
         # Rebalancing gives a small batch one file and spreads a crowded day over many tasks.
-        placed = stored.hint("rebalance", self.day).sortWithinPartitions(self.day) if self.day else stored
-        placed.write.parquet(path, "overwrite")
+        return stored.hint("rebalance", self.day).sortWithinPartitions(self.day) if self.day else stored

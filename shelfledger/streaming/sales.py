@@ -33,15 +33,25 @@ def _subtotals(raw_sales: DataFrame, costs: Lookup) -> DataFrame:
 
 
 class SalesIngest(StreamJob):
-    """Appends arriving sales to a silver table. Spark's file sink makes each row appear exactly once."""
+    """Appends arriving sales to a silver table. Spark's file sink makes each row appear exactly once.
+
+    Args:
+        by_day: partition the table by the date of sale, so that reports on a period skip the other days.
+    """
 
     sources = (SALES.extract,)
 
+    def __init__(self, spark: SparkSession, folder: str, by_day: bool = False):
+        super().__init__(spark, folder)
+        self.by_day = by_day
+
     def _writer(self, raw_sales: DataFrame) -> DataStreamWriter:
-        return SALES.clean(raw_sales).writeStream.format("parquet").option("path", self._path("sales"))
+        writer = SALES.clean(raw_sales).writeStream.format("parquet").option("path", self._path("sales"))
+        return writer.partitionBy("sales_date") if self.by_day else writer
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(SALES.extract.clean_schema).parquet(self._path("sales"))
+        stored = self.spark.read.schema(SALES.extract.clean_schema).parquet(self._path("sales"))
+        return stored.select(*SALES.extract.raw_types)
 
     def arrival_report(self, late_after_days: int = 1) -> DataFrame:
         """Per day of arrival, how many rows came, how late they were and what revenue they carried."""

@@ -209,7 +209,7 @@ class TestKeyedTable:
         for batch_id in (2, 1, 2, 3, 1, 4):
             self.add(table, [(1, 10**batch_id)], batch_id)
         assert rows(table.read()) == [(None, 20), (1, 11_120)]
-        assert len(list((tmp_path / "stock").glob("0*"))) == 2
+        assert len(list((tmp_path / "stock").glob("batch=*"))) == 2
 
     def test_used_id_is_refused_for_other_rows(self, table):
         with pytest.raises(BatchConflict, match="batch 0"):

@@ -69,9 +69,10 @@ def test_batch_that_runs_again_after_a_crash_counts_once(name, spark, awkward_di
     side_by_side(check)
 
 
-def test_ingest_appends_every_sale_once_across_restarts(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("by_day", [False, True])
+def test_ingest_appends_every_sale_once_across_restarts(spark, awkward_dir, tmp_path, by_day):
     for wave in range(WAVES):
-        job = SalesIngest(spark, str(tmp_path / "job"))
+        job = SalesIngest(spark, str(tmp_path / "job"), by_day)
         land(job, awkward_dir, tmp_path, wave)
         job.catch_up(*job.landed(str(tmp_path)))
     assert_matches_definition(job.read(), awkward_dir, "silver_sales")
