@@ -6,10 +6,11 @@ with a plausible partner meet again in full, and are verified in double precisio
 
 A pair counts in the first filter that both pass, so links are counted without ever being listed. Crowded
 filters are cut into tiles of bounded size, and come first in that order: a mass of near copies is then
-compared in the one filter that holds most of it, and skipped in the others.
+compared in the one filter that holds most of it, and skipped in the others. Its core, in which all pairs
+are sure to be linked, comes before any filter and is only counted.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
 from itertools import accumulate
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 
 from shelfledger.llm.arrays import least_connected
 from shelfledger.llm.product_code import SKETCH_BITS, CapFilters, max_sketch_distance, unit_rows
+from shelfledger.llm.tight_groups import SAMPLE_ROWS, core_members, find_centres
 from shelfledger.llm.workers import Columns, map_batches, map_groups
+from shelfledger.operators.columns import stack
 from shelfledger.operators.components import connected_components
 from shelfledger.operators.joins import lookup_join, prepare_lookup
 from shelfledger.sources.scratch import StoredStep, materialize
@@ -38,6 +41,9 @@ _FILTER_LOAD = 48
 # So many of the most crowded filters are moved to the front of the order. That saves work and changes no result.
 _PROMOTED_FILTERS = 10_000
 
+# Cores are numbered like filters, from here.
+_FIRST_CORE = -(1 << 62)
+
 _DECODED_AT_ONCE = 2048
 
 _SKETCH_COLUMNS = [f"sketch_{part}" for part in range(SKETCH_BITS // 64)]
@@ -48,19 +54,18 @@ class _Index:
     """The filters for each length of vector, numbered through. Promoted filters get negative numbers."""
 
     by_length: Mapping[int, CapFilters]
+    min_cosine: float
     promoted: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
+    centres: Mapping[int, np.ndarray] = field(default_factory=dict)
 
     def decoded(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Parts of the batches whose vectors are equally long, each with the pairs of a row and a filter it passes."""
         firsts = dict(zip(self.by_length, accumulate((caps.size for caps in self.by_length.values()), initial=0)))
-        for batch in batches:
-            lengths = batch["vector"].value_lengths().to_numpy()
-            for length in np.unique(lengths).tolist():
-                alike = batch.filter(lengths == length)
-                for start in range(0, alike.num_rows, _DECODED_AT_ONCE):
-                    part = alike.slice(start, _DECODED_AT_ONCE)
-                    rows, filters = self.by_length[length].passed(unit_rows(_matrix(part)))
-                    yield part, rows, self._renumbered(filters + firsts[length])
+        for length, alike in _by_length(batches):
+            for start in range(0, alike.num_rows, _DECODED_AT_ONCE):
+                part = alike.slice(start, _DECODED_AT_ONCE)
+                rows, filters = self.by_length[length].passed(unit_rows(_matrix(part)))
+                yield part, rows, self._renumbered(filters + firsts[length])
 
     def _renumbered(self, filters: np.ndarray) -> np.ndarray:
         is_promoted, by_number = np.isin(filters, self.promoted), np.argsort(self.promoted)
@@ -76,6 +81,10 @@ class _Index:
 
     def vector_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part, rows, filters in self.decoded(batches):
+            units = unit_rows(_matrix(part))
+            if (length := units.shape[1]) in self.centres:
+                inside, cores = core_members(units, self.centres[length], self.min_cosine)
+                rows, filters = np.append(rows, inside), np.append(filters, _FIRST_CORE + length * SAMPLE_ROWS + cores)
             offsets = pa.array(np.append(0, np.cumsum(np.bincount(rows, minlength=part.num_rows))), pa.int32())
             ascending = pa.ListArray.from_arrays(offsets, filters[np.lexsort((filters, rows))])
             yield {"node": part["node"], "copies": part["copies"], "vector": part["vector"], "filters": ascending}
@@ -107,14 +116,15 @@ def near_duplicate_vectors(
         CapFilters.design, min_cosine=min_cosine, recall=recall + sketch_miss, load=_FILTER_LOAD, seed=seed
     )
     lengths = sorted(distinct.groupBy(F.size("vector")).count().where("count > 1").collect())
-    index = _Index({length: design(length, count) for length, count in lengths})
+    index = _Index({length: design(length, count) for length, count in lengths}, min_cosine)
     comparable = distinct.where(F.size("vector").isin(list(index.by_length))).select("node", "copies", "vector")
 
     suspects = _suspects(comparable, index, max_sketch_distance(min_cosine, sketch_miss), block_rows)
     verify = partial(_verify_tile, min_cosine=min_cosine)
     tiles = _tiles(suspects, block_rows)
-    found = materialize(map_groups(tiles, ["filter", "low", "high"], verify, "node long, links long, root long"))
-    outcome = lookup_join(rows.select("vec_id", _digest()), prepare_lookup(_outcomes(distinct, found)), ["digest"])
+    verified = map_groups(tiles, ["filter", "low", "high"], verify, "node long, links long, root long")
+    found = materialize(verified.union(_links_within_cores(suspects)))
+    outcome = lookup_join(rows.select("vec_id", _digest()), _outcomes(distinct, found), ["digest"])
     component = F.coalesce("component_id", "vec_id")
     return outcome.select(
         "vec_id",
@@ -135,6 +145,12 @@ def _digest() -> Column:
     return F.struct(F.xxhash64("vector").alias("low"), F.xxhash64(F.lit(1), "vector").alias("high")).alias("digest")
 
 
+def _by_length(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in batches:
+        lengths = batch["vector"].value_lengths().to_numpy()
+        yield from ((length, batch.filter(lengths == length)) for length in np.unique(lengths).tolist())
+
+
 def _matrix(rows: pa.RecordBatch) -> np.ndarray:
     """Equally long vectors as doubles, each scaled by a power of two so that no square overflows or vanishes."""
     vectors = rows["vector"].flatten().to_numpy().astype(np.float64).reshape(rows.num_rows, -1)
@@ -149,13 +165,25 @@ def _suspects(vectors: DataFrame, index: _Index, max_distance: int, block_rows:
     members = lookup_join(sketched.frame, crowded, ["filter"])
     compare = partial(_with_similar_sketch, max_distance=max_distance)
     plausible = map_groups(members.where("count IS NULL").drop("count"), ["filter"], compare, "node long")
-    nodes = prepare_lookup(plausible.union(members.where("count IS NOT NULL").select("node")).distinct())
+    proposed = stack([plausible, members.where("count IS NOT NULL").select("node", "count")])
+    nodes = prepare_lookup(proposed.groupBy("node").agg((F.count("count") > 0).alias("in_crowd")))
     sketched.discard()
+    suspects = lookup_join(vectors, nodes, ["node"], "inner")
 
-    most_crowded = crowded.frame.orderBy(F.desc("count"), "filter").take(_PROMOTED_FILTERS)
-    index = replace(index, promoted=np.array([row["filter"] for row in most_crowded], np.int64))
+    if most_crowded := crowded.frame.orderBy(F.desc("count"), "filter").take(_PROMOTED_FILTERS):
+        sample = suspects.where("in_crowd").select("vector").orderBy(F.xxhash64("vector")).limit(SAMPLE_ROWS)
+        sampled = _by_length(sample.toArrow().combine_chunks().to_batches())
+        centres = {length: find_centres(unit_rows(_matrix(rows)), index.min_cosine) for length, rows in sampled}
+        index = replace(index, promoted=np.array([row["filter"] for row in most_crowded]), centres=centres)
     schema = f"node long, copies long, vector {vectors.schema['vector'].dataType.simpleString()}, filters array<long>"
-    return materialize(map_batches(lookup_join(vectors, nodes, ["node"], "inner"), index.vector_rows, schema))
+    return materialize(map_batches(suspects, index.vector_rows, schema))
+
+
+def _links_within_cores(suspects: DataFrame) -> DataFrame:
+    """Each member of a core with the number of the other members' rows, and the core's least node."""
+    members = suspects.withColumn("core", F.get("filters", 0)).where(F.col("core") < -_PROMOTED_FILTERS)
+    cores = members.groupBy("core").agg(F.sum("copies").alias("rows"), F.min("node").alias("root"))
+    return lookup_join(members, cores, ["core"], "inner").select("node", F.col("rows") - F.col("copies"), "root")
 
 
 def _with_similar_sketch(members: pa.RecordBatch, max_distance: int) -> Columns:
@@ -168,10 +196,11 @@ def _with_similar_sketch(members: pa.RecordBatch, max_distance: int) -> Columns:
 def _tiles(suspects: DataFrame, block_rows: int) -> DataFrame:
     """Deal the members of each filter into blocks, and send each to the tiles (``low``, ``high``) of its ``block``.
 
-    Members with the same first filter, their home, have all met there. The largest such set in a crowded
-    filter is settled: it gets blocks of its own, which are paired only with the open blocks of the others.
+    Members with the same core or first filter, their home, have all met there. The largest such set in a
+    crowded filter is settled: it gets blocks of its own, which are paired only with the open blocks of the others.
     """
-    members = suspects.select("*", F.explode("filters").alias("filter")).withColumn("home", F.get("filters", 0))
+    passes = suspects.select("*", F.explode("filters").alias("filter"), F.get("filters", 0).alias("home"))
+    members = passes.where(F.col("filter") >= -_PROMOTED_FILTERS)
     homes = members.groupBy("filter", "home").count()
     largest = F.max(F.when(F.col("home") != F.col("filter"), F.struct("count", "home")))
     sizes = homes.groupBy("filter").agg(F.sum("count").alias("size"), largest.alias("settled"))
@@ -189,7 +218,7 @@ def _tiles(suspects: DataFrame, block_rows: int) -> DataFrame:
     is_settled, draw = F.col("home").eqNullSafe(F.col("settled_home")), F.xxhash64("node")
     block = F.when(is_settled, n_open + F.pmod(draw, n_closed)).otherwise(F.pmod(draw, n_open))
     partners = F.sequence(F.lit(0), F.when(is_settled, n_open).otherwise(n_open + n_closed) - 1)
-    laid_out = lookup_join(members, prepare_lookup(layout), ["filter"]).where(n_open > 0)
+    laid_out = lookup_join(members, layout, ["filter"]).where(n_open > 0)
     dealt = laid_out.select(*suspects.columns, "filter", block.alias("block"), F.explode(partners).alias("partner"))
     tile = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
     return dealt.withColumns(tile).drop("partner")

@@ -55,6 +55,17 @@ def test_links_and_groups_equal_brute_force(request, session, block_rows):
     assert rows(found) == [(row, linked[row].sum() - 1, least[row], least[row] == row) for row in range(len(units))]
 
 
+def test_mass_of_near_copies_is_counted_and_keeps_its_links_to_outsiders(spark):
+    random = np.random.default_rng(4)
+    centre = np.repeat(unit_rows(random.normal(size=(1, 32))), 12_000, axis=0)
+    vectors = np.vstack([at_cosine(centre, 0.99, random), at_cosine(centre[:3], 0.91, random)]).astype(np.float32)
+    units = unit_rows(vectors.astype(np.float64))
+    outside = units[-3:] @ units.T >= 0.9
+    expected = [*(11_999 + outside[:, :-3].sum(axis=0)), *(outside.sum(axis=1) - 1)]
+    found = near_duplicate_vectors(table(spark, VECTORS, enumerate(vectors.tolist())), recall=1 - 1e-8)
+    assert rows(found, "vec_id", "n_links", "component_id") == [(row, links, 0) for row, links in enumerate(expected)]
+
+
 def test_unusable_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]] * 2
     usable = [
