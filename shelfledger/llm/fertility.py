@@ -8,11 +8,11 @@ from functools import cache
 from itertools import chain
 
 import numpy as np
-import regex
 import sentencepiece
 import tiktoken
 
 from shelfledger.llm.arrays import ragged_range, segment_sums, sorted_counts
+from shelfledger.llm.characters import CODE_POINTS, code_points, code_points_of_class
 from shelfledger.llm.words import Words
 from shelfledger.llm.workers import Columns
 
@@ -26,7 +26,8 @@ _NAMED_SCRIPTS = (
 )
 SCRIPTS = ("None", "Other", *_NAMED_SCRIPTS)
 
-_LAST_LETTER_PLANE_END = 0x40000
+# A longer word is tokenized in parts, since a million no-break spaces would overflow the pattern matcher's stack.
+_CHARS_AT_ONCE = 1 << 16
 
 
 def fertility(
@@ -42,7 +43,7 @@ def fertility(
         word_chars: the number of characters of each distinct word.
     """
     distinct = words.vocabulary.to_pylist()
-    tokens, token_counts = _flattened([bpe.encode_ordinary(f" {word}") for word in distinct])
+    tokens, token_counts = _flattened([_word_tokens(f" {word}", bpe) for word in distinct])
     piece_ids, piece_counts = _flattened(pieces.encode(distinct, num_threads=1))
     first_byte = pieces.piece_to_id("<0x00>")
     raw_bytes = segment_sums((piece_ids >= first_byte) & (piece_ids < first_byte + 256), piece_counts, np.int64)
@@ -58,6 +59,13 @@ def fertility(
     }
 
 
+def _word_tokens(word: str, bpe: tiktoken.Encoding) -> list[int]:
+    if len(word) <= _CHARS_AT_ONCE:
+        return bpe.encode_ordinary(word)
+    parts = (word[start : start + _CHARS_AT_ONCE] for start in range(0, len(word), _CHARS_AT_ONCE))
+    return list(chain.from_iterable(map(bpe.encode_ordinary, parts)))
+
+
 def _flattened(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(chain.from_iterable(lists), np.int32), np.fromiter(map(len, lists), np.int64)
 
@@ -78,18 +86,15 @@ def _window_entropy(tokens: np.ndarray, n_tokens: np.ndarray, vocabulary_size: i
 
 @cache
 def _script_by_code_point() -> np.ndarray:
-    table = np.zeros(0x110000, np.uint8)
-    characters = np.arange(_LAST_LETTER_PLANE_END, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-    patterns = [r"\p{L}+", *(rf"\p{{Script={name}}}+" for name in _NAMED_SCRIPTS)]
-    for script, pattern in enumerate(patterns, start=1):
-        for run in regex.finditer(pattern, characters):
-            table[run.start() : run.end()] = script
+    table = np.zeros(CODE_POINTS, np.uint8)
+    for script, kind in enumerate([r"\p{L}", *(rf"\p{{Script={name}}}" for name in _NAMED_SCRIPTS)], start=1):
+        table[code_points_of_class(kind)] = script
     return table
 
 
 def _main_scripts(words: Words, distinct: list[str], word_chars: np.ndarray) -> list[str]:
     """The script whose words hold most of each text. A word that mixes scripts counts for the last in ``SCRIPTS``."""
-    scripts = _script_by_code_point()[np.frombuffer(" ".join([*distinct, " "]).encode("utf-32-le"), "<u4")]
+    scripts = _script_by_code_point()[code_points(" ".join([*distinct, " "]))]
     word_scripts = np.maximum.reduceat(scripts, np.cumsum(word_chars + 1) - word_chars - 1)
     cells = words.text_index * len(SCRIPTS) + word_scripts[words.ids]
     held = np.bincount(cells, (word_chars * (word_scripts > 0))[words.ids], len(words.counts) * len(SCRIPTS))

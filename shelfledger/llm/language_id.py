@@ -7,7 +7,6 @@ Application to Universal Classification" (1993).
 """
 
 import math
-import textwrap
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import cache
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.llm.arrays import segment_sums
+from shelfledger.llm.characters import CODE_POINTS, code_points, code_points_of_class, text_of
 from shelfledger.llm.suffix_automaton import PADDING, PhraseCounter
 from shelfledger.llm.workers import Columns, measure_texts
 from shelfledger.operators.ranking import top_rows_within
@@ -36,28 +36,26 @@ WINDOW_BYTES = 512
 
 # A reference is made of short passages of many documents, so that no single one shapes it.
 _PASSAGE_CHARS = 160
+_PASSAGE = regex.compile(rf"\S.{{,{_PASSAGE_CHARS - 1}}}\S{{,40}}")
 
 _LETTER = regex.compile(r"\p{L}")
-_LAST_LETTER_PLANE_END = 0x40000
 
 
 @cache
 def _normal_code_points() -> np.ndarray:
-    table = np.full(0x110000, ord(" "), "<u4")
-    characters = np.arange(_LAST_LETTER_PLANE_END, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-    for run in regex.finditer(r"[\p{L}\p{M}]+", characters):
-        table[run.start() : run.end()] = np.arange(*run.span())
-    for capital in regex.findall(r"[\p{Lu}\p{Lt}]", characters):
-        table[ord(capital)] = ord(capital.lower()[0])
+    table = np.full(CODE_POINTS, ord(" "), np.uint32)
+    letters, capitals = code_points_of_class(r"[\p{L}\p{M}]"), code_points_of_class(r"[\p{Lu}\p{Lt}]")
+    table[letters] = letters
+    table[capitals] = [ord(capital.lower()[0]) for capital in text_of(capitals)]
     return table
 
 
 def normal_forms(texts: list[str]) -> list[bytes]:
     """Each text in lower case and UTF-8, with one space for each run of characters that are no letters or marks."""
-    points = _normal_code_points().take(np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), "<u4"))
+    points = _normal_code_points().take(code_points("\n".join([*texts, ""])))
     points[np.cumsum([len(text) + 1 for text in texts], dtype=np.intp) - 1] = ord("\n")
     is_space = points == ord(" ")
-    return points[~(is_space & np.roll(is_space, 1))].tobytes().decode("utf-32-le").encode().split(b"\n")[:-1]
+    return text_of(points[~(is_space & np.roll(is_space, 1))]).encode().split(b"\n")[:-1]
 
 
 def _drawn(passages: Iterable[bytes], size: int) -> list[bytes]:
@@ -92,14 +90,14 @@ class LanguageModel:
         chosen = _chosen_texts(texts.select("lang", "draw"), sample_documents, max_languages)
 
         def passages(batch: pa.Array) -> Columns:
-            cut = (textwrap.wrap(form.decode(), _PASSAGE_CHARS) for form in normal_forms(batch.to_pylist()))
+            cut = (_PASSAGE.findall(form.decode()) for form in normal_forms(batch.to_pylist()))
             return {"passages": [_drawn(map(str.encode, parts), reference_bytes) for parts in cut]}
 
         sample = texts.join(F.broadcast(chosen), ["lang", "draw"], "semi").distinct().drop("draw")
         by_text = measure_texts(sample, passages, "passages array<binary>")
         cut = by_text.select("lang", F.explode("passages").alias("passage"))
-        # Passages are at least half full, but for the last of each text.
-        enough = 2 * reference_bytes // _PASSAGE_CHARS + sample_documents
+        # Only the last passage of a text can be short.
+        enough = 1 + reference_bytes // _PASSAGE_CHARS + sample_documents
         drawn = top_rows_within(cut.distinct(), ["lang"], [F.xxhash64("passage"), "passage"], enough, "place")
         collected = sorted(drawn.groupBy("lang").agg(F.collect_list("passage")).collect())
         joined = {lang: b" ".join(_drawn(map(bytes, parts), reference_bytes)) for lang, parts in collected}

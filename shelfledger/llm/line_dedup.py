@@ -82,7 +82,7 @@ def _removals(texts: DataFrame, similarity: LineSimilarity, lines_per_slice: int
     lines = StoredStep(_distinct_lines(occurrences.frame), rows=F.count("*"))
 
     firsts = lines.frame.where("repeated").select("digest", "fingerprint", F.col("line").alias("first"))
-    repeats = lookup_join(occurrences.frame, prepare_lookup(firsts), ["digest", "fingerprint"], "inner")
+    repeats = lookup_join(occurrences.frame, firsts, ["digest", "fingerprint"], "inner")
     masks = pigeonhole.block_masks(lines.figures["rows"], similarity.max_distance)
     near_copies = _near_copies(texts, lines.frame, masks, similarity, lines_per_slice)
     removals = prepare_lookup(_by_document(repeats.where("line != first").select("line").union(near_copies)))
@@ -165,7 +165,7 @@ def _slice() -> Column:
 def _neighbours(members: DataFrame, similarity: LineSimilarity, lines_per_slice: int) -> DataFrame:
     """Each line with the one before it in its slice of a bucket, in the order of their fingerprints."""
     sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / lines_per_slice).alias("slices"))
-    sliced = lookup_join(members, prepare_lookup(sizes.where("slices > 1")), ["bucket"])
+    sliced = lookup_join(members, sizes.where("slices > 1"), ["bucket"])
     entries = sliced.select("bucket", _slice(), F.struct("fingerprint", "length", "line").alias("one"))
     paired = entries.withColumn("other", F.lag("one").over(Window.partitionBy("bucket", "slice").orderBy("one")))
     return paired.where(_may_be_similar(similarity))
@@ -183,7 +183,7 @@ def _unconnected_pairs(members: DataFrame, similarity: LineSimilarity, lines_per
         F.max(F.struct("count", "group"))["group"].alias("largest"),
         F.count("*").alias("groups"),
     )
-    mixed = lookup_join(members, prepare_lookup(buckets.where("groups > 1").drop("groups")), ["bucket"], "inner")
+    mixed = lookup_join(members, buckets.where("groups > 1").drop("groups"), ["bucket"], "inner")
     entry = F.struct("fingerprint", "length", "line", "group")
     every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
     visitors = mixed.where("group != largest").select("bucket", every_slice, entry.alias("one"))

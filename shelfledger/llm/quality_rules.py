@@ -21,7 +21,7 @@ from shelfledger.llm.fertility import fertility
 from shelfledger.llm.vocabularies import piece_tokenizer, ranked_bytes_tokenizer, share_vocabulary
 from shelfledger.llm.words import Words, line_counts, utf8
 from shelfledger.llm.workers import Columns, measure_texts
-from shelfledger.operators.joins import lookup_join, prepare_lookup
+from shelfledger.operators.joins import lookup_join
 from shelfledger.sources.scratch import materialize
 
 BYTE_LEVEL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -176,7 +176,7 @@ def judge_documents(
     }
     reason = F.coalesce(*(F.when(failed, name) for name, failed in failures.items()))
     verdict = {"base_failed": reduce(or_, base.values()), "kept": reason.isNull(), "reason": reason}
-    banded = lookup_join(measured.select("*", _group()), prepare_lookup(bands), ["group"])
+    banded = lookup_join(measured.select("*", _group()), bands, ["group"])
     return banded.withColumns(verdict).select("key.doc_id", *measured.drop("key").columns, *verdict, "key")
 
 

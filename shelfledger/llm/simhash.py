@@ -66,7 +66,7 @@ def near_duplicate_groups(
     first = F.coalesce(F.min(F.when(F.col("key.doc_id").isNotNull(), F.col("key"))), F.min("key"))
     leaders = grouped.groupBy("root").agg(first.alias("leader"), F.count("*").alias("rows")).where("rows > 1")
     leader = F.coalesce("leader", "key")
-    return lookup_join(grouped, prepare_lookup(leaders.drop("rows")), ["root"]).select(
+    return lookup_join(grouped, leaders.drop("rows"), ["root"]).select(
         "key.doc_id",
         "fingerprint",
         leader["doc_id"].alias("component_id"),

@@ -41,6 +41,7 @@ def test_counts_equal_plain_ones(spark):
     parts = ["a", "a", "a", "b#", " ", " ", " ", "\n", "\r\n"]
     eight = prose(1, 8)
     texts = [*ODD_TEXTS, eight, eight, "go " * 8, "go " * 9, *(f"{eight} {prose(2, gap)} {eight}" for gap in (37, 38))]
+    texts += ["\u00a0" * 1_200_000 + "a"]
     texts += ["".join(draw.choices(parts, k=draw.randint(0, 400))) for _ in range(300)]
     found = rows(judge_documents(documents(spark, enumerate(texts))), "doc_id", *COUNTS)
     assert found == [(doc_id, *plain_counts(text)) for doc_id, text in enumerate(texts)]
