@@ -11,8 +11,9 @@ from shelfledger.plans.layers import GOLD_INPUTS, build_silver, publish_gold
 from shelfledger.plans.load import Load
 from shelfledger.plans.release_diff import TABLE_KEYS, compare_releases
 from shelfledger.plans.reports import gold_control_totals, silver_accounting
-from shelfledger.silver.tables import CleanedBronze
-from shelfledger.sources.extracts import EXTRACTS, RawTables
+from shelfledger.silver.tables import Silver, StoredSilver
+from shelfledger.sources.extracts import RawTables
+from shelfledger.sources.scratch import materialize
 from shelfledger.sources.stores import CatalogStore, FolderStore, OpenTables
 
 # By default the release in force is the one that was built after three quarters of the business year.
@@ -39,13 +40,13 @@ def gold_publish(
 def gold_release_diff(
     spark: SparkSession, data_dir: str, released_on: date = RELEASED_ON, differences_dir: str | None = None
 ) -> DataFrame:
-    """Publish gold from the rows loaded before ``released_on``, and show what a release of all rows would change."""
-    known_then = F.col("loaded_at") < F.lit(released_on).cast("timestamp_ntz")
-    raw = OpenTables.of(RawTables(spark, data_dir), EXTRACTS)
-    older = {name: table.where(known_then) if EXTRACTS[name].stamped else table for name, table in raw.frames.items()}
+    """Publish gold from the sales loaded before ``released_on``, and show what a release of all sales would change."""
+    silver = Silver.over(spark, data_dir)
+    inputs = OpenTables.of(silver, GOLD_INPUTS).frames | {"purchases": materialize(silver.purchases)}
+    known_then = inputs["sales"].where(F.col("loaded_at") < F.lit(released_on).cast("timestamp_ntz"))
     published = CatalogStore.named(spark)
-    publish_gold(CleanedBronze(OpenTables(spark, older)), published, TABLE_KEYS)
-    candidate = Gold(CleanedBronze(raw), share_subtotals=True)
+    publish_gold(OpenTables(spark, inputs | {"sales": known_then}), published, TABLE_KEYS)
+    candidate = Gold(StoredSilver(OpenTables(spark, inputs)), share_subtotals=True)
     return compare_releases(published, candidate, FolderStore.at(spark, differences_dir))
 
 
