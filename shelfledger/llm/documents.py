@@ -32,12 +32,13 @@ def unwrapped(rows: DataFrame, **changes: Column) -> DataFrame:
 def with_decisions(docs: DataFrame, decisions: Lookup) -> DataFrame:
     """The :func:`wrapped` documents beside the columns of ``decisions``, which has at most one row per ``key``.
 
-    The texts are shuffled only if the decisions are measured to be too large for a broadcast.
+    The texts are shuffled only if the decisions are measured to be too large for a broadcast. Such decisions
+    should know their hot keys from narrow rows, or the texts are read once more to find them.
     """
     return lookup_join(wrapped(docs, document_key()), decisions, ["key"])
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose key is not in the column ``key`` of ``unwanted``."""
-    marks = unwanted.select("key").distinct().withColumn("unwanted", F.lit(True))
-    return unwrapped(with_decisions(docs, prepare_lookup(marks)).where("unwanted IS NULL"))
+def only_kept(docs: DataFrame, judged: DataFrame) -> DataFrame:
+    """The documents without those whose ``key`` is not ``kept`` in ``judged``, which has a row for each."""
+    rejected = prepare_lookup(judged.where("NOT kept").select("key", "kept").distinct())
+    return unwrapped(with_decisions(docs, rejected.for_rows_like(judged, ["key"])).where("kept IS NULL"))

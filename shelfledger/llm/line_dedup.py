@@ -84,8 +84,9 @@ def _removals(texts: DataFrame, similarity: LineSimilarity, lines_per_slice: int
     firsts = lines.frame.where("repeated").select("digest", "fingerprint", F.col("line").alias("first"))
     repeats = lookup_join(occurrences.frame, firsts, ["digest", "fingerprint"], "inner")
     masks = pigeonhole.block_masks(lines.figures["rows"], similarity.max_distance)
-    near_copies = _near_copies(texts, lines.frame, masks, similarity, lines_per_slice)
-    removals = prepare_lookup(_by_document(repeats.where("line != first").select("line").union(near_copies)))
+    wanted = _by_document(_suspects(lines.frame, masks, similarity), occurrences.frame)
+    near_copies = _near_copies(_with_forms(texts, wanted, similarity.fold_digits), masks, similarity, lines_per_slice)
+    removals = _by_document(repeats.where("line != first").select("line").union(near_copies), occurrences.frame)
     occurrences.discard()
     lines.discard()
     return removals
@@ -96,9 +97,11 @@ def _position() -> Column:
     return F.struct("key.doc_id", "key.text_hash", "number").alias("line")
 
 
-def _by_document(positions: DataFrame) -> DataFrame:
+def _by_document(positions: DataFrame, occurrences: DataFrame) -> Lookup:
+    """Line ``numbers`` by ``key``. The occurrences show which documents are hot, without a look at the texts."""
     key = F.struct("line.doc_id", "line.text_hash").alias("key")
-    return positions.groupBy(key).agg(F.collect_set("line.number").alias("numbers"))
+    numbers = prepare_lookup(positions.groupBy(key).agg(F.collect_set("line.number").alias("numbers")))
+    return numbers.for_rows_like(occurrences.select(key), ["key"])
 
 
 def _occurrences(texts: DataFrame, fold_digits: bool) -> DataFrame:
@@ -117,10 +120,9 @@ def _distinct_lines(occurrences: DataFrame) -> DataFrame:
 
 
 def _near_copies(
-    texts: DataFrame, lines: DataFrame, masks: Sequence[int], similarity: LineSimilarity, lines_per_slice: int
+    suspects: DataFrame, masks: Sequence[int], similarity: LineSimilarity, lines_per_slice: int
 ) -> DataFrame:
     """The distinct lines that are connected with an earlier one."""
-    suspects = _suspects(texts, lines, masks, similarity)
     forms = suspects.select("line", "form")
     described = suspects.select("line", "fingerprint", F.length("form").alias("length"))
     members = pigeonhole.with_masks(described, masks).withColumn("bucket", pigeonhole.bucket()).drop("mask")
@@ -135,18 +137,21 @@ def _near_copies(
     return groups.frame.select("line").union(joined_groups.select("line"))
 
 
-def _suspects(texts: DataFrame, lines: DataFrame, masks: Sequence[int], similarity: LineSimilarity) -> DataFrame:
-    """The distinct lines that may have a close fingerprint, with their normal ``form`` read from the documents."""
+def _suspects(lines: DataFrame, masks: Sequence[int], similarity: LineSimilarity) -> DataFrame:
+    """The distinct lines that may have a close fingerprint."""
     prints = StoredStep(lines.groupBy("fingerprint").agg((F.count("*") > 1).alias("shared")))
     close = pigeonhole.possibly_close(prints.frame, masks, similarity.max_distance)
     wanted = prepare_lookup(close.union(prints.frame.where("shared").select("fingerprint")).distinct())
     prints.discard()
-    numbers = prepare_lookup(_by_document(lookup_join(lines, wanted, ["fingerprint"], "inner")))
+    return lookup_join(lines, wanted, ["fingerprint"], "inner")
 
+
+def _with_forms(texts: DataFrame, numbers: Lookup, fold_digits: bool) -> DataFrame:
+    """The given lines of the documents, each with its normal ``form`` and its fingerprint."""
     holders = lookup_join(texts, numbers, ["key"], "inner").withColumn("lines", F.split("text", "\n"))
     content = F.transform("numbers", lambda at: F.struct(at.alias("number"), F.col("lines")[at].alias("content")))
     contents = holders.select("key", F.inline(content))
-    words = contents.select(_position(), line_text.normal_words("content", similarity.fold_digits).alias("words"))
+    words = contents.select(_position(), line_text.normal_words("content", fold_digits).alias("words"))
     forms = words.withColumns({"form": F.array_join("words", " "), "hashes": line_text.word_hashes("words")})
     return materialize(forms.select("line", "form", line_text.simhash("hashes").alias("fingerprint")))
 

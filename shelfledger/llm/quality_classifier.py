@@ -138,7 +138,7 @@ class QualityClassifier:
 
         Args:
             max_rows: the sample holds at most so many documents, those with the least hashes of their ids.
-            max_entries: it ends earlier if its sparse rows reach so many entries, which bounds the driver's memory.
+            max_entries: it ends earlier if its sparse rows reach so many entries, which bounds its memory.
         """
         usable = labels.where("doc_id IS NOT NULL AND cast(label AS double) IN (0, 1)")
         by_id = usable.groupBy("doc_id").agg(F.avg(F.col("label").cast("double")).alias("label"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.llm.arrays import segment_sums
-from shelfledger.llm.documents import document_key, without
+from shelfledger.llm.documents import document_key, only_kept
 from shelfledger.llm.fertility import fertility
 from shelfledger.llm.vocabularies import piece_tokenizer, ranked_bytes_tokenizer, share_vocabulary
 from shelfledger.llm.words import Words, line_counts, utf8
@@ -182,4 +182,4 @@ def judge_documents(
 
 def drop_low_quality(docs: DataFrame, **options) -> DataFrame:
     """The documents that :func:`judge_documents`, which takes the ``options``, keeps."""
-    return without(docs, judge_documents(docs, **options).where("NOT kept"))
+    return only_kept(docs, judge_documents(docs, **options))

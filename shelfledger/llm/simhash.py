@@ -79,8 +79,9 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Keep one row of each of the :func:`near_duplicate_groups`, even if the row that stays is itself repeated."""
-    rows = near_duplicate_groups(docs, shingle_words, max_distance).groupBy("key", "kept").count()
-    exceptions = prepare_lookup(rows.where("NOT kept OR count > 1").drop("count"))
+    groups = near_duplicate_groups(docs, shingle_words, max_distance)
+    unusual = groups.groupBy("key", "kept").count().where("NOT kept OR count > 1").drop("count")
+    exceptions = prepare_lookup(unusual).for_rows_like(groups, ["key"])
     judged = with_decisions(docs, exceptions)
     kept = judged.where("kept IS NULL")
     if not exceptions.frame.where("kept").isEmpty():

@@ -1,4 +1,4 @@
-"""Public tokenizer vocabularies. The driver reads a file once, and each worker builds its tokenizer once."""
+"""Public tokenizer vocabularies. A file is read and broadcast once, and each worker builds its tokenizer once."""
 
 import base64
 import json

@@ -38,6 +38,8 @@ _HEADER_BYTES = 600
 _SORTED_URL_CHARS = 200
 _SORT_KEY_TYPE = "struct<url: string, page_id: bigint>"
 
+_PAYLOAD_KEY = ("sha1", "check")
+
 _ROWS_AT_ONCE = 256
 
 
@@ -81,7 +83,7 @@ def write_archive(pages: DataFrame, folder: str, layout: ArchiveLayout = Archive
 
     with scratch_scope(spark):
         listing = materialize(measured.drop("payload"))
-        originals = prepare_lookup(_originals(listing, layout.min_revisit_bytes))
+        originals = prepare_lookup(_originals(listing, layout.min_revisit_bytes)).for_rows_like(listing, _PAYLOAD_KEY)
         cuts = _shard_cuts(_with_originals(listing, originals), layout.shard_bytes)
         own_payload = F.when(F.isnull("original"), F.col("payload"))
         records = _with_originals(measured, originals).withColumn("payload", own_payload)
@@ -97,7 +99,7 @@ def write_archive(pages: DataFrame, folder: str, layout: ArchiveLayout = Archive
 
 def _originals(listing: DataFrame, min_bytes: int) -> DataFrame:
     """The page that holds each payload which occurs more than once."""
-    payloads = listing.where(F.col("payload_bytes") >= min_bytes).groupBy("sha1", "check")
+    payloads = listing.where(F.col("payload_bytes") >= min_bytes).groupBy(*_PAYLOAD_KEY)
     counted = payloads.agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("pages"))
     return counted.where("pages > 1").drop("pages")
 
@@ -106,7 +108,7 @@ def _with_originals(pages: DataFrame, originals: Lookup) -> DataFrame:
     """Add the ``sort_key``, and for a revisit the ``original`` page."""
     url = F.substring(F.coalesce("url", F.lit("")), 1, _SORTED_URL_CHARS).alias("url")
     other_page = F.when(F.col("original") != F.struct("page_id", "url"), F.col("original"))
-    joined = lookup_join(pages, originals, ["sha1", "check"])
+    joined = lookup_join(pages, originals, _PAYLOAD_KEY)
     return joined.withColumns({"sort_key": F.struct(url, "page_id"), "original": other_page})
 
 
