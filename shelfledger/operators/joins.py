@@ -15,7 +15,7 @@ from shelfledger.sources.scratch import StoredStep
 BROADCAST_SETTING = "spark.shelfledger.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 
-# Unless the setting says otherwise, a broadcast also has to fit the driver's heap this many times.
+# Unless the setting says otherwise, a broadcast also has to fit the Spark driver's heap this many times.
 _BROADCASTS_PER_HEAP = 16
 
 # A key is hot if it holds at least one in so many rows, so there are never more hot keys than that.
