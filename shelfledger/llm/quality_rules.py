@@ -97,11 +97,13 @@ def _repeat_words(words: Words) -> np.ndarray:
     for offset in range(REPEAT_WINDOW):
         hashes *= _MIXER
         hashes ^= ids[offset : offset + windows]
-    order = np.argsort(hashes)
+    # A window that reaches into the next text could sort between two twins and part them.
+    inside = np.flatnonzero(text_index[:windows] == text_index[REPEAT_WINDOW - 1 :])
+    order = inside[np.argsort(hashes[inside])]
     ordered = hashes[order]
     twins = np.flatnonzero(ordered[1:] == ordered[:-1])
     one, other = order[twins], order[twins + 1]
-    equal = text_index[np.minimum(one, other)] == text_index[np.maximum(one, other) + REPEAT_WINDOW - 1]
+    equal = text_index[one] == text_index[other]
     for offset in range(REPEAT_WINDOW):
         equal &= ids[one + offset] == ids[other + offset]
     starts, covered = np.concatenate([one[equal], other[equal]]), np.zeros(len(ids), bool)
