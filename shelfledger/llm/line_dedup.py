@@ -33,7 +33,7 @@ class LineSimilarity:
     Attributes:
         max_distance: the number of fingerprint bits, of 63, in which they may differ.
         min_similarity: the least value of 1 - edit distance / the greater length, on their normal forms.
-        fold_digits: whether all numbers count as equal, as suits dates and page numbers but not tables.
+        fold_digits: whether all numbers count as equal, as suits bare dates and page numbers but not tables.
     """
 
     max_distance: int = 4

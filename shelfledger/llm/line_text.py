@@ -9,6 +9,12 @@ from shelfledger.llm.pigeonhole import BITS
 _UNSPACED = r"[぀-ヿ㐀-鿿]"
 _WORD_CHARACTER = r"[a-z\p{L}\p{M}\p{N}]"
 
+# A number is a word that begins with one of 0 to 9, and so sorts before the character that follows these.
+_AFTER_DIGITS = ":"
+
+# Numbers that take up no more than this share of a line are incidental to it.
+_INCIDENTAL_NUMBER_SHARE = 0.15
+
 # Widths of counters that fill 63 bits. Narrow ones need fewer passes over a line, but hold fewer words.
 _NARROW_COUNTER_BITS = (7, 9)
 
@@ -33,8 +39,16 @@ def normal_words(line: str, fold_digits: bool) -> Column:
 
 
 def word_hashes(words: Column | str) -> Column:
-    """The features of a line: each distinct word once, so that common words do not make all long lines alike."""
-    return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
+    """The features of a line: each distinct word once, so that common words do not make all long lines alike.
+
+    Incidental numbers are left out, so even a short notice keeps its fingerprint when its year or counter changes.
+    Where numbers carry the line, as in a table, they count, which keeps its rows out of each other's buckets.
+    """
+    numbers = F.filter(words, lambda word: word < _AFTER_DIGITS)
+    are_incidental = F.length(F.concat_ws("", numbers)) <= F.length(F.concat_ws(" ", words)) * _INCIDENTAL_NUMBER_SHARE
+    has_numbers = F.array_min(words) < _AFTER_DIGITS
+    without_numbers = F.when(has_numbers & are_incidental, F.filter(words, lambda word: word > _AFTER_DIGITS))
+    return F.array_distinct(F.transform(F.coalesce(without_numbers, words), lambda word: F.xxhash64(word)))
 
 
 def simhash(hashes: str) -> Column:

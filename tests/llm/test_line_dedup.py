@@ -1,4 +1,5 @@
 import random
+import string
 from collections import Counter
 from itertools import combinations
 
@@ -18,7 +19,9 @@ def normal_form(line: str) -> str:
 
 
 def plain_simhash(form: str) -> int:
-    hashes = {xxhash.xxh64_intdigest(word.encode(), 42) for word in form.split()}
+    numbers = [word for word in form.split() if word[0] in string.digits]
+    ignored = numbers if sum(map(len, numbers)) <= 0.15 * len(form) else ()
+    hashes = {xxhash.xxh64_intdigest(word.encode(), 42) for word in form.split() if word not in ignored}
     return sum(1 << bit for bit in range(63) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
 
@@ -129,6 +132,14 @@ def test_first_occurrence_stays_and_emptied_documents_go(spark):
     assert rows(kept, "doc_id", "text") == [(None, "menu"), (1, "intro\nBuy now\n***"), (3, "news"), (3, "news")]
 
 
+def test_short_lines_that_differ_in_a_number_are_near_copies_but_table_rows_are_not(spark):
+    notices = [f"Copyright {year} Example Media, all rights reserved" for year in range(1990, 2030)]
+    table_rows = [f"Total {year} {year * 7919 % 1000} {year * 104729 % 10000}" for year in range(1990, 2030)]
+    texts = [f"{notice}\n{table_row}" for notice, table_row in zip(notices, table_rows)]
+    found = [text for _, text in rows(dedup_lines(documents(spark, enumerate(texts))), "doc_id", "text")]
+    assert found == [texts[0], *table_rows[1:]] == brute_force(texts, LineSimilarity())
+
+
 def test_documents_with_very_many_lines_or_very_long_ones_take_linear_time(spark):
     many, long = [prose(seed, 8) for seed in range(30_000)], prose(1, 40_000)
     texts = ["\n".join(many * 2), long, f"{long[:100_000]} {long.split()[0]} {long[100_000:]}"]
