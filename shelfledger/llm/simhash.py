@@ -78,12 +78,16 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep one row of each of the :func:`near_duplicate_groups`, even if the row that stays is itself repeated."""
+    """Keep one row of each of the :func:`near_duplicate_groups`, even if the row that stays is itself repeated.
+
+    Among rows that are equal in id and text, the least hash of the whole row decides, whatever their order.
+    """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     unusual = groups.groupBy("key", "kept").count().where("NOT kept OR count > 1").drop("count")
     exceptions = prepare_lookup(unusual).for_rows_like(groups, ["key"])
     judged = with_decisions(docs, exceptions)
     kept = judged.where("kept IS NULL")
     if not exceptions.frame.where("kept").isEmpty():
-        kept = kept.unionByName(judged.where("kept").dropDuplicates(["key"]))
+        chosen = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
+        kept = kept.select("key", "row").union(judged.where("kept").groupBy("key").agg(chosen))
     return unwrapped(kept)

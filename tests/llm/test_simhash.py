@@ -9,7 +9,7 @@ import xxhash
 from shelfledger.llm import queries
 from shelfledger.llm.ball_hashing import close_fingerprints
 from shelfledger.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
-from tests.llm.support import ODD_TEXTS, changed, documents, least_of_group, odd_documents, prose, table
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, changed, documents, least_of_group, odd_documents, prose, table
 from tests.support import rows
 
 ALL_BITS = (1 << 64) - 1
@@ -74,3 +74,10 @@ def test_query_equals_brute_force(spark, sample_dir):
     assert rows(
         queries.simhash_duplicates(spark, sample_dir), "doc_id", "fingerprint", "component_id"
     ) == sorted(expected)
+
+
+def test_the_row_that_stays_of_a_repeated_document_does_not_depend_on_their_order(spark):
+    copies = [(1, "one text under several sources", "en", source, 30) for source in "abcdef"]
+    orders = copies, copies[::-1]
+    one, other = (drop_near_duplicates(table(spark, DOCUMENTS, order, partitions=1)) for order in orders)
+    assert one.collect() == other.collect() and one.count() == 1
