@@ -6,12 +6,13 @@ needs padding. Pieces of one length form a bucket, from which batches are drawn.
 "Dataset Decomposition: Faster LLM Training with Variable Sequence Length Curriculum" (2024).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfledger.llm.vocabularies import JsonTokenizer, json_tokenizer, share_vocabulary
 from shelfledger.llm.workers import Columns, map_batches, text_slices
@@ -25,6 +26,9 @@ VOCABULARY = "byte_bpe_50k.json"
 _MAX_SLICE_BITS = 16
 _SLICES_PER_TASK = 8
 
+# A document with more copies than this is dealt out to several tasks.
+_COPIES_PER_ROW = 256
+
 
 def piece_lengths(tokens: int, max_length: int) -> list[int]:
     """The lengths that a document is cut into, longest first."""
@@ -38,10 +42,11 @@ def decompose(
     end_id: int = 0,
     vocabulary: str = VOCABULARY,
     vocabulary_dir: str | None = None,
+    carried: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Tokenize each document, end it with ``end_id`` and cut it into pieces. Nothing is shuffled.
 
-    Returns ``doc_id``, ``start`` (the document's tokens before the piece), ``length``, ``doc_tokens`` and
+    Returns the ``carried`` columns, ``start`` (the document's tokens before the piece), ``length``, ``doc_tokens`` and
     ``token_ids`` (little-endian unsigned 32-bit numbers, as bytes). A null or empty text gives one piece
     that holds the end id. Each of several repeated rows gives its own pieces, and a null id is handed on.
     """
@@ -52,9 +57,9 @@ def decompose(
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return (_pieces(part, json_tokenizer(shared.value), max_length, end_id) for part in text_slices(batches))
 
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    return map_batches(texts, work, f"doc_id {id_type}, start long, length long, doc_tokens long, token_ids binary")
+    texts = docs.select(*carried, F.coalesce("text", F.lit("")).alias("text"))
+    added = StructType.fromDDL("start long, length long, doc_tokens long, token_ids binary")
+    return map_batches(texts, work, StructType([*texts.drop("text").schema, *added]))
 
 
 def _pieces(docs: pa.RecordBatch, tokenizer: JsonTokenizer, max_length: int, end_id: int) -> Columns:
@@ -67,7 +72,8 @@ def _pieces(docs: pa.RecordBatch, tokenizer: JsonTokenizer, max_length: int, end
             start += length
     rows, *columns = zip(*pieces)
     described = dict(zip(("start", "length", "doc_tokens", "token_ids"), columns))
-    return {"doc_id": docs["doc_id"].take(list(rows)), **described}
+    carried = docs.drop_columns("text").take(list(rows))
+    return dict(zip(carried.column_names, carried.columns)) | described
 
 
 def bucket_pieces(pieces: DataFrame, seed: int = 0) -> DataFrame:
@@ -77,21 +83,39 @@ def bucket_pieces(pieces: DataFrame, seed: int = 0) -> DataFrame:
     make a batch of equal lengths. Within a bucket the order is pseudo-random by ``seed``, and does not
     depend on how the input is partitioned. Every offset is 0, since a piece fills its sequence.
     """
-    stored = materialize(pieces)
+    stored = materialize(pieces.withColumn("_draw", F.xxhash64(F.lit(seed), *pieces.columns)))
     bits = min(_MAX_SLICE_BITS, (_SLICES_PER_TASK * shuffle_partitions(pieces.sparkSession)).bit_length())
-    draw = F.xxhash64(F.lit(seed), "doc_id", "start", "doc_tokens")
-    sliced = stored.withColumn("_slice", F.shiftright(draw, 64 - bits))
+    sliced = stored.withColumn("_slice", F.shiftright("_draw", 64 - bits))
 
     in_order = Window.orderBy(F.desc("length"), "_slice")
     sizes = sliced.groupBy("_slice", "length").count()
     firsts = sizes.select("_slice", "length", (F.sum("count").over(in_order) - F.col("count")).alias("_first"))
 
-    place = F.row_number().over(Window.partitionBy("_slice", "length").orderBy(draw, "doc_id", "start")) - 1
+    place = F.row_number().over(Window.partitionBy("_slice", "length").orderBy("_draw", "doc_id", "start")) - 1
     numbered = sliced.withColumn("_place", place).join(F.broadcast(firsts), ["_slice", "length"])
     added = {"sequence_id": F.col("_first") + F.col("_place"), "offset": F.lit(0).cast("bigint")}
     return numbered.withColumns(added).select(*dict.fromkeys([*pieces.columns, *added]))
 
 
 def pack(docs: DataFrame, seed: int = 0, **options) -> DataFrame:
-    """One row per training sequence: :func:`decompose`, which takes the ``options``, then :func:`bucket_pieces`."""
-    return bucket_pieces(decompose(docs, **options), seed)
+    """One row per training sequence: :func:`decompose`, which takes the ``options``, then :func:`bucket_pieces`.
+
+    Rows that are equal in id and text, as a mix makes them, are tokenized once and told apart by ``copy``, which
+    counts from 0. Each copy draws its own places, so a batch does not fill up with one repeated piece.
+    """
+    pieces = decompose(_distinct_texts(docs), carried=("doc_id", "copies"), **options)
+    return bucket_pieces(pieces.withColumn("copy", F.explode("copies")).drop("copies"), seed)
+
+
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each ``doc_id`` and ``text`` with the numbers of its ``copies``. Texts are shuffled only if an id repeats."""
+    texts = docs.select("doc_id", "text")
+    most_copies = texts.groupBy("doc_id").count().agg(F.max("count")).first()[0] or 0
+    if most_copies <= 1:
+        return texts.withColumn("copies", F.array(F.lit(0).cast("bigint")))
+    first = F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_PER_ROW)))
+    runs = texts.groupBy("doc_id", "text").count().withColumn("first", first)
+    if most_copies > _COPIES_PER_ROW:
+        runs = runs.repartition(shuffle_partitions(docs.sparkSession), "doc_id", "text", "first")
+    last = F.least(F.col("first") + _COPIES_PER_ROW, "count") - 1
+    return runs.select("doc_id", "text", F.sequence("first", last).alias("copies"))

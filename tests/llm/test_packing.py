@@ -1,13 +1,15 @@
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfledger.llm import queries
@@ -77,6 +79,22 @@ def test_repeated_rows_and_null_ids_are_packed_like_any_other(spark):
     assert pack(docs.limit(0)).count() == 0
 
 
+def test_copies_of_a_document_do_not_share_a_batch(spark, large_spark):
+    texts = [(doc_id, "one two three") for doc_id in range(100) for _ in range(3)]
+    texts += [(None, text) for text in ("one two", "two one", "one one", "two two")]
+    columns = "sequence_id", "doc_id", "start", "token_ids"
+    packed = rows(pack(documents(spark, texts)), *columns)
+    assert sum(one[1:] == other[1:] for one, other in pairwise(packed)) < len(packed) / 20
+    assert packed == rows(pack(documents(large_spark, texts[::-1])), *columns)
+
+
+def test_a_mass_of_equal_rows_is_numbered_and_spread(large_spark):
+    packed = pack(documents(large_spark, [(1, "one two three")] * 3000)).withColumn("task", F.spark_partition_id())
+    copies, numbers, tasks = zip(*rows(packed, "copy", "sequence_id", "task"))
+    assert list(copies) == sorted(numbers) == list(range(3000))
+    assert max(Counter(tasks).values()) < 2000
+
+
 def test_decomposition_needs_no_shuffle_and_a_power_of_two(spark, sample_dir):
     docs = queries.read_table(spark, sample_dir, "documents")
     assert "Exchange" not in plan_of(decompose(docs))
