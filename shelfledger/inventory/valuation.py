@@ -16,6 +16,9 @@ from shelfledger.sources.scratch import materialize
 # The day number of the opening stock.
 _BEFORE_ALL_DAYS = -(2**31)
 
+# Appending to an array copies it, so a long history is folded in runs of so many delivery days.
+_DAYS_PER_RUN = 64
+
 
 def _supply(opening: DataFrame, purchases: DataFrame) -> DataFrame:
     """Units ``received`` at a ``cost`` on a ``day``. Opening stock has no day, so it sorts first."""
@@ -123,13 +126,7 @@ def moving_average_costs(opening: DataFrame, purchases: DataFrame, sales: DataFr
     receipts = days.withColumn("stock_before", or_zero(F.sum(net_units).over(earlier))).where("received IS NOT NULL")
     in_order = F.sort_array(F.collect_list(F.struct("day", "stock_before", "received", "value")))
     histories = receipts.groupBy(*PRODUCT).agg(in_order.alias("receipt"))
-
-    def blend(averages: Column, receipt: Column) -> Column:
-        average = F.try_element_at(averages, F.lit(-1))
-        held = F.when(average.isNull(), 0).otherwise(F.greatest(receipt["stock_before"], F.lit(0)))
-        return F.array_append(averages, (held * or_zero(average) + receipt["value"]) / (held + receipt["received"]))
-
-    folded = histories.withColumn("average_cost", F.aggregate("receipt", F.array().cast("array<double>"), blend))
+    folded = histories.withColumn("average_cost", _averages_after("receipt"))
     steps = folded.select(*PRODUCT, F.inline(F.arrays_zip("receipt", "average_cost")))
     return steps.where("receipt.day IS NOT NULL").selectExpr(
         *PRODUCT,
@@ -138,3 +135,21 @@ def moving_average_costs(opening: DataFrame, purchases: DataFrame, sales: DataFr
         "receipt.received AS received_units",
         "average_cost",
     )
+
+
+def _averages_after(receipts: str) -> Column:
+    """The average cost after each of the receipts in the named array."""
+
+    def blend(averages: Column, receipt: Column) -> Column:
+        average = F.element_at(averages, -1)
+        held = F.when(average.isNull(), 0).otherwise(F.greatest(receipt["stock_before"], F.lit(0)))
+        return F.array_append(averages, (held * or_zero(average) + receipt["value"]) / (held + receipt["received"]))
+
+    def add_run(runs: Column, start: Column) -> Column:
+        last_average = F.slice(F.element_at(runs, -1), -1, 1)
+        averages = F.aggregate(F.slice(receipts, start, _DAYS_PER_RUN), last_average, blend)
+        return F.array_append(runs, F.slice(averages, 2, _DAYS_PER_RUN))
+
+    starts = F.sequence(F.lit(1), F.size(receipts), F.lit(_DAYS_PER_RUN))
+    no_average_yet = F.array(F.array(F.lit(None))).cast("array<array<double>>")
+    return F.slice(F.flatten(F.aggregate(starts, no_average_yet, add_run)), 2, F.size(receipts))
