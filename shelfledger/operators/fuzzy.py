@@ -51,7 +51,9 @@ def near_pairs(probes: DataFrame, entries: DataFrame, key: str, crowded_above: i
 
 
 def _same_block(probes: DataFrame, entries: DataFrame, key: str) -> DataFrame:
-    return probes.join(entries.drop("rest"), [key, "block"]).select(key, "probe", "entry")
+    """The pairs that share a block. One with a large share of the probes is salted, and its few entries repeated."""
+    in_block = [key, "block"]
+    return lookup_join(probes, entries.select(*in_block, "entry"), in_block, "inner").select(key, "probe", "entry")
 
 
 def _spread(texts: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def lookup_join(
     how: str = "left",
     skewed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Left or inner join to a table with one row per key. Null keys match nothing.
+    """Left or inner join to a table with one row, or a few, per key. Null keys match nothing.
 
     A lookup whose measured size allows it is broadcast, so the rows are not shuffled at all. Otherwise
     the rows of hot keys are salted with the number of their partition, which spreads them even if they
