@@ -16,6 +16,11 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").alias("doc_id"), F.hash("text").alias("text_hash")).alias("key")
 
 
+def most_rows_per_id(docs: DataFrame) -> int:
+    """The greatest number of rows that share an id, null included. No text is read."""
+    return docs.groupBy("doc_id").count().agg(F.max("count")).first()[0] or 0
+
+
 def wrapped(docs: DataFrame, *beside: Column | str) -> DataFrame:
     """Each document as the one column ``row``, so that no working column can clash with its own."""
     return docs.select(F.struct("*").alias("row"), *beside)

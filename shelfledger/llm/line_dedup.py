@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.llm import line_text, pigeonhole
-from shelfledger.llm.documents import document_key, unwrapped, with_decisions
+from shelfledger.llm.documents import document_key, most_rows_per_id, unwrapped, with_decisions
 from shelfledger.operators.columns import filter_here
 from shelfledger.operators.components import connected_components
 from shelfledger.operators.joins import Lookup, lookup_join, prepare_lookup
@@ -106,11 +106,14 @@ def _by_document(positions: DataFrame, occurrences: DataFrame) -> Lookup:
 
 def _occurrences(texts: DataFrame, fold_digits: bool) -> DataFrame:
     """Each line with words. Its digest and its fingerprint together, 127 bits, stand for its normal form."""
+    if most_rows_per_id(texts.select("key.doc_id")) > 1:
+        texts = texts.distinct()
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "content"))
     worded = lines.where(line_text.has_words("content"))
     words = worded.select(_position(), line_text.normal_words("content", fold_digits).alias("words"))
-    hashed = words.select("line", F.xxhash64("words").alias("digest"), line_text.word_hashes("words").alias("hashes"))
-    return hashed.select("line", "digest", line_text.simhash("hashes").alias("fingerprint"))
+    hashed = words.select("line.*", F.xxhash64("words").alias("digest"), line_text.word_hashes("words").alias("hashes"))
+    line = F.struct("doc_id", "text_hash", "number").alias("line")
+    return line_text.with_simhash(hashed, "hashes").select(line, "digest", "fingerprint")
 
 
 def _distinct_lines(occurrences: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The normal form of a line, its SimHash, and the edit similarity of two lines, in SQL functions only."""
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from shelfledger.llm.pigeonhole import BITS
 _UNSPACED = r"[぀-ヿ㐀-鿿]"
 _WORD_CHARACTER = r"[a-z\p{L}\p{M}\p{N}]"
 
+# Words with the spaces between them. Characters that are listed one by one are matched fastest, by a table.
+_PHRASE = f"(?:[{string.ascii_lowercase}{string.digits} ]+|{_WORD_CHARACTER})++"
+
 # A number is a word that begins with one of 0 to 9, and so sorts before the character that follows these.
 _AFTER_DIGITS = ":"
 
@@ -16,7 +21,8 @@ _AFTER_DIGITS = ":"
 _INCIDENTAL_NUMBER_SHARE = 0.15
 
 # Widths of counters that fill 63 bits. Narrow ones need fewer passes over a line, but hold fewer words.
-_NARROW_COUNTER_BITS = (7, 9)
+_NARROW_COUNTER_BITS = (7, 9, 21)
+_SUMMED_COUNTER_BITS = 9
 
 # How many words ahead the quick alignment looks for the next match.
 _LOOKAHEAD = 4
@@ -35,7 +41,8 @@ def normal_words(line: str, fold_digits: bool) -> Column:
     text = F.lower(F.when(is_wide, F.regexp_replace(text, _UNSPACED, " $0 ")).otherwise(text))
     if fold_digits:
         text = F.regexp_replace(text, r"\p{Nd}+", "0")
-    return F.regexp_extract_all(text, F.lit(f"{_WORD_CHARACTER}+"), 0)
+    phrases = F.regexp_extract_all(text, F.lit(_PHRASE), 0)
+    return F.array_remove(F.split(F.array_join(phrases, " "), " "), "")
 
 
 def word_hashes(words: Column | str) -> Column:
@@ -57,18 +64,49 @@ def simhash(hashes: str) -> Column:
     return F.coalesce(*narrow, _majority(hashes, BITS))
 
 
+def with_simhash(lines: DataFrame, hashes: str) -> DataFrame:
+    """Replace the named column by its :func:`simhash` as ``fingerprint``. The others have to tell the rows apart.
+
+    This suits many lines: an aggregate runs as compiled code, while a fold over an array is interpreted.
+    A line's counters are complete before the shuffle, so it sends one row. Lines too long for them are folded.
+    """
+    width, others = _SUMMED_COUNTER_BITS, lines.drop(hashes).columns
+    fits = F.size(hashes) < 1 << width
+    parted = lines.withColumns({"_folded": F.when(~fits, simhash(hashes)), hashes: F.when(fits, F.col(hashes))})
+    single = parted.select(*others, "_folded", F.explode_outer(hashes).alias("hash"))
+    start = _counter_start("count(*)", width)
+    bits = (_decided(f"{start} + sum({_votes(shift, width)})", shift, width) for shift in range(width))
+    summed = single.groupBy(*others, "_folded").agg(F.expr(" | ".join(bits)).alias("_summed"))
+    return summed.select(*others, F.coalesce("_folded", "_summed").alias("fingerprint"))
+
+
 def _majority(hashes: str, width: int) -> Column:
     """Count every ``width``-th bit at once, in counters that lie side by side in a bigint.
 
     Each counter starts so far below its top bit that it reaches that bit with a majority.
     """
-    ones = sum(1 << bit for bit in range(0, BITS, width))
-    start = f"({(1 << width - 1) - 1}L - size({hashes}) DIV 2) * {ones}L"
-    counters = f"aggregate({hashes}, {start}, (counters, hash) -> counters + (shiftright(hash, shift) & {ones}L))"
-    decided = f"shiftleft(shiftright({counters}, {width - 1}) & {ones}L, shift)"
+    start = _counter_start(f"size({hashes})", width)
+    counters = f"aggregate({hashes}, {start}, (counters, hash) -> counters + {_votes('shift', width)})"
+    decided = _decided(counters, "shift", width)
     return F.expr(f"aggregate(sequence(0, {width - 1}), 0L, (bits, shift) -> bits | {decided})")
 
 
+def _ones(width: int) -> str:
+    return f"{sum(1 << bit for bit in range(0, BITS, width))}L"
+
+
+def _counter_start(count: str, width: int) -> str:
+    return f"({(1 << width - 1) - 1}L - {count} DIV 2) * {_ones(width)}"
+
+
+def _votes(shift: int | str, width: int) -> str:
+    return f"(shiftright(hash, {shift}) & {_ones(width)})"
+
+
+def _decided(counters: str, shift: int | str, width: int) -> str:
+    return f"shiftleft(shiftright({counters}, {width - 1}) & {_ones(width)}, {shift})"
+
+
 def where_similar(pairs: DataFrame, one: str, other: str, min_similarity: float) -> DataFrame:
     """The rows whose two normal forms have at least this similarity: 1 - edit distance / the greater length.
 

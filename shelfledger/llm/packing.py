@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfledger.llm.documents import most_rows_per_id
 from shelfledger.llm.vocabularies import JsonTokenizer, json_tokenizer, share_vocabulary
 from shelfledger.llm.workers import Columns, map_batches, text_slices
 from shelfledger.operators.sizes import shuffle_partitions
@@ -110,7 +111,7 @@ def pack(docs: DataFrame, seed: int = 0, **options) -> DataFrame:
 def _distinct_texts(docs: DataFrame) -> DataFrame:
     """Each ``doc_id`` and ``text`` with the numbers of its ``copies``. Texts are shuffled only if an id repeats."""
     texts = docs.select("doc_id", "text")
-    most_copies = texts.groupBy("doc_id").count().agg(F.max("count")).first()[0] or 0
+    most_copies = most_rows_per_id(texts)
     if most_copies <= 1:
         return texts.withColumn("copies", F.array(F.lit(0).cast("bigint")))
     first = F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_PER_ROW)))

@@ -54,9 +54,14 @@ def test_fingerprints_equal_a_plain_count_at_every_length(spark):
     lines = [" ".join(f"w{number}" for number in range(count)) for count in (1, 2, 3, 64, 510, 511, 512, 513, 3000)]
     words = line_text.normal_words("line", fold_digits=False)
     hashed = table(spark, "line string", [(line,) for line in lines]).withColumn("hashes", line_text.word_hashes(words))
-    assert dict(
-        hashed.select("line", line_text.simhash("hashes")).collect()
-    ) == {line: plain_simhash(line) for line in lines}
+    expected = {line: plain_simhash(line) for line in lines}
+    assert dict(hashed.select("line", line_text.simhash("hashes")).collect()) == expected
+    assert dict(line_text.with_simhash(hashed, "hashes").collect()) == expected
+
+
+def test_a_long_phrase_outside_ascii_is_split_into_its_words(spark):
+    lines = table(spark, "line string", [("да 𝐀b  " * 200_000,)])
+    assert lines.select(line_text.normal_words("line", fold_digits=False)).first()[0] == ["да", "𝐀b"] * 200_000
 
 
 def test_normal_form_ignores_case_and_punctuation_and_splits_unspaced_text(spark):
