@@ -1,12 +1,12 @@
 """Removing repeated and nearly repeated lines from a corpus, in SQL functions only.
 
-Two lines are linked if their normal forms are equal, or if the SimHashes of these are close and their edit
-similarity is high. Of each connected group the first occurrence stays, by document id and line number.
+Two lines are linked if their normal forms are equal or have a high edit similarity. Of each connected group
+the first occurrence stays, by document id and line number.
 
-Lines are shuffled as hashes and positions, and equal lines are merged by an aggregate before anything is
-compared. Texts are fetched only for lines that have a close fingerprint. These are compared in two steps,
-so that a mass of near copies never gives all its pairs: first each with its neighbour in the bucket, and
-then only the pairs that the first step has not connected. The groups are those that all pairs would give.
+Equal lines are merged by an aggregate of hashes and positions before anything is compared. The others are
+compared in two steps, so that a mass of near copies never gives all its pairs: first each with a neighbour by
+SimHash or by its least n-grams, and then all pairs that share a character n-gram and that the first step has
+not connected. The first step only saves work. :mod:`line_grams` derives n from the least similarity.
 """
 
 from collections.abc import Sequence
@@ -15,30 +15,41 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfledger.llm import line_text, pigeonhole
+from shelfledger.llm import line_grams, line_text, pigeonhole
 from shelfledger.llm.documents import document_key, most_rows_per_id, unwrapped, with_decisions
 from shelfledger.operators.columns import filter_here
 from shelfledger.operators.components import connected_components
 from shelfledger.operators.joins import Lookup, lookup_join, prepare_lookup
+from shelfledger.operators.ranking import with_row_number
 from shelfledger.sources.scratch import StoredStep, materialize
 
 # A bucket with more lines than this is dealt out to several tasks.
 LINES_PER_SLICE = 256
 
+# In the first step a line has a neighbour in so many buckets of its least n-grams.
+_NEIGHBOUR_BUCKETS = 6
+
+# A bucket is crowded if so many of its lines are among one in _SAMPLING of all.
+_SAMPLING = 32
+_CROWDED_IN_SAMPLE = 3
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
     """When two lines count as the same.
 
     Attributes:
-        max_distance: the number of fingerprint bits, of 63, in which they may differ.
+        max_distance: the number of fingerprint bits, of 63, up to which lines are compared first. Others link too.
         min_similarity: the least value of 1 - edit distance / the greater length, on their normal forms.
         fold_digits: whether all numbers count as equal, as suits bare dates and page numbers but not tables.
+        miss_chance: the chance that two lines at exactly ``min_similarity``, with their edits at random places,
+            share no n-gram. At 0 no pair is ever missed, but a large share of all pairs has to be compared.
     """
 
     max_distance: int = 4
     min_similarity: float = 0.85
     fold_digits: bool = False
+    miss_chance: float = 0.001
 
 
 def dedup_lines(
@@ -84,8 +95,8 @@ def _removals(texts: DataFrame, similarity: LineSimilarity, lines_per_slice: int
     firsts = lines.frame.where("repeated").select("digest", "fingerprint", F.col("line").alias("first"))
     repeats = lookup_join(occurrences.frame, firsts, ["digest", "fingerprint"], "inner")
     masks = pigeonhole.block_masks(lines.figures["rows"], similarity.max_distance)
-    wanted = _by_document(_suspects(lines.frame, masks, similarity), occurrences.frame)
-    near_copies = _near_copies(_with_forms(texts, wanted, similarity.fold_digits), masks, similarity, lines_per_slice)
+    forms = _with_forms(texts, _by_document(lines.frame, occurrences.frame), similarity.fold_digits)
+    near_copies = _near_copies(forms, _suspects(lines.frame, masks, similarity), masks, similarity, lines_per_slice)
     removals = _by_document(repeats.where("line != first").select("line").union(near_copies), occurrences.frame)
     occurrences.discard()
     lines.discard()
@@ -123,21 +134,23 @@ def _distinct_lines(occurrences: DataFrame) -> DataFrame:
 
 
 def _near_copies(
-    suspects: DataFrame, masks: Sequence[int], similarity: LineSimilarity, lines_per_slice: int
+    forms: DataFrame, suspects: DataFrame, masks: Sequence[int], similarity: LineSimilarity, lines_per_slice: int
 ) -> DataFrame:
     """The distinct lines that are connected with an earlier one."""
-    forms = suspects.select("line", "form")
-    described = suspects.select("line", "fingerprint", F.length("form").alias("length"))
-    members = pigeonhole.with_masks(described, masks).withColumn("bucket", pigeonhole.bucket()).drop("mask")
+    lines, limits = forms.drop("line"), (similarity.min_similarity, similarity.miss_chance)
+    masked = pigeonhole.with_masks(suspects.join(forms.drop("form").hint("merge"), "line"), masks)
+    by_print = masked.select(pigeonhole.bucket().alias("bucket"), "fingerprint", "length", "id")
+    by_gram = line_grams.least_grams(lines, _NEIGHBOUR_BUCKETS, *limits).select("bucket", F.lit(0), "length", "id")
 
-    links = _verified(_neighbours(members, similarity, lines_per_slice), forms, similarity)
-    groups = prepare_lookup(connected_components(links.select("one.line", "other.line"), "line", "group"))
+    links = _verified(_neighbours(materialize(by_print.union(by_gram)), similarity, lines_per_slice), forms, similarity)
+    groups = prepare_lookup(connected_components(links.select("one.id", "other.id"), "id", "group"))
 
-    grouped = lookup_join(described, groups, ["line"]).withColumn("group", F.coalesce("group", "line"))
-    members = pigeonhole.with_masks(grouped, masks).withColumn("bucket", pigeonhole.bucket()).drop("mask")
+    grouped = lookup_join(lines, groups, ["id"]).withColumn("group", F.coalesce("group", "id"))
+    members = line_grams.all_grams(grouped, *limits)
     bridges = _verified(_unconnected_pairs(members, similarity, lines_per_slice), forms, similarity)
-    joined_groups = connected_components(bridges.select("one.group", "other.group"), "line", "group")
-    return groups.frame.select("line").union(joined_groups.select("line"))
+    joined_groups = connected_components(bridges.select("one.group", "other.group"), "id", "group")
+    later = groups.frame.select("id").union(joined_groups.select("id"))
+    return lookup_join(forms.select("id", "line"), later, ["id"], "inner").select("line")
 
 
 def _suspects(lines: DataFrame, masks: Sequence[int], similarity: LineSimilarity) -> DataFrame:
@@ -150,54 +163,68 @@ def _suspects(lines: DataFrame, masks: Sequence[int], similarity: LineSimilarity
 
 
 def _with_forms(texts: DataFrame, numbers: Lookup, fold_digits: bool) -> DataFrame:
-    """The given lines of the documents, each with its normal ``form`` and its fingerprint."""
+    """The given lines of the documents, each with its normal ``form``, that one's ``length`` and a rising ``id``."""
     holders = lookup_join(texts, numbers, ["key"], "inner").withColumn("lines", F.split("text", "\n"))
     content = F.transform("numbers", lambda at: F.struct(at.alias("number"), F.col("lines")[at].alias("content")))
     contents = holders.select("key", F.inline(content))
     words = contents.select(_position(), line_text.normal_words("content", fold_digits).alias("words"))
-    forms = words.withColumns({"form": F.array_join("words", " "), "hashes": line_text.word_hashes("words")})
-    return materialize(forms.select("line", "form", line_text.simhash("hashes").alias("fingerprint")))
+    # A repeated row must not give its lines a second id, or they would go as copies of themselves.
+    forms = words.select("line", F.array_join("words", " ").alias("form")).distinct()
+    return with_row_number(forms.withColumn("length", F.length("form")), ["line"], "id")
 
 
-def _may_be_similar(similarity: LineSimilarity) -> Column:
-    """What can be told of the lines ``one`` and ``other`` without their texts."""
-    lengths = F.col("one.length"), F.col("other.length")
-    is_close = pigeonhole.distance("one.fingerprint", "other.fingerprint") <= similarity.max_distance
-    return is_close & (F.least(*lengths) + 1 > F.greatest(*lengths) * similarity.min_similarity)
+def _may_be_similar(similarity: LineSimilarity, shift: Column) -> Column:
+    """Whether the allowed edits can move a part of the line ``one`` by ``shift`` and reach the length of ``other``."""
+    one, other = F.col("one.length"), F.col("other.length")
+    allowed = line_text.allowed_edits(F.greatest(one, other), similarity.min_similarity)
+    return F.abs(shift) + F.abs(one - other - shift) <= allowed
 
 
 def _slice() -> Column:
-    return F.pmod(F.xxhash64("bucket", "line"), F.coalesce("slices", F.lit(1))).alias("slice")
+    return F.pmod(F.xxhash64("bucket", "id"), F.coalesce("slices", F.lit(1))).alias("slice")
 
 
 def _neighbours(members: DataFrame, similarity: LineSimilarity, lines_per_slice: int) -> DataFrame:
     """Each line with the one before it in its slice of a bucket, in the order of their fingerprints."""
     sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / lines_per_slice).alias("slices"))
     sliced = lookup_join(members, sizes.where("slices > 1"), ["bucket"])
-    entries = sliced.select("bucket", _slice(), F.struct("fingerprint", "length", "line").alias("one"))
+    entries = sliced.select("bucket", _slice(), F.struct("fingerprint", "length", "id").alias("one"))
     paired = entries.withColumn("other", F.lag("one").over(Window.partitionBy("bucket", "slice").orderBy("one")))
-    return paired.where(_may_be_similar(similarity))
+    is_close = pigeonhole.distance("one.fingerprint", "other.fingerprint") <= similarity.max_distance
+    return paired.where(is_close & _may_be_similar(similarity, F.lit(0))).select(_identity("one"), _identity("other"))
+
+
+def _identity(side: str, *further: str) -> Column:
+    return F.struct(*(f"{side}.{name}" for name in ("id", *further))).alias(side)
 
 
 def _unconnected_pairs(members: DataFrame, similarity: LineSimilarity, lines_per_slice: int) -> DataFrame:
-    """The close pairs in a bucket whose lines are in different groups.
+    """The pairs in a bucket whose lines are in different groups, and whose lengths and positions fit.
 
-    Each has a line outside the bucket's largest group, so only those lines look for partners. They visit
-    every slice of the bucket. A bucket with a single group takes no part.
+    Each has a line outside the bucket's largest group, so in a crowded bucket only those lines look for partners.
+    They visit every slice of it. The sample that finds these buckets decides where two lines meet, never whether.
     """
-    group_sizes = members.groupBy("bucket", "group").count()
+    group_sizes = members.where(F.pmod(F.xxhash64("id"), F.lit(_SAMPLING)) == 0).groupBy("bucket", "group").count()
     buckets = group_sizes.groupBy("bucket").agg(
-        F.ceil(F.sum("count") / lines_per_slice).alias("slices"),
+        F.ceil(F.sum("count") * _SAMPLING / lines_per_slice).alias("slices"),
         F.max(F.struct("count", "group"))["group"].alias("largest"),
-        F.count("*").alias("groups"),
+        F.sum("count").alias("sampled"),
     )
-    mixed = lookup_join(members, buckets.where("groups > 1").drop("groups"), ["bucket"], "inner")
-    entry = F.struct("fingerprint", "length", "line", "group")
+    sized = lookup_join(members, buckets.where(F.col("sampled") >= _CROWDED_IN_SAMPLE).drop("sampled"), ["bucket"])
+    entry = "bucket", "at", "length", "id", "group"
     every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
-    visitors = mixed.where("group != largest").select("bucket", every_slice, entry.alias("one"))
-    residents = mixed.select("bucket", _slice(), entry.alias("other"))
-    met = visitors.join(residents.hint("merge"), ["bucket", "slice"])
-    return met.where(_may_be_similar(similarity) & (F.col("one.group") != F.col("other.group")))
+    sparse = sized.where("slices IS NULL").select(*entry)
+    visitors = sized.where("group != largest").select(*entry, every_slice)
+    residents = sized.where("slices IS NOT NULL").select(*entry, "largest", _slice())
+    fits = _may_be_similar(similarity, F.coalesce(F.col("one.at") - F.col("other.at"), F.lit(0)))
+
+    def met(ones: DataFrame, others: DataFrame, condition: str) -> DataFrame:
+        in_bucket = F.expr(f"one.bucket = other.bucket AND {condition}")
+        pairs = ones.alias("one").join(others.alias("other").hint("merge"), in_bucket & fits)
+        return pairs.select(_identity("one", "group"), _identity("other", "group"))
+
+    visited = met(visitors, residents, "one.slice = other.slice AND (one.group < other.group OR other.group = largest)")
+    return met(sparse, sparse, "one.group < other.group").union(visited)
 
 
 def _verified(candidates: DataFrame, forms: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -205,6 +232,6 @@ def _verified(candidates: DataFrame, forms: DataFrame, similarity: LineSimilarit
     ordered = candidates.select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
     pairs = ordered.distinct()
     for side in ("one", "other"):
-        with_form = pairs.join(forms.hint("merge"), F.col(f"{side}.line") == F.col("line"))
-        pairs = with_form.withColumnRenamed("form", f"{side}_form").drop("line")
+        with_form = pairs.join(forms.select("id", "form").hint("merge"), F.col(f"{side}.id") == F.col("id"))
+        pairs = with_form.withColumnRenamed("form", f"{side}_form").drop("id")
     return line_text.where_similar(pairs, "one_form", "other_form", similarity.min_similarity)

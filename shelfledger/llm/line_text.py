@@ -27,6 +27,9 @@ _SUMMED_COUNTER_BITS = 9
 # How many words ahead the quick alignment looks for the next match.
 _LOOKAHEAD = 4
 
+# Up to so many allowed edits, the distance itself is quicker than that alignment.
+_FEW_EDITS = 60
+
 
 def has_words(line: Column | str) -> Column:
     """Whether a text holds a letter, mark or digit."""
@@ -107,13 +110,18 @@ def _decided(counters: str, shift: int | str, width: int) -> str:
     return f"shiftleft(shiftright({counters}, {width - 1}) & {_ones(width)}, {shift})"
 
 
+def allowed_edits(length: Column, min_similarity: float) -> Column:
+    """The greatest edit distance of two similar lines, the longer of which has this length."""
+    return F.floor(length * (1 - min_similarity) + 1e-9).cast("int")
+
+
 def where_similar(pairs: DataFrame, one: str, other: str, min_similarity: float) -> DataFrame:
     """The rows whose two normal forms have at least this similarity: 1 - edit distance / the greater length.
 
     The distance takes time quadratic in the length, so a linear bound is tried first: the words of both are
     matched greedily in order, and deleting all others from both makes them equal. That settles most near copies.
     """
-    allowed = F.floor(F.greatest(F.length(one), F.length(other)) * (1 - min_similarity) + 1e-9).cast("int")
+    allowed = allowed_edits(F.greatest(F.length(one), F.length(other)), min_similarity)
 
     def aligned(state: Column, word: Column) -> Column:
         ahead = F.array_position(F.slice("_others", state["next"], _LOOKAHEAD), word).cast("int")
@@ -125,4 +133,5 @@ def where_similar(pairs: DataFrame, one: str, other: str, min_similarity: float)
     # Through a generator, the words are split once for the row, and not again for each word of the other line.
     split = pairs.withColumn("_others", F.explode(F.array(F.split(other, " "))))
     distance = F.call_function("levenshtein", F.col(one), F.col(other), allowed)
-    return split.where(F.when(deletions <= allowed, True).otherwise(distance >= 0)).drop("_others")
+    is_settled = (allowed > _FEW_EDITS) & (deletions <= allowed)
+    return split.where(F.when(is_settled, True).otherwise(distance >= 0)).drop("_others")

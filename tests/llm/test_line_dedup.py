@@ -37,12 +37,14 @@ def edit_similarity(one: str, other: str) -> float:
 def brute_force(texts: list[str], similarity: LineSimilarity) -> list[str]:
     forms = {(doc, at): normal_form(line) for doc, text in enumerate(texts) for at, line in enumerate(text.split("\n"))}
     first = {form: place for place, form in sorted(forms.items(), reverse=True) if form}
-    prints = {form: plain_simhash(form) for form in first}
-    distances = {(one, other): (prints[one] ^ prints[other]).bit_count() for one, other in combinations(first, 2)}
-    close = (pair for pair, distance in distances.items() if distance <= similarity.max_distance)
-    links = [
-        (first[one], first[other]) for one, other in close if edit_similarity(one, other) >= similarity.min_similarity
-    ]
+    least, letters = similarity.min_similarity - 1e-9, {form: Counter(form) for form in first}
+    # Two lines cannot keep more characters than they have in common.
+    possible = (
+        (one, other)
+        for one, other in combinations(first, 2)
+        if (letters[one] & letters[other]).total() >= least * max(len(one), len(other))
+    )
+    links = [(first[one], first[other]) for one, other in possible if edit_similarity(one, other) >= least]
     staying = set(least_of_group(first.values(), links).values())
     return [
         "\n".join(line for at, line in enumerate(text.split("\n")) if (doc, at) in staying or not forms[doc, at])
@@ -77,6 +79,7 @@ def test_normal_form_ignores_case_and_punctuation_and_splits_unspaced_text(spark
 def test_edit_similarity_is_exact_despite_its_shortcuts(spark):
     draw = random.Random(1)
     forms = [" ".join(draw.choices(["a", "b", "ab", "bab", "é"], k=draw.randint(1, 6))) for _ in range(70)]
+    forms += [changed(prose(0, 70), seed, words) for seed, words in enumerate((1, 4, 10, 16, 30, 45))]
     pairs = table(spark, "one string, other string", combinations(forms, 2))
     for least in (0.5, 0.8):
         expected = Counter(pair for pair in combinations(forms, 2) if edit_similarity(*pair) >= least - 1e-9)
@@ -116,6 +119,25 @@ def test_groups_are_those_of_all_pairs(request, session, lines_per_slice):
     assert "Python" not in plan_of(result) and "Arrow" not in plan_of(result)
 
 
+def mistyped(line: str, places) -> str:
+    return "".join("ж" if at in places else letter for at, letter in enumerate(line))
+
+
+@pytest.mark.parametrize("similarity", [LineSimilarity(), LineSimilarity(min_similarity=0.75, miss_chance=0)])
+def test_lines_are_linked_by_edit_similarity_alone(spark, similarity):
+    # The notices and the corrupted lines are made up for the test.
+    draw, lines = random.Random(5), ["Copyright 2023 Acme Inc", "Copyright 2024 Acme Inc"]
+    for seed, words in enumerate([2, 4, 8, 12, 20, 50] * 4):
+        reworded, noisy, cut, even = (prose(4 * seed + kind, words) for kind in range(4))
+        share = 1 - similarity.min_similarity
+        lines += [reworded, changed(reworded, seed, max(1, words // 10)), cut, cut[int(len(cut) * share) :]]
+        lines += [noisy, mistyped(noisy, draw.sample(range(len(noisy)), int(len(noisy) * share)))]
+        lines += [even, mistyped(even, range(3, len(even), 4))]
+    found = [text for _, text in rows(dedup_lines(documents(spark, enumerate(lines)), similarity), "doc_id", "text")]
+    assert found == brute_force(lines, similarity)
+    assert found[1] == "" and found.count("") > 50
+
+
 def test_crowded_buckets_pass_the_first_filter_without_being_compared(spark):
     draw = random.Random(4)
     crowd = [draw.getrandbits(30) << 33 for _ in range(2000)]
