@@ -54,6 +54,6 @@ def _first_free_places(members: DataFrame, taken: DataFrame, count: int) -> Data
     )
     pages = stack([marks, members.withColumn("page", F.lit(0))]).groupBy("store", "segment", "page")
     with_room = pages.agg(F.collect_set("place").alias("taken")).where(F.array_size("taken") < page_size)
-    first_pages = top_rows_within(with_room, ["store"], ["page"], count, "page_rank")
+    first_pages = top_rows_within(with_room, ["store", "segment"], ["page"], count, "page_rank")
     on_page = F.sequence(F.col("page") * page_size + 1, (F.col("page") + 1) * page_size)
     return first_pages.select("store", "segment", F.explode(F.array_except(on_page, "taken")).alias("place"))

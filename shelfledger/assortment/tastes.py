@@ -1,24 +1,25 @@
 """Suggestions by each store's own taste, learned from which products sell where.
 
 Implicit-feedback ALS (Hu, Koren and Volinsky, 2008) gives each store and product a short vector of tastes.
-Scoring every product for every store would be a cross join, so a store's candidates come from two rankings:
-that of the stores which share its strongest taste, and that of the whole chain.
+A store's first offers are the best earners of the whole chain and of the stores which share its strongest taste.
+The products are then read page by page, in the order of upper bounds on their score, until no unread one can
+displace an offer. The result is that of scoring every product for every store.
 """
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.assortment.recommendations import SUGGESTIONS_PER_STORE, unstocked_earners
 from shelfledger.functions.money import from_hundredths, or_zero
 from shelfledger.operators.joins import lookup_join, prepare_lookup
-from shelfledger.operators.ranking import top_rows_within, with_row_number
+from shelfledger.operators.ranking import top_rows_within, with_row_number, with_running_totals
+from shelfledger.operators.sizes import shuffle_partitions
 from shelfledger.parallel import for_each
 from shelfledger.silver.rules import PRODUCT, of_known_products
 from shelfledger.sources.scratch import StoredStep, materialize
 
 TASTES = 6
-CANDIDATES_PER_SUGGESTION = 5
 
 _WHOLE_CHAIN = -1
 _SHELVES_PER_BLOCK = 2_000_000
@@ -26,6 +27,13 @@ _SHELVES_PER_BLOCK = 2_000_000
 # Every candidate keeps this chance of selling, so a store of which nothing is known gets the chain's best earners.
 _LEAST_AFFINITY = 0.01
 
+# More than rounding can add to an affinity.
+_AFFINITY_SLACK = 0.0001
+
+# The first page holds so many places of each ranking, and each further one reaches so many times as deep.
+_FIRST_PAGE = 64
+_PAGE_GROWTH = 4
+
 
 def recommend_products(subtotals: DataFrame, closing: DataFrame, count: int = SUGGESTIONS_PER_STORE) -> DataFrame:
     """For each store, the ``count`` profitable products that it neither sells nor stocks and that promise most.
@@ -49,19 +57,63 @@ def recommend_products(subtotals: DataFrame, closing: DataFrame, count: int = SU
 
     strongest = F.array_position("store_taste", F.array_max("store_taste"))
     members = stores.frame.select("store", F.explode(F.array(F.lit(_WHOLE_CHAIN), strongest)).alias("segment")).dropna()
-    candidates = unstocked_earners(sold, closing, members, CANDIDATES_PER_SUGGESTION * count)
+    candidates = unstocked_earners(sold, closing, members, count)
     offers = lookup_join(materialize(candidates.select("store", *PRODUCT).distinct()), stores, ["store"], "inner")
     earners = prepare_lookup(products.where("profit > 0").join(product_tastes, "product_no"))
 
-    match = F.aggregate(F.zip_with("store_taste", "product_taste", lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
-    affinity = F.round(F.least(F.greatest(or_zero(match), F.lit(_LEAST_AFFINITY)), F.lit(1.0)), 4)
+    best = _best(_scored(lookup_join(offers, earners, PRODUCT, "inner")), count)
+    carried = sold.select("store", *PRODUCT).union(closing.where("on_hand > 0").select("store", *PRODUCT))
+    best = _improved(best, stores.frame, earners.frame, carried, count)
+    return best.select("store", "rank_in_store", *PRODUCT, "affinity", "stores_selling", "expected_profit")
+
+
+def _match(taste: Column | str) -> Column:
+    return or_zero(F.aggregate(F.zip_with("store_taste", taste, lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y))
+
+
+def _scored(offers: DataFrame, *kept: str) -> DataFrame:
+    affinity = F.round(F.least(F.greatest(_match("product_taste"), F.lit(_LEAST_AFFINITY)), F.lit(1.0)), 4)
     expected_profit = from_hundredths(F.round(F.col("affinity") * F.col("profit") / F.col("stores_selling")))
-    scored = lookup_join(offers, earners, PRODUCT, "inner").withColumn("affinity", affinity)
+    scored = offers.withColumn("affinity", affinity).withColumn("expected_profit", expected_profit)
+    return scored.select("store", *PRODUCT, "affinity", "stores_selling", "expected_profit", *kept)
+
+
+def _best(scored: DataFrame, count: int) -> DataFrame:
     order = [F.desc("expected_profit"), *PRODUCT]
-    best = top_rows_within(
-        scored.withColumn("expected_profit", expected_profit), ["store"], order, count, "rank_in_store"
-    )
-    return best.select("store", "rank_in_store", *PRODUCT, "affinity", "stores_selling", "expected_profit")
+    return materialize(top_rows_within(scored, ["store"], order, count, "rank_in_store"))
+
+
+def _improved(best: DataFrame, stores: DataFrame, earners: DataFrame, carried: DataFrame, count: int) -> DataFrame:
+    """The best of all products. A store reads on until its last offer beats all that an unread one could score."""
+    ranked, read = _ranked(earners), 0
+    while True:
+        unread = ranked.where(F.col("place") > read)
+        mean, *by_taste = unread.agg(*(F.max(F.col("bounds")[at]) for at in range(1 + TASTES))).first()
+        if mean is None:
+            return best
+        # No taste is negative, so the greatest bounds give the greatest match.
+        cents = F.greatest(_match(F.lit(by_taste)), F.lit(_LEAST_AFFINITY * mean))
+        ceiling = from_hundredths(F.round(F.least(cents, F.lit(mean)) + _AFFINITY_SLACK * mean))
+        last = best.where(F.col("rank_in_store") == count).select("store", F.col("expected_profit").alias("to_beat"))
+        contested = stores.select("store", "store_taste").join(last, "store", "left")
+        unsettled = StoredStep(contested.where(ceiling >= or_zero("to_beat")), rows=F.count("*"))
+        if not unsettled.figures["rows"]:
+            return best
+        stores, read = unsettled.frame, max(_FIRST_PAGE, read * _PAGE_GROWTH)
+        page = unread.where(F.col("place") <= read).repartition(shuffle_partitions(best.sparkSession))
+        rivals = _scored(page.crossJoin(F.broadcast(stores)), "to_beat")
+        better = rivals.where(F.col("expected_profit") >= or_zero("to_beat")).drop("to_beat")
+        free = better.join(carried, ["store", *PRODUCT], "anti")
+        best = _best(best.drop("rank_in_store").unionByName(free).distinct(), count)
+
+
+def _ranked(earners: DataFrame) -> DataFrame:
+    """Add the ``bounds``, which are the mean profit and that times each taste, and the best ``place`` by any."""
+    mean = (F.col("profit") / F.col("stores_selling")).cast("double")
+    bounded = earners.withColumn("bounds", F.array_prepend(F.transform("product_taste", lambda x: x * mean), mean))
+    entries = bounded.select("product_no", F.posexplode("bounds").alias("ranking", "bound"))
+    placed = with_running_totals(entries, [F.desc("bound"), "product_no"], within=["ranking"], place=F.lit(1))
+    return materialize(bounded.join(placed.groupBy("product_no").agg(F.min("place").alias("place")), "product_no"))
 
 
 def _learn_tastes(sold: DataFrame, stores: DataFrame, products: DataFrame) -> list[DataFrame]:

@@ -2,9 +2,12 @@
 
 import random
 from collections import Counter
+from decimal import ROUND_HALF_UP, Decimal
+
+import numpy as np
 
 from shelfledger.assortment.recommendations import unstocked_earners
-from shelfledger.assortment.tastes import recommend_products
+from shelfledger.assortment.tastes import _learn_tastes, recommend_products
 from tests.support import frame, rows
 
 SUBTOTALS = "store int, brand int, description string, units int, profit_cents bigint"
@@ -59,3 +62,43 @@ def test_hidden_products_are_found_far_more_often_than_by_the_best_earners(spark
     assert len(offers & hidden) > 2 * len(best_earners & hidden)
     assert not offers & {*known, (99, 0)}
     assert Counter(store for store, _ in offers) == dict.fromkeys([*range(38), 99], 10)
+
+
+def test_each_group_of_a_store_gets_its_own_pages(spark):
+    subtotals = frame(spark, SUBTOTALS, [(1, 1, "Gin", 1, 50), (2, 2, "Gin", 1, 50)])
+    members = frame(spark, "store int, segment int", [(1, 1), (2, 2), (3, 1), (3, 2)])
+    candidates = unstocked_earners(subtotals, frame(spark, STOCK, [(3, 9, "Gin", 1)]), members, count=1)
+    assert rows(candidates, "store", "segment", "brand") == [(3, 1, 1), (3, 2, 2)]
+
+
+def test_suggestions_are_those_of_scoring_every_product(spark, monkeypatch):
+    # The products from 200 on earn much in a single store, and so less in total than the others.
+    draw, learned = random.Random(3), []
+    shelves = [(store, brand) for store in range(20) for brand in range(200) if draw.random() < 0.5]
+    sold = {shelf: draw.randint(300, 400) for shelf in shelves}
+    sold |= {(draw.randrange(20), brand): draw.randint(900, 1400) for brand in range(200, 1200)}
+
+    def learn(shelves, stores, products):
+        of_stores, of_products = _learn_tastes(shelves, stores, products)
+        learned.append(dict(stores.join(of_stores, "store_no").select("store", "store_taste").collect()))
+        learned.append(dict(products.join(of_products, "product_no").select("brand", "product_taste").collect()))
+        return of_stores, of_products
+
+    def rounded(value: float, unit: str) -> float:
+        return float(Decimal(repr(value)).quantize(Decimal(unit), ROUND_HALF_UP))
+
+    monkeypatch.setattr("shelfledger.assortment.tastes._learn_tastes", learn)
+    subtotals = frame(spark, SUBTOTALS, [(*shelf, "Gin", 5, cents) for shelf, cents in sold.items()])
+    offers = recommend_products(subtotals, frame(spark, STOCK, [(99, 200, "Gin", 1)]))
+
+    expected, (store_tastes, product_tastes) = [], learned
+    for store in [*range(20), 99]:
+        scores = []
+        for brand, taste in product_tastes.items():
+            if (store, brand) not in sold and (store, brand) != (99, 200):
+                match = sum((np.float32(store_tastes.get(store, 0)) * np.float32(taste)).tolist())
+                profits = [sold[peer, brand] for peer in range(20) if (peer, brand) in sold]
+                affinity = rounded(min(max(match, 0.01), 1.0), "0.0001")
+                scores.append((-rounded(affinity * sum(profits) / len(profits), "1"), brand))
+        expected += [(store, rank, brand, -cents / 100) for rank, (cents, brand) in enumerate(sorted(scores)[:10], 1)]
+    assert rows(offers, "store", "rank_in_store", "brand", "expected_profit") == expected
