@@ -40,7 +40,7 @@ def normal_words(line: str, fold_digits: bool) -> Column:
     """The runs of letters and digits in the named column, in lower case. Their text is the line's normal form."""
     text = F.col(line)
     # Only a line with characters of several bytes is searched for the unspaced ones.
-    is_wide = F.octet_length(text) > F.length(text) * 1.5
+    is_wide = F.octet_length(text) > F.length(text)
     text = F.lower(F.when(is_wide, F.regexp_replace(text, _UNSPACED, " $0 ")).otherwise(text))
     if fold_digits:
         text = F.regexp_replace(text, r"\p{Nd}+", "0")

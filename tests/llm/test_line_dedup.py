@@ -76,6 +76,12 @@ def test_normal_form_ignores_case_and_punctuation_and_splits_unspaced_text(spark
     ]
 
 
+def test_unspaced_text_is_split_however_much_ascii_surrounds_it(spark):
+    lines = table(spark, "line string", [("版权所有",), ("-" * 12 + "版权所有",), ("版权所有" + " " * 40,)])
+    words = lines.select(line_text.normal_words("line", fold_digits=False))
+    assert [found for (found,) in words.collect()] == [list("版权所有")] * 3
+
+
 def test_edit_similarity_is_exact_despite_its_shortcuts(spark):
     draw = random.Random(1)
     forms = [" ".join(draw.choices(["a", "b", "ab", "bab", "é"], k=draw.randint(1, 6))) for _ in range(70)]
