@@ -7,7 +7,7 @@ from shelfledger.llm.embedding_dedup import near_duplicate_vectors
 from shelfledger.llm.language_id import LanguageModel
 from shelfledger.llm.line_dedup import dedup_lines
 from shelfledger.llm.mixing import Mix, repeating_weights
-from shelfledger.llm.packing import bucket_pieces, decompose
+from shelfledger.llm.packing import pack
 from shelfledger.llm.quality_classifier import Features, QualityClassifier
 from shelfledger.llm.quality_rules import judge_documents
 from shelfledger.llm.simhash import near_duplicate_groups
@@ -45,9 +45,9 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among the training sequences, with a checksum of its token ids."""
-    pieces = decompose(read_table(spark, data_dir, "documents"))
+    pieces = pack(read_table(spark, data_dir, "documents"))
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return bucket_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

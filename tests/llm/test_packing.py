@@ -102,6 +102,13 @@ def test_decomposition_needs_no_shuffle_and_a_power_of_two(spark, sample_dir):
         decompose(docs, max_length=1000)
 
 
+def test_query_numbers_the_sequences_as_pack_does(spark, tmp_path):
+    docs = documents(spark, [(seed, prose(seed, 40)) for seed in (0, *range(20))])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    places = "sequence_id", "doc_id", "start", "length"
+    assert rows(queries.packed_pieces(spark, str(tmp_path)), *places) == rows(pack(docs), *places)
+
+
 def test_query_gives_the_checksums_of_the_ids(spark, sample_dir):
     ids = {
         doc.doc_id: [*expected_ids(doc.text), 0] for doc in queries.read_table(spark, sample_dir, "documents").collect()
