@@ -8,10 +8,10 @@ import pytest
 import regex
 import xxhash
 
-from shelfledger.llm import line_text, pigeonhole
+from shelfledger.llm import line_dedup, line_text, pigeonhole
 from shelfledger.llm.line_dedup import LineSimilarity, dedup_lines, drop_repeated_lines
 from tests.llm.support import changed, documents, least_of_group, odd_documents, prose, table
-from tests.support import plan_of, rows
+from tests.support import plan_of, rows, settings
 
 
 def normal_form(line: str) -> str:
@@ -179,3 +179,21 @@ def test_documents_with_very_many_lines_or_very_long_ones_take_linear_time(spark
     result = dedup_lines(documents(spark, enumerate(texts)))
     assert plan_of(result).count("split(") == 1
     assert rows(result, "doc_id", "text") == [(0, "\n".join(many)), (1, long), (2, "")]
+
+
+def test_search_in_small_passes_finds_the_same_lines_and_frees_its_shuffles(spark, monkeypatch):
+    # The corrupted lines are made up for the test.
+    draw, originals = random.Random(6), [prose(seed, 40)[:200].strip() for seed in range(12)]
+    lines = originals + [mistyped(line, draw.sample(range(len(line)), 28)) for line in originals]
+    session, cleanup, passes = spark.newSession(), "spark.sql.classic.shuffleDependency.fileCleanup.enabled", []
+    store = line_dedup.only_the_result
+
+    def counted(*arguments):
+        passes.append(session.conf.get(cleanup))
+        return store(*arguments)
+
+    monkeypatch.setattr(line_dedup, "only_the_result", counted)
+    with settings(session, {line_dedup.PASS_SETTING: "100000", "spark.sql.shuffle.partitions": "2"}):
+        found = [text for _, text in rows(dedup_lines(documents(session, enumerate(lines))), "doc_id", "text")]
+    assert found == originals + [""] * 12
+    assert len(passes) > 1 and set(passes) == {"true"} and session.conf.get(cleanup) == "false"
