@@ -8,7 +8,7 @@ import pytest
 import regex
 import xxhash
 
-from shelfledger.llm import line_dedup, line_text, pigeonhole
+from shelfledger.llm import line_dedup, line_grams, line_text, pigeonhole
 from shelfledger.llm.line_dedup import LineSimilarity, dedup_lines, drop_repeated_lines
 from tests.llm.support import changed, documents, least_of_group, odd_documents, prose, table
 from tests.support import plan_of, rows, settings
@@ -197,3 +197,12 @@ def test_search_in_small_passes_finds_the_same_lines_and_frees_its_shuffles(spar
         found = [text for _, text in rows(dedup_lines(documents(session, enumerate(lines))), "doc_id", "text")]
     assert found == originals + [""] * 12
     assert len(passes) > 1 and set(passes) == {"true"} and session.conf.get(cleanup) == "false"
+
+
+def test_lines_with_a_long_run_in_common_are_paired_once(spark):
+    run = "".join(random.Random(7).choices(string.ascii_lowercase, k=199))
+    forms = [(number, number, first + run, 200, False) for number, first in enumerate("aš")]
+    lines = table(spark, "id long, group long, form string, length int, repetitive boolean", forms)
+    members = line_grams.all_grams(line_grams.with_sizes(lines, 0.85, 0.001))
+    pairs = line_dedup._unconnected_pairs(members, line_dedup._crowded_buckets(members, 256), LineSimilarity())
+    assert rows(pairs, "one.id", "other.id") == [(0, 1)]
