@@ -1,5 +1,6 @@
 """Scratch space, CSV extracts and the kinds of stored table."""
 
+import random
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
@@ -79,7 +80,27 @@ def test_large_files_are_split_unless_a_value_holds_a_line_break(spark, tmp_path
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
         prices = CsvExtracts(spark, str(tmp_path)).read("prices").withColumn("task", F.spark_partition_id())
         found = rows(prices.groupBy("Description").agg(F.count("*"), F.count_distinct("task")))
-    assert found == [("Gin,\ndry", 2000, 1), ('Gin, "dry"', 2000, 5)]
+    assert found == [("Gin,\ndry", 2000, 5), ('Gin, "dry"', 2000, 5)]
+
+
+@pytest.mark.parametrize(
+    ("line_end", "options"), [("\n", {}), ("\r\n", {"sep": ";", "escape": "\\", "encoding": "iso-8859-1"})]
+)
+def test_large_file_with_line_breaks_gives_the_same_records_in_many_tasks(spark, tmp_path, line_end, options):
+    # The garbled descriptions are made up for the test.
+    draw, sep, escape = random.Random(1), options.get("sep", ","), options.get("escape", '"')
+    texts = ["".join(draw.choices(["é", " ", sep, '"', "\n", line_end], k=draw.randint(0, 9))) for _ in range(3000)]
+    texts[1500] = f"7{sep}looks like a record{sep}1.50\n" * 600
+    values = ['"' + text.replace('"', escape + '"') + '"' for text in texts] + ['12" tall', *["Gin"] * 2000]
+    records = [("Brand", "Description", "Price")]
+    records += [(str(brand), value, values[brand - 1]) for brand, value in enumerate(values)]
+    content = line_end.join(map(sep.join, records))
+    (tmp_path / "prices.csv").write_bytes(content.encode(options.get("encoding", "utf-8-sig")))
+    whole = rows(CsvExtracts(spark, str(tmp_path), multiline=True, options=options).read("prices"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        prices = CsvExtracts(spark, str(tmp_path), options=options).read("prices")
+        assert rows(prices) == whole and len(whole) == len(values)
+        assert max(count for _, count in rows(prices.groupBy(F.spark_partition_id()).count())) < 1000
 
 
 def test_file_name_for_an_unknown_extract_is_refused(spark, tmp_path):
