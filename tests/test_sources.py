@@ -126,6 +126,15 @@ def test_overwrite_leaves_no_old_row_column_or_type(spark, tmp_path, kind):
     assert rows(stored) == [(6, 2)]
 
 
+@pytest.mark.parametrize("kind", ["parquet folder", "catalog", "live catalog"])
+def test_tables_are_stored_compactly_unless_the_session_names_a_codec(spark, tmp_path, kind):
+    session = spark.newSession()
+    store = STORES[kind](session, str(tmp_path))
+    assert file_behind(store_table(store, "stock", session.range(3))).name.endswith(".zstd.parquet")
+    session.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    assert file_behind(store_table(store, "stock", session.range(3))).name.endswith(".snappy.parquet")
+
+
 def failing_in_last_task(spark):
     return spark.range(8).select(F.when(F.col("id") < 7, 1).otherwise(F.raise_error("lost")).alias("store"), "id")
 
