@@ -13,6 +13,7 @@ from shelfledger.functions.money import line_total
 from shelfledger.functions.volume import litres_per_unit
 from shelfledger.gold.subtotals import figure, headline_figures, roll_up
 from shelfledger.operators.columns import filter_here, stack
+from shelfledger.operators.joins import lookup_join
 from shelfledger.operators.ranking import Order, with_row_number
 from shelfledger.silver.rules import PRODUCT
 
@@ -31,7 +32,12 @@ ADVICE_MONITOR = "MONITOR — Minor loss, watch trend"
 
 def sales_enriched(subtotals: DataFrame) -> DataFrame:
     """Units, revenue, profit and litres per item and store, the base of all dashboard totals."""
-    return roll_up(subtotals, ITEM_IN_STORE).select(
+    return enriched_items(roll_up(subtotals, ITEM_IN_STORE))
+
+
+def enriched_items(by_item_and_store: DataFrame) -> DataFrame:
+    """:func:`sales_enriched` without a shuffle, for subtotals that already have one row per item and store."""
+    return by_item_and_store.select(
         *ITEM_IN_STORE,
         figure("total_units_sold", "sales_quantity"),
         figure("total_revenue", "sales_dollars"),
@@ -96,16 +102,23 @@ def loss_makers(subtotals: DataFrame) -> DataFrame:
     return with_advice(losses)
 
 
-def _range_per(subtotals: DataFrame, key: str) -> DataFrame:
+def possible_losses(subtotals: DataFrame, by_item: DataFrame) -> DataFrame:
+    """The subtotals that :func:`loss_makers` needs: a product loses money only if one of its items does."""
+    bottling = F.xxhash64(*BOTTLING).alias("_bottling")
+    losing = by_item.where("profit_cents < 0").select(bottling).distinct()
+    return lookup_join(subtotals.select("*", bottling), losing, ["_bottling"], "inner").drop("_bottling")
+
+
+def _range_per(subtotals: DataFrame, key: str, condensed: bool = False) -> DataFrame:
     """The measures per value of ``key``, with the numbers of brands and of descriptions sold."""
     # Counting two kinds of distinct value triples the rows, so they are first added up per product.
-    sold = roll_up(subtotals, [key, *PRODUCT])
+    sold = subtotals if condensed else roll_up(subtotals, [key, *PRODUCT])
     return roll_up(sold, [key], unique_brands=F.count_distinct("brand"), unique_skus=F.count_distinct("description"))
 
 
-def sales_by_store(subtotals: DataFrame) -> DataFrame:
-    """Transactions, range and headline figures per store."""
-    stores = _range_per(subtotals, "store")
+def sales_by_store(subtotals: DataFrame, condensed: bool = False) -> DataFrame:
+    """Transactions, range and headline figures per store. ``condensed`` subtotals have one row per item and store."""
+    stores = _range_per(subtotals, "store", condensed)
     return stores.select("store", figure("transaction_count"), "unique_brands", "unique_skus", *headline_figures())
 
 

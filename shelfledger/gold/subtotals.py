@@ -79,18 +79,24 @@ def roll_up(subtotals: DataFrame, grain: Sequence[str], **others: Column) -> Dat
     return subtotals.groupBy(*grain).agg(*_sums(subtotals), *(other.alias(name) for name, other in others.items()))
 
 
-def roll_up_together(subtotals: DataFrame, *grains: Sequence[str]) -> list[DataFrame]:
-    """:func:`roll_up` to each of several grains, computed in one pass over the input and stored."""
-    keys = list(dict.fromkeys(key for grain in grains for key in grain))
-    sets = subtotals.groupingSets(grains, *keys).agg(F.grouping_id().alias("_left_out"), *_sums(subtotals))
-    stored = materialize(sets)
-
-    def rows_at(grain: Sequence[str]) -> DataFrame:
-        left_out = [key for key in keys if key not in grain]
-        bits = sum(1 << place for place, key in enumerate(reversed(keys)) if key in left_out)
-        return stored.where(F.col("_left_out") == bits).drop("_left_out", *left_out)
-
-    return [rows_at(grain) for grain in grains]
+def roll_up_together(
+    subtotals: DataFrame, *grains: Sequence[str], only_listed: Sequence[Sequence[str]] = ()
+) -> list[DataFrame]:
+    """:func:`roll_up` to each of several grains, computed in one pass over the input and stored.
+
+    The grains that are ``only_listed`` follow them with null measures, which makes their rows far smaller.
+    """
+    every = [*grains, *only_listed]
+    keys = list(dict.fromkeys(key for grain in every for key in grain))
+    measures = [measure for measure in MEASURES if measure in subtotals.columns]
+    numbers = [F.lit(number).alias(f"_{number}") for number in range(len(every))]
+    repeated = subtotals.select(*keys, *measures, *numbers).unpivot([*keys, *measures], None, "_name", "_grain")
+    number = F.col("_grain")
+    used = (F.when(number.isin([at for at, grain in enumerate(every) if key in grain]), F.col(key)) for key in keys)
+    counted = {measure: F.when(number < len(grains), F.col(measure)) for measure in measures}
+    groups = repeated.withColumns(dict(zip(keys, used)) | counted).groupBy("_grain", *keys)
+    stored = materialize(groups.agg(*map(_sum_of, measures)), compact=True)
+    return [stored.where(number == at).select(*grain, *measures) for at, grain in enumerate(every)]
 
 
 def measures_schema(*measures: str) -> str:

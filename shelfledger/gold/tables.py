@@ -68,7 +68,15 @@ class Gold:
             return supply_tables.inventory_delta(silver.beg_inventory, silver.end_inventory, silver.receipts)
         if name == "vendor_performance":
             return supply_tables.vendor_performance(silver.purchases)
-        return SALES_TABLES[name](self.subtotals_behind(name))
+        subtotals = self.subtotals_behind(name)
+        if self.share_subtotals:
+            if name == "sales_enriched":
+                return sales_tables.enriched_items(subtotals)
+            if name == "sales_by_store":
+                return sales_tables.sales_by_store(subtotals, condensed=True)
+            if name == "loss_makers":
+                subtotals = sales_tables.possible_losses(subtotals, self._item_subtotals())
+        return SALES_TABLES[name](subtotals)
 
     def subtotals_behind(self, name: str) -> DataFrame:
         """The subtotals that a table about sales is made from. They cover every sale."""
@@ -81,8 +89,8 @@ class Gold:
         sales = single_sales(costed_sales(self.silver))
         if not self.share_subtotals:
             return _Subtotals(sales, sales)
-        items, store_months, brand_months = roll_up_together(sales, ITEM_IN_STORE, STORE_MONTH, BRAND_MONTH)
-        return _Subtotals(items, month_outline(store_months, brand_months))
+        items, *by_month = roll_up_together(sales, ITEM_IN_STORE, STORE_MONTH, only_listed=[BRAND_MONTH])
+        return _Subtotals(items, month_outline(*by_month))
 
     def _add_up_stores(self) -> DataFrame:
         return materialize(roll_up(self._subtotals().by_item_and_store, ITEM))

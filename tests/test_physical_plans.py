@@ -7,12 +7,13 @@ import pytest
 from shelfledger.gold.costing import costed_sales
 from shelfledger.gold.sales_tables import ITEM_IN_STORE
 from shelfledger.gold.subtotals import roll_up, single_sales
+from shelfledger.gold.tables import Gold
 from shelfledger.incremental.batches import quarterly_batches
 from shelfledger.registry import REPORTS
 from shelfledger.silver.tables import Silver
 from shelfledger.sources.extracts import RawTables
 from shelfledger.sources.stores import FolderStore
-from tests.support import plan_of, settings
+from tests.support import plan_of, rows, settings
 
 # The JVM leaves larger methods uncompiled.
 LARGEST_COMPILED_METHOD = 8000
@@ -66,3 +67,11 @@ def test_code_generated_for_costing_is_small_enough_to_be_compiled(spark, sample
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(subtotals, "codegen"))
     assert max(map(int, sizes)) < LARGEST_COMPILED_METHOD
+
+
+def test_shared_subtotals_are_not_shuffled_again_and_hold_no_unused_sums(spark, raw_dir):
+    gold = Gold.over(spark, raw_dir(sales=[{}, {}, {"brand": 2}]), share_subtotals=True)
+    assert "Exchange" not in plan_of(gold.read("sales_enriched"))
+    stored = spark.read.parquet(*gold.subtotals_behind("sales_time_series").inputFiles())
+    [lines] = [column for column in stored.columns if column.endswith("lines")]
+    assert rows(stored.where("store IS NULL"), "brand", lines) == [(1, None), (2, None)]
