@@ -227,6 +227,13 @@ def test_release_diff_shows_what_later_rows_add_remove_and_change(spark, raw_dir
     ]
 
 
+def test_lone_table_is_published_without_the_subtotals_of_the_others(spark, load, sent_dir, monkeypatch):
+    monkeypatch.setattr("shelfledger.gold.subtotals.materialize", lambda *_, **__: pytest.fail("Subtotals were stored"))
+    gold = CatalogStore.named(spark)
+    publish_gold(load.silver, gold, ["sales_enriched"])
+    assert_matches_definition(gold.read("sales_enriched"), sent_dir, "gold_sales_enriched")
+
+
 def test_restart_of_a_live_publication_redoes_the_tables_that_never_went_live(spark, load, tmp_path):
     gold = LiveCatalogStore.named(spark)
     gold.write("vendor_performance", spark.range(1))
