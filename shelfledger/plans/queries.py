@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.gold.tables import Gold
+from shelfledger.gold.tables import Gold, subtotals_then_and_now
 from shelfledger.plans.landing import load_landing_zone
 from shelfledger.plans.layers import GOLD_INPUTS, build_silver, publish_gold
 from shelfledger.plans.load import Load
@@ -43,11 +43,12 @@ def gold_release_diff(
     """Publish gold from the sales loaded before ``released_on``, and show what a release of all sales would change."""
     silver = Silver.over(spark, data_dir)
     inputs = OpenTables.of(silver, GOLD_INPUTS).frames | {"purchases": materialize(silver.purchases)}
-    known_then = inputs["sales"].where(F.col("loaded_at") < F.lit(released_on).cast("timestamp_ntz"))
-    published = CatalogStore.named(spark)
-    publish_gold(OpenTables(spark, inputs | {"sales": known_then}), published, TABLE_KEYS)
-    candidate = Gold(StoredSilver(OpenTables(spark, inputs)), share_subtotals=True)
-    return compare_releases(published, candidate, FolderStore.at(spark, differences_dir))
+    known_then = F.col("loaded_at") < F.lit(released_on).cast("timestamp_ntz")
+    current = StoredSilver(OpenTables(spark, inputs))
+    then, now = subtotals_then_and_now(current, known_then)
+    earlier, published = inputs | {"sales": inputs["sales"].where(known_then)}, CatalogStore.named(spark)
+    publish_gold(OpenTables(spark, earlier), published, TABLE_KEYS, subtotals=then)
+    return compare_releases(published, Gold(current, subtotals=now), FolderStore.at(spark, differences_dir))
 
 
 def landing_zone_load(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
-from shelfledger.functions.money import exact
+from shelfledger.functions.money import exact, from_hundredths, to_hundredths
 from shelfledger.gold.sales_tables import BOTTLING, ITEM, ITEM_IN_STORE
 from shelfledger.operators.columns import stack
 from shelfledger.parallel import for_each
@@ -28,6 +28,9 @@ TABLE_KEYS = {
 # These tables show one of the classifications of a row's sales, and which one is no change worth reporting.
 _NOT_COMPARED = {"brand_profitability": ["classification"], "loss_makers": ["classification"]}
 
+# Below this amount a double tells all cents apart.
+_CENT_SAFE_AMOUNT = 1e12
+
 
 def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key whose ``change`` is added, removed or changed, with its ``old`` and ``new`` values. Nulls are equal."""
@@ -38,6 +41,14 @@ def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFra
     return paired.where("NOT old <=> new").select("key.*", change.alias("change"), "old", "new")
 
 
+def _gap(old: Column, new: Column) -> Column:
+    """The exact distance of two numbers. Most are whole cents, and need no decimals."""
+    numbers = [number.cast("double") for number in (old, new)]
+    old_fits, new_fits = ((from_hundredths(to_hundredths(x)) == x) & (F.abs(x) < _CENT_SAFE_AMOUNT) for x in numbers)
+    in_cents = from_hundredths(F.abs(to_hundredths(numbers[1]) - to_hundredths(numbers[0])))
+    return F.when(old_fits & new_fits, in_cents).otherwise(abs(exact(new) - exact(old)).to_double())
+
+
 def column_changes(changes: DataFrame, old_rows: int) -> DataFrame:
     """From the :func:`changed_rows` of a table, one row per column: how many rows differ in it, and by how much."""
     change = F.col("change")
@@ -45,7 +56,7 @@ def column_changes(changes: DataFrame, old_rows: int) -> DataFrame:
     def describe(field: StructField) -> Column:
         old, new = F.col("old")[field.name], F.col("new")[field.name]
         differs = (change == "changed") & ~old.eqNullSafe(new)
-        gap = abs(exact(new) - exact(old)).to_double() if isinstance(field.dataType, NumericType) else F.lit(None)
+        gap = _gap(old, new) if isinstance(field.dataType, NumericType) else F.lit(None)
         return F.struct(
             F.lit(field.name).alias("column_name"),
             F.count_if(change == "added").alias("rows_added"),

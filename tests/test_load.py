@@ -3,12 +3,14 @@
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shelfledger.gold.costing import costed_sales
 from shelfledger.gold.tables import GOLD_TABLES, Gold
 from shelfledger.parallel import for_each
 from shelfledger.plans.compaction import compact
@@ -227,6 +229,16 @@ def test_release_diff_shows_what_later_rows_add_remove_and_change(spark, raw_dir
     ]
 
 
+def test_release_diff_costs_the_sales_once_for_both_releases(spark, raw_dir, monkeypatch):
+    counted = Mock(wraps=costed_sales)
+    monkeypatch.setattr("shelfledger.gold.tables.costed_sales", counted)
+    late = {"loaded_at": datetime(2024, 10, 1)}
+    sales = [{"sales_dollars": 0.1}, late | {"sales_dollars": 0.2}, late | {"brand": 2}]
+    report = REPORTS["gold_release_diff"](spark, raw_dir(sales=sales))
+    assert rows(report.where("column_name = 'sales_dollars'")) == [("sales_enriched", "sales_dollars", 1, 0, 1, 1, 0.2)]
+    assert counted.call_count == 1
+
+
 def test_lone_table_is_published_without_the_subtotals_of_the_others(spark, load, sent_dir, monkeypatch):
     monkeypatch.setattr("shelfledger.gold.subtotals.materialize", lambda *_, **__: pytest.fail("Subtotals were stored"))
     gold = CatalogStore.named(spark)
