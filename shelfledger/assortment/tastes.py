@@ -34,6 +34,9 @@ _AFFINITY_SLACK = 0.0001
 _FIRST_PAGE = 64
 _PAGE_GROWTH = 4
 
+# The products of a page meet the stores in blocks of about this size.
+_STORES_PER_BLOCK = 1024
+
 
 def recommend_products(subtotals: DataFrame, closing: DataFrame, count: int = SUGGESTIONS_PER_STORE) -> DataFrame:
     """For each store, the ``count`` profitable products that it neither sells nor stocks and that promise most.
@@ -100,13 +103,22 @@ def _improved(best: DataFrame, stores: DataFrame, earners: DataFrame, carried: D
         if not unsettled.figures["rows"]:
             return best
         stores, read = unsettled.frame, max(_FIRST_PAGE, read * _PAGE_GROWTH)
-        page = unread.where(F.col("place") <= read).repartition(shuffle_partitions(best.sparkSession))
-        rivals = _scored(page.crossJoin(F.broadcast(stores)), "to_beat")
+        page = unread.where(F.col("place") <= read)
+        rivals = _scored(_offered_to_all(page, stores, unsettled.figures["rows"]), "to_beat")
         better = rivals.where(F.col("expected_profit") >= or_zero("to_beat")).drop("to_beat")
         free = better.join(carried, ["store", *PRODUCT], "anti")
         best = _best(best.drop("rank_in_store").unionByName(free).distinct(), count)
 
 
+def _offered_to_all(page: DataFrame, stores: DataFrame, store_count: int) -> DataFrame:
+    """Each product with each store. The stores are broadcast only if they are measured to fit."""
+    blocks = 1 + store_count // _STORES_PER_BLOCK
+    dealt = page.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    blocked = stores.withColumn("block", F.pmod(F.hash("store"), F.lit(blocks)))
+    spread = dealt.repartition(shuffle_partitions(page.sparkSession))
+    return lookup_join(spread, blocked, ["block"], "inner", skewed_like=dealt)
+
+
 def _ranked(earners: DataFrame) -> DataFrame:
     """Add the ``bounds``, which are the mean profit and that times each taste, and the best ``place`` by any."""
     mean = (F.col("profit") / F.col("stores_selling")).cast("double")

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -117,3 +118,9 @@ def test_query_gives_the_checksums_of_the_ids(spark, sample_dir):
     assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
     for piece in pieces:
         assert piece.ids_crc32 == zlib.crc32(np.array(ids[piece.doc_id][piece.start :][: piece.length], "<u4"))
+
+
+def test_stored_pieces_take_under_two_fifths_of_the_bytes_of_their_ids(spark):
+    pieces = pack(documents(spark, [(seed, prose(seed, 2000)) for seed in range(60)]))
+    stored = sum(Path(urlparse(file).path).stat().st_size for file in pieces.inputFiles())
+    assert stored < 0.4 * pieces.agg(F.sum(F.octet_length("token_ids"))).first()[0]
