@@ -1,6 +1,7 @@
 """What keeps the jobs fast on a large table, read from their physical plans."""
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -9,6 +10,8 @@ from shelfledger.gold.sales_tables import ITEM_IN_STORE
 from shelfledger.gold.subtotals import roll_up, single_sales
 from shelfledger.gold.tables import Gold
 from shelfledger.incremental.batches import quarterly_batches
+from shelfledger.operators.dedup import keep_least_sifted
+from shelfledger.plans.layers import build_silver
 from shelfledger.registry import REPORTS
 from shelfledger.silver.tables import Silver
 from shelfledger.sources.extracts import RawTables
@@ -75,3 +78,28 @@ def test_shared_subtotals_are_not_shuffled_again_and_hold_no_unused_sums(spark,
     stored = spark.read.parquet(*gold.subtotals_behind("sales_time_series").inputFiles())
     [lines] = [column for column in stored.columns if column.endswith("lines")]
     assert rows(stored.where("store IS NULL"), "brand", lines) == [(1, None), (2, None)]
+
+
+def test_rows_with_a_key_of_their_own_are_stored_without_a_shuffle(spark, raw_dir, tmp_path):
+    plans = []
+
+    class WatchedStore(FolderStore):
+        def write(self, name, frame):
+            plans.append(plan_of(frame, "simple"))
+            super().write(name, frame)
+
+    lines = [{}, {}, {"vendor_name": "A"}, {"description": "Rum"}, {"description": None}, {"description": None}]
+    folder, silver = raw_dir(purchases=lines), WatchedStore(spark, str(tmp_path))
+    build_silver(RawTables(spark, folder), silver, ["purchases"])
+    above_first_scan = plans[0].partition("FileScan")[0]
+    assert "Exchange" not in above_first_scan and "LeftAnti" in above_first_scan
+    stored = silver.read("purchases").collect()
+    assert len(stored) == 3 and Counter(stored) == Counter(Silver.over(spark, folder).purchases.collect())
+
+
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_sifting_tells_apart_keys_that_hash_alike(request, session):
+    given = [(1, None, 5), (None, 1, 6), (None, None, 8), (None, None, 7), (2, 2, 1), (2, 2, None), (3, 3, 3)]
+    frame = request.getfixturevalue(session).createDataFrame(given, "a int, b int, value int")
+    kept = keep_least_sifted(frame, ["a", "b"]).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, None, 5), (None, 1, 6), (None, None, 7), (2, 2, None), (3, 3, 3)])
