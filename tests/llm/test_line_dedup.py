@@ -1,15 +1,17 @@
 import random
 import string
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 import regex
 import xxhash
+from pyspark.sql import functions as F
 
 from shelfledger.llm import line_dedup, line_grams, line_text, pigeonhole
 from shelfledger.llm.line_dedup import LineSimilarity, dedup_lines, drop_repeated_lines
+from shelfledger.sources.scratch import materialize
 from tests.llm.support import changed, documents, least_of_group, odd_documents, prose, table
 from tests.support import plan_of, rows, settings
 
@@ -206,3 +208,22 @@ def test_lines_with_a_long_run_in_common_are_paired_once(spark):
     members = line_grams.all_grams(line_grams.with_sizes(lines, 0.85, 0.001))
     pairs = line_dedup._unconnected_pairs(members, line_dedup._crowded_buckets(members, 256), LineSimilarity())
     assert rows(pairs, "one.id", "other.id") == [(0, 1)]
+
+
+def test_lengths_and_shifts_are_judged_exactly_and_cannot_overflow(spark):
+    cases = [*product((6, 7, 17, 20, 34, 40), range(1, 48), range(-7, 8)), (2**31 - 1, 2**30, -(2**30))]
+    sides = (F.struct(F.col(name).alias("length")).alias(side) for name, side in (("a", "one"), ("b", "other")))
+    pairs = table(spark, "a int, b int, shift int", cases).select("*", *sides)
+    found = pairs.where(line_dedup._may_be_similar(LineSimilarity(), F.col("shift")))
+    expected = [(a, b, shift) for a, b, shift in cases if abs(shift) + abs(a - b - shift) <= max(a, b) * 15 // 100]
+    assert rows(found, "a", "b", "shift") == expected
+
+
+def test_pairs_are_put_in_order_only_after_the_search_has_accepted_them(spark):
+    forms = [(number, number, f"copyright {2023 + number} acme inc", 23, False) for number in (0, 1)]
+    lines = materialize(table(spark, "id long, group long, form string, length int, repetitive boolean", forms))
+    members = line_grams.all_grams(line_grams.with_sizes(lines, 0.85, 0.001))
+    pairs = line_dedup._unconnected_pairs(members, line_dedup._crowded_buckets(members, 256), LineSimilarity())
+    links = line_dedup._verified(pairs, lines, LineSimilarity())
+    assert not [step for step in plan_of(links, "simple").splitlines() if "Join" in step and "least(" in step]
+    assert rows(links, "one.id", "other.id") == [(0, 1)]
