@@ -227,3 +227,26 @@ def test_pairs_are_put_in_order_only_after_the_search_has_accepted_them(spark):
     links = line_dedup._verified(pairs, lines, LineSimilarity())
     assert not [step for step in plan_of(links, "simple").splitlines() if "Join" in step and "least(" in step]
     assert rows(links, "one.id", "other.id") == [(0, 1)]
+
+
+def edited(line: str, draw: random.Random, edits: int) -> str:
+    """A line with characters replaced, added or deleted. The corruption is made up for the tests."""
+    letters = list(line)
+    for _ in range(edits):
+        at, (dropped, added) = draw.randrange(len(letters)), draw.choice([(1, 1), (0, 1), (1, 0)])
+        letters[at : at + dropped] = draw.choices("enж𝐀 ", k=added)
+    return "".join(letters)
+
+
+def test_missing_pieces_rule_out_lines_with_a_common_passage_but_no_similar_ones(spark):
+    draw, lines = random.Random(8), [prose(seed, 300)[: 420 + 37 * seed] for seed in range(20)]
+    similar = [(line, edited(line, draw, len(line) * 15 // 100)) for line in lines]
+    for line in lines:
+        edits = len(line) * 15 // 100
+        moved, spoiled = "ж" * (edits // 2) + line[: -(edits // 2)], mistyped(line, range(0, 5 * edits, 5))
+        similar += [(line, line[edits:]), (line, line[:-edits]), (line, moved), (line, spoiled)]
+    unrelated = [(line, line[:100] + prose(100 + seed, 300)[100 : len(line)]) for seed, line in enumerate(lines)]
+    pairs = table(spark, "one string, other string", [*similar, *(pair[::-1] for pair in similar), *unrelated])
+    allowed = line_text.allowed_edits(F.greatest(F.length("one"), F.length("other")), 0.85)
+    assert rows(pairs.where(line_text.lacks_pieces("one", "other", allowed, 0.85))) == sorted(unrelated)
+    assert line_text.where_similar(pairs, "one", "other", 0.85).count() == 2 * len(similar)
