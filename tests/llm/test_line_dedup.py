@@ -9,7 +9,7 @@ import regex
 import xxhash
 from pyspark.sql import functions as F
 
-from shelfledger.llm import line_dedup, line_grams, line_text, pigeonhole
+from shelfledger.llm import line_dedup, line_grams, line_tallies, line_text, pigeonhole
 from shelfledger.llm.line_dedup import LineSimilarity, dedup_lines, drop_repeated_lines
 from shelfledger.sources.scratch import materialize
 from tests.llm.support import changed, documents, least_of_group, odd_documents, prose, table
@@ -250,3 +250,54 @@ def test_missing_pieces_rule_out_lines_with_a_common_passage_but_no_similar_ones
     allowed = line_text.allowed_edits(F.greatest(F.length("one"), F.length("other")), 0.85)
     assert rows(pairs.where(line_text.lacks_pieces("one", "other", allowed, 0.85))) == sorted(unrelated)
     assert line_text.where_similar(pairs, "one", "other", 0.85).count() == 2 * len(similar)
+
+
+@pytest.mark.parametrize("window", [2, 5, 8])
+def test_anchors_pair_the_same_lines_as_all_grams_from_fewer_rows_in_one_shuffle(spark, window):
+    draw, forms = random.Random(9), []
+    for number in range(300):
+        run, at = "".join(draw.choices("abcdefghé𝐀", k=(13, 14, 60)[number % 3])), (0, 3, 100, 237, 240)[number % 5]
+        for letters, place in (("ijklmnopq", at), ("rstuvwxyz", max(0, at - number % 7))):
+            rest = "".join(draw.choices(letters, k=240))
+            forms.append(rest[:place] + run + rest[place:])
+    entries = [(number, number, form, len(form), number % 11 == 0, 14) for number, form in enumerate(forms)]
+    sized = table(spark, "id long, group long, form string, length int, repetitive boolean, size int", entries)
+    members = line_grams.all_grams(sized, window=window)
+    pairs = line_dedup._unconnected_pairs(members, line_dedup._crowded_buckets(members, 256), LineSimilarity(), window)
+    found = Counter((pair.one.id, pair.other.id) for pair in pairs.collect())
+    expected = {(2 * number, 2 * number + 1) for number in range(300) if number % 3}
+    assert expected <= set(found) and found.total() < 1.5 * len(expected)
+    assert members.count() < 2.1 / (window + 1) * line_grams.all_grams(sized).count()
+    assert "ReusedExchange" in plan_of(pairs)
+
+
+def test_tallies_rule_out_most_unrelated_short_lines_but_no_similar_ones(spark):
+    draw, originals = random.Random(10), [prose(seed, 12) + "ж" * (seed % 20) for seed in range(100)]
+    originals += [prose(seed, 60)[:255] for seed in range(100, 105)]
+    forms = list(enumerate(originals))
+    forms += [(number, edited(line, draw, len(line) * 15 // 100)) for number, line in forms]
+    lines = table(spark, "origin int, form string", forms).withColumn("length", F.length("form"))
+    letters = line_tallies.common_letters(lines.select(F.col("form").alias("text")), len(forms))
+    lines = materialize(line_tallies.with_tallies(lines, letters))
+    edits = line_text.edit_budget(F.greatest("one.length", "other.length"), 0.85)
+    pairs = lines.alias("one").join(lines.alias("other"), line_dedup._may_be_similar(LineSimilarity(), F.lit(0)))
+    passing = pairs.where(line_tallies.within_edits(edits))
+    assert passing.where("one.origin = other.origin").count() == 4 * len(originals)
+    assert passing.where("one.origin != other.origin").count() < pairs.count() / 20
+
+
+@pytest.mark.parametrize(("session", "lines_per_slice"), [("spark", 256), ("large_spark", 4)])
+def test_search_by_anchors_alone_gives_the_groups_of_all_pairs(request, monkeypatch, session, lines_per_slice):
+    draw, originals = random.Random(11), [prose(seed, (8, 20, 35, 80)[seed % 4]) for seed in range(24)]
+    originals += [f"{prose(500, 5)} {prose(seed, 15)}" for seed in range(100, 200)]
+    lines = originals + [edited(line, draw, len(line) // 9) for line in originals]
+    neighbours = line_dedup._neighbours
+    monkeypatch.setattr(line_dedup, "_neighbours", lambda *arguments: neighbours(*arguments).limit(0))
+    monkeypatch.setattr(line_grams, "window_for", lambda size, grams: 4 if size >= 8 else 1)
+    docs = documents(request.getfixturevalue(session), enumerate(lines))
+    found = [text for _, text in rows(dedup_lines(docs, lines_per_slice=lines_per_slice), "doc_id", "text")]
+    assert found == brute_force(lines, LineSimilarity()) == originals + [""] * len(originals)
+
+
+def test_anchors_grow_with_the_corpus_until_they_are_whole_grams():
+    assert [line_grams.window_for(16, 10**power) for power in (3, 7, 8, 9, 12)] == [1, 8, 6, 5, 1]
