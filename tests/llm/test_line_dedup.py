@@ -9,7 +9,7 @@ import regex
 import xxhash
 from pyspark.sql import functions as F
 
-from shelfledger.llm import line_dedup, line_grams, line_tallies, line_text, pigeonhole
+from shelfledger.llm import line_dedup, line_grams, line_pieces, line_tallies, line_text, pigeonhole
 from shelfledger.llm.line_dedup import LineSimilarity, dedup_lines, drop_repeated_lines
 from shelfledger.sources.scratch import materialize
 from tests.llm.support import changed, documents, least_of_group, odd_documents, prose, table
@@ -301,3 +301,44 @@ def test_search_by_anchors_alone_gives_the_groups_of_all_pairs(request, monkeypa
 
 def test_anchors_grow_with_the_corpus_until_they_are_whole_grams():
     assert [line_grams.window_for(16, 10**power) for power in (3, 7, 8, 9, 12)] == [1, 8, 6, 5, 1]
+
+
+def test_byte_codes_have_one_byte_for_each_character(spark):
+    forms = ["plain 12", "été ÿß", "жук да", "日 本 語", "𝐀b𝐀𝐁 é日ж"]
+    codes = table(spark, "form string", [(form,) for form in forms]).select("form", line_pieces.byte_code("form"))
+    assert dict(codes.collect()) == {form: bytes(letter.encode()[-1] for letter in form) for form in forms}
+
+
+@pytest.mark.parametrize("percent", [0, 15, 50, 100])
+def test_shared_pieces_keep_every_similar_pair_and_rule_out_chance_matches(spark, percent):
+    # The corrupted lines are made up for the test.
+    draw, least = random.Random(12), 1 - percent / 100
+    lines = [prose(size, 900).replace("o", "ö")[:size] for size in (*range(1, 60), *range(60, 700, 23), 3500)]
+    similar, piece = [], line_text.piece_length(least)
+    for line in lines:
+        edits = len(line) * percent // 100
+        moved = "ж" * (edits // 2) + line[: len(line) - edits // 2]
+        spoiled, noisy = mistyped(line, range(0, piece * edits, piece)), edited(line, draw, edits)
+        similar += [(line, copy) for copy in (line[edits:], line[: len(line) - edits], moved, spoiled, noisy)]
+    unrelated = [(line, line[:14] + prose(1000, 900)[14 : len(line)]) for line in lines if 200 < len(line) < 700]
+    cases = [*similar, *(pair[::-1] for pair in similar), *(unrelated if percent <= 15 else ())]
+    pairs = table(spark, "number int, one string, other string", [(at, *pair) for at, pair in enumerate(cases)])
+    coded = pairs.withColumns({side: line_pieces.byte_code(side) for side in ("one", "other")})
+    passing = line_pieces.where_enough_shared(coded, "one", "other", least)
+    assert sorted(number for (number,) in passing.collect()) == list(range(2 * len(similar)))
+
+
+@pytest.mark.parametrize("room_for_all", [True, False])
+def test_pairs_of_several_passes_are_compared_together_as_far_as_there_is_room(spark, monkeypatch, room_for_all):
+    draw, originals = random.Random(13), [prose(seed, 60)[:195] + "x" for seed in range(12)]
+    # The first copy is as short as a partner of its band can be.
+    lines = [*originals, originals[0][29:], *(edited(line, draw, 24) for line in originals[1:])]
+    session, neighbours, sifted, comparisons = spark.newSession(), line_dedup._neighbours, line_dedup._sifted, []
+    monkeypatch.setattr(line_dedup, "_neighbours", lambda *arguments: neighbours(*arguments).limit(0))
+    monkeypatch.setattr(line_dedup, "_sifted", lambda *arguments: comparisons.append(1) or sifted(*arguments))
+    if not room_for_all:
+        monkeypatch.setattr(line_dedup, "_BYTES_PER_WAITING", 10**9)
+    with settings(session, {line_dedup.PASS_SETTING: "120000", "spark.sql.shuffle.partitions": "2"}):
+        found = [text for _, text in rows(dedup_lines(documents(session, enumerate(lines))), "doc_id", "text")]
+    assert found == brute_force(lines, LineSimilarity()) == originals + [""] * 12
+    assert len(comparisons) == (1 if room_for_all else 2)
