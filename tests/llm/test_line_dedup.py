@@ -342,3 +342,21 @@ def test_pairs_of_several_passes_are_compared_together_as_far_as_there_is_room(s
         found = [text for _, text in rows(dedup_lines(documents(session, enumerate(lines))), "doc_id", "text")]
     assert found == brute_force(lines, LineSimilarity()) == originals + [""] * 12
     assert len(comparisons) == (1 if room_for_all else 2)
+
+
+def test_near_copies_are_settled_without_any_quadratic_step(spark, monkeypatch):
+    monkeypatch.setattr(line_text, "_is_similar", line_text._is_similar.__wrapped__)
+    monkeypatch.setattr(line_text, "lacks_pieces", lambda *_: F.raise_error("pieces were sought").cast("boolean"))
+    monkeypatch.setattr(F, "call_function", lambda name, *_: F.raise_error(f"{name} was called").cast("int"))
+    lines = [prose(seed, words) for seed, words in enumerate((20, 40, 100, 400, 1000))]
+    copies = [(line, f"1 {line} 2") for line in lines]
+    copies += [(line, line[: len(line) // 2] + line[len(line) * 6 // 10 :]) for line in lines]
+    pairs = table(spark, "one string, other string", copies)
+    assert rows(line_text.where_similar(pairs, "one", "other", 0.85)) == sorted(copies)
+
+
+def test_common_ends_that_overlap_are_cut_off_only_once(spark):
+    forms = ["".join(letters) for size in range(1, 6) for letters in product("a𝐀", repeat=size)]
+    pairs = table(spark, "one string, other string", product(forms, repeat=2))
+    expected = [pair for pair in product(forms, repeat=2) if edit_similarity(*pair) >= 0.6 - 1e-9]
+    assert rows(line_text.where_similar(pairs, "one", "other", 0.6)) == sorted(expected)
